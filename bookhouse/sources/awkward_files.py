@@ -1,0 +1,65 @@
+"""Reading the rare deliveries whose names Spark's file sources cannot take.
+
+Spark silently skips names that begin with ``_`` or ``.``, reads glob characters as patterns, and
+fails on a colon. Such files are opened in the tasks through Arrow's file systems instead.
+"""
+
+import re
+from collections.abc import Iterator, Sequence
+
+import pyarrow as pa
+import pyarrow.dataset as arrow_dataset
+import pyarrow.fs as arrow_fs
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from bookhouse.sources.parquet_deliveries import DELIVERY_SCHEMA
+from bookhouse.storage.frames import small_frame
+
+AWKWARD_NAME = r"^[._]|[:*?\[\]{}\\]"
+
+Batches = Iterator[pa.RecordBatch]
+
+
+def is_awkward(name: str) -> bool:
+    return re.search(AWKWARD_NAME, name) is not None
+
+
+def arrow_file_system(folder_uri: str) -> tuple[arrow_fs.FileSystem, str]:
+    if folder_uri.startswith("file:"):
+        return arrow_fs.LocalFileSystem(), folder_uri.removeprefix("file:")
+    return arrow_fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", folder_uri))
+
+
+def _entries(spark: SparkSession, names: Sequence[str]) -> DataFrame:
+    return small_frame(spark, [(name,) for name in names], "entry string")
+
+
+def read_texts(spark: SparkSession, folder_uri: str, names: Sequence[str]) -> DataFrame:
+    """The ``content`` of the named files, with the name as ``entry``."""
+    system, folder = arrow_file_system(folder_uri)
+
+    def read(batches: Batches) -> Batches:
+        for name in (name for batch in batches for name in batch["entry"].to_pylist()):
+            if system.get_file_info(f"{folder}/{name}").is_file:
+                with system.open_input_file(f"{folder}/{name}") as file:
+                    yield pa.record_batch({"content": [file.read()], "entry": [name]})
+
+    files = _entries(spark, names).mapInArrow(read, "content binary, entry string")
+    return files.withColumn("content", F.col("content").cast("string"))
+
+
+def read_rows(spark: SparkSession, folder_uri: str, names: Sequence[str]) -> DataFrame:
+    """The rows of the named Parquet deliveries, with the name as ``entry``."""
+    system, folder = arrow_file_system(folder_uri)
+    schema = to_arrow_schema(StructType.fromDDL(DELIVERY_SCHEMA))
+
+    def read(batches: Batches) -> Batches:
+        for name in (name for batch in batches for name in batch["entry"].to_pylist()):
+            delivery = arrow_dataset.dataset(f"{folder}/{name}", schema, "parquet", system)
+            for rows in delivery.to_batches():
+                yield rows.append_column("entry", pa.repeat(name, len(rows)))
+
+    return _entries(spark, names).mapInArrow(read, f"{DELIVERY_SCHEMA}, entry string")

@@ -21,6 +21,9 @@ _END = f'{{"{_END_NAME}":true}}'
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 
+# Whole numbers and everyday amounts, which the parser spells just as it found them.
+_STABLE_NUMBER = r"(?:0|-?[1-9]\d*+|-?(?:0|[1-9]\d{0,4})\.(?:\d?[1-9]|0))(?![\d.eE])"
+
 # Values nested deeper than this are still read whole, but in the parser's own layout.
 _VERBATIM_DEPTH = 32
 
@@ -59,22 +62,22 @@ def compact(text: Column) -> Column:
 
 
 def quote_values(text: Column, members: Sequence[str]) -> Column:
-    """Turn the numbers, objects and arrays held by ``members`` into strings of their own text.
+    """Turn those values of ``members`` that the parser would respell into strings of their text.
 
-    The parser then returns them exactly as written. Invalid JSON stays invalid.
+    It then returns them exactly as written. Invalid JSON stays invalid or becomes null.
     """
     member = rf'"(?:{"|".join(members)})"\s*+:\s*+'
     nested = "(?!)"
     for _ in range(_VERBATIM_DEPTH):
         nested = rf'[{{\[](?:[^"{{}}\[\]]++|"{_STRING_BODY}"|{nested})*+[}}\]]'
+    at_risk = f"({member})({nested}|(?!{_STABLE_NUMBER}){_NUMBER})"
 
     def quote_if_value(piece: Column, index: Column) -> Column:
         quoted = F.btrim(F.to_json(F.array(piece)), F.lit("[]"))
         return F.when((index % 2 == 1) & compact(piece).isNotNull(), quoted).otherwise(piece)
 
-    pieces = F.split(F.regexp_replace(text, f"({member})({nested})", f"$1{_CUT}$2{_CUT}"), _CUT)
-    flat = F.when(~text.contains(_CUT), F.array_join(F.transform(pieces, quote_if_value), ""))
-    return F.regexp_replace(flat, f"({member})({_NUMBER})", '$1"$2"')
+    pieces = F.split(F.regexp_replace(text, at_risk, f"$1{_CUT}$2{_CUT}"), _CUT)
+    return F.when(~text.contains(_CUT), F.array_join(F.transform(pieces, quote_if_value), ""))
 
 
 def tagged_value(text: Column) -> Column:

@@ -7,12 +7,11 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Combining accents and the kana voicing marks. The marks of other scripts are letters' parts.
-_ACCENTS = "[̀-゙゚ͯ]"
+# Combining accents and the kana voicing marks. In other scripts, marks are part of the spelling.
+_ACCENTS = "[\u0300-\u036f\u3099\u309a]"
 
-# After a separator, this many words are a description and not part of the name.
-_DESCRIPTION_WORDS = 8
-_DESCRIPTION = rf"(?s)(?<=\S)\h*+(?:\R|(?:(?<=\s)[-–—|]|:)(?:\s++\S++){{{_DESCRIPTION_WORDS}}}).*+"
+# A description starts at a line break, or at a colon, bar or dash with eight words after it.
+_DESCRIPTION = r"(?s)[\r\n:|–—-](?:(?<=[\r\n])|(?<=:|\s.)(?:\s++\S++){8}).*+"
 
 
 @cache
@@ -38,4 +37,4 @@ def without_description(name: Column) -> Column:
 
     A short addition, as in ``Grand Inn - Airport``, tells venues apart and stays.
     """
-    return F.regexp_replace(name, _DESCRIPTION, "")
+    return F.trim(F.regexp_replace(F.btrim(name, F.lit(" \t\r\n")), _DESCRIPTION, ""))

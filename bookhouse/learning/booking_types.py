@@ -13,8 +13,7 @@ from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bookhouse.functions.names import without_description
-from bookhouse.learning.holdout import TEST, TRAIN, Predictions, role, text_feature
+from bookhouse.learning.holdout import TEST, TRAIN, Predictions, role, with_text_features
 from bookhouse.schemas import KNOWN_TYPES
 from bookhouse.storage.scratch import materialize
 
@@ -27,12 +26,11 @@ _PRIOR_MASS = 100.0
 
 
 def _evidence() -> Column:
-    name = text_feature(without_description(F.col("name")))
     clues = {
-        "name": name,
-        "venue": F.concat(name, F.lit("|"), text_feature(F.col("location"))),
-        "last_word": F.substring_index(name, " ", -1),
-        "category": text_feature(F.col("category")),
+        "name": F.col("name"),
+        "venue": F.concat("name", F.lit("|"), "location"),
+        "last_word": F.substring_index("name", " ", -1),
+        "category": F.col("category"),
         "price": F.floor(F.log2("price")).cast("string"),
     }
     labelled = [F.concat(F.lit(f"{kind}="), clue) for kind, clue in clues.items()]
@@ -52,7 +50,7 @@ def _fit(train: DataFrame, hash_buckets: int) -> PipelineModel:
 def predict_types(staging: DataFrame, hash_buckets: int = 2**18) -> Predictions:
     """Give every staged booking with an id a ``predicted_type``; the score is the accuracy."""
     bookings = materialize(
-        staging.dropna(subset="booking_id").select(
+        with_text_features(staging).select(
             "booking_id",
             role(F.col("type").isin(*KNOWN_TYPES), UNLABELLED).alias("role"),
             "type",

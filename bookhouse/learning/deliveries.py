@@ -37,25 +37,36 @@ def score_deliveries(raw_tables: dict[str, DataFrame], threshold: float = 5.0) -
     that nothing else would draw attention to it.
     """
     files = materialize(_measure_files(with_routes(raw_tables)))
-    distances = _distances(files.select("source_file", "feed", F.inline("measures")).dropna())
-
-    farthest = F.max(F.struct("distance", "measure", "observed", "expected"))
-    beyond = F.collect_list(F.when(F.col("distance") >= threshold, F.col("measure")))
-    verdicts = distances.groupBy("source_file").agg(
+    farthest = F.array_max("distances")
+    beyond = F.filter("distances", lambda measure: measure["distance"] >= threshold)
+    return _with_distances(files).select(
+        "source_file",
+        "feed",
+        "n_records",
+        "passes_gates",
         farthest["distance"].alias("score"),
         farthest["measure"].alias("top_measure"),
         farthest["observed"].alias("observed"),
         farthest["expected"].alias("expected"),
-        F.array_join(F.sort_array(beyond), ",").alias("reasons"),
-    )
-    return (
-        files.drop("measures")
-        .join(verdicts, "source_file", "left")
-        .fillna({"reasons": ""})
-        .withColumn("unusual", F.col("reasons") != "")
+        F.array_join(beyond["measure"], ",").alias("reasons"),
+        (F.size(beyond) > 0).alias("unusual"),
     )
 
 
+def _shares() -> dict[str, Column]:
+    """The kinds of record whose share of a file is measured."""
+    return {
+        **{name: F.col("type") == name for name in KNOWN_TYPES},
+        "no_id": F.col("booking_id").isNull(),
+        "duplicate": F.col("route") == DUPLICATE,
+        "no_type": F.col("type") == UNKNOWN,
+        "no_location": F.col("location") == UNKNOWN,
+        "no_price": F.col("price") == 0,
+        "no_rating": F.col("rating").isNull(),
+        "rating_off_scale": rating_out_of_range(F.col("rating")),
+    }
+
+
 def _measure(name: str, observed: Column, value: Column, chance_variance: Column) -> Column:
     """``value`` is ``observed`` on a scale on which its chance variation is known."""
     return F.struct(
@@ -82,14 +93,7 @@ def _measure_files(routed: DataFrame) -> DataFrame:
         level("size", n_records, F.log(n_records), F.lit(1)),
         level("price_level", F.exp(F.avg(log_price)), F.avg(log_price), F.count(log_price)),
         level("rating_level", F.avg(valid_rating), F.avg(valid_rating), F.count(valid_rating)),
-        *[share(name, F.col("type") == name) for name in KNOWN_TYPES],
-        share("no_id", F.col("booking_id").isNull()),
-        share("duplicate", F.col("route") == DUPLICATE),
-        share("no_type", F.col("type") == UNKNOWN),
-        share("no_location", F.col("location") == UNKNOWN),
-        share("no_price", price == 0),
-        share("no_rating", rating.isNull()),
-        share("rating_off_scale", rating_out_of_range(rating)),
+        *[share(name, condition) for name, condition in _shares().items()],
     ]
     blockers = gate_blockers()
     blocks = (F.col("route") == VALID) & (blockers[UNREADABLE_ID] | blockers[UNLISTED_TYPE])
@@ -105,24 +109,35 @@ def _measure_files(routed: DataFrame) -> DataFrame:
     )
 
 
-def _distances(measures: DataFrame) -> DataFrame:
-    """Add to each file's measure what is ``expected`` of its sender, and its ``distance``."""
-    key = ["feed", "measure"]
-    hot = find_hot_keys(measures, key)
-    deviation = F.abs(F.col("value") - F.col("centre"))
-    centres = materialize(
-        measures.groupBy(*key)
-        .agg(
-            F.percentile_approx("value", 0.5).alias("centre"),
-            F.percentile_approx("observed", 0.5).alias("expected"),
-            F.count("*").alias("n_files"),
+def _with_distances(files: DataFrame) -> DataFrame:
+    """Add each file's ``distances`` from its sender's normal, for the measures that have one."""
+    hot = find_hot_keys(files, ["feed"])
+
+    def with_feed_medians(rows: DataFrame, **arrays: Column) -> DataFrame:
+        medians = [_median_per_measure(F.col(name)).alias(name) for name in arrays]
+        per_feed = rows.withColumns(arrays).groupBy("feed").agg(*medians)
+        return salted_join(rows, materialize(per_feed), ["feed"], hot=hot)
+
+    def distance(measure: Column, i: Column) -> Column:
+        scatter = F.get("scatter", i) * _MAD_TO_SIGMA
+        unit = F.sqrt(scatter**2 + measure["chance_variance"])
+        return F.struct(
+            (F.abs(measure["value"] - F.get("centre", i)) / unit).alias("distance"),
+            measure["measure"].alias("measure"),
+            measure["observed"].alias("observed"),
+            F.get("expected", i).alias("expected"),
         )
-        .where(F.col("n_files") >= MIN_FILES)
-    )
-    normals = materialize(
-        salted_join(measures, centres, key, hot=hot)
-        .groupBy(*key, "centre", "expected")
-        .agg((F.percentile_approx(deviation, 0.5) * _MAD_TO_SIGMA).alias("scatter"))
+
+    values = F.col("measures.value")
+    files = with_feed_medians(files, centre=values, expected=F.col("measures.observed"))
+    files = with_feed_medians(files, scatter=F.zip_with(values, "centre", lambda a, b: F.abs(a - b)))
+    known = F.filter(F.transform("measures", distance), lambda one: one["distance"].isNotNull())
+    return files.withColumn("distances", known)
+
+
+def _median_per_measure(values: Column) -> Column:
+    """An aggregate over arrays with one element per measure."""
+    elements = [values[i] for i in range(len(_CHANCE_VARIANCE) + len(_shares()))]
+    return F.array(
+        *[F.when(F.count(x) >= MIN_FILES, F.percentile_approx(x, 0.5, 1000)) for x in elements]
     )
-    unit = F.sqrt(F.col("scatter") ** 2 + F.col("chance_variance"))
-    return salted_join(measures, normals, key, hot=hot).withColumn("distance", deviation / unit)

@@ -1,10 +1,12 @@
-"""Splitting bookings into those to learn from, those to test on, and those that need an answer."""
+"""Preparing bookings for a model: some to learn from, some to test on, some to answer for."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bookhouse.functions.names import without_description
+
 TRAIN, TEST = "train", "test"
 
 # Every booking whose id is divisible by this is held out, so the split is the same in every run.
@@ -24,6 +26,13 @@ def role(is_known: Column, otherwise: str) -> Column:
     return F.when(is_known & held_out, TEST).when(is_known, TRAIN).otherwise(otherwise)
 
 
-def text_feature(text: Column) -> Column:
-    """A text as the models see it: case and padding carry no meaning."""
-    return F.lower(F.trim(text))
+def with_text_features(bookings: DataFrame) -> DataFrame:
+    """The bookings that have an id, without case, padding or pasted descriptions in their texts."""
+    texts = {
+        "name": without_description(F.col("name")),
+        "location": F.trim("location"),
+        "category": F.trim("category"),
+    }
+    return bookings.dropna(subset="booking_id").withColumns(
+        {column: F.lower(text) for column, text in texts.items()}
+    )

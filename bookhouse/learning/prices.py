@@ -12,8 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bookhouse.functions.names import without_description
-from bookhouse.learning.holdout import TEST, TRAIN, Predictions, role, text_feature
+from bookhouse.learning.holdout import TEST, TRAIN, Predictions, role, with_text_features
 from bookhouse.operators.skew import find_hot_keys, salted_join
 from bookhouse.storage.scratch import materialize
 
@@ -70,13 +69,8 @@ def estimate_prices(mart: DataFrame) -> Predictions:
     The score is the mean absolute logarithm of estimate over price.
     """
     bookings = materialize(
-        mart.dropna(subset="booking_id")
-        .withColumn("name", without_description(F.col("name")))
-        .select(
-            "booking_id",
-            role(F.col("price") > 0, UNPRICED).alias("role"),
-            "price",
-            *[text_feature(F.col(name)).alias(name) for name in _FEATURES],
+        with_text_features(mart).select(
+            "booking_id", role(F.col("price") > 0, UNPRICED).alias("role"), "price", *_FEATURES
         )
     )
     model = PriceModel.fit(bookings.where(F.col("role") == TRAIN))

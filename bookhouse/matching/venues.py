@@ -98,7 +98,7 @@ def _without_typos(located: DataFrame) -> DataFrame:
 
 def _venues(located: DataFrame) -> DataFrame:
     """One row per venue, with its bookings ``n`` and named by its commonest spelling."""
-    title = F.trim(without_description(F.col("name")))
+    title = without_description(F.col("name"))
     venue_id = F.md5(F.concat_ws("|", "form", folded(F.col("venue_location"))))
     return (
         located.groupBy("form", "venue_location", title.alias("title"))

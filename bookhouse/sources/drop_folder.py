@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from bookhouse.functions.lineage import FILE_SCHEME
-from bookhouse.settings import session_settings
+from bookhouse.settings import session_settings, session_with
 from bookhouse.sources import awkward_files
 from bookhouse.sources.awkward_files import AWKWARD_NAME, is_awkward
 from bookhouse.sources.deliveries import JSON, PARQUET, Deliveries, all_records, file_format
@@ -67,8 +67,9 @@ class DropFolder(Deliveries):
         def watch(reader: DataStreamReader, ending: str) -> DataFrame:
             return reader.load(self.location.uri, pathGlobFilter=f"*.{ending}", **FOLLOW_ALL_FILES)
 
-        documents = self._texts(watch(self._json_reader(self.spark.readStream), JSON))
-        rows = self._rows(watch(self._parquet_reader(self.spark.readStream), PARQUET))
+        session = session_with(self.spark, self._listing_settings())
+        documents = self._texts(watch(self._json_reader(session.readStream), JSON))
+        rows = self._rows(watch(self._parquet_reader(session.readStream), PARQUET))
         wanted = self.is_eligible() & ~self.relative_path().rlike(AWKWARD_NAME)
         return all_records(
             self._with_lineage(documents).where(wanted & (file_format() == JSON)),
@@ -82,12 +83,14 @@ class DropFolder(Deliveries):
         names = [row[0] for row in wanted.select(self.relative_path()).collect()]
         return [n for n in names if not is_awkward(n)], [n for n in names if is_awkward(n)]
 
-    def _open(self, reader: DataFrameReader, names: Sequence[str]) -> DataFrame:
-        # Left alone, Spark starts a listing task for every single path.
+    def _listing_settings(self) -> dict[str, int]:
+        """Left alone, Spark looks up a list of paths with one task for each of them."""
         tasks = self.spark.sparkContext.defaultParallelism
-        listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
+        return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
+
+    def _open(self, reader: DataFrameReader, names: Sequence[str]) -> DataFrame:
         paths = [f"{self.location.uri}/{name}" for name in names]
-        with session_settings(self.spark, listing):
+        with session_settings(self.spark, self._listing_settings()):
             return reader.load(paths, recursiveFileLookup=True)
 
     @staticmethod

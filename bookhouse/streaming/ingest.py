@@ -1,9 +1,12 @@
 """Watching the drop folder and loading each file once as it arrives."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from bookhouse.ingest.discovery import PROCESSED, files_with_status
 from bookhouse.ingest.loader import load_files
 from bookhouse.ingest.routing import NullIds, route_records
 from bookhouse.operators.skew import salted_join
@@ -12,7 +15,7 @@ from bookhouse.sources.drop_folder import DropFolder
 from bookhouse.storage.append_only import Load
 from bookhouse.storage.scratch import cached
 from bookhouse.storage.warehouse import Warehouse
-from bookhouse.streaming.running import batch_key, start
+from bookhouse.streaming.running import batch_key, start, stream_key
 
 
 def watch_folder(
@@ -28,8 +31,7 @@ def watch_folder(
     """
 
     def on_batch(records: DataFrame, batch_id: int) -> None:
-        load = Load(id=batch_key(records, batch_id), repeatable=True)
-        store_arrivals(folder, warehouse, records, load, null_ids)
+        _store_arrivals(folder, warehouse, records, batch_id, null_ids)
         _load_awkward_files(folder, warehouse, null_ids)
 
     warehouse.setup()
@@ -38,19 +40,19 @@ def watch_folder(
     return start(writer, warehouse, "ingest", poll)
 
 
-def store_arrivals(
-    folder: DropFolder,
-    warehouse: Warehouse,
-    records: DataFrame,
-    load: Load,
-    null_ids: NullIds = NullIds.FIRST_INVALID,
+def _store_arrivals(
+    folder: DropFolder, warehouse: Warehouse, records: DataFrame, batch_id: int, null_ids: NullIds
 ) -> None:
-    """Store one micro-batch and mark its files. Repeating the same ``load`` stores no row twice."""
-    others = warehouse.ledger.read_without(load).withColumnRenamed("filename", "path")
-    marked = folder.with_source_file(others).select("source_file")
-    with cached(records):
-        unmarked = salted_join(records, marked, ["source_file"], "left_anti")
-        stored = warehouse.append_routed(route_records(unmarked, null_ids), load)
+    """Store one micro-batch and mark its files. A repeat replaces the earlier attempt."""
+    load = Load(id=batch_key(records, batch_id), repeatable=True)
+    # The checkpoint knows the files that this stream has loaded; the ledger adds all others.
+    by_others = warehouse.ledger.read_without(stream_key(records))
+    marked = folder.with_source_file(files_with_status(folder, by_others, PROCESSED))
+    with ExitStack() as stack:
+        if not marked.isEmpty():
+            records = stack.enter_context(cached(records))
+            records = salted_join(records, marked, ["source_file"], "left_anti")
+        stored = warehouse.append_routed(route_records(records, null_ids), load)
     path = F.substr("source_file", F.lit(len(folder.scheme) + 1))
     warehouse.mark_processed(stored.select(path.alias("filename")).distinct(), load)
 

@@ -1,12 +1,13 @@
 """Passing each distinct record downstream once, however often it is reloaded or sent again."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bookhouse.schemas import RECORD_COLUMNS
-from bookhouse.storage.append_only import FileTable
+from bookhouse.storage.append_only import AppendOnlyTable, Load
 from bookhouse.storage.warehouse import STAGING, Warehouse
-from bookhouse.streaming.running import start
+from bookhouse.streaming.running import batch_key, start
 
 
 class DistinctRecords:
@@ -16,7 +17,7 @@ class DistinctRecords:
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
-        self.table = FileTable(warehouse.layer(STAGING), "distinct_records", self.SCHEMA)
+        self.table = AppendOnlyTable(warehouse.layer(STAGING), "distinct_records", self.SCHEMA)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -24,9 +25,19 @@ class DistinctRecords:
     def follow(self, raw: DataFrame, poll: bool = False) -> StreamingQuery:
         """Append the first sighting of each record in the stream ``raw``.
 
-        The state store remembers records for good, and the file sink commits each batch once.
+        The state store remembers records for good. ``dropDuplicates`` would send every copy of a
+        record to one task, whereas this aggregate merges them before the shuffle.
         """
+        first_sightings = (
+            raw.withColumn("batch_time", F.current_timestamp())
+            .groupBy(*RECORD_COLUMNS)
+            .agg((F.min("batch_time") == F.max("batch_time")).alias("only_in_this_batch"))
+            .where("only_in_this_batch")
+        )
+
+        def pass_on(records: DataFrame, batch_id: int) -> None:
+            self.table.append(records, Load(id=batch_key(records, batch_id), repeatable=True))
+
         self.table.create()
-        first_sightings = raw.select(*RECORD_COLUMNS).dropDuplicates()
-        writer = first_sightings.writeStream.format("parquet").option("path", self.table.location.uri)
+        writer = first_sightings.writeStream.outputMode("update").foreachBatch(pass_on)
         return start(writer, self.warehouse, self.table.name, poll)

@@ -13,11 +13,12 @@ _STATE_STORE = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
 def start(writer: DataStreamWriter, warehouse: Warehouse, job: str, poll: bool) -> StreamingQuery:
-    """Start or resume ``job``. With ``poll`` it runs every half hour; else it catches up and stops."""
+    """Start or resume ``job``: every half hour with ``poll``, else until it has caught up."""
     trigger = {"processingTime": f"{RUN_MINUTES} minutes"} if poll else {"availableNow": True}
     conf = warehouse.spark.conf
     unless_chosen = {name: conf.get(name, value) for name, value in _STATE_STORE.items()}
@@ -25,7 +26,11 @@ def start(writer: DataStreamWriter, warehouse: Warehouse, job: str, poll: bool)
         return writer.trigger(**trigger).start(checkpointLocation=warehouse.checkpoint(job))
 
 
+def stream_key(batch: DataFrame) -> str:
+    """Names the stream that is running ``batch``; it stays the same as long as the checkpoint."""
+    return f"stream-{batch.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}"
+
+
 def batch_key(batch: DataFrame, batch_id: int) -> str:
-    """Names a micro-batch: the same when it is repeated, and new under a new checkpoint."""
-    stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-    return f"stream-{stream_id}-{batch_id}"
+    """Names a micro-batch; it stays the same when the batch is repeated."""
+    return f"{stream_key(batch)}-{batch_id}"

@@ -1,15 +1,26 @@
 """Helpers shared by the tests."""
 
+import io
+import json
 import math
 import os
 from collections import Counter
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
-
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from bookhouse.schemas import RAW_SCHEMA, TYPED_SCHEMA
+from bookhouse.sources.parquet_deliveries import DELIVERY_SCHEMA
 from bookhouse.sources.snapshot import SNAPSHOT_TABLES
+from bookhouse.storage.frames import small_frame
 
 _SPARK_TYPES = {
     "VARCHAR": "string",
@@ -66,3 +77,105 @@ def assert_matches_sql(result: DataFrame, snapshot_dir: str, sql: str) -> None:
     columns = connection.execute("DESCRIBE expected").fetchall()
     assert result.dtypes == [(name, _SPARK_TYPES[kind]) for name, kind, *_ in columns]
     assert_same_rows(result, connection.execute("FROM expected").fetchall())
+
+
+def at(day: int, hour: int = 0, minute: int = 0) -> datetime:
+    return datetime(2025, 4, day, hour, minute)
+
+
+_RAW_DEFAULTS = {
+    "type": "hotel",
+    "location": "Northport",
+    "name": "Blue Inn",
+    "category": "budget",
+    "rating": "4.5",
+    "price": "100",
+    "loaded_at": at(1),
+    "source_file": "file:///drop/north_1.json",
+}
+
+
+def raw_row(booking_id: object, **values: object) -> tuple:
+    """A sound raw row, but for ``values``."""
+    return (None if booking_id is None else str(booking_id), *(_RAW_DEFAULTS | values).values())
+
+
+def typed_row(booking_id: int | None, **values: object) -> tuple:
+    """What :func:`raw_row` becomes in staging, but for ``values``."""
+    return (booking_id, *(_RAW_DEFAULTS | {"rating": 4.5, "price": 100} | values).values())
+
+
+def raw_frame(spark: SparkSession, *rows: tuple) -> DataFrame:
+    return small_frame(spark, rows, RAW_SCHEMA)
+
+
+def typed_frame(spark: SparkSession, *rows: tuple) -> DataFrame:
+    return small_frame(spark, rows, TYPED_SCHEMA)
+
+
+def booking(booking_id: object, booking_type: str | None = "hotel", **metadata: object) -> dict:
+    """One element of a JSON delivery."""
+    metadata = {"name": "Blue Inn", "category": "budget", "rating": 4.5, "price": 100} | metadata
+    return {
+        "booking_id": booking_id,
+        "type": booking_type,
+        "location": "Northport",
+        "metadata": metadata,
+    }
+
+
+def deliver_json(path: Path, *bookings: dict | None) -> None:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text(json.dumps({"bookings": bookings}, indent=2))
+
+
+def deliver_parquet(path: Path, *ids: int | None, price: float = 200.0) -> None:
+    values = {"type": "flight", "location": "Southby", "name": "Red Jet", "category": "charter"}
+    rows = [{"booking_id": id_, **values, "rating": 4.0, "price": price} for id_ in ids]
+    path.parent.mkdir(parents=True, exist_ok=True)
+    with path.open("wb") as file:
+        pq.write_table(pa.Table.from_pylist(rows, arrow_schema(DELIVERY_SCHEMA)), file)
+
+
+def arrow_schema(ddl: str) -> pa.Schema:
+    return to_arrow_schema(StructType.fromDDL(ddl))
+
+
+def groups_by_brute_force(nodes: Iterable, pairs: Iterable[tuple]) -> dict[object, set]:
+    """Each node's connected group."""
+    groups = {node: {node} for node in nodes}
+    for one, other in pairs:
+        smaller, larger = sorted([groups[one], groups[other]], key=len)
+        if smaller is not larger:
+            larger |= smaller
+            groups.update(dict.fromkeys(smaller, larger))
+    return groups
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+def stop_once(monkeypatch, target: object, method: str, after: bool = False) -> None:
+    """Make the next call of a method fail, before or ``after`` it has done its work."""
+    original = getattr(target, method)
+
+    def failing(*args, **kwargs):
+        monkeypatch.setattr(target, method, original)
+        if after:
+            original(*args, **kwargs)
+        raise Stopped
+
+    monkeypatch.setattr(target, method, failing)
+
+
+def within_one_edit(a: str, b: str) -> bool:
+    same = len(os.path.commonprefix([a, b]))
+    a, b = a[same:], b[same:]
+    return a[1:] == b[1:] or a == b[1:] or a[1:] == b

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookhouse.analytics.delivered import ATTRACTION
+from bookhouse.operators.lookup import Lookup
 from bookhouse.operators.medians import exact_medians
-from bookhouse.operators.skew import salted_join
 from bookhouse.schemas import UNKNOWN
 from bookhouse.storage.scratch import materialize
 
@@ -47,15 +47,15 @@ def most_booked_attractions(mart: DataFrame, places: int = 3) -> DataFrame:
 
 
 def far_from_peers(mart: DataFrame, factor: float = 10.0) -> DataFrame:
-    """Priced bookings at least ``factor`` times dearer or cheaper than the median of their peers."""
+    """Priced bookings at least ``factor`` times dearer or cheaper than their peers' median."""
     price, median = F.col("price").cast("double"), F.col("median")
     priced = materialize(
         mart.where("price > 0").select("booking_id", *PEER_KEY, "price", "source_file")
     )
-    medians = materialize(exact_medians(priced, PEER_KEY, "price"))
+    medians = Lookup.stored(exact_medians(priced, PEER_KEY, "price"), PEER_KEY)
     direction = F.when(price >= median * factor, "high").when(price * factor <= median, "low")
     return (
-        salted_join(priced, medians, PEER_KEY)
+        medians.join(priced)
         .select(*priced.columns, median.alias("median_price"), direction.alias("direction"))
         .where(F.col("direction").isNotNull())
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from bookhouse.functions.lineage import feed, load_date, run_slot, slot_start
 from bookhouse.functions.numbers import parse_integer
-from bookhouse.operators.skew import id_filter
+from bookhouse.operators.lookup import Lookup
 from bookhouse.storage.scratch import materialize
 
 # 2^14 registers per sketch give a standard error of 0.8%.
@@ -22,7 +22,8 @@ def id_spellings(raw: DataFrame) -> DataFrame:
     # Of two spellings one is not the plain one, so only those ids need to be looked at.
     respelled = spelled.where("spelling != string(booking_id)").select("booking_id").distinct()
     counted = materialize(
-        id_filter(materialize(respelled))(spelled)
+        Lookup.stored(respelled, ["booking_id"])
+        .keep(spelled)
         .groupBy("booking_id", "source_file", "spelling")
         .agg(F.count("*").alias("n_rows"))
     )
@@ -46,7 +47,7 @@ def id_spellings(raw: DataFrame) -> DataFrame:
 
 
 def gaps_per_feed(raw: DataFrame) -> DataFrame:
-    """The stretches of scheduled runs, between two loads of a sender, that brought nothing from it."""
+    """The stretches of scheduled runs between two loads of a sender that brought nothing."""
     slot, next_slot = F.col("slot"), F.col("next_slot")
     return (
         raw.where(F.col("loaded_at").isNotNull())

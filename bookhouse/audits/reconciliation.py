@@ -6,15 +6,14 @@ from pyspark.sql import functions as F
 from bookhouse.functions.lineage import ledger_path
 from bookhouse.ingest.discovery import PROCESSED, files_with_status
 from bookhouse.ingest.routing import route_counts, with_routes
-from bookhouse.operators.skew import salted_join
+from bookhouse.operators.lookup import Lookup
 from bookhouse.plans.mart import in_mart
 from bookhouse.schemas import RECORD_COLUMNS, VALID
 from bookhouse.sources.deliveries import Deliveries
-from bookhouse.storage.scratch import materialize
 
 
 def reconcile_layers(raw_tables: dict[str, DataFrame], staging: DataFrame) -> DataFrame:
-    """Where each file's records ended: set aside, superseded, excluded for their type, or in the mart."""
+    """Where each file's records ended: set aside, superseded, excluded by type, or in the mart."""
     reaches_mart = in_mart(F.col("type"))
     staged = staging.groupBy("source_file").agg(
         F.count_if(~reaches_mart).alias("n_excluded"), F.count_if(reaches_mart).alias("n_mart")
@@ -64,12 +63,13 @@ def compare_with_loaded(
     The ledger keeps a file from being read twice, so a later edit would otherwise go unnoticed.
     Distinct records are compared, so repeats, reloads and their order make no difference.
     """
-    files = materialize(folder.with_source_file(files_with_status(folder, ledger, PROCESSED)))
+    processed = folder.with_source_file(files_with_status(folder, ledger, PROCESSED))
+    files = Lookup.stored(processed, ["source_file"])
     record = ["source_file", *RECORD_COLUMNS]
-    in_raw = salted_join(with_routes(raw_tables), files, ["source_file"], "left_semi")
+    in_raw = files.keep(with_routes(raw_tables))
     present, loaded = F.col("present"), F.col("loaded")
     counts = (
-        folder.records(files)
+        folder.records(files.table)
         .select(*record, F.lit(True).alias("present"))
         .unionByName(in_raw.select(*record, F.lit(False).alias("present")))
         .groupBy(*record)
@@ -82,7 +82,7 @@ def compare_with_loaded(
         )
     )
     return (
-        files.join(counts, "source_file", "left")
+        files.table.join(counts, "source_file", "left")
         .drop("source_file")
         .fillna(0)
         .withColumn("changed", F.expr("n_not_loaded > 0 OR n_gone > 0"))

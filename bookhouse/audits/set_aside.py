@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from bookhouse.functions.lineage import feed
 from bookhouse.ingest.routing import with_routes
+from bookhouse.operators.lookup import Lookup
 from bookhouse.operators.sampling import sample_per_stratum
-from bookhouse.operators.skew import salted_join
 from bookhouse.schemas import BOOKING_COLUMNS, DUPLICATE, INVALID, VALID, VALUE_COLUMNS
 
 
@@ -24,7 +24,7 @@ def conflicts_with_kept(duplicates: DataFrame, bookings: DataFrame) -> DataFrame
     """
     key = ["source_file", "booking_id"]
     dropped = duplicates.where(F.col("booking_id").isNotNull())
-    kept = salted_join(bookings, dropped.select(*key).distinct(), key, "left_semi")
+    kept = Lookup.stored(dropped.select(*key).distinct(), key).keep(bookings)
 
     def name_if_differing(name: str) -> Column:
         # In a struct, null is a value like any other.
@@ -54,6 +54,7 @@ def null_ids_per_feed(raw_tables: dict[str, DataFrame]) -> DataFrame:
     lie among the duplicates.
     """
     no_id, route = F.col("booking_id").isNull(), F.col("route")
+    affected_file = F.when(no_id & (route != VALID), F.col("source_file"))
     return (
         with_routes(raw_tables)
         .groupBy(feed().alias("feed"))
@@ -61,7 +62,7 @@ def null_ids_per_feed(raw_tables: dict[str, DataFrame]) -> DataFrame:
             F.count("*").alias("n_records"),
             F.count_if(no_id & (route == INVALID)).alias("n_in_invalid"),
             F.count_if(no_id & (route == DUPLICATE)).alias("n_in_duplicates"),
-            F.count_distinct(F.when(no_id & (route != VALID), F.col("source_file"))).alias("n_files"),
+            F.count_distinct(affected_file).alias("n_files"),
         )
         .withColumn("null_share", F.expr("(n_in_invalid + n_in_duplicates) / n_records"))
     )

@@ -66,17 +66,19 @@ def quote_values(text: Column, members: Sequence[str]) -> Column:
 
     It then returns them exactly as written. Invalid JSON stays invalid or becomes null.
     """
-    member = rf'"(?:{"|".join(members)})"\s*+:\s*+'
+    # The look at the first letter spares most quotes the search through all names.
+    initials = "".join(name[0] for name in members)
+    member = rf'(?=[{initials}])((?:{"|".join(members)})"\s*+:\s*+)'
     nested = "(?!)"
     for _ in range(_VERBATIM_DEPTH):
         nested = rf'[{{\[](?:[^"{{}}\[\]]++|"{_STRING_BODY}"|{nested})*+[}}\]]'
-    at_risk = f"({member})({nested}|(?!{_STABLE_NUMBER}){_NUMBER})"
+    at_risk = f'"{member}({nested}|(?!{_STABLE_NUMBER}){_NUMBER})'
 
     def quote_if_value(piece: Column, index: Column) -> Column:
         quoted = F.btrim(F.to_json(F.array(piece)), F.lit("[]"))
         return F.when((index % 2 == 1) & compact(piece).isNotNull(), quoted).otherwise(piece)
 
-    pieces = F.split(F.regexp_replace(text, at_risk, f"$1{_CUT}$2{_CUT}"), _CUT)
+    pieces = F.split(F.regexp_replace(text, at_risk, f'"$1{_CUT}$2{_CUT}'), _CUT)
     return F.when(~text.contains(_CUT), F.array_join(F.transform(pieces, quote_if_value), ""))
 
 

@@ -8,7 +8,7 @@ zero most prices, while the casts to decimal and double accept full-width digits
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SHORT_DIGITS = r"\A\d{1,18}+\z"
+_PLAIN_AMOUNT = r"\A\d{1,18}+(?:\.\d*+)?+\z"
 _DECIMAL = r"\A\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+\z"
 _NOT_A_NUMBER = r"(?i)\A\s*+[+-]?nan\s*+\z"
 _INFINITY = r"(?i)\A\s*+[+-]?inf(?:inity)?\s*+\z"
@@ -16,24 +16,29 @@ _INFINITY = r"(?i)\A\s*+[+-]?inf(?:inity)?\s*+\z"
 
 def integer_sql(column: str) -> str:
     """SQL for :func:`parse_integer`."""
-    # The double only screens out extreme exponents; the rounding itself is exact.
+    text = f"`{column}`"
+    rounds_up = f"contains({text}, '.') AND substring_index({text}, '.', -1) >= '5'"
+    # Nearly all texts are plain amounts, which are rounded by their digits. For the others the
+    # double only screens out extreme exponents; the rounding itself is exact.
     return f"""CASE
-        WHEN `{column}` RLIKE r'{_SHORT_DIGITS}' THEN try_cast(`{column}` AS bigint)
-        WHEN `{column}` RLIKE r'{_DECIMAL}' THEN CASE
-            WHEN abs(try_cast(`{column}` AS double)) < 0.25D THEN 0L
-            WHEN abs(try_cast(`{column}` AS double)) < 1E19D
-            THEN try_cast(try_cast(`{column}` AS decimal(20, 0)) AS bigint)
+        WHEN {text} RLIKE r'{_PLAIN_AMOUNT}'
+        THEN try_cast(substring_index({text}, '.', 1) AS bigint) + if({rounds_up}, 1, 0)
+        WHEN {text} RLIKE r'{_DECIMAL}' THEN CASE
+            WHEN abs(try_cast({text} AS double)) < 0.25D THEN 0L
+            WHEN abs(try_cast({text} AS double)) < 1E19D
+            THEN try_cast(try_cast({text} AS decimal(20, 0)) AS bigint)
         END
     END"""
 
 
 def double_sql(column: str) -> str:
     """SQL for :func:`parse_double`."""
+    text = f"`{column}`"
     return f"""CASE
-        WHEN `{column}` RLIKE r'{_DECIMAL}' THEN try_cast(`{column}` AS double)
-        WHEN `{column}` RLIKE r'{_NOT_A_NUMBER}' THEN double('NaN')
-        WHEN `{column}` RLIKE r'{_INFINITY}'
-        THEN if(contains(`{column}`, '-'), double('-Infinity'), double('Infinity'))
+        WHEN {text} RLIKE r'{_DECIMAL}' THEN try_cast({text} AS double)
+        WHEN {text} RLIKE r'{_NOT_A_NUMBER}' THEN double('NaN')
+        WHEN {text} RLIKE r'{_INFINITY}'
+        THEN if(contains({text}, '-'), double('-Infinity'), double('Infinity'))
     END"""
 
 
@@ -53,13 +58,17 @@ def parse_double(column: str) -> Column:
 
 def double_text(number: Column) -> Column:
     """The shortest text that reads back as the same double, such as ``200.0`` or ``1.25E7``."""
-    plain = number.cast("string")
+
+    def rounded_to(digits: int) -> Column:
+        return F.call_function("format_number", number, F.lit(f"0.0{'#' * (digits - 2)}E0"))
+
     # Before Java 19 the cast spends needless digits on some very large or small numbers:
-    # 2e23 becomes 1.9999999999999998E23.
-    forms = [F.format_string(f"%.{decimals}e", number) for decimals in (14, 15, 16)]
+    # 2e23 becomes 1.9999999999999998E23. Its last digit may itself have been rounded up.
+    plain = number.cast("string")
+    cut_to_16 = F.regexp_replace(plain, r"(\.\d{15})\d+", "$1")
+    forms = [rounded_to(15), rounded_to(16), cut_to_16, rounded_to(17)]
     shortest = F.coalesce(*[F.when(form.try_cast("double") == number, form) for form in forms])
-    trimmed = F.regexp_replace(shortest, r"(\.\d+?)0*e\+?(-?)0*(\d+)", "$1E$2$3")
-    return F.coalesce(F.when(plain.like("_" * 16 + "%E%"), trimmed), plain)
+    return F.coalesce(F.when(plain.like("_" * 16 + "%E%"), shortest), plain)
 
 
 def nan_to_null(number: Column) -> Column:

@@ -7,10 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bookhouse.operators.first_rows import IS_FIRST, flag_first
-from bookhouse.schemas import DUPLICATE, INVALID, NO_RECORDS, RECORD_COLUMNS, VALID, VALUE_COLUMNS
+from bookhouse.schemas import DUPLICATE, INVALID, RECEIPT, RECORD_COLUMNS, VALID, VALUE_COLUMNS
+from bookhouse.sources.deliveries import IN_LARGE_FILE
+
+# The columns in which reports count the rows of each route.
+ROUTE_COUNTS = {"n_valid": VALID, "n_duplicates": DUPLICATE, "n_invalid": INVALID}
 
 # Records of one file share a load time, so their values decide which of them is kept.
-_KEEP_ORDER = ", ".join(f"{column} NULLS LAST" for column in VALUE_COLUMNS)
+_KEEP_ORDER = ", ".join(["is_record DESC", *[f"{column} NULLS LAST" for column in VALUE_COLUMNS]])
 
 
 class NullIds(str, Enum):
@@ -30,12 +34,12 @@ def route_records(records: DataFrame, null_ids: NullIds = NullIds.FIRST_INVALID)
     first, no_id = F.col(IS_FIRST), F.col("booking_id").isNull()
     invalid = no_id if NullIds(null_ids) is NullIds.ALL_INVALID else no_id & first
     route = (
-        F.when(~F.col("is_record"), NO_RECORDS)
+        F.when(~F.col("is_record"), RECEIPT)
         .when(invalid, INVALID)
         .when(first, VALID)
         .otherwise(DUPLICATE)
     )
-    flagged = flag_first(records, ["source_file", "booking_id"], _KEEP_ORDER)
+    flagged = flag_first(records, ["source_file", "booking_id"], _KEEP_ORDER, F.col(IN_LARGE_FILE))
     return flagged.select(route.alias("route"), *RECORD_COLUMNS, "source_file")
 
 
@@ -46,6 +50,5 @@ def with_routes(raw_tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def route_counts() -> list[Column]:
-    """The aggregates ``n_valid``, ``n_duplicates`` and ``n_invalid`` over routed rows."""
-    names = {VALID: "n_valid", DUPLICATE: "n_duplicates", INVALID: "n_invalid"}
-    return [F.count_if(F.col("route") == route).alias(name) for route, name in names.items()]
+    """The :data:`ROUTE_COUNTS` as aggregates over routed rows."""
+    return [F.count_if(F.col("route") == route).alias(name) for name, route in ROUTE_COUNTS.items()]

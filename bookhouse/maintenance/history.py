@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from bookhouse.functions.faults import rating_in_range
 from bookhouse.functions.lineage import load_date
-from bookhouse.operators.newest import newest_per_booking, ranked_row
+from bookhouse.operators.newest import newest_per_booking, ranked_row, tie_order
 from bookhouse.operators.ordered_groups import OrderedGroups
 from bookhouse.plans.mart import in_mart
 from bookhouse.plans.staging import clean
@@ -19,14 +19,16 @@ def booking_versions(raw: DataFrame) -> DataFrame:
     no place in a history and are left out.
     """
     placed = clean(raw).dropna(subset=["booking_id", "loaded_at"])
-    loads = newest_per_booking(placed, within=["loaded_at"])
-    values = F.struct(*VALUE_COLUMNS)
+    loaded_at, values = F.col("loaded_at"), F.struct(*VALUE_COLUMNS)
     return (
-        OrderedGroups.of(loads, ["booking_id"], ["loaded_at"])
+        OrderedGroups.of(placed, ["booking_id"], [loaded_at, *tie_order()])
+        # Of the rows that share a load time, only the one that staging would keep counts.
+        .with_previous("earlier_load", loaded_at)
+        .where(~loaded_at.eqNullSafe(F.col("earlier_load")))
         .with_previous("earlier", values)
         .where(~values.eqNullSafe(F.col("earlier")))
         .with_row_number("version")
-        .with_next("valid_to", F.col("loaded_at"))
+        .with_next("valid_to", loaded_at)
         .rows()
         .withColumnRenamed("loaded_at", "valid_from")
         .select("booking_id", "version", *VALUE_COLUMNS, "source_file", "valid_from", "valid_to")

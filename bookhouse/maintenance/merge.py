@@ -10,8 +10,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bookhouse.operators.lookup import Lookup
 from bookhouse.operators.newest import booking_of, ranked_row
-from bookhouse.operators.skew import id_filter
 from bookhouse.plans.staging import clean, stage
 from bookhouse.storage.scratch import cached, materialize
 from bookhouse.storage.versioned import VersionedTable
@@ -61,4 +61,5 @@ def merge_into_staging(staging: VersionedTable, raw: DataFrame) -> DataFrame:
 def changes_for_batch(staging: VersionedTable, raw: DataFrame) -> Iterator[DataFrame]:
     """The :func:`staging_changes` of a small batch, looking only at the bookings it names."""
     with cached(stage(raw)) as incoming:
-        yield staging_changes(staging.read_part(id_filter(incoming)), incoming)
+        ids = Lookup.measured(incoming.select("booking_id"), ["booking_id"])
+        yield staging_changes(staging.read_part(ids.keep), incoming)

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bookhouse.functions.lineage import loaded_before
+from bookhouse.operators.lookup import Lookup
 from bookhouse.operators.newest import newest_per_booking
-from bookhouse.operators.skew import id_filter, join_on_keys
+from bookhouse.operators.skew import join_on_keys
 from bookhouse.plans.staging import clean
 from bookhouse.storage.scratch import materialize
 from bookhouse.storage.versioned import VersionedTable
@@ -21,14 +22,15 @@ def withdraw_loads(
     """Undo the loads from ``start`` up to ``end``, and return what became of each booking.
 
     A booking whose staged row comes from that period is restored to its newest other raw row, or
-    removed if it has none. The raw table is not changed, so a full rebuild stages those loads again.
+    removed if it has none. The raw table stays, so a full rebuild stages those loads again.
     """
     withdrawn = loaded_before(end) & ~loaded_before(start)
-    affected = materialize(staging.read().where(withdrawn).select("booking_id").distinct())
-    remaining = id_filter(affected)(clean(raw.where(~withdrawn)))
+    key = ["booking_id"]
+    affected = Lookup.stored(staging.read().where(withdrawn).select(*key).distinct(), key)
+    remaining = affected.keep(clean(raw.where(~withdrawn)))
     restored = newest_per_booking(remaining).withColumn("action", F.lit(RESTORED))
     outcome = materialize(
-        join_on_keys(affected, restored, ["booking_id"], "left").fillna({"action": REMOVED})
+        join_on_keys(affected.table, restored, key, "left").fillna({"action": REMOVED})
     )
     staging.apply_changes(outcome, delete=F.col("action") == REMOVED)
     return outcome

@@ -38,9 +38,11 @@ def double_bookings(mart: DataFrame, within: timedelta = timedelta(hours=24)) ->
     Each is paired only with its direct predecessor, so a run of ``n`` gives ``n - 1`` rows.
     """
     content = ["type", "location", "name", "category", "price"]
-    comparable = mart.dropna(subset=["booking_id", "name", "loaded_at"]).where("price > 0")
+    comparable = materialize(
+        mart.dropna(subset=["booking_id", "name", "loaded_at"]).where("price > 0").drop("rating")
+    )
     return (
-        OrderedGroups.of(materialize(comparable.drop("rating")), content, ["loaded_at", "booking_id"])
+        OrderedGroups.of(comparable, content, ["loaded_at", "booking_id"])
         .with_previous("previous", F.struct("booking_id", "loaded_at", "source_file"))
         .rows()
         .where(F.col("loaded_at") - F.col("previous.loaded_at") <= F.lit(within))

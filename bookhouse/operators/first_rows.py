@@ -1,37 +1,45 @@
 """Telling each key's first row from its other rows, while keeping them all.
 
-A single ``row_number`` window would sort every row of a hot key in one task. Here a row first
-competes with the rows of its key from the same input partition. Only the winners of these heats
-meet in the final, while the beaten rows stay spread out.
+A single ``row_number`` window would sort every row of a hot key in one task. So a row that may
+belong to one first competes with the rows of its key from the same input partition. Only the
+winners of these heats meet in the final, while the beaten rows stay spread out.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 IS_FIRST = "is_first"
 
 
-def _steps(keys: Sequence[str], order: str) -> list[str]:
-    key = ", ".join(f"`{column}`" for column in keys)
-    heat = f"PARTITION BY {key}, _heat ORDER BY {order}"
-    final = f"PARTITION BY {key}, if(_won_heat, -1, _heat) ORDER BY {order}"
-    return [
-        "spark_partition_id() AS _heat",
-        f"row_number() OVER ({heat}) = 1 AS _won_heat",
-        f"_won_heat AND row_number() OVER ({final}) = 1 AS {IS_FIRST}",
-    ]
+def flag_first(rows: DataFrame, keys: Sequence[str], order: str, crowded: Column) -> DataFrame:
+    """Add ``is_first``, true for exactly one row per key: the first by the SQL ``order``.
 
-
-def flag_first(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """Add ``is_first``, true for exactly one row per key: the first by the SQL ``order``."""
-    for step in _steps(keys, order):
-        rows = rows.selectExpr("*", step)
-    return rows.drop("_heat", "_won_heat")
+    ``crowded`` holds for all rows of the keys that may be too large for one task. Only those pay
+    for the heats; the others take a single shuffle.
+    """
+    ordinary = rows.where(~crowded).selectExpr("*", f"{_leads(keys, order)} AS {IS_FIRST}")
+    in_heats = rows.where(crowded)
+    for step in _heats_and_final(keys, order):
+        in_heats = in_heats.selectExpr("*", step)
+    return ordinary.unionByName(in_heats.drop("_heat", "_won_heat"))
 
 
 def flag_first_sql(query: str, keys: Sequence[str], order: str) -> str:
-    """:func:`flag_first` over the result of ``query``, as SQL text for a stored view."""
-    for step in _steps(keys, order):
+    """:func:`flag_first` as SQL text for a stored view, which has to expect any key to be hot."""
+    for step in _heats_and_final(keys, order):
         query = f"SELECT *, {step} FROM ({query})"
     return f"SELECT * EXCEPT (_heat, _won_heat) FROM ({query})"
+
+
+def _leads(keys: Sequence[str], order: str, *within: str) -> str:
+    group = ", ".join([*[f"`{column}`" for column in keys], *within])
+    return f"row_number() OVER (PARTITION BY {group} ORDER BY {order}) = 1"
+
+
+def _heats_and_final(keys: Sequence[str], order: str) -> list[str]:
+    return [
+        "spark_partition_id() AS _heat",
+        f"{_leads(keys, order, '_heat')} AS _won_heat",
+        f"_won_heat AND {_leads(keys, order, 'if(_won_heat, -1, _heat)')} AS {IS_FIRST}",
+    ]

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bookhouse.operators.ordered_groups import OrderedGroups
-from bookhouse.operators.skew import salted_join
 from bookhouse.storage.scratch import materialize
 
 
@@ -18,10 +17,11 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     """
     present = rows.where(F.col(value).isNotNull())
     counts = materialize(present.groupBy(*keys, value).agg(F.count("*").alias("_n")))
-    sizes = counts.groupBy(*keys).agg(F.sum("_n").alias("_size"))
-    ranked = OrderedGroups.of(counts, keys, [value]).with_running_sum("_through", "_n").rows()
     return (
-        salted_join(ranked, sizes, keys)
+        OrderedGroups.of(counts, keys, [value])
+        .with_running_sum("_through", "_n")
+        .with_group_sum("_size", "_n")
+        .rows()
         .where("2 * _through >= _size AND 2 * (_through - _n) <= _size")
         .groupBy(*keys)
         .agg(F.avg(F.col(value).cast("double")).alias("median"))

@@ -7,7 +7,7 @@ every column, so the winner never depends on how rows are partitioned or batched
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookhouse.schemas import BOOKING_COLUMNS, VALUE_COLUMNS
@@ -19,8 +19,26 @@ NEWEST_FIRST_SQL = ", ".join(
 )
 
 
+def tie_order() -> list[Column]:
+    """The order of cleaned rows that share a load time, the winner first."""
+    return [F.asc_nulls_last(column) for column in _TIE_BREAKERS]
+
+
+def newest_per_booking(cleaned: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """The winning row of each booking id, or of each id and value of the ``within`` columns.
+
+    Null ids count as one id. Spark runs "first row per key" as a group limit before the shuffle,
+    so each input partition sends on one row per id, however often a booking was loaded.
+    """
+    newest_first = Window.partitionBy("booking_id", *within).orderBy(
+        F.desc_nulls_first("loaded_at"), *tie_order()
+    )
+    placed = cleaned.withColumn("_place", F.row_number().over(newest_first))
+    return placed.where("_place = 1").drop("_place")
+
+
 def ranked_row() -> Column:
-    """A cleaned row as a struct whose minimum is the winner; it has all fields but the id."""
+    """For aggregates: a cleaned row, but for its id, as a struct whose minimum is the winner."""
     age = "TIMESTAMP_NTZ '1970-01-01 00:00:00' - loaded_at AS age"
     ties = ", ".join(f"{column} IS NULL AS no_{column}, {column}" for column in _TIE_BREAKERS)
     return F.expr(f"struct({age}, {ties}, loaded_at)")
@@ -29,17 +47,3 @@ def ranked_row() -> Column:
 def booking_of(ranked: str) -> list[Column]:
     """The nine booking columns, from ``booking_id`` and a column holding a :func:`ranked_row`."""
     return [F.col("booking_id"), *[F.col(f"{ranked}.{name}") for name in BOOKING_COLUMNS[1:]]]
-
-
-def newest_per_booking(cleaned: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """The winning row of each booking id, or of each id and value of the ``within`` columns.
-
-    Null ids count as one id. As an aggregate, this shuffles one row per id and input partition,
-    however often a booking was sent.
-    """
-    extra = [column for column in within if column not in BOOKING_COLUMNS]
-    return (
-        cleaned.groupBy("booking_id", *within)
-        .agg(F.min(ranked_row()).alias("newest"))
-        .select(*booking_of("newest"), *extra)
-    )

@@ -59,12 +59,27 @@ class OrderedGroups:
         """Sum the integer column ``count`` up to and including each row."""
         return self._with_total_so_far(name, F.sum(count), F.sum(count))
 
+    def with_group_sum(self, name: str, count: str) -> "OrderedGroups":
+        """Sum the integer column ``count`` over each row's whole group."""
+
+        def in_all(column: str, window: WindowSpec) -> Column:
+            whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+            return F.sum(column).over(whole)
+
+        sliced = self.sliced
+        if sliced is not None:
+            totals = sliced.groupBy(*self.keys, "_slice").agg(F.sum(count).alias("_total"))
+            sliced = self._with_carry(sliced, totals, in_all("_total", self._across_slices()))
+            sliced = sliced.withColumnRenamed("_carry", name)
+        ordinary = self.ordinary.withColumn(name, in_all(count, self._window()))
+        return replace(self, ordinary=ordinary, sliced=sliced)
+
     def with_previous(self, name: str, value: Column) -> "OrderedGroups":
-        """Add ``value`` of the row before, or null. The order must leave no ties."""
+        """Add ``value`` of the row before, or null. Only identical rows may tie in the order."""
         return self._with_neighbour(name, value, 1)
 
     def with_next(self, name: str, value: Column) -> "OrderedGroups":
-        """Add ``value`` of the row after, or null. The order must leave no ties."""
+        """Add ``value`` of the row after, or null. Only identical rows may tie in the order."""
         return self._with_neighbour(name, value, -1)
 
     def _window(self, *extra_keys: str) -> WindowSpec:

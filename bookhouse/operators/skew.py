@@ -1,6 +1,6 @@
 """Finding the keys that are too heavy for one task, and joining on them."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -11,9 +11,6 @@ from bookhouse.settings import hot_key_rows, shuffle_partitions
 # Key sizes are estimated from a sample in which the smallest hot key shows up this often.
 _SIGHTINGS_PER_HOT_KEY = 200
 
-# Ids have a fixed width, so a count bounds their size.
-MAX_BROADCAST_IDS = 2_000_000
-
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -25,7 +22,7 @@ class HotKeys:
         return bool(self.hashes)
 
     def contain(self, keys: Sequence[str]) -> Column:
-        return F.xxhash64(*keys).isin(*self.hashes)
+        return F.xxhash64(*keys).isin(*self.hashes) if self else F.lit(False)
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
@@ -77,14 +74,3 @@ def salted_join(
     salted = rows.withColumn("_salt", F.spark_partition_id() % n_salts)
     copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return join_on_keys(salted, copied, [*keys, "_salt"], how).drop("_salt")
-
-
-def id_filter(wanted: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """A function that keeps the rows whose ``booking_id`` is in ``wanted``, which has each once.
-
-    Few enough ids are broadcast, so that a large table is only scanned. More take a salted join.
-    """
-    ids = wanted.select("booking_id")
-    if ids.count() <= MAX_BROADCAST_IDS:
-        return lambda rows: join_on_keys(rows, F.broadcast(ids), ["booking_id"], "left_semi")
-    return lambda rows: salted_join(rows, ids, ["booking_id"], "left_semi")

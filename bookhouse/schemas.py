@@ -23,8 +23,8 @@ VALID, DUPLICATE, INVALID = "valid", "duplicate", "invalid"
 RAW_TABLES = {VALID: "bookings", DUPLICATE: "bookings_duplicates", INVALID: "bookings_invalid"}
 LEDGER_TABLE = "processed_files"
 
-# The route of the placeholder row that stands for a readable file without records.
-NO_RECORDS = "no_records"
+# The route of the rows that are no records, but only show that their file could be read.
+RECEIPT = "receipt"
 
 # The booking types the business knows, and the filler for a missing type or location.
 KNOWN_TYPES = ("attraction", "flight", "hotel", "restaurant")

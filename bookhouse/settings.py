@@ -9,11 +9,19 @@ from pyspark.sql import SparkSession
 HOT_KEY_ROWS = "spark.bookhouse.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 
+# A table is broadcast only after it was measured at no more than this, uncompressed.
+MAX_BROADCAST_BYTES = "spark.bookhouse.maxBroadcastBytes"
+DEFAULT_MAX_BROADCAST_BYTES = 16 * 2**20
+
 
 def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
 
 
+def max_broadcast_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(MAX_BROADCAST_BYTES, str(DEFAULT_MAX_BROADCAST_BYTES)))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -1,17 +1,20 @@
 """What the jobs need from a place that holds delivered files."""
 
+import sys
 from abc import ABC, abstractmethod
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bookhouse.functions.lineage import FILE_SCHEME
-from bookhouse.operators.skew import salted_join
 from bookhouse.sources.json_deliveries import json_records
-from bookhouse.sources.parquet_deliveries import text_records
 
 JSON, PARQUET = "json", "parquet"
 
+# Marks the records of files so large that one id's records could overload a task.
+IN_LARGE_FILE = "in_large_file"
+
 
 def file_format() -> Column:
     """``json`` or ``parquet`` by the exact ending of ``path``, else null."""
@@ -19,43 +22,51 @@ def file_format() -> Column:
     return F.when(path.endswith(f".{JSON}"), JSON).when(path.endswith(f".{PARQUET}"), PARQUET)
 
 
-def all_records(documents: DataFrame, typed: DataFrame, placeholders: bool = False) -> DataFrame:
-    """The text records of JSON and Parquet files together; works on streams too.
+class OpenFiles(NamedTuple):
+    """What some files hold. Each frame has the column ``source_file``."""
 
-    ``is_record`` is false only for the ``placeholders`` of sound JSON files without records.
-    """
-    nested = json_records(documents, placeholders)
-    nested = nested.withColumn("is_record", F.col("position").isNotNull()).drop("position")
-    return text_records(typed).withColumn("is_record", F.lit(True)).unionByName(nested)
+    json_documents: DataFrame
+    parquet_records: DataFrame
+    sound_parquet_files: DataFrame
 
 
 class Deliveries(ABC):
     """Files below the folder ``path``. A file's ``source_file`` is ``scheme`` plus its path.
 
-    The ``files`` arguments are frames with one row per wanted ``path``.
+    The ``files`` arguments are stored frames with one row per wanted ``path``.
     """
 
     path: str
     scheme: str = FILE_SCHEME
+    files_per_load: int = sys.maxsize
 
     @abstractmethod
     def listing(self) -> DataFrame:
         """One row per ``path``, without reading any content."""
 
     @abstractmethod
-    def json_documents(self, files: DataFrame) -> DataFrame:
-        """``path``, ``source_file`` and ``content`` of the JSON files among ``files``."""
-
-    @abstractmethod
-    def parquet_rows(self, files: DataFrame) -> DataFrame:
-        """``path``, ``source_file`` and the typed columns of the Parquet files among ``files``."""
-
     def top_level_json_documents(self) -> DataFrame:
-        """Every JSON file directly in the folder, hidden ones included."""
-        return self.json_documents(self.listing().where(self.is_top_level()))
+        """The ``content`` of every JSON file directly in the folder, hidden ones included."""
 
-    def records(self, files: DataFrame, placeholders: bool = False) -> DataFrame:
-        return all_records(self.json_documents(files), self.parquet_rows(files), placeholders)
+    @abstractmethod
+    def open(self, files: DataFrame) -> OpenFiles:
+        """The JSON texts and the Parquet records of ``files``."""
+
+    def records(self, files: DataFrame, receipts: bool = False) -> DataFrame:
+        """The text records of ``files``, of both formats together. Broken files give no rows.
+
+        With ``receipts``, every other file gives at least one row even if it has no records, so
+        that one pass tells the two apart. ``is_record`` is false for the added rows.
+        """
+        opened = self.open(files)
+        nested = json_records(opened.json_documents, receipts)
+        nested = nested.withColumn("is_record", F.col("position").isNotNull()).drop("position")
+        if receipts:
+            sound = opened.sound_parquet_files.selectExpr("source_file", "false AS is_record")
+            nested = nested.unionByName(sound, allowMissingColumns=True)
+        # One task has parsed a JSON file, so one task can also hold any group of its records.
+        nested = nested.withColumn(IN_LARGE_FILE, F.lit(False))
+        return opened.parquet_records.withColumn("is_record", F.lit(True)).unionByName(nested)
 
     def with_source_file(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("source_file", F.concat(F.lit(self.scheme), "path"))
@@ -72,33 +83,3 @@ class Deliveries(ABC):
         """``path`` is meant for loading: a visible JSON or Parquet file directly in the folder."""
         hidden = self.relative_path().startswith(".")
         return self.is_top_level() & ~hidden & file_format().isNotNull()
-
-
-class ArchivedFolder(Deliveries):
-    """A drop folder packed into two tables.
-
-    ``files`` has each file's ``path``, ``modified_at``, ``size_bytes`` and text ``content``;
-    ``typed_rows`` has the rows of the Parquet files with their ``path``.
-    """
-
-    def __init__(self, files: DataFrame, typed_rows: DataFrame, path: str):
-        self.path = path.rstrip("/")
-        self.files = self.with_source_file(files)
-        self.typed_rows = self.with_source_file(typed_rows)
-
-    def listing(self) -> DataFrame:
-        return self.files.select("path", "modified_at", "size_bytes")
-
-    def all_json_documents(self) -> DataFrame:
-        """Every JSON file of the archive, whatever its folder."""
-        return self.files.where(F.col("path").endswith(f".{JSON}"))
-
-    def top_level_json_documents(self) -> DataFrame:
-        return self.all_json_documents().where(self.is_top_level())
-
-    def json_documents(self, files: DataFrame) -> DataFrame:
-        return self.all_json_documents().join(files.select("path"), "path", "left_semi")
-
-    def parquet_rows(self, files: DataFrame) -> DataFrame:
-        wanted = files.where(file_format() == PARQUET).select("path")
-        return salted_join(self.typed_rows, wanted, ["path"], "left_semi")

@@ -1,7 +1,7 @@
-"""Reading the rare deliveries whose names Spark's file sources cannot take.
+"""Opening files in the tasks through Arrow, for what Spark's file sources cannot do.
 
 Spark silently skips names that begin with ``_`` or ``.``, reads glob characters as patterns, and
-fails on a colon. Such files are opened in the tasks through Arrow's file systems instead.
+fails on a colon. The rare deliveries with such awkward names are read here instead.
 """
 
 import re
@@ -15,25 +15,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from bookhouse.sources.parquet_deliveries import DELIVERY_SCHEMA
 from bookhouse.storage.frames import small_frame
 
-AWKWARD_NAME = r"^[._]|[:*?\[\]{}\\]"
+_AWKWARD_NAME = re.compile(r"^[._]|[:*?\[\]{}\\]")
 
 Batches = Iterator[pa.RecordBatch]
 
 
-def is_awkward(name: str) -> bool:
-    return re.search(AWKWARD_NAME, name) is not None
+def plain_and_awkward(names: Sequence[str]) -> tuple[list[str], list[str]]:
+    """The names that Spark's file sources can take, and those they cannot."""
+    awkward = set(filter(_AWKWARD_NAME.search, names))
+    return [name for name in names if name not in awkward], sorted(awkward)
 
 
 def arrow_file_system(folder_uri: str) -> tuple[arrow_fs.FileSystem, str]:
+    """The file system of a folder, and the folder's path on it."""
     if folder_uri.startswith("file:"):
         return arrow_fs.LocalFileSystem(), folder_uri.removeprefix("file:")
     return arrow_fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", folder_uri))
 
 
-def _entries(spark: SparkSession, names: Sequence[str]) -> DataFrame:
+def entries(spark: SparkSession, names: Sequence[str]) -> DataFrame:
+    """One row per name, as ``entry``, spread over the tasks."""
     return small_frame(spark, [(name,) for name in names], "entry string")
 
 
@@ -47,19 +50,19 @@ def read_texts(spark: SparkSession, folder_uri: str, names: Sequence[str]) -> Da
                 with system.open_input_file(f"{folder}/{name}") as file:
                     yield pa.record_batch({"content": [file.read()], "entry": [name]})
 
-    files = _entries(spark, names).mapInArrow(read, "content binary, entry string")
+    files = entries(spark, names).mapInArrow(read, "content binary, entry string")
     return files.withColumn("content", F.col("content").cast("string"))
 
 
-def read_rows(spark: SparkSession, folder_uri: str, names: Sequence[str]) -> DataFrame:
+def read_rows(spark: SparkSession, folder_uri: str, names: Sequence[str], schema: str) -> DataFrame:
     """The rows of the named Parquet deliveries, with the name as ``entry``."""
     system, folder = arrow_file_system(folder_uri)
-    schema = to_arrow_schema(StructType.fromDDL(DELIVERY_SCHEMA))
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def read(batches: Batches) -> Batches:
         for name in (name for batch in batches for name in batch["entry"].to_pylist()):
-            delivery = arrow_dataset.dataset(f"{folder}/{name}", schema, "parquet", system)
+            delivery = arrow_dataset.dataset(f"{folder}/{name}", arrow_schema, "parquet", system)
             for rows in delivery.to_batches():
                 yield rows.append_column("entry", pa.repeat(name, len(rows)))
 
-    return _entries(spark, names).mapInArrow(read, f"{DELIVERY_SCHEMA}, entry string")
+    return entries(spark, names).mapInArrow(read, f"{schema}, entry string")

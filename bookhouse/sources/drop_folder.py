@@ -1,17 +1,18 @@
 """The folder into which senders put their files."""
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from bookhouse.functions.lineage import FILE_SCHEME
+from bookhouse.schemas import RECORD_COLUMNS
 from bookhouse.settings import session_settings, session_with
-from bookhouse.sources import awkward_files
-from bookhouse.sources.awkward_files import AWKWARD_NAME, is_awkward
-from bookhouse.sources.deliveries import JSON, PARQUET, Deliveries, all_records, file_format
-from bookhouse.sources.parquet_deliveries import DELIVERY_SCHEMA
+from bookhouse.sources import direct_access
+from bookhouse.sources.deliveries import IN_LARGE_FILE, JSON, PARQUET, Deliveries, OpenFiles
+from bookhouse.sources.parquet_deliveries import DELIVERY_SCHEMA, text_records
+from bookhouse.sources.parquet_footers import Layout, group_by_layout
 from bookhouse.storage.append_only import FOLLOW_ALL_FILES
 from bookhouse.storage.files import Location
 from bookhouse.storage.frames import small_frame
@@ -21,20 +22,30 @@ _WHOLE_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, co
 
 
 class DropFolder(Deliveries):
-    """A folder on any file system that the session can reach.
+    """A folder on any file system that both Spark and Arrow can reach from the executors.
 
     A delivery is an entry directly in the folder. ``NAME.parquet`` may itself be a folder of part
     files, as Spark writes them. Senders must move a delivery into place once it is complete.
 
     ``known_as`` is the folder's path in the ledger and in lineage. Give it where the same folder
     is mounted at different places, or has moved, so that its files are not loaded again.
+
+    A backlog is split into loads of about ``files_per_load``. This bounds the list of names that
+    is handed to Spark's file sources, and the work that a failure repeats.
     """
 
-    def __init__(self, spark: SparkSession, location: str, known_as: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        known_as: str | None = None,
+        files_per_load: int = 100_000,
+    ):
         self.spark = spark
         self.location = Location(spark, location)
         self.path = (known_as or self.location.uri.removeprefix("file:")).rstrip("/")
         self.scheme = FILE_SCHEME if self.path.startswith("/") else ""
+        self.files_per_load = files_per_load
 
     def listing(self) -> DataFrame:
         return self.named(self.location.names())
@@ -43,70 +54,67 @@ class DropFolder(Deliveries):
         """A listing of just these entries."""
         return small_frame(self.spark, [(f"{self.path}/{name}",) for name in names], "path string")
 
-    def json_documents(self, files: DataFrame) -> DataFrame:
-        plain, awkward = self._names(files, JSON)
-        documents = self._texts(self._open(self._json_reader(self.spark.read), plain))
+    def arrivals(self) -> DataFrame:
+        """A stream with the ``path`` of each eligible delivery, once for every file it consists of.
+
+        Like all of Spark's file sources, it passes over names that begin with an underscore.
+        """
+        files = session_with(self.spark, self._listing_settings()).readStream.load(
+            self.location.uri,
+            "binaryFile",
+            _WHOLE_FILE_SCHEMA,
+            pathGlobFilter=f"*.{{{JSON},{PARQUET}}}",
+            maxFilesPerTrigger=self.files_per_load,
+            **FOLLOW_ALL_FILES,
+        )
+        deliveries = self._with_lineage(files.select(self._entry()))
+        return deliveries.where(self.is_eligible()).select("path")
+
+    def top_level_json_documents(self) -> DataFrame:
+        return self._json_documents(self.location.names())
+
+    def open(self, files: DataFrame) -> OpenFiles:
+        inside = files.where(self.is_top_level()).select(self.relative_path())
+        names = [name for (name,) in inside.collect()]
+        parquet_names = [name for name in names if name.endswith(f".{PARQUET}")]
+        groups = group_by_layout(self.spark, self.location.uri, parquet_names)
+        groups = groups or {Layout(DELIVERY_SCHEMA, is_large=False): []}
+        records = [self._parquet_records(layout, group) for layout, group in groups.items()]
+        sound = [name for group in groups.values() for name in group]
+        return OpenFiles(
+            json_documents=self._json_documents(names),
+            parquet_records=reduce(DataFrame.unionByName, records),
+            sound_parquet_files=self.with_source_file(self.named(sound)),
+        )
+
+    def _json_documents(self, names: Sequence[str]) -> DataFrame:
+        json_names = [name for name in names if name.endswith(f".{JSON}")]
+        plain, awkward = direct_access.plain_and_awkward(json_names)
+        files = self._scan(plain, "binaryFile", _WHOLE_FILE_SCHEMA)
+        documents = files.select(F.col("content").cast("string"), self._entry())
         if awkward:
-            extra = awkward_files.read_texts(self.spark, self.location.uri, awkward)
+            extra = direct_access.read_texts(self.spark, self.location.uri, awkward)
             documents = documents.unionByName(extra)
         return self._with_lineage(documents).where(self.is_top_level())
 
-    def parquet_rows(self, files: DataFrame) -> DataFrame:
-        plain, awkward = self._names(files, PARQUET)
-        rows = self._rows(self._open(self._parquet_reader(self.spark.read), plain))
+    def _parquet_records(self, layout: Layout, names: Sequence[str]) -> DataFrame:
+        plain, awkward = direct_access.plain_and_awkward(names)
+        rows = self._scan(plain, "parquet", layout.schema).select("*", self._entry())
         if awkward:
-            rows = rows.unionByName(awkward_files.read_rows(self.spark, self.location.uri, awkward))
-        return self._with_lineage(rows)
-
-    def record_stream(self) -> DataFrame:
-        """The records and placeholders of eligible files as they arrive, each file in one batch.
-
-        Files with awkward names are left out, since Spark's file source cannot read them.
-        """
-
-        def watch(reader: DataStreamReader, ending: str) -> DataFrame:
-            return reader.load(self.location.uri, pathGlobFilter=f"*.{ending}", **FOLLOW_ALL_FILES)
-
-        session = session_with(self.spark, self._listing_settings())
-        documents = self._texts(watch(self._json_reader(session.readStream), JSON))
-        rows = self._rows(watch(self._parquet_reader(session.readStream), PARQUET))
-        wanted = self.is_eligible() & ~self.relative_path().rlike(AWKWARD_NAME)
-        return all_records(
-            self._with_lineage(documents).where(wanted & (file_format() == JSON)),
-            self._with_lineage(rows).where(wanted),
-            placeholders=True,
-        )
+            extra = direct_access.read_rows(self.spark, self.location.uri, awkward, layout.schema)
+            rows = rows.unionByName(extra)
+        return text_records(self._with_lineage(rows), F.lit(layout.is_large).alias(IN_LARGE_FILE))
 
-    def _names(self, files: DataFrame, wanted_format: str) -> tuple[list[str], list[str]]:
-        """The plain and the awkward names of one format, to hand to a file source."""
-        wanted = files.where((file_format() == wanted_format) & self.is_top_level())
-        names = [row[0] for row in wanted.select(self.relative_path()).collect()]
-        return [n for n in names if not is_awkward(n)], [n for n in names if is_awkward(n)]
+    def _scan(self, names: Sequence[str], source: str, schema: str) -> DataFrame:
+        paths = [f"{self.location.uri}/{name}" for name in names]
+        with session_settings(self.spark, self._listing_settings()):
+            return self.spark.read.load(paths, source, schema, recursiveFileLookup=True)
 
     def _listing_settings(self) -> dict[str, int]:
         """Left alone, Spark looks up a list of paths with one task for each of them."""
         tasks = self.spark.sparkContext.defaultParallelism
         return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
 
-    def _open(self, reader: DataFrameReader, names: Sequence[str]) -> DataFrame:
-        paths = [f"{self.location.uri}/{name}" for name in names]
-        with session_settings(self.spark, self._listing_settings()):
-            return reader.load(paths, recursiveFileLookup=True)
-
-    @staticmethod
-    def _json_reader(reader: DataFrameReader | DataStreamReader):
-        return reader.format("binaryFile").schema(_WHOLE_FILE_SCHEMA)
-
-    @staticmethod
-    def _parquet_reader(reader: DataFrameReader | DataStreamReader):
-        return reader.format("parquet").schema(DELIVERY_SCHEMA)
-
-    def _texts(self, files: DataFrame) -> DataFrame:
-        return files.select(F.col("content").cast("string"), self._entry())
-
-    def _rows(self, files: DataFrame) -> DataFrame:
-        return files.select("*", self._entry())
-
     def _entry(self) -> Column:
         """The path inside the folder of the delivery that a scanned row belongs to."""
         depth = len([part for part in self.location.uri.split("/") if part])
@@ -126,4 +134,6 @@ def read_delivery(spark: SparkSession, path: str) -> DataFrame:
         raise ValueError(f"Cannot read {path}: a delivery must end in .{JSON} or .{PARQUET}.")
     parent, _, name = path.rpartition("/")
     folder = DropFolder(spark, parent or ".")
-    return folder.records(folder.named([name])).drop("is_record")
+    if not (folder.location / name).exists():
+        raise FileNotFoundError(f"Cannot read {path}: there is no such file.")
+    return folder.records(folder.named([name])).select(*RECORD_COLUMNS, "source_file")

@@ -52,15 +52,15 @@ def _level_by_level(text: Column) -> Column:
     return F.transform(bookings, as_declared)
 
 
-def json_records(documents: DataFrame, placeholders: bool = False) -> DataFrame:
+def json_records(documents: DataFrame, receipts: bool = False) -> DataFrame:
     """Flatten ``(source_file, content)`` rows to one text record per booking, with ``position``.
 
-    Broken files give no rows. With ``placeholders``, a sound file without records gives one row
+    Broken files give no rows. With ``receipts``, a sound file without records gives one row
     whose position is null, so that the same pass tells it from a broken one.
     """
     return (
         documents.select("source_file", bookings_of(F.col("content")).alias("bookings"))
-        .withColumn("keep_empty", F.col("bookings").isNotNull() & F.lit(placeholders))
+        .withColumn("keep_empty", F.col("bookings").isNotNull() & F.lit(receipts))
         # From an inner explode Spark infers a filter on the array, and parses again for it.
         .select("source_file", "keep_empty", F.posexplode_outer("bookings"))
         .where(F.col("pos").isNotNull() | F.col("keep_empty"))

@@ -6,19 +6,25 @@ from pyspark.sql import functions as F
 from bookhouse.functions.numbers import double_text
 from bookhouse.schemas import RECORD_COLUMNS
 
-# 32-bit numbers in a file are widened. Missing columns give null and others are ignored.
-DELIVERY_SCHEMA = (
-    "booking_id bigint, type string, location string, name string, category string, "
-    "rating double, price double"
-)
+# The columns that are read from a file, with their usual types. Missing ones give null.
+DELIVERY_TYPES = {
+    "booking_id": "bigint",
+    "type": "string",
+    "location": "string",
+    "name": "string",
+    "category": "string",
+    "rating": "double",
+    "price": "double",
+}
+DELIVERY_SCHEMA = ", ".join(f"{name} {data_type}" for name, data_type in DELIVERY_TYPES.items())
 
 
-def text_records(typed: DataFrame) -> DataFrame:
+def text_records(typed: DataFrame, *extra: Column) -> DataFrame:
     """Bring typed rows to the seven texts that the raw layer stores, with their ``source_file``."""
-    types = dict(typed.dtypes)
+    doubles = {name.lower() for name, data_type in typed.dtypes if data_type == "double"}
 
     def as_text(name: str) -> Column:
         value = F.col(name)
-        return double_text(value) if types.get(name) == "double" else value.cast("string")
+        return (double_text(value) if name in doubles else value.cast("string")).alias(name)
 
-    return typed.select(*[as_text(name).alias(name) for name in RECORD_COLUMNS], "source_file")
+    return typed.select(*map(as_text, RECORD_COLUMNS), "source_file", *extra)

@@ -9,7 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from bookhouse.schemas import DUPLICATE, INVALID, LEDGER_SCHEMA, RAW_SCHEMA, TYPED_SCHEMA, VALID
-from bookhouse.sources.deliveries import ArchivedFolder
+from bookhouse.sources.archived_folder import ArchivedFolder
 from bookhouse.sources.parquet_deliveries import DELIVERY_SCHEMA
 from bookhouse.storage.append_only import FileTable
 from bookhouse.storage.catalog import Relation

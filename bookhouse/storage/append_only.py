@@ -91,6 +91,6 @@ class AppendOnlyTable(FileTable):
         self.refresh()
         return stored.get["n"]
 
-    def read_without(self, id_prefix: str) -> DataFrame:
-        """All rows but those of the loads whose id begins with ``id_prefix``."""
-        return self.read().where(~F.col("_metadata.file_path").contains(f"/load={id_prefix}"))
+    def read_without(self, load: Load) -> DataFrame:
+        """All rows but those that an earlier attempt at ``load`` has left."""
+        return self.read().where(~F.col("_metadata.file_path").contains(f"/{load.subfolder}/"))

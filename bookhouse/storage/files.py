@@ -11,8 +11,7 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._hadoop = spark._jvm.org.apache.hadoop
-        given = self._hadoop.fs.Path(str(path))
+        given = self._java_class("org.apache.hadoop.fs.Path")(str(path))
         self._system = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._system.makeQualified(given)
         self.uri: str = self._path.toString()
@@ -35,7 +34,11 @@ class Location:
 
     def names(self) -> list[str]:
         """The sorted names directly in this folder, hidden and empty files included."""
-        paths = self._hadoop.fs.FileUtil.stat2Paths(self._system.listStatus(self._path))
+        statuses = self._system.listStatus(self._path)
+        paths = self._java_class("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
         # One call into the JVM for the whole listing, instead of several for each file.
-        joined = self._spark._jvm.scala.Predef.genericWrapArray(paths).mkString(_NAME_SEPARATOR)
+        joined = self._java_class("scala.Predef").genericWrapArray(paths).mkString(_NAME_SEPARATOR)
         return sorted(path.rpartition("/")[2] for path in joined.split(_NAME_SEPARATOR) if path)
+
+    def _java_class(self, name: str):
+        return getattr(self._spark._jvm, name)

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from bookhouse.schemas import (
     LEDGER_SCHEMA,
     LEDGER_TABLE,
-    NO_RECORDS,
     RAW_SCHEMA,
     RAW_TABLES,
+    RECEIPT,
     RECORD_COLUMNS,
     TYPED_SCHEMA,
     VALID,
@@ -125,7 +125,7 @@ class Warehouse:
         for table in self.raw_tables.values():
             table.refresh()
 
-        folders = [self._records / f"route={r}/{load.subfolder}" for r in (*RAW_TABLES, NO_RECORDS)]
+        folders = [self._records / f"route={r}/{load.subfolder}" for r in (*RAW_TABLES, RECEIPT)]
         reader = self.spark.read.schema(f"{RAW_SCHEMA}, route string, load string")
         written = [folder.uri for folder in folders if folder.exists()]
         return reader.option("basePath", self._records.uri).parquet(*written).drop("load")

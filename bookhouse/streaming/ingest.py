@@ -1,21 +1,16 @@
 """Watching the drop folder and loading each file once as it arrives."""
 
-from contextlib import ExitStack
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from bookhouse.ingest.discovery import PROCESSED, files_with_status
 from bookhouse.ingest.loader import load_files
-from bookhouse.ingest.routing import NullIds, route_records
-from bookhouse.operators.skew import salted_join
-from bookhouse.sources.awkward_files import is_awkward
+from bookhouse.ingest.routing import NullIds
 from bookhouse.sources.drop_folder import DropFolder
 from bookhouse.storage.append_only import Load
-from bookhouse.storage.scratch import cached
+from bookhouse.storage.scratch import materialize_and_measure
 from bookhouse.storage.warehouse import Warehouse
-from bookhouse.streaming.running import batch_key, start, stream_key
+from bookhouse.streaming.running import batch_key, start
 
 
 def watch_folder(
@@ -24,43 +19,29 @@ def watch_folder(
     poll: bool = False,
     null_ids: NullIds = NullIds.FIRST_INVALID,
 ) -> StreamingQuery:
-    """Route arriving files into the raw tables, as the batch loader does.
+    """Stream the folder's JSON and Parquet files into the raw tables.
 
-    The two share the ledger, so either can take over from the other. Broken files give no rows
-    and stay out of the ledger; a batch load reports them, and picks them up once they are mended.
+    Each micro-batch is one load: its files are read with the declared schemas, routed, stamped and
+    marked, and a repeated batch takes the place of its own earlier attempt. The stream shares the
+    ledger with the batch loader, so either can take over from the other. Broken files are logged
+    and stay out of the ledger; a batch load picks them up once they are mended.
     """
 
-    def on_batch(records: DataFrame, batch_id: int) -> None:
-        _store_arrivals(folder, warehouse, records, batch_id, null_ids)
-        _load_awkward_files(folder, warehouse, null_ids)
-
-    warehouse.setup()
-    _load_awkward_files(folder, warehouse, null_ids)
-    writer = folder.record_stream().writeStream.foreachBatch(on_batch)
-    return start(writer, warehouse, "ingest", poll)
+    def load_unmarked(files: DataFrame, load: Load) -> None:
+        unmarked = files.subtract(warehouse.ledger.read_without(load))
+        pending, size = materialize_and_measure(unmarked, n_files=F.count("*"))
+        if size["n_files"]:
+            load_files(folder, pending, warehouse, load, null_ids)
 
+    def load_names_the_stream_skips() -> None:
+        skipped = [name for name in folder.location.names() if name.startswith("_")]
+        if skipped:
+            load_unmarked(folder.named(skipped).where(folder.is_eligible()), Load())
 
-def _store_arrivals(
-    folder: DropFolder, warehouse: Warehouse, records: DataFrame, batch_id: int, null_ids: NullIds
-) -> None:
-    """Store one micro-batch and mark its files. A repeat replaces the earlier attempt."""
-    load = Load(id=batch_key(records, batch_id), repeatable=True)
-    # The checkpoint knows the files that this stream has loaded; the ledger adds all others.
-    by_others = warehouse.ledger.read_without(stream_key(records))
-    marked = folder.with_source_file(files_with_status(folder, by_others, PROCESSED))
-    with ExitStack() as stack:
-        if not marked.isEmpty():
-            records = stack.enter_context(cached(records))
-            records = salted_join(records, marked, ["source_file"], "left_anti")
-        stored = warehouse.append_routed(route_records(records, null_ids), load)
-    path = F.substr("source_file", F.lit(len(folder.scheme) + 1))
-    warehouse.mark_processed(stored.select(path.alias("filename")).distinct(), load)
+    def on_batch(arrivals: DataFrame, batch_id: int) -> None:
+        load_unmarked(arrivals, Load(id=batch_key(arrivals, batch_id), repeatable=True))
+        load_names_the_stream_skips()
 
-
-def _load_awkward_files(folder: DropFolder, warehouse: Warehouse, null_ids: NullIds) -> None:
-    """Hand the files whose names the stream cannot read to the batch loader."""
-    awkward = folder.named(list(filter(is_awkward, folder.location.names())))
-    eligible = awkward.where(folder.is_eligible())
-    if not eligible.isEmpty():
-        marked = warehouse.processed_files().withColumnRenamed("filename", "path")
-        load_files(folder, eligible.join(marked, "path", "left_anti"), warehouse, null_ids)
+    warehouse.setup()
+    load_names_the_stream_skips()
+    return start(folder.arrivals().writeStream.foreachBatch(on_batch), warehouse, "ingest", poll)

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from bookhouse import DropFolder, Warehouse
-from bookhouse.settings import HOT_KEY_ROWS, session_settings
+from bookhouse.settings import HOT_KEY_ROWS, MAX_BROADCAST_BYTES, session_settings
 from tests import snapshots
 from tests.support import sample_snapshot
 
@@ -48,8 +48,9 @@ def folder(spark, drop) -> DropFolder:
 
 @pytest.fixture
 def hot_keys(spark):
-    """Treat even small keys as hot, so that the plans meant for skewed data run."""
-    with session_settings(spark, {HOT_KEY_ROWS: 3, "spark.sql.autoBroadcastJoinThreshold": -1}):
+    """Treat small keys as hot and no table as small, so that the plans for large data run."""
+    limits = {HOT_KEY_ROWS: 3, MAX_BROADCAST_BYTES: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
+    with session_settings(spark, limits):
         yield
 
 

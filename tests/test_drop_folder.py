@@ -1,3 +1,5 @@
+from decimal import Decimal
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -57,9 +59,38 @@ def test_narrow_missing_and_extra_parquet_columns(spark, drop):
     assert_same_rows(records, [("7", *[None] * 5, "200.0", f"file://{drop}/a.parquet")])
 
 
-def test_other_endings_are_refused(spark, drop):
+@pytest.mark.parametrize("prefix", ["", "_"])
+def test_each_parquet_file_is_read_in_its_own_types(drop, folder, prefix):
+    prices = {
+        "4.1": pa.array([4.1], pa.float32()),
+        "200": pa.array([200], pa.int64()),
+        "30": pa.array([30], pa.int16()),
+        "9.50": pa.array([Decimal("9.50")]),
+        "free": pa.array(["free"]).dictionary_encode(),
+        "false": pa.array([False]),
+        None: pa.array([None]),
+    }
+    for number, price in enumerate(prices.values()):
+        columns = {"Booking_ID": [number], "price": price, "tags": [["extra"]]}
+        pq.write_table(pa.table(columns), drop / f"{prefix}{number}.parquet")
+    records = folder.records(folder.listing()).selectExpr("int(booking_id)", "price")
+    assert_same_rows(records, enumerate(prices))
+
+
+def test_parquet_without_one_flat_layout_is_broken(drop, folder):
+    for name in ["sound.parquet", "mixed.parquet/a.parquet", "unfinished.parquet/_temporary/a"]:
+        deliver_parquet(drop / name, 1)
+    pq.write_table(pa.table({"price": ["free"]}), drop / "mixed.parquet" / "b.parquet")
+    pq.write_table(pa.table({"price": [{"amount": 1}]}), drop / "nested.parquet")
+    read = folder.records(folder.listing(), receipts=True).select("source_file").distinct()
+    assert_same_rows(read, [("file:///drop/sound.parquet",)])
+
+
+def test_other_endings_and_missing_files_are_refused(spark, drop):
     with pytest.raises(ValueError, match=r"a\.csv.*\.json or \.parquet"):
         read_delivery(spark, f"{drop}/a.csv")
+    with pytest.raises(FileNotFoundError, match=r"a\.parquet"):
+        read_delivery(spark, f"{drop}/a.parquet")
 
 
 def test_summary_takes_the_json_files_as_delivered(drop, folder):

@@ -125,7 +125,7 @@ def test_large_files_and_long_texts_are_read_whole(spark):
 
 
 def test_each_file_is_parsed_once_and_in_the_jvm(spark):
-    records = json_records(materialize(documents(spark, "{}")), placeholders=True)
+    records = json_records(materialize(documents(spark, "{}")), receipts=True)
     plan = physical_plan(records.where("type = 'hotel'"))
     assert plan.count("array_join") == 1
     assert "Python" not in plan

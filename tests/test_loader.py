@@ -1,6 +1,6 @@
 import pytest
 
-from bookhouse import NullIds, load_new_files
+from bookhouse import DropFolder, NullIds, load_new_files
 from bookhouse.ingest.routing import with_routes
 from bookhouse.ingest.typed_batches import append_batch
 from bookhouse.plans.staging import stage
@@ -23,10 +23,11 @@ def stored(warehouse, *columns):
 @pytest.mark.parametrize(
     "policy, second_null", [(NullIds.FIRST_INVALID, "duplicate"), (NullIds.ALL_INVALID, "invalid")]
 )
+@pytest.mark.usefixtures("either_plan")
 def test_records_are_routed_within_their_file(drop, folder, warehouse, policy, second_null):
     repeated = [booking(1, price=None), booking(1, price=9), booking(1, price=10), booking("01")]
     deliver_json(drop / "a.json", *repeated, booking(None, price=2), booking(None, price=1))
-    deliver_parquet(drop / "b.parquet", 1, 1)
+    deliver_parquet(drop / "b.parquet", 1, 1, None, None)
     load_new_files(folder, warehouse, policy, loaded_at=at(2))
     assert_same_rows(
         stored(warehouse, "route", "booking_id", "price"),
@@ -39,6 +40,8 @@ def test_records_are_routed_within_their_file(drop, folder, warehouse, policy, s
             (second_null, None, "2"),
             ("valid", "1", "200.0"),
             ("duplicate", "1", "200.0"),
+            ("invalid", None, "200.0"),
+            (second_null, None, "200.0"),
         ],
     )
     assert set(stored(warehouse, "loaded_at")) == {(at(2),)}
@@ -51,17 +54,20 @@ def test_broken_files_are_reported_and_loaded_once_mended(drop, folder, warehous
     (drop / "blank.json").write_text("")
     (drop / "cut.json").write_text('{"bookings": [{"booking_id": 1}')
     (drop / "latin.json").write_bytes(b'{"bookings": [{"type": "h\xf4tel"}]}')
-    broken = [(f"/drop/{name}.json", "broken", 0, 0, 0) for name in ("blank", "latin", "cut")]
+    (drop / "blank.parquet").write_text("")
+    (drop / "cut.parquet").write_bytes((drop / "none.parquet").read_bytes()[:-9])
+    names = ["blank.json", "latin.json", "blank.parquet", "cut.parquet", "cut.json"]
+    broken = [(f"/drop/{name}", "broken", 0, 0, 0) for name in names]
     marked = [("/drop/none.json",), ("/drop/none.parquet",)]
 
     report = load_new_files(folder, warehouse)
     assert_same_rows(report, broken + [(path, "loaded", 0, 0, 0) for (path,) in marked])
     assert_same_rows(warehouse.ledger.read(), marked)
-    assert stored(warehouse) == [] and "3 broken files" in caplog.text
+    assert stored(warehouse) == [] and "5 broken files" in caplog.text
 
     deliver_json(drop / "cut.json", booking(1), booking(1), None)
     report = load_new_files(folder, warehouse)
-    assert_same_rows(report, [*broken[:2], ("/drop/cut.json", "loaded", 1, 1, 1)])
+    assert_same_rows(report, [*broken[:-1], ("/drop/cut.json", "loaded", 1, 1, 1)])
 
 
 def test_a_processed_file_is_not_read_again_even_if_edited(drop, folder, warehouse):
@@ -82,14 +88,15 @@ def test_a_stopped_run_loses_no_record(drop, folder, warehouse, monkeypatch, ste
     assert warehouse.ledger.read().isEmpty()
 
     load_new_files(folder, warehouse)
-    assert_same_rows(stored(warehouse, "route"), [("valid",), ("duplicate",), ("invalid",)] * copies)
+    routes = [("valid",), ("duplicate",), ("invalid",)]
+    assert_same_rows(stored(warehouse, "route"), routes * copies)
     assert warehouse.ledger.read().count() == stage(warehouse.bookings.read()).count() == 1
 
 
-def test_a_backlog_is_split_into_loads_with_one_load_time(drop, folder, warehouse):
+def test_a_backlog_is_split_into_loads_with_one_load_time(spark, drop, warehouse):
     for number in range(6):
         deliver_parquet(drop / f"{number}.parquet", number)
-    assert load_new_files(folder, warehouse, files_per_load=3).count() == 6
+    assert load_new_files(DropFolder(spark, str(drop), files_per_load=3), warehouse).count() == 6
     assert_same_rows(stored(warehouse, "booking_id"), "012345")
     assert len(set(stored(warehouse, "loaded_at"))) == 1
     assert len(warehouse.bookings.location.names()) == 2

@@ -1,3 +1,5 @@
+import re
+
 import pytest
 
 from bookhouse import build_models
@@ -56,7 +58,8 @@ def test_which_row_wins(spark, winner, loser):
 
 
 def test_an_unknown_type_removes_the_booking_whatever_older_rows_say(spark):
-    assert mart_of(raw_frame(spark, raw_row(1), raw_row(1, type="Unknown", loaded_at=at(2)))).isEmpty()
+    raw = raw_frame(spark, raw_row(1), raw_row(1, type="Unknown", loaded_at=at(2)))
+    assert mart_of(raw).isEmpty()
 
 
 def test_mart_rules_hold_for_any_staging_table(spark):
@@ -72,9 +75,10 @@ def test_mart_rules_hold_for_any_staging_table(spark):
     assert_same_rows(apply_mart_rules(apply_mart_rules(staging)), expected)
 
 
-def test_the_mart_takes_one_shuffle_of_pre_aggregated_rows(spark):
+def test_the_mart_takes_one_shuffle_of_one_row_per_booking_and_partition(spark):
     plan = physical_plan(mart_of(materialize(raw_frame(spark, raw_row(1)))))
-    assert plan.count("Exchange") == 1 and "partial_min" in plan and "Window" not in plan
+    _, before_the_shuffle = plan.split("Exchange")
+    assert re.search(r"WindowGroupLimit .* 1, Partial", before_the_shuffle)
 
 
 def test_the_duplicates_view_follows_raw_and_keeps_negative_prices(spark, warehouse):

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from bookhouse.operators import skew
 from bookhouse.operators.components import connected_groups
 from bookhouse.operators.first_rows import flag_first
+from bookhouse.operators.lookup import Lookup
 from bookhouse.operators.medians import exact_medians
 from bookhouse.operators.ordered_groups import OrderedGroups, number_rows
 from bookhouse.operators.sampling import sample_per_stratum
 from bookhouse.operators.set_similarity import similar_sets
 from bookhouse.operators.spelling import one_edit_links
-from bookhouse.settings import session_settings
+from bookhouse.settings import MAX_BROADCAST_BYTES, session_settings
 from bookhouse.storage.frames import small_frame
 from tests.support import assert_same_rows, groups_by_brute_force, physical_plan, within_one_edit
 
@@ -36,7 +37,7 @@ def largest_task_share(spark, build):
 @pytest.mark.parametrize(
     "operator",
     [
-        lambda rows: flag_first(rows, ["key"], "value"),
+        lambda rows: flag_first(rows, ["key"], "value", crowded=F.lit(True)),
         lambda rows: number_rows(rows, ["key"], "value"),
         lambda rows: skew.salted_join(rows, rows.groupBy("key").count(), ["key"]),
     ],
@@ -61,19 +62,20 @@ def test_a_salted_join_equals_a_plain_one(spark, hot_keys, skewed, how):
     assert_same_rows(skew.salted_join(skewed, other, ["key"], how), expected)
 
 
-@pytest.mark.parametrize("limit, join", [(2, "BroadcastHashJoin"), (1, "SortMergeJoin")])
-def test_ids_are_broadcast_only_below_the_limit(spark, hot_keys, skewed, monkeypatch, limit, join):
-    monkeypatch.setattr(skew, "MAX_BROADCAST_IDS", limit)
-    rows = skewed.withColumnRenamed("key", "booking_id")
-    kept = skew.id_filter(small_frame(spark, [(None,), (5,)], "booking_id bigint"))(rows)
+@pytest.mark.parametrize("make", [Lookup.stored, Lookup.measured], ids=["stored", "measured"])
+@pytest.mark.parametrize("length, join", [(10, "BroadcastHashJoin"), (100, "SortMergeJoin")])
+def test_a_lookup_is_broadcast_only_within_the_limit(spark, hot_keys, skewed, make, length, join):
+    table = small_frame(spark, [(None, None), (5, "x" * length)], "key bigint, note string")
+    with session_settings(spark, {MAX_BROADCAST_BYTES: 100}):
+        kept = make(table, ["key"]).keep(skewed)
     assert join in physical_plan(kept)
-    assert_same_rows(kept, rows.where("booking_id IS NULL OR booking_id = 5"))
+    assert_same_rows(kept, skewed.where("key IS NULL OR key = 5"))
 
 
 def test_exactly_one_row_per_key_is_first(skewed):
     rows = skewed.drop("id")
     expected = rows.selectExpr("*", "row_number() OVER (PARTITION BY key ORDER BY value DESC) = 1")
-    assert_same_rows(flag_first(rows, ["key"], "value DESC"), expected)
+    assert_same_rows(flag_first(rows, ["key"], "value DESC", F.col("key").isNull()), expected)
 
 
 def test_ordered_groups_equal_plain_windows(either_plan, skewed):
@@ -89,8 +91,9 @@ def test_ordered_groups_equal_plain_windows(either_plan, skewed):
         .withColumn("after", F.lead(value).over(window))
         .withColumn("n", F.row_number().over(window))
         .withColumn("sum", F.sum("id").over(window))
+        .withColumn("total", F.sum("id").over(Window.partitionBy("key")))
     )
-    assert_same_rows(groups.rows(), expected)
+    assert_same_rows(groups.with_group_sum("total", "id").rows(), expected)
 
 
 def test_ties_are_numbered_without_gaps_or_repeats(either_plan, skewed):

@@ -49,7 +49,9 @@ def test_stream_and_batch_loader_take_over_from_each_other(drop, folder, warehou
     deliver_json(drop / "a b+%41.json", booking(1), booking(1), None, None)
     deliver_json(drop / "_under.json", booking(2))
     deliver_json(drop / "sub" / "ignored.json", booking(3))
-    (drop / "broken.json").write_text("{")
+    # Damaged files, made up for the test.
+    (drop / "cut.json").write_text("{")
+    (drop / "cut.parquet").write_text("PAR1")
     watch_folder(folder, warehouse).awaitTermination()
 
     deliver_parquet(drop / "10:30.parquet", 4)
@@ -57,7 +59,8 @@ def test_stream_and_batch_loader_take_over_from_each_other(drop, folder, warehou
     for part in range(2):
         deliver_parquet(drop / "parts.parquet" / f"part-{part}.parquet", 6, None)
     watch_folder(folder, warehouse).awaitTermination()
-    assert_same_rows(load_new_files(folder, warehouse), [("/drop/broken.json", "broken", 0, 0, 0)])
+    broken = [(f"/drop/cut.{ending}", "broken", 0, 0, 0) for ending in ("json", "parquet")]
+    assert_same_rows(load_new_files(folder, warehouse), broken)
     assert_each_file_loaded_once(folder, warehouse)
 
 

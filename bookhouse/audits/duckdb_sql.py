@@ -2,7 +2,7 @@
 
 from bookhouse.functions.duckdb_sql import FEED, RECORD, VALUES, as_integer
 from bookhouse.ingest.duckdb_sql import ALL_RAW_ROWS, ELIGIBLE_RECORDS, FILE_STATUSES, ROUTE_COUNTS
-from bookhouse.plans.duckdb_sql import STAGED_BOOKINGS
+from bookhouse.plans.duckdb_sql import STAGED_BOOKINGS, cleaned, newest
 from bookhouse.schemas import VALUE_COLUMNS
 
 RECORDS_BY_LAYER = f"""
@@ -94,3 +94,49 @@ EXACT_BOOKINGS_BY_DAY = f"""
            (SELECT count(*) FROM first_days WHERE first_day <= load_date) AS bookings_to_date
     FROM ids GROUP BY load_date
 """
+
+FRESHNESS_PER_FEED = rf"""
+    SELECT feed, count(*) AS n_files, count(delay) AS n_timed,
+           count(*) FILTER (delay > 60) AS n_late, avg(delay) AS mean_delay_minutes,
+           max(delay) AS max_delay_minutes, max(loaded_at) AS last_loaded_at,
+           max(max(run)) OVER () - max(run) AS runs_behind
+    FROM (SELECT {FEED} AS feed, max(loaded_at) AS loaded_at,
+                 floor(epoch(max(r.loaded_at)) / 1800)::BIGINT AS run,
+                 regexp_extract(source_file, '(^|/)[^/_]*_(\d{{8}}T\d{{4}})[_.][^/]*$', 2) AS sent,
+                 (epoch_us(min(r.loaded_at)) - epoch_us(try_strptime(sent, '%Y%m%dT%H%M'))) / 6e7
+                 AS delay
+          FROM raw_bookings r GROUP BY source_file)
+    GROUP BY feed
+"""
+
+OVERWRITES_BETWEEN_FEEDS = f"""
+    WITH sent AS (SELECT *, ({VALUES}) AS content FROM ({cleaned(extra=f"{FEED} AS feed")}))
+    SELECT kept.feed, lost.feed AS overwritten_feed, count(*) AS n_bookings,
+           count(*) FILTER (kept.content IS DISTINCT FROM lost.content) AS n_conflicting
+    FROM ({newest("FROM sent")}) kept
+    JOIN ({newest("FROM sent", "booking_id, feed")}) lost USING (booking_id)
+    WHERE kept.feed <> lost.feed GROUP BY ALL
+"""
+
+_CHANGED_BY_REBUILD = ", ".join(
+    f"if(s.{name} IS DISTINCT FROM r.{name}, '{name}', NULL)" for name in VALUE_COLUMNS
+)
+
+STAGING_AGAINST_REBUILD = f"""
+    WITH stored AS (SELECT *, count(*) OVER (PARTITION BY booking_id) AS n FROM staging_snapshot),
+    compared AS (
+        SELECT ifnull(s.booking_id, r.booking_id) AS booking_id, ifnull(n, 0) AS n_stored,
+               if(n IS NULL OR r.type IS NULL, NULL, concat_ws(',', {_CHANGED_BY_REBUILD}))
+               AS differing_fields,
+               CASE WHEN n IS NULL THEN 'missing'
+                    WHEN r.type IS NULL THEN 'orphaned'
+                    WHEN s.loaded_at < ifnull(r.loaded_at, 'infinity') THEN 'stale'
+                    WHEN r.loaded_at < ifnull(s.loaded_at, 'infinity') THEN 'ahead'
+                    WHEN differing_fields <> '' OR s.source_file IS DISTINCT FROM r.source_file
+                    THEN 'edited'
+                    WHEN n > 1 THEN 'repeated' END AS finding
+        FROM ({newest("FROM stored")}) s
+        FULL JOIN ({STAGED_BOOKINGS}) r ON s.booking_id IS NOT DISTINCT FROM r.booking_id
+    )
+    SELECT booking_id, finding, n_stored, differing_fields FROM compared WHERE finding IS NOT NULL
+"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bookhouse.audits import loads, reconciliation, set_aside
+from bookhouse.audits import loads, reconciliation, senders, set_aside
 from bookhouse.plans.staging import stage
 from bookhouse.sources.snapshot import Snapshot
 
@@ -25,6 +25,12 @@ def changed_after_load(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     return reconciliation.compare_with_loaded(snapshot.folder, snapshot.raw_tables, snapshot.ledger)
 
 
+def staging_rebuild_diff(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """The bookings that a full rebuild would add to, drop from or change in stored staging."""
+    snapshot = Snapshot(spark, snapshot_dir)
+    return reconciliation.compare_with_rebuild(snapshot.staging, snapshot.bookings)
+
+
 def duplicate_conflicts(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Harmless copies and conflicting records among the duplicates."""
     snapshot = Snapshot(spark, snapshot_dir)
@@ -49,7 +55,17 @@ def id_spelling_collisions(spark: SparkSession, snapshot_dir: str) -> DataFrame:
 
 def load_gaps(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """The stretches in which a sender loaded nothing."""
-    return loads.gaps_per_feed(Snapshot(spark, snapshot_dir).bookings)
+    return senders.gaps_per_feed(Snapshot(spark, snapshot_dir).bookings)
+
+
+def feed_freshness(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Which senders have gone silent, and whose files are loaded late."""
+    return senders.freshness_per_feed(Snapshot(spark, snapshot_dir).bookings)
+
+
+def cross_feed_overwrites(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Which senders overwrite each other's bookings by using the same ids."""
+    return senders.overwrites_between_feeds(Snapshot(spark, snapshot_dir).bookings)
 
 
 def approx_distinct_bookings(spark: SparkSession, snapshot_dir: str) -> DataFrame:

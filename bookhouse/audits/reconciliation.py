@@ -1,4 +1,4 @@
-"""Checking the folder, the ledger and the layers against each other, file by file."""
+"""Checking the folder, the ledger and the layers against each other."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from bookhouse.functions.lineage import ledger_path
 from bookhouse.ingest.discovery import PROCESSED, files_with_status
 from bookhouse.ingest.routing import route_counts, with_routes
+from bookhouse.maintenance.merge import best_of_each_side
 from bookhouse.operators.lookup import Lookup
 from bookhouse.plans.mart import in_mart
-from bookhouse.schemas import RECORD_COLUMNS, VALID
+from bookhouse.plans.staging import clean
+from bookhouse.schemas import RECORD_COLUMNS, VALID, VALUE_COLUMNS
 from bookhouse.sources.deliveries import Deliveries
 
 
@@ -87,3 +89,34 @@ def compare_with_loaded(
         .fillna(0)
         .withColumn("changed", F.expr("n_not_loaded > 0 OR n_gone > 0"))
     )
+
+
+def compare_with_rebuild(staging: DataFrame, raw: DataFrame) -> DataFrame:
+    """The bookings in which a merged or patched staging table departs from a rebuild.
+
+    The ``finding`` is the first that applies: ``missing`` from the table, ``orphaned`` (no raw
+    row), ``stale`` (a newer load exists), ``ahead`` of every raw row, ``edited`` (same load time,
+    other content) or ``repeated``. ``differing_fields`` names the values a rebuild would change.
+    """
+    stored, rebuilt = F.col("stored"), F.col("incoming")
+    other_load = ~stored["loaded_at"].eqNullSafe(rebuilt["loaded_at"])
+    finding = (
+        F.when(stored.isNull(), "missing")
+        .when(rebuilt.isNull(), "orphaned")
+        .when(other_load & (rebuilt < stored), "stale")
+        .when(other_load, "ahead")
+        .when(stored != rebuilt, "edited")
+        .when(F.col("n_stored") > 1, "repeated")
+    )
+    differing = [F.when(~stored[name].eqNullSafe(rebuilt[name]), name) for name in VALUE_COLUMNS]
+    in_both = stored.isNotNull() & rebuilt.isNotNull()
+    return (
+        best_of_each_side(staging, clean(raw))
+        .select(
+            "booking_id",
+            finding.alias("finding"),
+            "n_stored",
+            F.when(in_both, F.concat_ws(",", *differing)).alias("differing_fields"),
+        )
+        .where(F.col("finding").isNotNull())
+    )

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from bookhouse.analytics.delivered import summarise_types
 from bookhouse.ingest.loader import load_new_files
 from bookhouse.ingest.routing import NullIds
+from bookhouse.jobs import JOBS, purpose
 from bookhouse.plans.elt import run_elt
 from bookhouse.plans.models import build_models
 from bookhouse.quality.gates import STAGING_GATES, GateFailed
@@ -25,8 +26,12 @@ _OPTIONS = {
         "default": NullIds.FIRST_INVALID.value,
         "help": "which of a file's records without an id are invalid",
     },
+    "incremental": {"action": "store_true", "help": "merge into staging instead of rebuilding it"},
     "layer": {"help": "build only the models of this layer"},
     "poll": {"action": "store_true", "help": "keep running and look every 30 minutes"},
+    "name": {"required": True, "choices": list(JOBS), "metavar": "JOB", "help": "see below"},
+    "snapshot": {"required": True, "help": "the folder with the snapshot's tables"},
+    "output": {"help": "a new folder for the whole result as Parquet; without it, print some rows"},
     "show": {"type": int, "default": 100, "help": "how many lines to print"},
 }
 
@@ -37,7 +42,7 @@ def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load new files, rebuild staging, run both gates and publish the mart."""
-    run_elt(spark, args.folder, _warehouse(spark, args), NullIds(args.null_ids))
+    run_elt(spark, args.folder, _warehouse(spark, args), NullIds(args.null_ids), args.incremental)
 
 
 def _setup(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -76,14 +81,24 @@ def _summary(spark: SparkSession, args: argparse.Namespace) -> None:
     types.orderBy("n_records", ascending=False).show(args.show, truncate=False)
 
 
+def _job(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run one of the named jobs on a snapshot."""
+    result = JOBS[args.name](spark, args.snapshot)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(args.show)
+
+
 _COMMANDS = {
-    "run": (_run, ["folder", "warehouse", "prefix", "null-ids"]),
+    "run": (_run, ["folder", "warehouse", "prefix", "null-ids", "incremental"]),
     "setup": (_setup, ["warehouse", "prefix"]),
     "load": (_load, ["folder", "warehouse", "prefix", "null-ids"]),
     "watch": (_watch, ["folder", "warehouse", "prefix", "null-ids", "poll"]),
     "build": (_build, ["warehouse", "prefix", "layer"]),
     "check": (_check, ["warehouse", "prefix"]),
     "summary": (_summary, ["folder", "show"]),
+    "job": (_job, ["name", "snapshot", "output", "show"]),
 }
 
 
@@ -95,6 +110,9 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(action=action)
         for option in options:
             command.add_argument(f"--{option}", **_OPTIONS[option])
+    jobs = commands.choices["job"]
+    jobs.formatter_class = argparse.RawDescriptionHelpFormatter
+    jobs.epilog = "\n".join(f"{name:28}{purpose(job)}" for name, job in JOBS.items())
     return parser
 
 

@@ -10,9 +10,20 @@ from bookhouse.schemas import RUN_MINUTES
 FILE_SCHEME = "file://"
 
 
+def _file_name() -> Column:
+    return F.substring_index("source_file", "/", -1)
+
+
 def feed() -> Column:
     """The sender of a row: the name of its source file up to the first underscore."""
-    return F.substring_index(F.substring_index("source_file", "/", -1), "_", 1)
+    return F.substring_index(_file_name(), "_", 1)
+
+
+def sent_at() -> Column:
+    """The time in a file name such as ``north_20250301T1147_01.json``; null if there is none."""
+    stamp = F.regexp_extract(_file_name(), r"^[^_]*_(\d{8}T(?:[01]\d|2[0-3])\d\d)[_.]", 1)
+    as_iso = F.regexp_replace(stamp, "(....)(..)(..)T(..)(..)", "$1-$2-$3 $4:$5")
+    return as_iso.try_cast("timestamp_ntz")
 
 
 def ledger_path() -> Column:

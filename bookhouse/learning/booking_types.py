@@ -13,7 +13,7 @@ from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bookhouse.learning.holdout import TEST, TRAIN, Predictions, role, with_text_features
+from bookhouse.learning.holdout import TRAIN, Predictions, role, with_text_features
 from bookhouse.schemas import KNOWN_TYPES
 from bookhouse.storage.scratch import materialize
 
@@ -62,9 +62,8 @@ def predict_types(staging: DataFrame, hash_buckets: int = 2**18) -> Predictions:
         predicted = bookings.withColumn("predicted_type", F.lit(None).cast("string"))
     else:
         predicted = _fit(train, hash_buckets).transform(bookings)
-    rows = materialize(predicted.select("booking_id", "role", "type", "predicted_type"))
 
-    hit = (F.col("predicted_type") == F.col("type")).cast("int")
-    accuracy = rows.where(F.col("role") == TEST).agg(F.avg(hit)).first()[0]
-    log.info("Accuracy of predicted types on held-out bookings: %s", accuracy)
-    return Predictions(rows, accuracy)
+    rows = predicted.select("booking_id", "role", "type", "predicted_type")
+    predictions = Predictions.scored(rows, (F.col("predicted_type") == F.col("type")).cast("int"))
+    log.info("Accuracy on held-out types: %s", predictions.test_score)
+    return predictions

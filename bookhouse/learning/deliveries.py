@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from bookhouse.functions.faults import rating_in_range, rating_out_of_range
 from bookhouse.functions.lineage import feed
 from bookhouse.ingest.routing import with_routes
-from bookhouse.operators.skew import find_hot_keys, salted_join
+from bookhouse.operators.lookup import Lookup
 from bookhouse.plans.staging import clean
-from bookhouse.quality.diagnosis import UNLISTED_TYPE, UNREADABLE_ID, gate_blockers
+from bookhouse.quality.diagnosis import blocks_gates
 from bookhouse.schemas import DUPLICATE, KNOWN_TYPES, UNKNOWN, VALID
 from bookhouse.storage.scratch import materialize
 
@@ -95,8 +95,7 @@ def _measure_files(routed: DataFrame) -> DataFrame:
         level("rating_level", F.avg(valid_rating), F.avg(valid_rating), F.count(valid_rating)),
         *[share(name, condition) for name, condition in _shares().items()],
     ]
-    blockers = gate_blockers()
-    blocks = (F.col("route") == VALID) & (blockers[UNREADABLE_ID] | blockers[UNLISTED_TYPE])
+    blocks = (F.col("route") == VALID) & blocks_gates()
     return (
         clean(routed, "route")
         .groupBy("source_file")
@@ -111,12 +110,11 @@ def _measure_files(routed: DataFrame) -> DataFrame:
 
 def _with_distances(files: DataFrame) -> DataFrame:
     """Add each file's ``distances`` from its sender's normal, for the measures that have one."""
-    hot = find_hot_keys(files, ["feed"])
 
     def with_feed_medians(rows: DataFrame, **arrays: Column) -> DataFrame:
         medians = [_median_per_measure(F.col(name)).alias(name) for name in arrays]
         per_feed = rows.withColumns(arrays).groupBy("feed").agg(*medians)
-        return salted_join(rows, materialize(per_feed), ["feed"], hot=hot)
+        return Lookup.stored(per_feed, ["feed"]).join(rows)
 
     def distance(measure: Column, i: Column) -> Column:
         scatter = F.get("scatter", i) * _MAD_TO_SIGMA
@@ -130,7 +128,8 @@ def _with_distances(files: DataFrame) -> DataFrame:
 
     values = F.col("measures.value")
     files = with_feed_medians(files, centre=values, expected=F.col("measures.observed"))
-    files = with_feed_medians(files, scatter=F.zip_with(values, "centre", lambda a, b: F.abs(a - b)))
+    deviations = F.zip_with(values, "centre", lambda value, centre: F.abs(value - centre))
+    files = with_feed_medians(files, scatter=deviations)
     known = F.filter(F.transform("measures", distance), lambda one: one["distance"].isNotNull())
     return files.withColumn("distances", known)
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bookhouse.functions.names import without_description
+from bookhouse.storage.scratch import materialize_and_measure
 
 TRAIN, TEST = "train", "test"
 
@@ -20,6 +21,13 @@ class Predictions:
     rows: DataFrame
     test_score: float | None
 
+    @classmethod
+    def scored(cls, rows: DataFrame, row_score: Column) -> "Predictions":
+        """Store ``rows``, and take the mean ``row_score`` of the held-out ones on the way."""
+        held_out = F.when(F.col("role") == TEST, row_score)
+        rows, measured = materialize_and_measure(rows, score=F.avg(held_out))
+        return cls(rows, measured["score"])
+
 
 def role(is_known: Column, otherwise: str) -> Column:
     held_out = F.col("booking_id") % HOLD_OUT_EVERY == 0

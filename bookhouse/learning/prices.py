@@ -6,14 +6,13 @@ in cents do not drag it along. The effects are tables, and grow with the data li
 """
 
 import logging
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bookhouse.learning.holdout import TEST, TRAIN, Predictions, role, with_text_features
-from bookhouse.operators.skew import find_hot_keys, salted_join
+from bookhouse.learning.holdout import TRAIN, Predictions, role, with_text_features
+from bookhouse.operators.lookup import Lookup
 from bookhouse.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -32,7 +31,7 @@ class PriceModel:
     """``level`` is None if there was nothing to learn from."""
 
     level: float | None
-    effects: tuple[tuple[Sequence[str], DataFrame], ...] = ()
+    effects: tuple[Lookup, ...] = ()
 
     @classmethod
     def fit(cls, priced: DataFrame) -> "PriceModel":
@@ -48,15 +47,15 @@ class PriceModel:
         effect = F.percentile_approx(F.col("observed") - F.col("log_price"), 0.5, 1000) * trust
         for keys in _EFFECT_KEYS:
             learnt = model.with_log_price(offers).groupBy(*keys).agg(effect.alias("effect"))
-            model = cls(model.level, (*model.effects, (keys, materialize(learnt))))
+            model = cls(model.level, (*model.effects, Lookup.stored(learnt, keys)))
         return model
 
     def with_log_price(self, rows: DataFrame) -> DataFrame:
         """Add the estimated ``log_price``. A value that was never seen has no effect."""
         estimated = rows.withColumn("log_price", F.lit(self.level).cast("double"))
-        for keys, effects in self.effects:
+        for effects in self.effects:
             estimated = (
-                salted_join(estimated, effects, keys, "left", find_hot_keys(rows, keys))
+                effects.join(estimated, "left")
                 .withColumn("log_price", F.col("log_price") + F.zeroifnull("effect"))
                 .drop("effect")
             )
@@ -74,13 +73,10 @@ def estimate_prices(mart: DataFrame) -> Predictions:
         )
     )
     model = PriceModel.fit(bookings.where(F.col("role") == TRAIN))
-    rows = materialize(
-        model.with_log_price(bookings).select(
-            "booking_id", "role", "price", F.exp("log_price").alias("estimated_price")
-        )
+    estimates = model.with_log_price(bookings).select(
+        "booking_id", "role", "price", F.exp("log_price").alias("estimated_price")
     )
-
     error = F.abs(F.log("estimated_price") - F.log("price"))
-    mean_error = rows.where(F.col("role") == TEST).agg(F.avg(error)).first()[0]
-    log.info("Mean absolute log error of estimated prices on held-out bookings: %s", mean_error)
-    return Predictions(rows, mean_error)
+    predictions = Predictions.scored(estimates, error)
+    log.info("Mean absolute log error on held-out prices: %s", predictions.test_score)
+    return predictions

@@ -1,10 +1,11 @@
 """What the maintenance queries return, as DuckDB SQL over a snapshot's tables."""
 
-from bookhouse.functions.duckdb_sql import RECORD, VALUES
+from bookhouse.functions.duckdb_sql import ACCEPTED, RECORD, VALUES
 from bookhouse.plans.duckdb_sql import (
     CLEANED_ROWS,
     MART_BOOKINGS,
     NEWEST_FIRST,
+    STAGED_AFTER_LOAD,
     STAGED_BOOKINGS,
     mart,
     newest,
@@ -32,6 +33,21 @@ MART_CHANGES = f"""
     FROM earlier e ANTI JOIN present p ON e.booking_id IS NOT DISTINCT FROM p.booking_id
 """
 
+EFFECTS_OF_NEXT_LOAD = f"""
+    WITH staged AS (FROM ({STAGED_AFTER_LOAD}) WHERE isinf(loaded_at)),
+    earlier AS (SELECT booking_id, ({VALUES}) AS content, 1 AS listed FROM ({MART_BOOKINGS})),
+    later AS (SELECT booking_id, ({VALUES}) AS content, 1 AS listed FROM ({mart("FROM staged")}))
+    SELECT source_file, count(*) AS n_staged,
+           count(l.listed) FILTER (e.listed IS NULL) AS n_inserted,
+           count(e.listed + l.listed) FILTER (e.content IS DISTINCT FROM l.content) AS n_updated,
+           count(e.listed) FILTER (l.listed IS NULL) AS n_deleted,
+           count(*) FILTER (s.booking_id IS NULL OR type NOT IN {ACCEPTED}) AS n_blocking
+    FROM staged s
+    LEFT JOIN earlier e ON e.booking_id IS NOT DISTINCT FROM s.booking_id
+    LEFT JOIN later l ON l.booking_id IS NOT DISTINCT FROM s.booking_id
+    GROUP BY source_file
+"""
+
 _WITHDRAWN = "ifnull(loaded_at >= '2025-04-07' AND loaded_at < '2025-04-14', false)"
 
 ROLLED_BACK_BOOKINGS = f"""

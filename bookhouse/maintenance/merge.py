@@ -19,6 +19,21 @@ from bookhouse.storage.versioned import VersionedTable
 INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
 
 
+def best_of_each_side(stored: DataFrame, cleaned: DataFrame) -> DataFrame:
+    """Per booking, its best ``stored`` and ``incoming`` :func:`ranked_row`, and ``n_stored``."""
+    incoming = cleaned.select("booking_id", ranked_row().alias("incoming"))
+    return (
+        stored.select("booking_id", ranked_row().alias("stored"))
+        .unionByName(incoming, allowMissingColumns=True)
+        .groupBy("booking_id")
+        .agg(
+            F.min("stored").alias("stored"),
+            F.min("incoming").alias("incoming"),
+            F.count("stored").alias("n_stored"),
+        )
+    )
+
+
 def staging_changes(stored: DataFrame, cleaned: DataFrame) -> DataFrame:
     """The bookings whose ``stored`` rows must change to take in the ``cleaned`` ones.
 
@@ -30,16 +45,8 @@ def staging_changes(stored: DataFrame, cleaned: DataFrame) -> DataFrame:
         .when(F.col("incoming") < F.col("stored"), UPDATED)
         .otherwise(KEPT)
     )
-    incoming = cleaned.select("booking_id", ranked_row().alias("incoming"))
     return (
-        stored.select("booking_id", ranked_row().alias("stored"))
-        .unionByName(incoming, allowMissingColumns=True)
-        .groupBy("booking_id")
-        .agg(
-            F.min("stored").alias("stored"),
-            F.min("incoming").alias("incoming"),
-            F.count("stored").alias("n_stored"),
-        )
+        best_of_each_side(stored, cleaned)
         .withColumns({"action": action, "winner": F.least("stored", "incoming")})
         .where((F.col("action") != KEPT) | (F.col("n_stored") > 1))
         .select(*booking_of("winner"), "action", "stored")

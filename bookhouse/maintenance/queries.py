@@ -5,10 +5,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from bookhouse.functions.lineage import loaded_before
+from bookhouse.ingest.discovery import new_records
+from bookhouse.ingest.routing import route_records
 from bookhouse.maintenance import history
 from bookhouse.maintenance.change_feed import sync_copy
 from bookhouse.maintenance.compaction import without_replays
 from bookhouse.maintenance.merge import KEPT, merge_into_staging
+from bookhouse.maintenance.preview import preview_load
 from bookhouse.maintenance.rollback import withdraw_loads
 from bookhouse.operators.skew import join_on_keys
 from bookhouse.plans.mart import mart_of
@@ -38,6 +41,13 @@ def mart_change_feed(
     return sync_copy(warehouse, mart_of(raw), copy)
 
 
+def pending_load_preview(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """What each waiting file would change in the mart, and whether it would stop the run."""
+    snapshot = Snapshot(spark, snapshot_dir)
+    routed = route_records(new_records(snapshot.folder, snapshot.ledger))
+    return preview_load(routed, stage(snapshot.bookings))
+
+
 def load_rollback(
     spark: SparkSession,
     snapshot_dir: str,

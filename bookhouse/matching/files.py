@@ -24,7 +24,7 @@ def redeliveries(raw: DataFrame, threshold: float = 0.8, min_bookings: int = 10)
 
 
 def file_groups(raw: DataFrame) -> DataFrame:
-    """Each file with the first file and the size of its group: all files linked by shared bookings.
+    """Each file with the first file and the size of its group: all that shared bookings link.
 
     All versions of a booking lie in one group, so a group can be replayed or archived on its own.
     """

@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 
 from bookhouse.functions.names import folded, without_description
 from bookhouse.matching.locations import preferred_spellings
-from bookhouse.operators.skew import salted_join
+from bookhouse.operators.lookup import Lookup
 from bookhouse.operators.spelling import one_edit_links
 from bookhouse.schemas import UNKNOWN
 from bookhouse.storage.scratch import materialize
 
+# A venue is the comparable form of a name at the preferred spelling of a place.
+_VENUE_KEY = ["form", "venue_location"]
+
 # A name counts as a typing error if it is this long and the other name is this much commoner.
 MIN_LENGTH_FOR_TYPOS = 8
 TYPO_RARITY = 10
@@ -34,22 +37,21 @@ def resolve_venues(bookings: DataFrame) -> DataFrame:
     bookings = materialize(bookings.select("booking_id", "name", "location"))
     spellings = _spellings(bookings)
     located = materialize(_without_typos(spellings.where(F.col("venue_location").isNotNull())))
-    venues = materialize(_venues(located))
+    venues = Lookup.stored(_venues(located), _VENUE_KEY)
 
-    venue_key = ["form", "venue_location"]
     as_usual = F.expr("name = venue_name AND location = venue_location")
-    at_place = salted_join(located.drop("n"), venues, venue_key).withColumn(
+    at_place = venues.join(located.drop("n")).withColumn(
         "match", F.when(as_usual, "exact").otherwise("variant")
     )
     unlocated = spellings.where(F.col("venue_location").isNull()).drop("venue_location", "n")
-    by_name = salted_join(unlocated, _dominant_per_name(venues), ["form"]).withColumn(
-        "match", F.lit("location_inferred")
-    )
-    return (
-        salted_join(bookings, at_place.unionByName(by_name), ["name", "location"], "left")
-        .select(*bookings.columns, "venue_id", "venue_name", "venue_location", "match")
-        .fillna({"match": "unresolved"})
+    dominant = Lookup.stored(_dominant_per_name(venues.table), ["form"])
+    by_name = dominant.join(unlocated).withColumn("match", F.lit("location_inferred"))
+
+    resolved = at_place.unionByName(by_name).select(
+        "name", "location", "venue_id", "venue_name", "venue_location", "match"
     )
+    matched = Lookup.stored(resolved, ["name", "location"]).join(bookings, "left")
+    return matched.fillna({"match": "unresolved"})
 
 
 def _commonest(*columns: str) -> Column:
@@ -68,15 +70,16 @@ def _spellings(bookings: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n"))
         .withColumn("form", folded(without_description(F.col("name"))))
     )
-    return materialize(salted_join(counted.dropna(subset="form"), places, ["location"], "left"))
+    placed = Lookup.stored(places, ["location"]).join(counted.dropna(subset="form"), "left")
+    return materialize(placed)
 
 
 def _without_typos(located: DataFrame) -> DataFrame:
     """Replace each rare form by a much commoner one that is one edit away at the same place."""
-    forms = located.groupBy("venue_location", "form").agg(F.sum("n").alias("n"))
+    forms = located.groupBy(*_VENUE_KEY).agg(F.sum("n").alias("n"))
     # Numbers tell neighbours such as "Terminal 1" and "Terminal 2" apart.
     numbered = forms.withColumn("digits", F.regexp_replace("form", r"\PN+", ""))
-    links = materialize(one_edit_links(numbered, "form", MIN_LENGTH_FOR_TYPOS))
+    links = one_edit_links(numbered, "form", MIN_LENGTH_FOR_TYPOS)
     neighbourhood = ["venue_location", "digits", "link"]
     leaders = (
         links.where(F.col("n") >= TYPO_RARITY)
@@ -84,16 +87,14 @@ def _without_typos(located: DataFrame) -> DataFrame:
         .agg(_commonest("form").alias("leader"))
     )
     corrections = (
-        salted_join(links, leaders, neighbourhood)
+        Lookup.stored(leaders, neighbourhood)
+        .join(links)
         .where(F.col("leader.n") >= F.col("n") * TYPO_RARITY)
-        .groupBy("venue_location", "form")
+        .groupBy(*_VENUE_KEY)
         .agg(F.min("leader")["form"].alias("corrected"))
     )
-    return (
-        salted_join(located, corrections, ["venue_location", "form"], "left")
-        .withColumn("form", F.coalesce("corrected", "form"))
-        .drop("corrected")
-    )
+    corrected = Lookup.stored(corrections, _VENUE_KEY).join(located, "left")
+    return corrected.withColumn("form", F.coalesce("corrected", "form")).drop("corrected")
 
 
 def _venues(located: DataFrame) -> DataFrame:
@@ -101,9 +102,9 @@ def _venues(located: DataFrame) -> DataFrame:
     title = without_description(F.col("name"))
     venue_id = F.md5(F.concat_ws("|", "form", folded(F.col("venue_location"))))
     return (
-        located.groupBy("form", "venue_location", title.alias("title"))
+        located.groupBy(*_VENUE_KEY, title.alias("title"))
         .agg(F.sum("n").alias("n"))
-        .groupBy("form", "venue_location")
+        .groupBy(*_VENUE_KEY)
         .agg(_commonest("title")["title"].alias("venue_name"), F.sum("n").alias("n"))
         .withColumn("venue_id", venue_id)
     )

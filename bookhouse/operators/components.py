@@ -11,6 +11,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bookhouse.operators.lookup import Lookup
 from bookhouse.operators.skew import find_hot_keys, salted_join
 from bookhouse.storage.scratch import materialize
 
@@ -44,18 +45,18 @@ def connected_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
 def with_group_facts(members: DataFrame, *aggregates: Column) -> DataFrame:
     """Give every member the ``aggregates`` of its ``group``, without gathering a group anywhere."""
     members = materialize(members)
-    return salted_join(members, members.groupBy("group").agg(*aggregates), ["group"])
+    return Lookup.stored(members.groupBy("group").agg(*aggregates), ["group"]).join(members)
 
 
 def _star_edges(links: DataFrame) -> DataFrame:
     """Tie the nodes of each link to its smallest node, which takes no pairs."""
-    links = materialize(links.select("link", "node").distinct())
     centres = (
         links.groupBy("link")
-        .agg(F.min("node").alias("neighbour"), F.count("*").alias("n_nodes"))
-        .where("n_nodes > 1")
+        .agg(F.min("node").alias("centre"), F.max("node").alias("largest"))
+        .where("centre != largest")
+        .drop("largest")
     )
-    return _both_ways(salted_join(links, centres, ["link"]), "node", "neighbour")
+    return _both_ways(Lookup.stored(centres, ["link"]).join(links), "node", "centre")
 
 
 def _both_ways(pairs: DataFrame, one: str, other: str) -> DataFrame:

@@ -7,9 +7,10 @@ occurs in every set brings no pairs together. Each candidate is then counted exa
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bookhouse.operators.lookup import Lookup
 from bookhouse.operators.skew import salted_join
 from bookhouse.storage.scratch import materialize
 
@@ -34,17 +35,18 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> Dat
     """
     members = materialize(members.select("set", "element").distinct())
     sets = materialize(_fingerprints(members).where(F.col("size") >= min_size))
-    originals = sets.groupBy("fingerprint", "size").agg(F.min("set").alias("set"))
+    first_of_equals = sets.groupBy("fingerprint", "size").agg(F.min("set").alias("set"))
+    originals = Lookup.stored(first_of_equals, ["set"])
 
     candidates = materialize(_candidates(members, originals, threshold))
     similar = _verified(candidates, members, threshold)
-    equal = originals.select(
+    equal = originals.table.select(
         F.col("fingerprint").alias("fingerprint_a"),
         F.col("fingerprint").alias("fingerprint_b"),
         F.col("size").alias("n_shared"),
         F.lit(1.0).alias("similarity"),
     )
-    return _with_copies(similar.unionByName(equal), sets)
+    return _with_copies(materialize(similar.unionByName(equal)), sets)
 
 
 def _side(rows: DataFrame, side: str, *shared: str) -> DataFrame:
@@ -61,16 +63,21 @@ def _fingerprints(members: DataFrame) -> DataFrame:
     return members.groupBy("set").agg(size, F.struct(size, *halves).alias("fingerprint"))
 
 
-def _candidates(members: DataFrame, originals: DataFrame, threshold: float) -> DataFrame:
+def _candidates(members: DataFrame, originals: Lookup, threshold: float) -> DataFrame:
+    """The pairs of distinct sets that agree in a whole band, and so are probably similar."""
     n_bands, width = band_layout(threshold)
-    minima = [F.min(F.xxhash64("band", F.lit(place), "element")) for place in range(width)]
+
+    def bucket(band: int) -> Column:
+        minima = ", ".join(f"min(xxhash64(digest, {band * width + i}))" for i in range(width))
+        return F.expr(f"xxhash64({band}, {minima})")
+
     buckets = materialize(
-        salted_join(members, originals, ["set"], "left_semi")
-        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(n_bands))))
-        .groupBy("set", "band")
-        .agg(F.xxhash64("band", *minima).alias("bucket"))
-        .drop("band")
-        .join(originals, "set")
+        originals.keep(members)
+        .withColumn("digest", F.xxhash64("element"))
+        .groupBy("set")
+        .agg(F.array(*map(bucket, range(n_bands))).alias("bucket"))
+        .join(originals.table, "set")
+        .withColumn("bucket", F.explode("bucket"))
     )
     sizes_allow = F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= threshold
     return (
@@ -82,11 +89,15 @@ def _candidates(members: DataFrame, originals: DataFrame, threshold: float) -> D
 
 
 def _verified(candidates: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
+    """Count the elements that each candidate pair shares, and keep the pairs that qualify."""
     pairs = candidates.select("set_a", "set_b")
+    of_a, of_b = [
+        Lookup.measured(pairs, [f"set_{side}"]).join(_side(members, side, "element"))
+        for side in "ab"
+    ]
     in_either = F.col("size_a") + F.col("size_b") - F.col("n_shared")
     return (
-        salted_join(_side(members, "a", "element"), pairs, ["set_a"])
-        .join(_side(members, "b", "element"), ["set_b", "element"])
+        of_a.join(of_b, ["set_a", "set_b", "element"])
         .groupBy("set_a", "set_b")
         .agg(F.count("*").alias("n_shared"))
         .join(candidates, ["set_a", "set_b"])

@@ -13,8 +13,8 @@ def one_edit_links(nodes: DataFrame, text: str, min_length: int) -> DataFrame:
     than ``min_length`` get none.
     """
     whole, gap, width = F.col(text), F.col("_gap"), F.col("_width")
-    around_gap = F.concat(F.left(whole, gap), F.substr(whole, gap + width + 1))
-    link = F.unhex(F.md5(F.concat_ws(":", gap.cast("string"), around_gap)))
+    around_gap = [F.left(whole, gap), F.substr(whole, gap + width + 1)]
+    link = F.struct(*[F.xxhash64(F.lit(half), *around_gap).alias(half) for half in ("low", "high")])
     return (
         nodes.where(F.length(whole) >= min_length)
         .withColumn("_gap", F.explode(F.sequence(F.lit(0), F.length(whole))))

@@ -68,18 +68,22 @@ BUILT_MODELS = f"""
     SELECT 'marts_bookings', 'marts', 'table', {_FIGURES} FROM ({MART_BOOKINGS})
 """
 
-_RAW_AFTER_LOAD = """
+_RAW_AFTER_LOAD = f"""
     FROM raw_bookings
-    UNION ALL BY NAME SELECT *, 'infinity'::TIMESTAMP AS loaded_at FROM fresh WHERE route = 'valid'
+    UNION ALL BY NAME
+    SELECT *, 'infinity'::TIMESTAMP AS loaded_at FROM ({ROUTED_NEW_RECORDS}) WHERE route = 'valid'
 """
 
+STAGED_AFTER_LOAD = newest(cleaned(_RAW_AFTER_LOAD))
+STAGED_VALUES_AFTER_LOAD = f"SELECT * EXCLUDE (loaded_at) FROM ({STAGED_AFTER_LOAD})"
+
 SCHEDULED_RUN_STEPS = f"""
     WITH fresh AS ({ROUTED_NEW_RECORDS}),
     run AS (
         SELECT count(*) AS n_staged, count(*) FILTER (type <> 'unknown') AS n_mart,
                count(*) - count(booking_id) AS n_tests,
                (count(*) = 0 OR count(*) FILTER (type NOT IN {ACCEPTED}) > 0)::INT AS n_assertions
-        FROM ({newest(cleaned(_RAW_AFTER_LOAD))})
+        FROM ({STAGED_AFTER_LOAD})
     )
     SELECT 1 AS step_no, 'setup' AS step, 'ok' AS status, NULL::BIGINT AS n
     UNION ALL SELECT 2, 'ingest', 'ok', count(*) FROM fresh

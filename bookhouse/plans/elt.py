@@ -8,12 +8,12 @@ from pyspark.sql import SparkSession
 
 from bookhouse.ingest.loader import load_new_files
 from bookhouse.ingest.routing import NullIds
-from bookhouse.plans.models import build_models
+from bookhouse.plans.models import SUPERSEDED_ROWS, build_models
 from bookhouse.quality.gates import ASSERTIONS, MODEL_TESTS, Gate, GateFailed
 from bookhouse.sources.deliveries import Deliveries
 from bookhouse.sources.drop_folder import DropFolder
-from bookhouse.storage.versioned import VersionedTable
-from bookhouse.storage.warehouse import Warehouse
+from bookhouse.storage.warehouse import MARTS, STAGING, Warehouse
+from bookhouse.streaming.staging import keep_staging_current
 
 log = logging.getLogger(__name__)
 
@@ -43,12 +43,16 @@ def run_elt(
     folder: str | Deliveries,
     warehouse: str | Warehouse,
     null_ids: NullIds = NullIds.FIRST_INVALID,
+    incremental: bool = False,
 ) -> list[Step]:
     """Set up the warehouse, load new files, rebuild staging, run both gates and publish the mart.
 
     Works on an empty location and on an existing warehouse alike. Warnings, broken files and an
     empty folder do not stop the run. A failed gate raises :class:`RunStopped` and leaves the
     published mart as it was.
+
+    An ``incremental`` run leaves the same rows, but merges into staging only the raw files that no
+    earlier such run has seen. Use it once the raw history is too long to rebuild every half hour.
     """
     source = folder if isinstance(folder, Deliveries) else DropFolder(spark, folder)
     target = warehouse if isinstance(warehouse, Warehouse) else Warehouse(spark, warehouse)
@@ -57,22 +61,30 @@ def run_elt(
         report = load_new_files(source, target, null_ids, target.next_load_time())
         return report.selectExpr("coalesce(sum(n_valid + n_duplicates + n_invalid), 0)").first()[0]
 
-    def build_layer_of(table: VersionedTable) -> int:
-        build_models(target, layer=table.layer.name)
-        return table.read().count()
+    def build_staging() -> int:
+        if incremental:
+            keep_staging_current(target.bookings.read_stream(), target).awaitTermination()
+            build_models(target, [SUPERSEDED_ROWS])
+        else:
+            build_models(target, layer=STAGING)
+        return target.staging.read().count()
 
     def pass_gate(gate: Gate) -> int:
         gate.enforce(target.staging.read())
         return 0
 
+    def build_mart() -> int:
+        build_models(target, layer=MARTS)
+        return target.mart.read().count()
+
     return _run_in_order(
         {
             "setup": target.setup,
             "ingest": ingest,
-            "staging": lambda: build_layer_of(target.staging),
+            "staging": build_staging,
             MODEL_TESTS.name: lambda: pass_gate(MODEL_TESTS),
             ASSERTIONS.name: lambda: pass_gate(ASSERTIONS),
-            "mart": lambda: build_layer_of(target.mart),
+            "mart": build_mart,
         }
     )
 

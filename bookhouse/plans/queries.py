@@ -22,6 +22,7 @@ from bookhouse.sources.snapshot import Snapshot
 from bookhouse.storage.catalog import Relation
 from bookhouse.storage.frames import small_frame
 from bookhouse.storage.warehouse import Warehouse
+from bookhouse.streaming.staging import keep_staging_current
 
 
 def _build_from_raw(spark: SparkSession, snapshot_dir: str, *models: Model) -> DataFrame:
@@ -101,3 +102,14 @@ def elt_scheduled_run(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     except RunStopped as stopped:
         steps = stopped.steps
     return small_frame(spark, steps, STEP_SCHEMA)
+
+
+def elt_incremental_run(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Staging, less its load times, after the next run has merged only the new load into it."""
+    snapshot = Snapshot(spark, snapshot_dir)
+    warehouse = snapshot.restore()
+    keep_staging_current(warehouse.bookings.read_stream(), warehouse).awaitTermination()
+    # Staging is updated whether or not a gate then stops the run, which the gate logs.
+    with suppress(RunStopped):
+        run_elt(spark, snapshot.folder, warehouse, incremental=True)
+    return warehouse.staging.read().drop("loaded_at")

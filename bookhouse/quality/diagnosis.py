@@ -21,6 +21,12 @@ def gate_blockers() -> dict[str, Column]:
     }
 
 
+def blocks_gates() -> Column:
+    """Whether a cleaned row has either of the :func:`gate_blockers`."""
+    blockers = gate_blockers()
+    return blockers[UNREADABLE_ID] | blockers[UNLISTED_TYPE]
+
+
 def outcome_per_feed(raw: DataFrame) -> DataFrame:
     """Stage each sender's rows on their own, and tell which gate would stop them, if any."""
     blockers = gate_blockers()

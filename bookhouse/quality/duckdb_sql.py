@@ -21,7 +21,8 @@ REPEATED_IDS = """
 """
 
 RATINGS_OFF_SCALE = """
-    SELECT booking_id, rating FROM staging_snapshot WHERE isnan(rating) OR rating NOT BETWEEN 0 AND 5
+    SELECT booking_id, rating FROM staging_snapshot
+    WHERE isnan(rating) OR rating NOT BETWEEN 0 AND 5
 """
 
 NEGATIVE_PRICES = "SELECT booking_id, price FROM staging_snapshot WHERE price < 0"

@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bookhouse.functions.lineage import load_time
 from bookhouse.schemas import (
     LEDGER_SCHEMA,
     LEDGER_TABLE,
@@ -107,8 +108,11 @@ class Warehouse:
 
     def next_load_time(self) -> datetime:
         """Now, or just after the latest stored load if a clock ran ahead: a new load must win."""
-        latest = self.bookings.read().agg(F.max("loaded_at")).first()[0]
-        return max(utc_now(), latest + timedelta(microseconds=1)) if latest else utc_now()
+        now = utc_now()
+        # The files' statistics answer this filter, so normally no rows are read.
+        ahead = self.bookings.read().where(F.col("loaded_at") >= load_time(now))
+        latest = ahead.agg(F.max("loaded_at")).first()[0]
+        return latest + timedelta(microseconds=1) if latest else now
 
     def read_raw_tables(self) -> dict[str, DataFrame]:
         """The three raw tables by route."""

@@ -26,11 +26,7 @@ def start(writer: DataStreamWriter, warehouse: Warehouse, job: str, poll: bool)
         return writer.trigger(**trigger).start(checkpointLocation=warehouse.checkpoint(job))
 
 
-def stream_key(batch: DataFrame) -> str:
-    """Names the stream that is running ``batch``; it stays the same as long as the checkpoint."""
-    return f"stream-{batch.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}"
-
-
 def batch_key(batch: DataFrame, batch_id: int) -> str:
-    """Names a micro-batch; it stays the same when the batch is repeated."""
-    return f"{stream_key(batch)}-{batch_id}"
+    """Names a micro-batch among those of all streams; it stays the same when it is repeated."""
+    stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return f"stream-{stream_id}-{batch_id}"

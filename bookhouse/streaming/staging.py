@@ -35,7 +35,9 @@ def upsert_batch(staging: VersionedTable, raw: DataFrame) -> None:
         staging.apply_changes(changes)
 
 
-def keep_staging_current(raw: DataFrame, warehouse: Warehouse, poll: bool = False) -> StreamingQuery:
+def keep_staging_current(
+    raw: DataFrame, warehouse: Warehouse, poll: bool = False
+) -> StreamingQuery:
     """Upsert the stream ``raw`` into the warehouse's staging table."""
     writer = raw.writeStream.foreachBatch(lambda batch, _: upsert_batch(warehouse.staging, batch))
     return start(writer, warehouse, "staging", poll)
@@ -69,7 +71,8 @@ class MartTotals:
         with changes_for_batch(self.counted, raw) as changes, cached(changes):
             totals = self.totals.read()
             if totals.where(F.col("batch") == key).isEmpty():
-                self.totals.replace(_updated_totals(totals, changes).withColumn("batch", F.lit(key)))
+                updated = _updated_totals(totals, changes)
+                self.totals.replace(updated.withColumn("batch", F.lit(key)))
             self.counted.apply_changes(changes)
 
 

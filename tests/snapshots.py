@@ -14,7 +14,8 @@ from tests.support import arrow_schema
 NAN, INFINITY = float("nan"), float("inf")
 
 IDS = ["7", "7", "7", "007", "7.0", " 7 ", "+8", "8", "-3", "0", "", "BK-7", "null", "1e40", "７"]
-TYPES = ["hotel", "hotel", "HOTEL", "attraction", "attraction", "flight", "Unknown", "HÔTEL", "", None]
+TYPES = ["hotel", "hotel", "HOTEL", "attraction", "attraction", "flight"]
+TYPES += ["Unknown", "HÔTEL", "", None]
 LOCATIONS = ["Northport", "Northport", "northport ", "Nortport", "Ås", "unknown", "", " ", None]
 NAMES = ["Blue Inn", "Blue Inn", "BLUE INN", 'The "Jet"\n🌴', "ｚ", "", "x" * 3000, None]
 CATEGORIES = ["budget", "budget", "Budget", "", None]
@@ -45,7 +46,12 @@ JSON_PATHS = [
     "/dropped/north_4.json",
     "/drop/north_5.JSON",
 ]
-PARQUET_PATHS = ["/drop/east_1.parquet", "/drop/east_2.parquet", "/drop/a:[b].parquet", "/x.parquet"]
+PARQUET_PATHS = [
+    "/drop/east_1.parquet",
+    "/drop/east_2.parquet",
+    "/drop/a:[b].parquet",
+    "/x.parquet",
+]
 SOURCES = [f"file://{path}" for path in JSON_PATHS[:3] + PARQUET_PATHS[:2]] + ["", "/drop/plain"]
 UNUSABLE_TEXTS = [None, "", "[]", '{"bookings":null}', '{"bookings":[]}', '{"bookings":[{"boo']
 
@@ -75,6 +81,14 @@ def odd_tables() -> dict[str, list[tuple]]:
         }
         return pick([sound] * 20 + [None, 5])
 
+    def typed(number: int) -> tuple:
+        booking_id = pick([7, None, -(2**40), number])
+        paths = [*PARQUET_PATHS, "/drop/unlisted.parquet", JSON_PATHS[1]]
+        return booking_id, *texts(), pick(NUMBERS), pick(NUMBERS), pick(paths)
+
+    def set_aside() -> tuple:
+        return raw(pick([some_id(), None]))
+
     def staged() -> tuple:
         booking_id = pick([7, None, pick(range(200, 400))])
         price, source = pick([100, 0, -5, None]), pick([*SOURCES, None])
@@ -88,18 +102,15 @@ def odd_tables() -> dict[str, list[tuple]]:
         **{f"/drop/west_{i}.json": text for i, text in enumerate(UNUSABLE_TEXTS)},
         **dict.fromkeys([*PARQUET_PATHS, "/drop/no_rows.parquet"]),
     }
-    typed_paths = [*PARQUET_PATHS, "/drop/unlisted.parquet", JSON_PATHS[1]]
-    marked = [JSON_PATHS[0], JSON_PATHS[0], PARQUET_PATHS[0], "/drop/west_1.json", "/old/east_2.parquet"]
+    marked = [JSON_PATHS[0], JSON_PATHS[0], PARQUET_PATHS[0]]
+    marked += ["/drop/west_1.json", "/old/east_2.parquet"]
     bookings = [raw(some_id()) for _ in range(900)]
     return {
         "drop_files": [(path, pick(TIMES[:-1]), 1, text) for path, text in contents.items()],
-        "drop_parquet_rows": [
-            (pick([7, None, -(2**40), i]), *texts(), pick(NUMBERS), pick(NUMBERS), pick(typed_paths))
-            for i in range(200)
-        ],
+        "drop_parquet_rows": [typed(number) for number in range(200)],
         "processed_files": [(path,) for path in marked],
         "raw_bookings": bookings + bookings[:100] + bookings[:1] * 200,
-        "raw_bookings_duplicates": bookings[:30] + [raw(pick([some_id(), None])) for _ in range(200)],
+        "raw_bookings_duplicates": bookings[:30] + [set_aside() for _ in range(200)],
         "raw_bookings_invalid": [raw(pick([None, None, "9"])) for _ in range(40)],
         "staging_snapshot": [staged() for _ in range(200)],
     }

@@ -2,13 +2,15 @@ from datetime import datetime
 
 import pytest
 
-from bookhouse import GateFailed, RunStopped, run_elt
+from bookhouse import GateFailed, RunStopped, load_new_files, run_elt
 from bookhouse.cli import main
+from bookhouse.plans.mart import mart_of
 from bookhouse.plans.publishing import (
     QUARANTINED_ROWS_TABLE,
     refresh_mart,
     refresh_mart_with_quarantine,
 )
+from bookhouse.quality.queries import check_negative_price
 from bookhouse.storage.warehouse import QUARANTINE
 from tests.support import (
     assert_same_rows,
@@ -56,6 +58,19 @@ def test_a_failed_gate_leaves_the_mart_alone(spark, drop, folder, warehouse, bad
     assert_same_rows(warehouse.mart.read(), [typed_row(9)])
 
 
+def test_an_incremental_run_also_stages_what_a_stopped_run_loaded(spark, drop, folder, warehouse):
+    deliver_json(drop / "a.json", booking(1), booking(2))
+    run_elt(spark, folder, warehouse, incremental=True)
+    deliver_json(drop / "b.json", booking(2, None))
+    load_new_files(folder, warehouse)
+
+    deliver_parquet(drop / "c.parquet", 1, 3)
+    steps = run_elt(spark, folder, warehouse, incremental=True)
+    assert [step.n for step in steps] == [None, 2, 3, 0, 0, 2]
+    assert_same_rows(warehouse.mart.read(), mart_of(warehouse.bookings.read()))
+    assert spark.table(f"{warehouse.prefix}staging.stg_bookings_duplicates").count() == 2
+
+
 def test_a_new_load_beats_rows_stamped_by_a_fast_clock(spark, drop, folder, warehouse):
     warehouse.bookings.append(raw_frame(spark, raw_row(1, loaded_at=datetime(2199, 1, 1))))
     deliver_parquet(drop / "z.parquet", 1)
@@ -96,3 +111,13 @@ def test_the_command_line_runs_each_step_and_signals_a_failed_gate(drop, warehou
     assert warehouse.mart.read().count() == 1
     assert main(["summary", *source]) == 0
     assert "|attraction|1" in capsys.readouterr().out
+
+
+def test_the_command_line_lists_and_runs_the_named_jobs(spark, odd_snapshot, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        main(["job", "--help"])
+    assert check_negative_price.__doc__ in capsys.readouterr().out
+
+    job, output = ["job", "--name", "check_negative_price"], str(tmp_path / "result")
+    assert main([*job, "--snapshot", odd_snapshot, "--output", output]) == 0
+    assert_same_rows(spark.read.parquet(output), check_negative_price(spark, odd_snapshot))

@@ -44,7 +44,8 @@ def test_a_stopped_merge_loses_nothing_and_can_be_run_again(spark, warehouse, mo
 
 def test_the_change_feed_turns_the_copy_into_the_mart(spark, warehouse):
     old = typed_frame(spark, typed_row(1), typed_row(2), typed_row(None))
-    new = typed_frame(spark, typed_row(2, loaded_at=at(2)), typed_row(None, name=None), typed_row(3))
+    reloaded = typed_row(2, loaded_at=at(2))
+    new = typed_frame(spark, reloaded, typed_row(None, name=None), typed_row(3))
     copy = warehouse.table("downstream", "bookings", ["booking_id"])
     copy.replace(old.select(*RECORD_COLUMNS))
     changes = sync_copy(warehouse, new, copy)

@@ -143,7 +143,7 @@ def test_links_are_shared_by_exactly_the_texts_within_one_edit(spark):
     texts = ["".join(letters) for n in (1, 2, 3, 4) for letters in product("1:🌴", repeat=n)]
     sharing = defaultdict(set)
     for text, link in one_edit_links(small_frame(spark, zip(texts), "t string"), "t", 2).collect():
-        sharing[bytes(link)].add(text)
+        sharing[link].add(text)
     found = {pair for group in sharing.values() for pair in combinations(sorted(group), 2)}
     long_enough = sorted(text for text in texts if len(text) >= 2)
     assert found == {pair for pair in combinations(long_enough, 2) if within_one_edit(*pair)}

@@ -36,12 +36,18 @@ def discover_files(spark: SparkSession, snapshot_dir: str) -> DataFrame:
 
 
 def read_json_bookings(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """The records of all sound JSON files, flattened to text, with file and position."""
+    """The records of all sound JSON files, flattened to text, with file and position.
+
+    :class:`DropFolder` reads files on disk through the same declared schema.
+    """
     return json_records(Snapshot(spark, snapshot_dir).folder.all_json_documents())
 
 
 def read_parquet_bookings(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """The records of all Parquet files, as the same text that JSON files give."""
+    """The records of all Parquet files, as the same text that JSON files give.
+
+    :func:`read_delivery` does this for one named file on disk, and refuses other endings.
+    """
     return text_records(Snapshot(spark, snapshot_dir).folder.typed_rows)
 
 

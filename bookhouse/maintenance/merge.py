@@ -67,6 +67,10 @@ def merge_into_staging(staging: VersionedTable, raw: DataFrame) -> DataFrame:
 @contextmanager
 def changes_for_batch(staging: VersionedTable, raw: DataFrame) -> Iterator[DataFrame]:
     """The :func:`staging_changes` of a small batch, looking only at the bookings it names."""
+    if not staging.exists():
+        nothing_stored = F.when(F.lit(False), ranked_row())
+        yield stage(raw).withColumns({"action": F.lit(INSERTED), "stored": nothing_stored})
+        return
     with cached(stage(raw)) as incoming:
         ids = Lookup.measured(incoming.select("booking_id"), ["booking_id"])
         yield staging_changes(staging.read_part(ids.keep), incoming)

@@ -19,12 +19,9 @@ def preferred_spellings(rows: DataFrame, form: Column | None = None) -> DataFram
     with an empty form are left out.
     """
     form = F.lower(F.trim("location")) if form is None else form
-    spellings = materialize(
-        rows.groupBy("location")
-        .agg(F.count("*").alias("n_rows"))
-        .withColumn("node", form)
-        .where(F.col("node") != "")
-    )
+    counted = rows.groupBy("location").agg(F.count("*").alias("n_rows"))
+    # Filtered once stored, or Spark would push the filter down and work out every row's form.
+    spellings = materialize(counted.withColumn("node", form)).where(F.col("node") != "")
     links = one_edit_links(spellings.select("node").distinct(), "node", MIN_LENGTH_FOR_TYPOS)
     commonest = F.min(F.struct(-F.col("n_rows"), "location"))["location"]
     return with_group_facts(

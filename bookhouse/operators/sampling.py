@@ -23,12 +23,14 @@ def sample_per_stratum(
         uniform = (F.shiftrightunsigned(F.xxhash64("_content", copy), 11) + 1) / 2.0**53
         return elapsed - F.log(uniform) / (F.col("_copies") - copy + 1)
 
+    # The hash skips nulls, so their places are hashed too.
+    content = F.xxhash64(F.lit(seed), *rows.columns, *map(F.isnull, rows.columns))
     arrival = F.aggregate(F.sequence(F.lit(1), "_copy"), F.lit(0.0), add_wait)
     by_arrival = Window.partitionBy(*strata).orderBy("_arrival", "_content", "_copy")
     drawn = (
         rows.groupBy(*rows.columns)
         .agg(F.count("*").alias("_copies"))
-        .withColumn("_content", F.xxhash64(F.lit(seed), F.to_json(F.struct(*rows.columns))))
+        .withColumn("_content", content)
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.least("_copies", F.lit(size)))))
         .withColumn("_arrival", arrival)
         # Spark applies this limit before the shuffle too, so no task receives a whole stratum.

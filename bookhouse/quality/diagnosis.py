@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from bookhouse.functions.faults import rating_in_range, type_not_among
 from bookhouse.functions.lineage import feed
+from bookhouse.operators.lookup import Lookup
 from bookhouse.operators.newest import newest_per_booking
-from bookhouse.plans.staging import clean, stage
+from bookhouse.plans.staging import clean
 from bookhouse.quality.gates import ASSERTIONS, MODEL_TESTS
 from bookhouse.schemas import ACCEPTED_TYPES
 
@@ -55,9 +56,13 @@ def failure_sources(raw: DataFrame) -> DataFrame:
         found = rows.where(gate_blockers()[cause])
         return found.select("source_file", F.lit(cause).alias("cause"), F.col(value).alias("value"))
 
+    cleaned = clean(raw, F.col("booking_id").alias("raw_id"))
+    # Only the bookings that ever had an unlisted type need to be staged.
+    suspects = cleaned.where(gate_blockers()[UNLISTED_TYPE]).select("booking_id").distinct()
+    staged = newest_per_booking(Lookup.stored(suspects, ["booking_id"]).keep(cleaned))
     return (
-        blocking(clean(raw, F.col("booking_id").alias("raw_id")), UNREADABLE_ID, "raw_id")
-        .unionByName(blocking(stage(raw), UNLISTED_TYPE, "type"))
+        blocking(cleaned, UNREADABLE_ID, "raw_id")
+        .unionByName(blocking(staged, UNLISTED_TYPE, "type"))
         .groupBy("source_file", "cause")
         .agg(F.count("*").alias("n_rows"), F.min("value").alias("example"))
     )

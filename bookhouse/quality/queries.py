@@ -12,12 +12,18 @@ from bookhouse.sources.snapshot import Snapshot
 
 
 def model_test_gate(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """The first gate's report on the staging table: errors, warnings and the verdict."""
+    """The first gate's report on the staging table: errors, warnings and the verdict.
+
+    To stop work at a failed gate, call :meth:`Gate.enforce`, which names the failed checks.
+    """
     return gates.MODEL_TESTS.report(Snapshot(spark, snapshot_dir).staging)
 
 
 def assertion_gate(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """The second, strict gate's report on the staging table."""
+    """The second, strict gate's report on the staging table.
+
+    To stop work at a failed gate, call :meth:`Gate.enforce`, which names the failed assertions.
+    """
     return gates.ASSERTIONS.report(Snapshot(spark, snapshot_dir).staging).drop("severity")
 
 

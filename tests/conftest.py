@@ -19,6 +19,9 @@ def spark(tmp_path_factory):
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
         # Load times have no zone, so a zone with clock changes must make no difference.
         .config("spark.sql.session.timeZone", "America/New_York")
+        # On small data, compiling takes most of the time; these two let tests share compiled code.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

@@ -6,14 +6,16 @@ from bookhouse.plans.elt import RunStopped, run_elt
 from bookhouse.plans.models import build_models
 from bookhouse.quality.gates import GateFailed
 from bookhouse.sources.drop_folder import DropFolder, read_delivery
-from bookhouse.sources.snapshot import Snapshot
+from bookhouse.sources.snapshot import ExportedSnapshot, LiveSnapshot, Snapshot
 from bookhouse.storage.jdbc import JdbcWarehouse
 from bookhouse.storage.warehouse import Warehouse
 
 __all__ = [
     "DropFolder",
+    "ExportedSnapshot",
     "GateFailed",
     "JdbcWarehouse",
+    "LiveSnapshot",
     "NullIds",
     "RunStopped",
     "Snapshot",

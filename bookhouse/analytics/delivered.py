@@ -12,7 +12,7 @@ ATTRACTION = "attraction"
 
 def delivered_bookings(folder: Deliveries) -> DataFrame:
     """The records of all JSON files directly in the folder, hidden and loaded ones included."""
-    return json_records(folder.top_level_json_documents())
+    return json_records(folder.all_json_documents().where(folder.is_top_level()))
 
 
 def summarise_types(folder: Deliveries) -> DataFrame:

@@ -1,40 +1,40 @@
-"""The business reports, run on the snapshot in ``snapshot_dir``."""
+"""The business reports, run on the snapshot that ``source`` is or names."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bookhouse.analytics import delivered, mart_reports
 from bookhouse.plans.mart import mart_of
-from bookhouse.sources.snapshot import Snapshot
+from bookhouse.sources.snapshot import Snapshot, SnapshotSource
 from bookhouse.storage.warehouse import MARTS, Warehouse
 
 
-def booking_type_summary(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def booking_type_summary(spark: SparkSession, source: SnapshotSource) -> DataFrame:
     """The booking types in the folder's JSON files, and how many records are attractions."""
-    return delivered.summarise_types(Snapshot(spark, snapshot_dir).folder)
+    return delivered.summarise_types(Snapshot.of(spark, source).folder)
 
 
-def attraction_details(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def attraction_details(spark: SparkSession, source: SnapshotSource) -> DataFrame:
     """Name and location of every attraction in the folder's JSON files."""
-    return delivered.list_attractions(Snapshot(spark, snapshot_dir).folder)
+    return delivered.list_attractions(Snapshot.of(spark, source).folder)
 
 
-def mart_rollup(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def mart_rollup(spark: SparkSession, source: SnapshotSource) -> DataFrame:
     """The stored summary of the mart by type and location, with subtotals and a grand total."""
-    mart = mart_of(Snapshot(spark, snapshot_dir).bookings)
+    mart = mart_of(Snapshot.of(spark, source).bookings)
     summary = mart_reports.totals_by_type_and_location(mart)
     return Warehouse.scratch(spark).store(MARTS, "bookings_summary", summary)
 
 
-def top_attractions(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def top_attractions(spark: SparkSession, source: SnapshotSource) -> DataFrame:
     """The three most booked attractions of every location."""
-    return mart_reports.most_booked_attractions(mart_of(Snapshot(spark, snapshot_dir).bookings))
+    return mart_reports.most_booked_attractions(mart_of(Snapshot.of(spark, source).bookings))
 
 
-def price_outliers(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def price_outliers(spark: SparkSession, source: SnapshotSource) -> DataFrame:
     """Mart prices that pass the rules but are far from their peers', such as amounts in cents."""
-    return mart_reports.far_from_peers(mart_of(Snapshot(spark, snapshot_dir).bookings))
+    return mart_reports.far_from_peers(mart_of(Snapshot.of(spark, source).bookings))
 
 
-def approx_price_quantiles(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def approx_price_quantiles(spark: SparkSession, source: SnapshotSource) -> DataFrame:
     """Price quantiles per type and category, as a basis for range checks."""
-    return mart_reports.price_quantiles(mart_of(Snapshot(spark, snapshot_dir).bookings))
+    return mart_reports.price_quantiles(mart_of(Snapshot.of(spark, source).bookings))

@@ -1,73 +1,73 @@
-"""The audits, run on the snapshot in ``snapshot_dir``."""
+"""The audits, run on the snapshot that ``source`` is or names."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bookhouse.audits import loads, reconciliation, senders, set_aside
 from bookhouse.plans.staging import stage
-from bookhouse.sources.snapshot import Snapshot
+from bookhouse.sources.snapshot import Snapshot, SnapshotSource
 
 
-def layer_reconciliation(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def layer_reconciliation(spark: SparkSession, source: SnapshotSource) -> DataFrame:
     """Where every loaded record of every file ended up."""
-    snapshot = Snapshot(spark, snapshot_dir)
+    snapshot = Snapshot.of(spark, source)
     return reconciliation.reconcile_layers(snapshot.raw_tables, stage(snapshot.bookings))
 
 
-def ledger_reconciliation(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def ledger_reconciliation(spark: SparkSession, source: SnapshotSource) -> DataFrame:
     """Files that were loaded but not marked, loaded twice, or marked without rows."""
-    snapshot = Snapshot(spark, snapshot_dir)
+    snapshot = Snapshot.of(spark, source)
     return reconciliation.reconcile_ledger(snapshot.raw_tables, snapshot.ledger)
 
 
-def changed_after_load(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def changed_after_load(spark: SparkSession, source: SnapshotSource) -> DataFrame:
     """Whether each processed file still holds what was loaded from it."""
-    snapshot = Snapshot(spark, snapshot_dir)
+    snapshot = Snapshot.of(spark, source)
     return reconciliation.compare_with_loaded(snapshot.folder, snapshot.raw_tables, snapshot.ledger)
 
 
-def staging_rebuild_diff(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def staging_rebuild_diff(spark: SparkSession, source: SnapshotSource) -> DataFrame:
     """The bookings that a full rebuild would add to, drop from or change in stored staging."""
-    snapshot = Snapshot(spark, snapshot_dir)
+    snapshot = Snapshot.of(spark, source)
     return reconciliation.compare_with_rebuild(snapshot.staging, snapshot.bookings)
 
 
-def duplicate_conflicts(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def duplicate_conflicts(spark: SparkSession, source: SnapshotSource) -> DataFrame:
     """Harmless copies and conflicting records among the duplicates."""
-    snapshot = Snapshot(spark, snapshot_dir)
+    snapshot = Snapshot.of(spark, source)
     return set_aside.conflicts_with_kept(snapshot.duplicates, snapshot.bookings)
 
 
-def null_id_audit(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def null_id_audit(spark: SparkSession, source: SnapshotSource) -> DataFrame:
     """Each sender's records without an id, in both audit tables."""
-    return set_aside.null_ids_per_feed(Snapshot(spark, snapshot_dir).raw_tables)
+    return set_aside.null_ids_per_feed(Snapshot.of(spark, source).raw_tables)
 
 
-def audit_review_sample(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def audit_review_sample(spark: SparkSession, source: SnapshotSource) -> DataFrame:
     """Twenty set-aside records per sender and audit table, to be looked at by hand."""
-    snapshot = Snapshot(spark, snapshot_dir)
+    snapshot = Snapshot.of(spark, source)
     return set_aside.sample_set_aside(snapshot.duplicates, snapshot.invalid)
 
 
-def id_spelling_collisions(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def id_spelling_collisions(spark: SparkSession, source: SnapshotSource) -> DataFrame:
     """Bookings whose id arrives in more than one spelling."""
-    return loads.id_spellings(Snapshot(spark, snapshot_dir).bookings)
+    return loads.id_spellings(Snapshot.of(spark, source).bookings)
 
 
-def load_gaps(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def load_gaps(spark: SparkSession, source: SnapshotSource) -> DataFrame:
     """The stretches in which a sender loaded nothing."""
-    return senders.gaps_per_feed(Snapshot(spark, snapshot_dir).bookings)
+    return senders.gaps_per_feed(Snapshot.of(spark, source).bookings)
 
 
-def feed_freshness(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def feed_freshness(spark: SparkSession, source: SnapshotSource) -> DataFrame:
     """Which senders have gone silent, and whose files are loaded late."""
-    return senders.freshness_per_feed(Snapshot(spark, snapshot_dir).bookings)
+    return senders.freshness_per_feed(Snapshot.of(spark, source).bookings)
 
 
-def cross_feed_overwrites(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def cross_feed_overwrites(spark: SparkSession, source: SnapshotSource) -> DataFrame:
     """Which senders overwrite each other's bookings by using the same ids."""
-    return senders.overwrites_between_feeds(Snapshot(spark, snapshot_dir).bookings)
+    return senders.overwrites_between_feeds(Snapshot.of(spark, source).bookings)
 
 
-def approx_distinct_bookings(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def approx_distinct_bookings(spark: SparkSession, source: SnapshotSource) -> DataFrame:
     """Estimates of the distinct bookings loaded on and up to each day."""
-    return loads.distinct_bookings_by_day(Snapshot(spark, snapshot_dir).bookings)
+    return loads.distinct_bookings_by_day(Snapshot.of(spark, source).bookings)

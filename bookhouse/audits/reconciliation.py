@@ -7,7 +7,6 @@ from bookhouse.functions.lineage import ledger_path
 from bookhouse.ingest.discovery import PROCESSED, files_with_status
 from bookhouse.ingest.routing import route_counts, with_routes
 from bookhouse.maintenance.merge import best_of_each_side
-from bookhouse.operators.lookup import Lookup
 from bookhouse.plans.mart import in_mart
 from bookhouse.plans.staging import clean
 from bookhouse.schemas import RECORD_COLUMNS, VALID, VALUE_COLUMNS
@@ -65,18 +64,17 @@ def compare_with_loaded(
     The ledger keeps a file from being read twice, so a later edit would otherwise go unnoticed.
     Distinct records are compared, so repeats, reloads and their order make no difference.
     """
-    processed = folder.with_source_file(files_with_status(folder, ledger, PROCESSED))
-    files = Lookup.stored(processed, ["source_file"])
-    record = ["source_file", *RECORD_COLUMNS]
-    in_raw = files.keep(with_routes(raw_tables))
+    files = files_with_status(folder, ledger, PROCESSED)
+    record = ["path", *RECORD_COLUMNS]
+    in_raw = files.keep(folder.with_path(with_routes(raw_tables)))
     present, loaded = F.col("present"), F.col("loaded")
     counts = (
-        folder.records(files.table)
+        folder.with_path(folder.open(files).records())
         .select(*record, F.lit(True).alias("present"))
         .unionByName(in_raw.select(*record, F.lit(False).alias("present")))
         .groupBy(*record)
         .agg(F.some(present).alias("present"), F.some(~present).alias("loaded"))
-        .groupBy("source_file")
+        .groupBy("path")
         .agg(
             F.count_if(present & loaded).alias("n_matching"),
             F.count_if(~loaded).alias("n_not_loaded"),
@@ -84,8 +82,7 @@ def compare_with_loaded(
         )
     )
     return (
-        files.table.join(counts, "source_file", "left")
-        .drop("source_file")
+        files.table.join(counts, "path", "left")
         .fillna(0)
         .withColumn("changed", F.expr("n_not_loaded > 0 OR n_gone > 0"))
     )

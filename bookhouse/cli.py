@@ -12,7 +12,7 @@ from bookhouse.ingest.routing import NullIds
 from bookhouse.jobs import JOBS, purpose
 from bookhouse.plans.elt import run_elt
 from bookhouse.plans.models import build_models
-from bookhouse.quality.gates import STAGING_GATES, GateFailed
+from bookhouse.quality.gates import GateFailed, enforce_staging_gates
 from bookhouse.sources.drop_folder import DropFolder
 from bookhouse.storage.warehouse import Warehouse
 from bookhouse.streaming.ingest import watch_folder
@@ -70,9 +70,7 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _check(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run both gates on the stored staging table."""
-    staging = _warehouse(spark, args).staging.read()
-    for gate in STAGING_GATES:
-        gate.enforce(staging)
+    enforce_staging_gates(_warehouse(spark, args).staging.read())
 
 
 def _summary(spark: SparkSession, args: argparse.Namespace) -> None:

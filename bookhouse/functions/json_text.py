@@ -66,19 +66,19 @@ def quote_values(text: Column, members: Sequence[str]) -> Column:
 
     It then returns them exactly as written. Invalid JSON stays invalid or becomes null.
     """
-    # The look at the first letter spares most quotes the search through all names.
-    initials = "".join(name[0] for name in members)
-    member = rf'(?=[{initials}])((?:{"|".join(members)})"\s*+:\s*+)'
     nested = "(?!)"
     for _ in range(_VERBATIM_DEPTH):
         nested = rf'[{{\[](?:[^"{{}}\[\]]++|"{_STRING_BODY}"|{nested})*+[}}\]]'
-    at_risk = f'"{member}({nested}|(?!{_STABLE_NUMBER}){_NUMBER})'
+    # A match starts at the quote that ends a name. Few values are at risk, so they are tested
+    # before the name is.
+    suspect = rf'"(?=\s*+:\s*+(?!"|{_STABLE_NUMBER}))(?<="(?:{"|".join(members)})")'
+    at_risk = rf"({suspect}\s*+:\s*+)({nested}|{_NUMBER})"
 
     def quote_if_value(piece: Column, index: Column) -> Column:
         quoted = F.btrim(F.to_json(F.array(piece)), F.lit("[]"))
         return F.when((index % 2 == 1) & compact(piece).isNotNull(), quoted).otherwise(piece)
 
-    pieces = F.split(F.regexp_replace(text, at_risk, f'"$1{_CUT}$2{_CUT}'), _CUT)
+    pieces = F.split(F.regexp_replace(text, at_risk, f"$1{_CUT}$2{_CUT}"), _CUT)
     return F.when(~text.contains(_CUT), F.array_join(F.transform(pieces, quote_if_value), ""))
 
 
@@ -111,8 +111,7 @@ def pick_members(value: Column, names: Sequence[str]) -> Column:
     """A struct of the named members of a tagged object; null for any other kind of value."""
     tagged = ", ".join(f"{STRING_TAG}{name}: string" for name in names)
     plain = ", ".join(f"{name}: string" for name in names)
-    parsed = F.from_json(F.when(value.startswith("{"), value), f"struct<{tagged}>")
-    return parsed.cast(f"struct<{plain}>")
+    return F.from_json(_opening_with("{", value), f"struct<{tagged}>").cast(f"struct<{plain}>")
 
 
 def all_members(value: Column) -> Column:
@@ -125,10 +124,13 @@ def all_members(value: Column) -> Column:
             lambda pair, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), pair["key"]),
         )
 
-    members = F.from_json(F.when(value.startswith("{"), value), "map<string, string>")
-    return let(members, last_of_each_name)
+    return let(F.from_json(_opening_with("{", value), "map<string, string>"), last_of_each_name)
 
 
 def elements(value: Column) -> Column:
     """The elements of a tagged array; null for any other kind of value."""
-    return F.from_json(F.when(value.startswith("["), value), "array<string>")
+    return F.from_json(_opening_with("[", value), "array<string>")
+
+
+def _opening_with(bracket: str, value: Column) -> Column:
+    return let(value, lambda text: F.when(text.startswith(bracket), text))

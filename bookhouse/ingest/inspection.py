@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from bookhouse.functions import json_text
 from bookhouse.functions.faults import price_unusable, rating_in_range, type_not_among
 from bookhouse.functions.numbers import parse_double, parse_integer
-from bookhouse.sources.json_deliveries import BOOKING_MEMBERS, METADATA_MEMBERS, bookings_of
+from bookhouse.sources.json_deliveries import BOOKING_MEMBERS, METADATA_MEMBERS, parsed_bookings
 from bookhouse.storage.scratch import materialize
 from bookhouse.storage.warehouse import QUARANTINE, Warehouse
 
@@ -27,7 +27,7 @@ def quarantine_broken_files(documents: DataFrame, warehouse: Warehouse) -> DataF
     """
     n_records = F.col("n_records")
     status = F.when(n_records.isNull(), "broken").when(n_records == 0, "empty").otherwise("ok")
-    counted = documents.withColumn("n_records", F.array_size(bookings_of(F.col("content"))))
+    counted = documents.withColumn("n_records", F.array_size(parsed_bookings()))
     verdicts = materialize(
         counted.select(
             "path",
@@ -66,37 +66,36 @@ def members_in_use(documents: DataFrame) -> DataFrame:
 
     ``declared`` tells whether the schema reads a member; anything else is dropped on loading.
     """
+    level, member, value = F.col("level"), F.col("member"), F.col("value")
 
-    def member(value: Column, name: str) -> Column:
-        return json_text.pick_members(value, [name])[name]
+    def members(of_level: str, json_object: Column) -> Column:
+        def entry(pair: Column) -> Column:
+            name = json_text.untag(pair["key"]).alias("member")
+            return F.struct(F.lit(of_level).alias("level"), name, pair["value"].alias("value"))
 
-    def at(level: str, value: Column) -> Column:
-        return F.struct(F.lit(level).alias("level"), value.alias("object"))
+        return F.transform(json_text.all_members(json_object), entry)
 
-    def objects_of(root: Column) -> Column:
-        records = F.transform(
-            json_text.elements(member(root, "bookings")),
-            lambda one: F.array(at("booking", one), at("metadata", member(one, "metadata"))),
-        )
-        # Without a bookings array this is null, so a broken file gives nothing.
-        return F.concat(F.array(at("root", root)), F.flatten(records))
+    def if_sound(root: Column) -> Column:
+        arrays = F.filter(root, lambda entry: json_text.json_type(entry["value"]) == "array")
+        return F.when(F.array_contains(arrays["member"], "bookings"), root)
+
+    def and_inside(of_level: str, name: str, inner: Column) -> Column:
+        """Each member, followed by the ``inner`` members if it is the named one."""
+        own = F.struct(level, member, value)
+        opened = F.when((level == of_level) & (member == name), F.array_prepend(inner, own))
+        return F.inline(F.coalesce(opened, F.array(own)))
 
     declared = F.lit(False)
-    for level, names in DECLARED_MEMBERS.items():
-        declared |= (F.col("level") == level) & F.col("member").isin(*names)
+    for of_level, names in DECLARED_MEMBERS.items():
+        declared |= (level == of_level) & member.isin(*names)
 
-    objects = json_text.let(json_text.tagged_value(F.col("content")), objects_of)
+    root = members("root", json_text.tagged_value(F.col("content")))
+    records = F.transform(json_text.elements(value), lambda record: members("booking", record))
     return (
-        documents.select("path", F.inline(objects))
-        .select("path", "level", F.inline(json_text.all_members(F.col("object"))))
-        .groupBy(
-            "path",
-            "level",
-            json_text.untag(F.col("key")).alias("member"),
-            json_text.json_type(F.col("value")).alias("json_type"),
-        )
-        .count()
-        .groupBy("level", "member", "json_type")
-        .agg(F.sum("count").alias("n_values"), F.count("*").alias("n_files"))
+        documents.select("path", F.inline(json_text.let(root, if_sound)))
+        .select("path", and_inside("root", "bookings", F.flatten(F.array_compact(records))))
+        .select("path", and_inside("booking", "metadata", members("metadata", value)))
+        .groupBy(level, member, json_text.json_type(value).alias("json_type"))
+        .agg(F.count("*").alias("n_values"), F.count_distinct("path").alias("n_files"))
         .withColumn("declared", declared)
     )

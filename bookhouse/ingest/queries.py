@@ -1,9 +1,9 @@
-"""The loading jobs, run on the snapshot in ``snapshot_dir``."""
+"""The loading jobs, run on the snapshot that ``source`` is or names."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bookhouse.ingest.discovery import classify_files, new_records
+from bookhouse.ingest.discovery import classify_files, waiting_files
 from bookhouse.ingest.inspection import (
     count_delivery_faults,
     members_in_use,
@@ -12,93 +12,94 @@ from bookhouse.ingest.inspection import (
 from bookhouse.ingest.loader import load_new_files
 from bookhouse.ingest.routing import NullIds, route_counts, route_records, with_routes
 from bookhouse.ingest.typed_batches import append_batch
+from bookhouse.operators.lookup import Lookup
 from bookhouse.schemas import VALID
 from bookhouse.sources.json_deliveries import json_records
 from bookhouse.sources.parquet_deliveries import text_records
-from bookhouse.sources.snapshot import Snapshot
+from bookhouse.sources.snapshot import Snapshot, SnapshotSource
 from bookhouse.storage.warehouse import RAW, Warehouse
 
 
-def warehouse_setup(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def warehouse_setup(spark: SparkSession, source: SnapshotSource) -> DataFrame:
     """The raw layer after setup has run twice on a warehouse that held only the raw bookings."""
     warehouse = Warehouse.scratch(spark)
-    warehouse.bookings.append(Snapshot(spark, snapshot_dir).bookings)
+    warehouse.bookings.append(Snapshot.of(spark, source).bookings)
     warehouse.setup()
     warehouse.setup()
     return warehouse.describe(RAW)
 
 
-def discover_files(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def discover_files(spark: SparkSession, source: SnapshotSource) -> DataFrame:
     """Every file of the folder: new, already processed, or not meant for loading."""
-    snapshot = Snapshot(spark, snapshot_dir)
-    files = classify_files(snapshot.folder, snapshot.ledger)
-    return files.select("path", "format", "status", "size_bytes")
+    snapshot = Snapshot.of(spark, source)
+    return classify_files(snapshot.folder, snapshot.ledger)
 
 
-def read_json_bookings(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def read_json_bookings(spark: SparkSession, source: SnapshotSource) -> DataFrame:
     """The records of all sound JSON files, flattened to text, with file and position.
 
-    :class:`DropFolder` reads files on disk through the same declared schema.
+    Each file is one document, on any number of lines, and is read with the declared schema.
     """
-    return json_records(Snapshot(spark, snapshot_dir).folder.all_json_documents())
+    return json_records(Snapshot.of(spark, source).folder.all_json_documents())
 
 
-def read_parquet_bookings(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def read_parquet_bookings(spark: SparkSession, source: SnapshotSource) -> DataFrame:
     """The records of all Parquet files, as the same text that JSON files give.
 
     :func:`read_delivery` does this for one named file on disk, and refuses other endings.
     """
-    return text_records(Snapshot(spark, snapshot_dir).folder.typed_rows)
+    return text_records(Snapshot.of(spark, source).folder.all_parquet_rows())
 
 
-def json_file_validation(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def json_file_validation(spark: SparkSession, source: SnapshotSource) -> DataFrame:
     """A verdict on every JSON file; the broken ones are copied to the quarantine table."""
-    documents = Snapshot(spark, snapshot_dir).folder.all_json_documents()
+    documents = Snapshot.of(spark, source).folder.all_json_documents()
     return quarantine_broken_files(documents, Warehouse.scratch(spark))
 
 
-def json_schema_drift(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def json_schema_drift(spark: SparkSession, source: SnapshotSource) -> DataFrame:
     """The members and value types that senders use, against those the schema declares."""
-    return members_in_use(Snapshot(spark, snapshot_dir).folder.all_json_documents())
+    return members_in_use(Snapshot.of(spark, source).folder.all_json_documents())
 
 
-def delivery_checks(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def delivery_checks(spark: SparkSession, source: SnapshotSource) -> DataFrame:
     """Fault counts for each file that waits to be loaded."""
-    snapshot = Snapshot(spark, snapshot_dir)
-    return count_delivery_faults(new_records(snapshot.folder, snapshot.ledger))
+    snapshot = Snapshot.of(spark, source)
+    waiting = waiting_files(snapshot.folder, snapshot.ledger)
+    return count_delivery_faults(snapshot.folder.open(waiting).records())
 
 
-def route_null_ids_first(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def route_null_ids_first(spark: SparkSession, source: SnapshotSource) -> DataFrame:
     """The routes of the waiting records if every record without an id counts as invalid."""
-    snapshot = Snapshot(spark, snapshot_dir)
-    return route_records(new_records(snapshot.folder, snapshot.ledger), NullIds.ALL_INVALID)
+    snapshot = Snapshot.of(spark, source)
+    waiting = waiting_files(snapshot.folder, snapshot.ledger)
+    return route_records(snapshot.folder.open(waiting), NullIds.ALL_INVALID)
 
 
-def ingest_load_report(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def ingest_load_report(spark: SparkSession, source: SnapshotSource) -> DataFrame:
     """Load the waiting files and tell for each how many records went to which raw table."""
-    snapshot = Snapshot(spark, snapshot_dir)
-    warehouse = Warehouse.scratch(spark)
-    warehouse.ledger.append(snapshot.ledger)
-    return load_new_files(snapshot.folder, warehouse)
+    snapshot = Snapshot.of(spark, source)
+    return load_new_files(snapshot.folder, snapshot.branch())
 
 
-def ingest_restart(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def ingest_restart(spark: SparkSession, source: SnapshotSource) -> DataFrame:
     """Resume loading, twice, from the state that stopped runs left behind.
 
     Returns what is stored for each file that was waiting, before and afterwards.
     """
-    snapshot = Snapshot(spark, snapshot_dir)
-    warehouse = snapshot.restore()
-    waiting = load_new_files(snapshot.folder, warehouse).select("path")
+    snapshot = Snapshot.of(spark, source)
+    warehouse = snapshot.branch()
+    first_report = load_new_files(snapshot.folder, warehouse)
     load_new_files(snapshot.folder, warehouse)
 
-    before = with_routes(snapshot.raw_tables).groupBy("source_file")
-    after = with_routes(warehouse.read_raw_tables()).groupBy("source_file")
+    files = snapshot.folder.with_source_file(first_report.select("path"))
+    waiting = Lookup.measured(files, ["source_file"])
+    before = waiting.keep(with_routes(snapshot.raw_tables)).groupBy("source_file")
+    after = waiting.keep(with_routes(warehouse.read_raw_tables())).groupBy("source_file")
     valid_ids = F.count_distinct(F.when(F.col("route") == VALID, F.col("booking_id")))
     ledger = warehouse.ledger.read().groupBy(F.col("filename").alias("path"))
     return (
-        snapshot.folder.with_source_file(waiting)
-        .join(before.agg(F.count("*").alias("n_before")), "source_file", "left")
+        files.join(before.agg(F.count("*").alias("n_before")), "source_file", "left")
         .join(after.agg(*route_counts(), valid_ids.alias("n_ids")), "source_file", "left")
         .join(ledger.agg(F.count("*").alias("ledger_entries")), "path", "left")
         .drop("source_file")
@@ -106,12 +107,11 @@ def ingest_restart(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     )
 
 
-def raw_append(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def raw_append(spark: SparkSession, source: SnapshotSource) -> DataFrame:
     """Row and null counts per file, after the typed Parquet rows and then no rows are appended."""
-    snapshot = Snapshot(spark, snapshot_dir)
-    table = Warehouse.scratch(spark).bookings
-    table.append(snapshot.bookings)
-    batch = snapshot.folder.typed_rows
+    snapshot = Snapshot.of(spark, source)
+    table = snapshot.branch().bookings
+    batch = snapshot.folder.all_parquet_rows()
     append_batch(table, batch)
     append_batch(table, batch.where(F.lit(False)))
 

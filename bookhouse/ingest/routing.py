@@ -1,21 +1,25 @@
-"""Sending each delivered record to the valid, duplicate or invalid raw table."""
+"""Sending each delivered record to the valid, duplicate or invalid raw table.
+
+Within a file, the first record of each exact id text is valid and the others are duplicates. The
+records of one file share a load time, so their values decide which comes first: the smallest,
+nulls last. Files do not affect each other; repeats across files are for staging to resolve.
+"""
 
 from enum import Enum
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bookhouse.functions.json_text import let
 from bookhouse.operators.first_rows import IS_FIRST, flag_first
 from bookhouse.schemas import DUPLICATE, INVALID, RECEIPT, RECORD_COLUMNS, VALID, VALUE_COLUMNS
-from bookhouse.sources.deliveries import IN_LARGE_FILE
+from bookhouse.sources.deliveries import IN_LARGE_FILE, OpenFiles
+from bookhouse.sources.json_deliveries import parsed_bookings, record_fields
 
 # The columns in which reports count the rows of each route.
 ROUTE_COUNTS = {"n_valid": VALID, "n_duplicates": DUPLICATE, "n_invalid": INVALID}
 
-# Records of one file share a load time, so their values decide which of them is kept.
-_KEEP_ORDER = ", ".join(["is_record DESC", *[f"{column} NULLS LAST" for column in VALUE_COLUMNS]])
-
 
 class NullIds(str, Enum):
     """What becomes of a file's records without an id."""
@@ -25,22 +29,65 @@ class NullIds(str, Enum):
     ALL_INVALID = "all_invalid"
 
 
-def route_records(records: DataFrame, null_ids: NullIds = NullIds.FIRST_INVALID) -> DataFrame:
-    """Give every record of :meth:`Deliveries.records` its ``route``.
+def route_records(
+    opened: OpenFiles, null_ids: NullIds = NullIds.FIRST_INVALID, receipts: bool = False
+) -> DataFrame:
+    """Every record of the ``opened`` files with its ``route``. Broken files give no rows.
 
-    Within a file, the first record of each exact id text is valid and the others are duplicates.
-    Files do not affect each other: repeats across files are for staging to resolve.
+    With ``receipts``, every other file gives at least one row even if it has no records, so that
+    one pass tells the two apart. The added rows have the route ``receipt``.
     """
     first, no_id = F.col(IS_FIRST), F.col("booking_id").isNull()
+    flagged = _flag_json(opened.json_documents).unionByName(_flag_parquet(opened.parquet_records))
+    if receipts:
+        sound = opened.sound_parquet_files.select("source_file")
+        flagged = flagged.unionByName(sound, allowMissingColumns=True)
+    else:
+        flagged = flagged.where(first.isNotNull())
+
     invalid = no_id if NullIds(null_ids) is NullIds.ALL_INVALID else no_id & first
-    route = (
-        F.when(~F.col("is_record"), RECEIPT)
-        .when(invalid, INVALID)
-        .when(first, VALID)
-        .otherwise(DUPLICATE)
+    route = F.when(first.isNull(), RECEIPT).when(invalid, INVALID).when(first, VALID)
+    return flagged.select(route.otherwise(DUPLICATE).alias("route"), *RECORD_COLUMNS, "source_file")
+
+
+def _flag_parquet(records: DataFrame) -> DataFrame:
+    """Several tasks may read one Parquet file, so its records have to meet in a shuffle."""
+    order = ", ".join(f"{column} NULLS LAST" for column in VALUE_COLUMNS)
+    flagged = flag_first(records, ["source_file", "booking_id"], order, F.col(IN_LARGE_FILE))
+    return flagged.drop(IN_LARGE_FILE)
+
+
+def _flag_json(documents: DataFrame) -> DataFrame:
+    """One task parses a whole JSON file, so its records are ranked there, without any shuffle.
+
+    A sound file without records gives one row that is null but for its ``source_file``.
+    """
+    return (
+        documents.select("source_file", _flagged_bookings().alias("bookings"))
+        .withColumn("is_sound", F.col("bookings").isNotNull())
+        .select("source_file", "is_sound", F.inline_outer("bookings"))
+        # Filtering on the file alone would be pushed below the parser, and run it a second time.
+        .where(F.col(IS_FIRST).isNotNull() | F.col("is_sound"))
+        .select(*[f"record.{name}" for name in RECORD_COLUMNS], "source_file", IS_FIRST)
     )
-    flagged = flag_first(records, ["source_file", "booking_id"], _KEEP_ORDER, F.col(IN_LARGE_FILE))
-    return flagged.select(route.alias("route"), *RECORD_COLUMNS, "source_file")
+
+
+@cache
+def _flagged_bookings() -> Column:
+    def sortable(booking: Column) -> Column:
+        fields = []
+        for name, text in record_fields(booking).items():
+            fields += [text.isNull().alias(f"no_{name}"), text.alias(name)]
+        return F.struct(*fields)
+
+    def flag_each(ordered: Column) -> Column:
+        def flag(record: Column, i: Column) -> Column:
+            same_id = F.get(ordered, i - 1)["booking_id"].eqNullSafe(record["booking_id"])
+            return F.struct(record.alias("record"), ((i == 0) | ~same_id).alias(IS_FIRST))
+
+        return F.transform(ordered, flag)
+
+    return let(F.sort_array(F.transform(parsed_bookings(), sortable)), flag_each)
 
 
 def with_routes(raw_tables: dict[str, DataFrame]) -> DataFrame:

@@ -1,5 +1,7 @@
 """Appending records that another job has already read, without routing them."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,8 @@ from bookhouse.functions.numbers import nan_to_null
 from bookhouse.sources.parquet_deliveries import text_records
 from bookhouse.storage.append_only import AppendOnlyTable, Load
 
+log = logging.getLogger(__name__)
+
 
 def append_batch(table: AppendOnlyTable, batch: DataFrame) -> int:
     """Append ``batch`` to a raw table as text, stamp it, and return how many rows were stored.
@@ -17,4 +21,6 @@ def append_batch(table: AppendOnlyTable, batch: DataFrame) -> int:
     floating = [name for name, data_type in batch.dtypes if data_type in ("float", "double")]
     without_nan = batch.withColumns({name: nan_to_null(F.col(name)) for name in floating})
     load = Load()
-    return table.append(text_records(without_nan).withColumn("loaded_at", load.stamp()), load)
+    n_stored = table.append(text_records(without_nan).withColumn("loaded_at", load.stamp()), load)
+    log.info("Appended %d rows to %s.", n_stored, table.sql_name)
+    return n_stored

@@ -1,4 +1,4 @@
-"""The learning jobs, run on the snapshot in ``snapshot_dir``."""
+"""The learning jobs, run on the snapshot that ``source`` is or names."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,19 +7,19 @@ from bookhouse.learning.deliveries import score_deliveries
 from bookhouse.learning.prices import estimate_prices
 from bookhouse.plans.mart import mart_of
 from bookhouse.plans.staging import stage
-from bookhouse.sources.snapshot import Snapshot
+from bookhouse.sources.snapshot import Snapshot, SnapshotSource
 
 
-def predict_missing_type(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def predict_missing_type(spark: SparkSession, source: SnapshotSource) -> DataFrame:
     """A predicted type for every staged booking. The held-out accuracy is logged."""
-    return predict_types(stage(Snapshot(spark, snapshot_dir).bookings)).rows
+    return predict_types(stage(Snapshot.of(spark, source).bookings)).rows
 
 
-def estimate_missing_price(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def estimate_missing_price(spark: SparkSession, source: SnapshotSource) -> DataFrame:
     """An estimated price for every mart booking. The held-out error is logged."""
-    return estimate_prices(mart_of(Snapshot(spark, snapshot_dir).bookings)).rows
+    return estimate_prices(mart_of(Snapshot.of(spark, source).bookings)).rows
 
 
-def unusual_deliveries(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def unusual_deliveries(spark: SparkSession, source: SnapshotSource) -> DataFrame:
     """Every loaded file with how far, and in what, it departs from its sender's normal."""
-    return score_deliveries(Snapshot(spark, snapshot_dir).raw_tables)
+    return score_deliveries(Snapshot.of(spark, source).raw_tables)

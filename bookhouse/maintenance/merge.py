@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from bookhouse.operators.lookup import Lookup
 from bookhouse.operators.newest import booking_of, ranked_row
 from bookhouse.plans.staging import clean, stage
-from bookhouse.storage.scratch import cached, materialize
+from bookhouse.storage.scratch import cached
 from bookhouse.storage.versioned import VersionedTable
 
 INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
@@ -58,10 +58,7 @@ def merge_into_staging(staging: VersionedTable, raw: DataFrame) -> DataFrame:
 
     The whole table is examined, so ids that it holds more than once shrink to their newest row.
     """
-    changes = materialize(staging_changes(staging.read(), clean(raw)).drop("stored"))
-    if not changes.isEmpty():
-        staging.apply_changes(changes)
-    return changes
+    return staging.apply_changes(staging_changes(staging.read(), clean(raw)).drop("stored"))
 
 
 @contextmanager

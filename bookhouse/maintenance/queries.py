@@ -1,11 +1,11 @@
-"""The maintenance jobs, run on the snapshot in ``snapshot_dir``."""
+"""The maintenance jobs, run on the snapshot that ``source`` is or names."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bookhouse.functions.lineage import loaded_before
-from bookhouse.ingest.discovery import new_records
+from bookhouse.ingest.discovery import waiting_files
 from bookhouse.ingest.routing import route_records
 from bookhouse.maintenance import history
 from bookhouse.maintenance.change_feed import sync_copy
@@ -17,13 +17,13 @@ from bookhouse.operators.skew import join_on_keys
 from bookhouse.plans.mart import mart_of
 from bookhouse.plans.staging import stage
 from bookhouse.schemas import RECORD_COLUMNS
-from bookhouse.sources.snapshot import Snapshot
+from bookhouse.sources.snapshot import Snapshot, SnapshotSource
 from bookhouse.storage.warehouse import MARTS, RAW, Warehouse
 
 
-def staging_incremental_merge(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def staging_incremental_merge(spark: SparkSession, source: SnapshotSource) -> DataFrame:
     """The staging table after all raw rows were merged into it, with what happened to each id."""
-    snapshot = Snapshot(spark, snapshot_dir)
+    snapshot = Snapshot.of(spark, source)
     staging = Warehouse.scratch(spark).staging
     staging.replace(snapshot.staging)
     actions = merge_into_staging(staging, snapshot.bookings).select("booking_id", "action")
@@ -31,53 +31,53 @@ def staging_incremental_merge(spark: SparkSession, snapshot_dir: str) -> DataFra
 
 
 def mart_change_feed(
-    spark: SparkSession, snapshot_dir: str, published_at: datetime = datetime(2025, 4, 15)
+    spark: SparkSession, source: SnapshotSource, published_at: datetime = datetime(2025, 4, 15)
 ) -> DataFrame:
     """The changes that bring a copy of the mart from ``published_at`` up to date."""
-    raw = Snapshot(spark, snapshot_dir).bookings
+    raw = Snapshot.of(spark, source).bookings
     warehouse = Warehouse.scratch(spark)
     copy = warehouse.table("downstream", "bookings", key=["booking_id"])
     copy.replace(mart_of(raw.where(loaded_before(published_at))).select(*RECORD_COLUMNS))
     return sync_copy(warehouse, mart_of(raw), copy)
 
 
-def pending_load_preview(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def pending_load_preview(spark: SparkSession, source: SnapshotSource) -> DataFrame:
     """What each waiting file would change in the mart, and whether it would stop the run."""
-    snapshot = Snapshot(spark, snapshot_dir)
-    routed = route_records(new_records(snapshot.folder, snapshot.ledger))
-    return preview_load(routed, stage(snapshot.bookings))
+    snapshot = Snapshot.of(spark, source)
+    waiting = waiting_files(snapshot.folder, snapshot.ledger)
+    return preview_load(route_records(snapshot.folder.open(waiting)), stage(snapshot.bookings))
 
 
 def load_rollback(
     spark: SparkSession,
-    snapshot_dir: str,
+    source: SnapshotSource,
     start: datetime = datetime(2025, 4, 7),
     end: datetime = datetime(2025, 4, 14),
 ) -> DataFrame:
     """The bookings restored or removed when the loads from ``start`` to ``end`` are withdrawn."""
-    raw = Snapshot(spark, snapshot_dir).bookings
+    raw = Snapshot.of(spark, source).bookings
     staging = Warehouse.scratch(spark).staging
     staging.replace(stage(raw))
     return withdraw_loads(staging, raw, start, end)
 
 
-def booking_history(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def booking_history(spark: SparkSession, source: SnapshotSource) -> DataFrame:
     """The stored table of every booking's versions and their periods of validity."""
-    versions = history.booking_versions(Snapshot(spark, snapshot_dir).bookings)
+    versions = history.booking_versions(Snapshot.of(spark, source).bookings)
     return Warehouse.scratch(spark).store(MARTS, "booking_history", versions)
 
 
-def mart_daily_backfill(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def mart_daily_backfill(spark: SparkSession, source: SnapshotSource) -> DataFrame:
     """How large the mart stood at the end of every load day, per type."""
-    return history.daily_mart_size(Snapshot(spark, snapshot_dir).bookings)
+    return history.daily_mart_size(Snapshot.of(spark, source).bookings)
 
 
-def booking_best_known_values(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def booking_best_known_values(spark: SparkSession, source: SnapshotSource) -> DataFrame:
     """Each booking with the newest usable value of every field."""
-    return history.best_known_values(Snapshot(spark, snapshot_dir).bookings)
+    return history.best_known_values(Snapshot.of(spark, source).bookings)
 
 
-def raw_replay_compaction(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def raw_replay_compaction(spark: SparkSession, source: SnapshotSource) -> DataFrame:
     """A stored copy of the raw table without the repeats that reloaded files left."""
-    compacted = without_replays(Snapshot(spark, snapshot_dir).bookings)
+    compacted = without_replays(Snapshot.of(spark, source).bookings)
     return Warehouse.scratch(spark).store(RAW, "bookings_compacted", compacted)

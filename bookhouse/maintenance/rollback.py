@@ -10,7 +10,6 @@ from bookhouse.operators.lookup import Lookup
 from bookhouse.operators.newest import newest_per_booking
 from bookhouse.operators.skew import join_on_keys
 from bookhouse.plans.staging import clean
-from bookhouse.storage.scratch import materialize
 from bookhouse.storage.versioned import VersionedTable
 
 RESTORED, REMOVED = "restored", "removed"
@@ -29,8 +28,5 @@ def withdraw_loads(
     affected = Lookup.stored(staging.read().where(withdrawn).select(*key).distinct(), key)
     remaining = affected.keep(clean(raw.where(~withdrawn)))
     restored = newest_per_booking(remaining).withColumn("action", F.lit(RESTORED))
-    outcome = materialize(
-        join_on_keys(affected.table, restored, key, "left").fillna({"action": REMOVED})
-    )
-    staging.apply_changes(outcome, delete=F.col("action") == REMOVED)
-    return outcome
+    outcome = join_on_keys(affected.table, restored, key, "left").fillna({"action": REMOVED})
+    return staging.apply_changes(outcome, delete=F.col("action") == REMOVED)

@@ -1,4 +1,4 @@
-"""The matching jobs, run on the snapshot in ``snapshot_dir``."""
+"""The matching jobs, run on the snapshot that ``source`` is or names."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,37 +9,37 @@ from bookhouse.matching.locations import preferred_spellings
 from bookhouse.matching.venues import resolve_venues
 from bookhouse.plans.mart import mart_of
 from bookhouse.plans.staging import stage
-from bookhouse.sources.snapshot import Snapshot
+from bookhouse.sources.snapshot import Snapshot, SnapshotSource
 
 
-def invalid_row_recovery(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def invalid_row_recovery(spark: SparkSession, source: SnapshotSource) -> DataFrame:
     """A proposed id for each record that arrived without one, where its content allows it."""
-    snapshot = Snapshot(spark, snapshot_dir)
+    snapshot = Snapshot.of(spark, source)
     set_aside = set_aside_rows(snapshot.duplicates, snapshot.invalid)
     return propose_ids(set_aside, stage(snapshot.bookings))
 
 
-def suspected_double_bookings(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def suspected_double_bookings(spark: SparkSession, source: SnapshotSource) -> DataFrame:
     """Mart bookings that repeat another's content within a day, under a different id."""
-    return double_bookings(mart_of(Snapshot(spark, snapshot_dir).bookings))
+    return double_bookings(mart_of(Snapshot.of(spark, source).bookings))
 
 
-def redelivered_files(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def redelivered_files(spark: SparkSession, source: SnapshotSource) -> DataFrame:
     """Pairs of files that hold nearly the same bookings under different names."""
-    return redeliveries(Snapshot(spark, snapshot_dir).bookings)
+    return redeliveries(Snapshot.of(spark, source).bookings)
 
 
-def linked_file_groups(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def linked_file_groups(spark: SparkSession, source: SnapshotSource) -> DataFrame:
     """The groups of files that share bookings, directly or through other files."""
-    return file_groups(Snapshot(spark, snapshot_dir).bookings)
+    return file_groups(Snapshot.of(spark, source).bookings)
 
 
-def location_spelling_groups(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def location_spelling_groups(spark: SparkSession, source: SnapshotSource) -> DataFrame:
     """Every delivered location with the preferred spelling of its group."""
-    return preferred_spellings(Snapshot(spark, snapshot_dir).bookings)
+    return preferred_spellings(Snapshot.of(spark, source).bookings)
 
 
-def venue_matching(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def venue_matching(spark: SparkSession, source: SnapshotSource) -> DataFrame:
     """Every staged booking that has an id, with the venue it belongs to."""
-    staging = stage(Snapshot(spark, snapshot_dir).bookings)
+    staging = stage(Snapshot.of(spark, source).bookings)
     return resolve_venues(staging.dropna(subset="booking_id"))

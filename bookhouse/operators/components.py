@@ -6,14 +6,21 @@ Contractions", 2018). The graph shrinks by a constant factor per pass, so even l
 logarithmic number of ever cheaper passes.
 """
 
-from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bookhouse.operators.lookup import Lookup
 from bookhouse.operators.skew import find_hot_keys, salted_join
-from bookhouse.storage.scratch import materialize
+from bookhouse.storage.scratch import materialize, materialize_and_measure
+
+
+class _Graph(NamedTuple):
+    """Stored ``(node, neighbour)`` rows, with every edge in both directions."""
+
+    edges: DataFrame
+    n_rows: int
 
 
 def connected_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -22,21 +29,20 @@ def connected_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
     ``nodes`` has a column ``node``. ``links`` has the non-null columns ``link`` and ``node``,
     and all nodes with the same link are connected. The label is one of the group's nodes.
     """
-    edges = _star_edges(links)
-    merges = []
-    for pass_no in count():
-        if edges.isEmpty():
-            break
-        merged, edges = _contract(edges, pass_no)
-        merges.append(merged)
-    if not merges:
+    graph, passes = _star_graph(links), []
+    while graph.n_rows:
+        merged, smaller = _contract(graph, pass_no=len(passes))
+        passes.append((merged, graph.n_rows))
+        graph = smaller
+    if not passes:
         return nodes.withColumn("group", F.col("node"))
 
     # Resolving from the last pass backwards joins each table once, the small ones first.
-    groups = merges.pop()
-    for merged in reversed(merges):
+    groups, _ = passes.pop()
+    for merged, max_rows in reversed(passes):
         later = groups.select(F.col("node").alias("group"), F.col("group").alias("final"))
-        groups = salted_join(merged, later, ["group"], "left").select(
+        hot = find_hot_keys(merged, ["group"], max_rows)
+        groups = salted_join(merged, later, ["group"], "left", hot).select(
             "node", F.coalesce("final", "group").alias("group")
         )
     return nodes.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
@@ -48,7 +54,7 @@ def with_group_facts(members: DataFrame, *aggregates: Column) -> DataFrame:
     return Lookup.stored(members.groupBy("group").agg(*aggregates), ["group"]).join(members)
 
 
-def _star_edges(links: DataFrame) -> DataFrame:
+def _star_graph(links: DataFrame) -> _Graph:
     """Tie the nodes of each link to its smallest node, which takes no pairs."""
     centres = (
         links.groupBy("link")
@@ -59,17 +65,19 @@ def _star_edges(links: DataFrame) -> DataFrame:
     return _both_ways(Lookup.stored(centres, ["link"]).join(links), "node", "centre")
 
 
-def _both_ways(pairs: DataFrame, one: str, other: str) -> DataFrame:
+def _both_ways(pairs: DataFrame, one: str, other: str) -> _Graph:
     directed = pairs.where(F.col(one) != F.col(other)).selectExpr(
         f"stack(2, {one}, {other}, {other}, {one}) AS (node, neighbour)"
     )
-    return materialize(directed.distinct())
+    edges, size = materialize_and_measure(directed.distinct(), n_rows=F.count("*"))
+    return _Graph(edges, size["n_rows"])
 
 
-def _contract(edges: DataFrame, pass_no: int) -> tuple[DataFrame, DataFrame]:
+def _contract(graph: _Graph, pass_no: int) -> tuple[DataFrame, _Graph]:
     """One pass: the ``group`` each ``node`` merges into, and the edges left between groups."""
+    edges = graph.edges
     # Every edge is stored both ways, so the same nodes are hot at either end.
-    hot = find_hot_keys(edges, ["node"])
+    hot = find_hot_keys(edges, ["node"], graph.n_rows)
 
     def attach(rows: DataFrame, groups: DataFrame, end: str) -> DataFrame:
         return salted_join(rows, groups.toDF(end, f"{end}_group"), [end], hot=hot)

@@ -17,7 +17,7 @@ _SLOT_BYTES = 8
 
 @dataclass(frozen=True)
 class Lookup:
-    """A table of known size, to be joined on ``keys``; null equals null in them.
+    """A table of at most ``n_rows`` and ``n_bytes``, to be joined on ``keys``; null equals null.
 
     Within the session's limit it is broadcast, so that the large side is only scanned. Beyond the
     limit both sides are shuffled, with the hot keys salted.
@@ -25,18 +25,19 @@ class Lookup:
 
     table: DataFrame
     keys: Sequence[str]
+    n_rows: int
     n_bytes: int
 
     @classmethod
     def stored(cls, table: DataFrame, keys: Sequence[str]) -> "Lookup":
         """Compute ``table`` once into scratch space, measuring it on the way."""
-        table, size = materialize_and_measure(table, n_bytes=_size_in_memory(table))
-        return cls(table, keys, size["n_bytes"])
+        stored, size = materialize_and_measure(table, **_size(table))
+        return cls(stored, keys, **size)
 
     @classmethod
     def measured(cls, table: DataFrame, keys: Sequence[str]) -> "Lookup":
         """For a ``table`` that is stored or cached already, and so is cheap to read twice."""
-        return cls(table, keys, table.agg(_size_in_memory(table)).first()[0])
+        return cls(table, keys, *table.agg(*_size(table).values()).first())
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """An inner, left, semi or anti join of ``rows`` with the table."""
@@ -49,10 +50,12 @@ class Lookup:
         return self.join(rows, "left_semi")
 
 
-def _size_in_memory(table: DataFrame) -> Column:
+def _size(table: DataFrame) -> dict[str, Column]:
+    """Aggregates for the table's rows, and for its bytes once they are unpacked in memory."""
     texts = [
         F.zeroifnull(F.octet_length(F.col(field.name).cast("string")))
         for field in table.schema
         if not isinstance(field.dataType, NumericType)
     ]
-    return F.zeroifnull(F.sum(sum(texts, F.lit(_SLOT_BYTES * (len(table.columns) + 1)))))
+    row_bytes = sum(texts, F.lit(_SLOT_BYTES * (len(table.columns) + 1)))
+    return {"n_rows": F.count("*"), "n_bytes": F.zeroifnull(F.sum(row_bytes))}

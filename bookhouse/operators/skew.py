@@ -1,5 +1,6 @@
 """Finding the keys that are too heavy for one task, and joining on them."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -25,13 +26,16 @@ class HotKeys:
         return F.xxhash64(*keys).isin(*self.hashes) if self else F.lit(False)
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], max_rows: float = math.inf) -> HotKeys:
     """Estimate the rows per key and name at most one hot key per shuffle partition.
 
     That bounds the list, and a key that misses it holds no more than an average task's share.
+    Where ``max_rows`` shows that the whole table fits one task, nothing is read.
     """
     spark = rows.sparkSession
     threshold = hot_key_rows(spark)
+    if max_rows <= threshold:
+        return HotKeys()
     fraction = min(1.0, _SIGHTINGS_PER_HOT_KEY / threshold)
     heaviest = (
         rows.select(*keys)

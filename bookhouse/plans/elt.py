@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable
+from functools import cache, partial
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -9,10 +10,11 @@ from pyspark.sql import SparkSession
 from bookhouse.ingest.loader import load_new_files
 from bookhouse.ingest.routing import NullIds
 from bookhouse.plans.models import SUPERSEDED_ROWS, build_models
-from bookhouse.quality.gates import ASSERTIONS, MODEL_TESTS, Gate, GateFailed
+from bookhouse.plans.publishing import publish_mart
+from bookhouse.quality.gates import STAGING_GATES, GateFailed, Verdict, judge
 from bookhouse.sources.deliveries import Deliveries
 from bookhouse.sources.drop_folder import DropFolder
-from bookhouse.storage.warehouse import MARTS, STAGING, Warehouse
+from bookhouse.storage.warehouse import STAGING, Warehouse
 from bookhouse.streaming.staging import keep_staging_current
 
 log = logging.getLogger(__name__)
@@ -51,8 +53,9 @@ def run_elt(
     empty folder do not stop the run. A failed gate raises :class:`RunStopped` and leaves the
     published mart as it was.
 
-    An ``incremental`` run leaves the same rows, but merges into staging only the raw files that no
-    earlier such run has seen. Use it once the raw history is too long to rebuild every half hour.
+    An ``incremental`` run leaves the same rows, but reads only the raw files that no earlier such
+    run has seen, and writes only the bookings that they change in staging and in the mart. Use it
+    once the raw history is too long to rebuild every half hour.
     """
     source = folder if isinstance(folder, Deliveries) else DropFolder(spark, folder)
     target = warehouse if isinstance(warehouse, Warehouse) else Warehouse(spark, warehouse)
@@ -69,12 +72,16 @@ def run_elt(
             build_models(target, layer=STAGING)
         return target.staging.read().count()
 
-    def pass_gate(gate: Gate) -> int:
-        gate.enforce(target.staging.read())
+    @cache
+    def verdicts() -> dict[str, Verdict]:
+        return judge(target.staging.read(), STAGING_GATES)
+
+    def pass_gate(name: str) -> int:
+        verdicts()[name].enforce()
         return 0
 
     def build_mart() -> int:
-        build_models(target, layer=MARTS)
+        publish_mart(target)
         return target.mart.read().count()
 
     return _run_in_order(
@@ -82,8 +89,7 @@ def run_elt(
             "setup": target.setup,
             "ingest": ingest,
             "staging": build_staging,
-            MODEL_TESTS.name: lambda: pass_gate(MODEL_TESTS),
-            ASSERTIONS.name: lambda: pass_gate(ASSERTIONS),
+            **{gate.name: partial(pass_gate, gate.name) for gate in STAGING_GATES},
             "mart": build_mart,
         }
     )

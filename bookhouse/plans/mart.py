@@ -17,15 +17,20 @@ def mart_rating(rating: Column) -> Column:
     return F.when(rating_in_range(rating), rating)
 
 
+def with_mart_values(staged: DataFrame) -> DataFrame:
+    """Blank ratings off the scale and raise negative prices to 0."""
+    price = F.col("price")
+    return staged.withColumns(
+        {"rating": mart_rating(F.col("rating")), "price": F.when(price < 0, 0).otherwise(price)}
+    )
+
+
 def apply_mart_rules(staging: DataFrame) -> DataFrame:
-    """Drop bookings without a type, blank ratings off the scale and raise negative prices to 0.
+    """The bookings that have a type, :func:`with_mart_values`.
 
     The rules trust nothing about ``staging``, which may have been patched by hand.
     """
-    price = F.col("price")
-    return staging.where(F.col("type") != UNKNOWN).withColumns(
-        {"rating": mart_rating(F.col("rating")), "price": F.when(price < 0, 0).otherwise(price)}
-    )
+    return with_mart_values(staging.where(F.col("type") != UNKNOWN))
 
 
 def mart_of(raw: DataFrame) -> DataFrame:

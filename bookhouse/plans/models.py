@@ -44,6 +44,8 @@ class ViewModel:
         return View(warehouse.layer(layer), self.name)
 
     def build(self, target: View, inputs: Sequence[Relation]) -> None:
+        for relation in inputs:
+            relation.publish()
         target.define(self.query(*[relation.sql_name for relation in inputs]))
 
 

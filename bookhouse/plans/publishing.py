@@ -3,27 +3,57 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bookhouse.plans.mart import apply_mart_rules
+from bookhouse.plans.mart import in_mart, with_mart_values
+from bookhouse.plans.models import build_models
 from bookhouse.plans.staging import clean, stage
 from bookhouse.quality.diagnosis import gate_blockers
-from bookhouse.quality.gates import STAGING_GATES
+from bookhouse.quality.gates import enforce_staging_gates
 from bookhouse.schemas import BOOKING_COLUMNS
-from bookhouse.storage.warehouse import QUARANTINE, Warehouse
+from bookhouse.storage.files import Location
+from bookhouse.storage.versioned import DELETED
+from bookhouse.storage.warehouse import MARTS, QUARANTINE, Warehouse
 
 QUARANTINED_ROWS_TABLE = "bookings"
 
 
-def refresh_mart(warehouse: Warehouse, raw: DataFrame) -> None:
-    """Replace staging from ``raw``, and then the mart if the gates allow it.
+def publish_mart(warehouse: Warehouse) -> None:
+    """Bring the mart level with the stored staging table, which must have passed the gates.
+
+    If staging was only patched since the mart was last published from it, just those bookings are
+    patched in the mart. In every other case the mart is replaced in full.
+    """
+    staging, mart = warehouse.staging, warehouse.mart
+    notes = Location(warehouse.spark, warehouse.checkpoint("mart"))
+
+    def note(staging_version: str) -> Location:
+        """The file that says: the mart as it is now was published from this version."""
+        return notes / f"{staging_version}_as_{mart.versions()[-1]}"
+
+    versions = staging.versions()
+    published = [version for version in versions if mart.exists() and note(version).exists()]
+    if not published:
+        build_models(warehouse, layer=MARTS)
+    elif pending := [version for version in versions if version > published[-1]]:
+        leaves_mart = F.col(DELETED) | ~in_mart(F.col("type"))
+        mart.apply_changes(with_mart_values(staging.net_changes(pending)), delete=leaves_mart)
+    if versions and versions[-1] not in published:
+        note(versions[-1]).make_empty_file()
 
-    Otherwise :class:`GateFailed` names the failed checks. Staging then stays in place for
-    inspection, and readers keep the last good mart.
+
+def publish_if_gates_pass(warehouse: Warehouse) -> None:
+    """Run both gates on the stored staging table, and then :func:`publish_mart`.
+
+    :class:`GateFailed` names the failed checks. Staging then stays in place for inspection, and
+    readers keep the last good mart.
     """
+    enforce_staging_gates(warehouse.staging.read())
+    publish_mart(warehouse)
+
+
+def refresh_mart(warehouse: Warehouse, raw: DataFrame) -> None:
+    """Replace staging from ``raw``, and then the mart if the gates allow it."""
     warehouse.staging.replace(stage(raw))
-    staging = warehouse.staging.read()
-    for gate in STAGING_GATES:
-        gate.enforce(staging)
-    warehouse.mart.replace(apply_mart_rules(staging))
+    publish_if_gates_pass(warehouse)
 
 
 def refresh_mart_with_quarantine(warehouse: Warehouse, raw: DataFrame) -> None:

@@ -1,4 +1,4 @@
-"""The staging and mart jobs, run on the snapshot in ``snapshot_dir``."""
+"""The staging and mart jobs, run on the snapshot that ``source`` is or names."""
 
 from contextlib import suppress
 from functools import reduce
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from bookhouse.operators.ordered_groups import number_rows
 from bookhouse.plans.elt import STEP_SCHEMA, RunStopped, run_elt
+from bookhouse.plans.mart import apply_mart_rules
 from bookhouse.plans.models import (
     BOOKINGS_MART,
     STAGED_BOOKINGS,
@@ -18,59 +19,55 @@ from bookhouse.plans.models import (
 from bookhouse.plans.publishing import refresh_mart_with_quarantine
 from bookhouse.plans.staging import clean_with_flags
 from bookhouse.quality.gates import GateFailed
-from bookhouse.sources.snapshot import Snapshot
+from bookhouse.sources.snapshot import Snapshot, SnapshotSource
 from bookhouse.storage.catalog import Relation
 from bookhouse.storage.frames import small_frame
 from bookhouse.storage.warehouse import Warehouse
 from bookhouse.streaming.staging import keep_staging_current
 
 
-def _build_from_raw(spark: SparkSession, snapshot_dir: str, *models: Model) -> DataFrame:
+def _build_from_raw(spark: SparkSession, source: SnapshotSource, *models: Model) -> DataFrame:
     """Build ``models`` on the snapshot's raw bookings and read the last one back."""
-    warehouse = Warehouse.scratch(spark)
-    raw = Snapshot(spark, snapshot_dir).stand_in("raw_bookings", warehouse.bookings)
-    return build_models(warehouse, models, sources=[raw])[models[-1].name].read()
+    return build_models(Snapshot.of(spark, source).branch(), models)[models[-1].name].read()
 
 
-def clean_raw_rows(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def clean_raw_rows(spark: SparkSession, source: SnapshotSource) -> DataFrame:
     """Every raw row with its staging types and defaults, and what cleaning replaced."""
-    return clean_with_flags(Snapshot(spark, snapshot_dir).bookings)
+    return clean_with_flags(Snapshot.of(spark, source).bookings)
 
 
-def number_rows_by_key(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def number_rows_by_key(spark: SparkSession, source: SnapshotSource) -> DataFrame:
     """Every raw row, numbered newest first within its venue."""
-    return number_rows(Snapshot(spark, snapshot_dir).bookings, ["location", "name"])
+    return number_rows(Snapshot.of(spark, source).bookings, ["location", "name"])
 
 
-def staging_build(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def staging_build(spark: SparkSession, source: SnapshotSource) -> DataFrame:
     """The stored staging table: the newest cleaned row of each booking."""
-    return _build_from_raw(spark, snapshot_dir, STAGED_BOOKINGS)
+    return _build_from_raw(spark, source, STAGED_BOOKINGS)
 
 
-def staging_duplicates_audit(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def staging_duplicates_audit(spark: SparkSession, source: SnapshotSource) -> DataFrame:
     """The published view of the cleaned rows that a newer load has superseded."""
-    return _build_from_raw(spark, snapshot_dir, SUPERSEDED_ROWS)
+    return _build_from_raw(spark, source, SUPERSEDED_ROWS)
 
 
-def mart_build(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def mart_build(spark: SparkSession, source: SnapshotSource) -> DataFrame:
     """The stored mart, built from the raw layer through a stored staging table."""
-    return _build_from_raw(spark, snapshot_dir, STAGED_BOOKINGS, BOOKINGS_MART)
+    return _build_from_raw(spark, source, STAGED_BOOKINGS, BOOKINGS_MART)
 
 
-def mart_from_staging_table(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def mart_from_staging_table(spark: SparkSession, source: SnapshotSource) -> DataFrame:
     """The stored mart, built from the snapshot's staging table just as it is."""
-    warehouse = Warehouse.scratch(spark)
-    staging = Snapshot(spark, snapshot_dir).stand_in("staging_snapshot", warehouse.staging)
-    build_models(warehouse, [BOOKINGS_MART], sources=[staging])
-    return warehouse.mart.read()
+    mart = Warehouse.scratch(spark).mart
+    mart.replace(apply_mart_rules(Snapshot.of(spark, source).staging))
+    return mart.read()
 
 
-def build_all_models(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def build_all_models(spark: SparkSession, source: SnapshotSource) -> DataFrame:
     """What stands in the warehouse after all models have been built and then rebuilt."""
-    warehouse = Warehouse.scratch(spark)
-    raw = Snapshot(spark, snapshot_dir).stand_in("raw_bookings", warehouse.bookings)
-    build_models(warehouse, sources=[raw])
-    built = build_models(warehouse, sources=[raw])
+    warehouse = Snapshot.of(spark, source).branch()
+    build_models(warehouse)
+    built = build_models(warehouse)
     return reduce(DataFrame.unionByName, map(_describe_model, built.values()))
 
 
@@ -85,29 +82,29 @@ def _describe_model(relation: Relation) -> DataFrame:
     )
 
 
-def quarantine_and_publish(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def quarantine_and_publish(spark: SparkSession, source: SnapshotSource) -> DataFrame:
     """The mart published from the raw rows that are left once gate blockers are set aside."""
     warehouse = Warehouse.scratch(spark)
     # The gates can still fail, if no row is left. They log it, and the mart stays empty.
     with suppress(GateFailed):
-        refresh_mart_with_quarantine(warehouse, Snapshot(spark, snapshot_dir).bookings)
+        refresh_mart_with_quarantine(warehouse, Snapshot.of(spark, source).bookings)
     return warehouse.mart.read()
 
 
-def elt_scheduled_run(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def elt_scheduled_run(spark: SparkSession, source: SnapshotSource) -> DataFrame:
     """The outcome of each step of the next half-hourly run, whether or not a gate stops it."""
-    snapshot = Snapshot(spark, snapshot_dir)
+    snapshot = Snapshot.of(spark, source)
     try:
-        steps = run_elt(spark, snapshot.folder, snapshot.restore())
+        steps = run_elt(spark, snapshot.folder, snapshot.branch())
     except RunStopped as stopped:
         steps = stopped.steps
     return small_frame(spark, steps, STEP_SCHEMA)
 
 
-def elt_incremental_run(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def elt_incremental_run(spark: SparkSession, source: SnapshotSource) -> DataFrame:
     """Staging, less its load times, after the next run has merged only the new load into it."""
-    snapshot = Snapshot(spark, snapshot_dir)
-    warehouse = snapshot.restore()
+    snapshot = Snapshot.of(spark, source)
+    warehouse = snapshot.branch()
     keep_staging_current(warehouse.bookings.read_stream(), warehouse).awaitTermination()
     # Staging is updated whether or not a gate then stops the run, which the gate logs.
     with suppress(RunStopped):

@@ -3,6 +3,8 @@
 A check selects what offends against it, and passes if that is nothing.
 """
 
+from abc import ABC, abstractmethod
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -41,38 +43,49 @@ class HasRows:
 
 
 @dataclass(frozen=True)
-class Unique:
-    """Fails once for each value of ``column`` that occurs more than once."""
+class ValueCheck(ABC):
+    """Fails once for each distinct value of ``column`` that offends."""
 
     name: str
     column: str
+
+    @abstractmethod
+    def offends(self) -> Column:
+        """A condition on one value and its ``n_rows``."""
+
+    def failures(self) -> Column:
+        return F.count_if(self.offends())
+
+    def offenders(self, table: DataFrame, *details: Column) -> DataFrame:
+        """The offending values with their ``n_rows`` and any further aggregates."""
+        return _count_values(table, self.column, *details).where(self.offends())
+
+
+@dataclass(frozen=True)
+class Unique(ValueCheck):
+    """No value may occur more than once."""
+
     severity: str = ERROR
     null_is_a_value: bool = False
 
-    def offenders(self, table: DataFrame, *details: Column) -> DataFrame:
-        """The repeated values with their ``n_rows`` and any further aggregates."""
-        tested = table if self.null_is_a_value else table.where(F.col(self.column).isNotNull())
-        counted = tested.groupBy(self.column).agg(F.count("*").alias("n_rows"), *details)
-        return counted.where("n_rows > 1")
+    def offends(self) -> Column:
+        repeated = F.col("n_rows") > 1
+        return repeated if self.null_is_a_value else repeated & F.col(self.column).isNotNull()
 
 
 @dataclass(frozen=True)
-class AcceptedValues:
-    """Fails once for each distinct non-null value of ``column`` that is not listed."""
+class AcceptedValues(ValueCheck):
+    """Every value but null must be among ``values``."""
 
-    name: str
-    column: str
     values: Sequence[object]
     severity: str = ERROR
 
-    def offenders(self, table: DataFrame) -> DataFrame:
-        """The unlisted values with their ``n_rows``."""
+    def offends(self) -> Column:
         value = F.col(self.column)
-        unlisted = table.where(value.isNotNull() & ~value.isin(*self.values))
-        return unlisted.groupBy(self.column).agg(F.count("*").alias("n_rows"))
+        return value.isNotNull() & ~value.isin(*self.values)
 
 
-Check = RowCheck | HasRows | Unique | AcceptedValues
+Check = RowCheck | HasRows | ValueCheck
 
 
 def not_null(column: str, severity: str = ERROR) -> RowCheck:
@@ -82,25 +95,34 @@ def not_null(column: str, severity: str = ERROR) -> RowCheck:
 def count_failures(table: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """One row per check with ``check_name``, ``severity`` and ``failures``.
 
-    All checks on single rows share one scan. Each of the others reads and groups just its column.
+    All checks on rows share one scan, and all checks on the values of one column share another.
     """
 
-    def result(check: Check, failures: Column) -> Column:
+    def result(check: Check) -> Column:
         return F.struct(
             F.lit(check.name).alias("check_name"),
             F.lit(check.severity).alias("severity"),
-            failures.alias("failures"),
+            check.failures().alias("failures"),
         )
 
-    in_one_scan, results = [], []
+    def tested(column: str | None, sharing: list[Check]) -> DataFrame:
+        if column is None:
+            return table
+        # Spark moves this filter into the scan if it does not depend on the counts.
+        return _count_values(table, column).where(reduce(or_, [one.offends() for one in sharing]))
+
+    scans = defaultdict(list)
     for check in checks:
-        if isinstance(check, RowCheck | HasRows):
-            in_one_scan.append(result(check, check.failures()))
-        else:
-            results.append(check.offenders(table).agg(F.array(result(check, F.count("*")))))
-    if in_one_scan:
-        results.append(table.agg(F.array(*in_one_scan)))
-    return reduce(DataFrame.union, results).toDF("results").select(F.inline("results"))
+        scans[check.column if isinstance(check, ValueCheck) else None].append(check)
+    results = [
+        tested(column, sharing).agg(F.array(*map(result, sharing)).alias("results"))
+        for column, sharing in scans.items()
+    ]
+    return reduce(DataFrame.union, results).select(F.inline("results"))
+
+
+def _count_values(table: DataFrame, column: str, *details: Column) -> DataFrame:
+    return table.groupBy(column).agg(F.count("*").alias("n_rows"), *details)
 
 
 def null_values(table: DataFrame, severities: dict[str, str]) -> DataFrame:

@@ -2,9 +2,9 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bookhouse.quality.checks import (
@@ -51,18 +51,45 @@ class Gate:
             F.every(F.col("status") != FAIL).alias("gate_passed"),
         ).select(F.inline("one_per_check"), "gate_passed")
 
-    def enforce(self, table: DataFrame) -> list[Row]:
-        """Return the report's rows and log its warnings, or raise :class:`GateFailed`."""
-        results = self.report(table).collect()
-        for result in results:
-            if result.status == WARN:
-                log.warning("Check %s warns: %d failures.", result.check_name, result.failures)
-        failed = {result.check_name: result.failures for result in results if result.status == FAIL}
+    def enforce(self, table: DataFrame) -> None:
+        """Log the warnings about ``table``, and raise :class:`GateFailed` if it has errors."""
+        judge(table, [self])[self.name].enforce()
+
+
+@dataclass(frozen=True)
+class Verdict:
+    """The number of ``failures`` of each check of ``gate``, by name."""
+
+    gate: Gate
+    failures: dict[str, int]
+
+    def enforce(self) -> None:
+        """Log the warnings, and raise :class:`GateFailed` if there are errors."""
+        failed = {}
+        for check in self.gate.checks:
+            failures = self.failures[check.name]
+            if failures and check.severity == WARN:
+                log.warning("Check %s warns: %d failures.", check.name, failures)
+            elif failures:
+                failed[check.name] = failures
         if failed:
-            failure = GateFailed(self.name, failed)
+            failure = GateFailed(self.gate.name, failed)
             log.error("%s", failure)
             raise failure
-        return results
+
+
+def judge(table: DataFrame, gates: Sequence[Gate]) -> dict[str, Verdict]:
+    """Each gate's verdict by its name, from one query in which they share scans and shuffles."""
+
+    def label(gate: Gate, check: Check) -> str:
+        return f"{gate.name}.{check.name}"
+
+    checks = [replace(check, name=label(gate, check)) for gate in gates for check in gate.checks]
+    counts = dict(count_failures(table, checks).select("check_name", "failures").collect())
+    return {
+        gate.name: Verdict(gate, {check.name: counts[label(gate, check)] for check in gate.checks})
+        for gate in gates
+    }
 
 
 # The staging columns that should never be null, and how much a null in each matters.
@@ -109,3 +136,9 @@ ASSERTIONS = Gate(
 )
 
 STAGING_GATES = (MODEL_TESTS, ASSERTIONS)
+
+
+def enforce_staging_gates(staging: DataFrame) -> None:
+    """Raise :class:`GateFailed` for the model tests, or else the assertions, if they fail."""
+    for verdict in judge(staging, STAGING_GATES).values():
+        verdict.enforce()

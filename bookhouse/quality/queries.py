@@ -1,4 +1,4 @@
-"""The checks, gates and profiles, run on the snapshot in ``snapshot_dir``."""
+"""The checks, gates and profiles, run on the snapshot that ``source`` is or names."""
 
 from collections.abc import Sequence
 
@@ -8,93 +8,93 @@ from pyspark.sql import functions as F
 from bookhouse.quality import diagnosis, gates, profiling
 from bookhouse.quality.checks import null_values
 from bookhouse.schemas import ACCEPTED_TYPES, RECORD_COLUMNS
-from bookhouse.sources.snapshot import Snapshot
+from bookhouse.sources.snapshot import Snapshot, SnapshotSource
 
 
-def model_test_gate(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def model_test_gate(spark: SparkSession, source: SnapshotSource) -> DataFrame:
     """The first gate's report on the staging table: errors, warnings and the verdict.
 
     To stop work at a failed gate, call :meth:`Gate.enforce`, which names the failed checks.
     """
-    return gates.MODEL_TESTS.report(Snapshot(spark, snapshot_dir).staging)
+    return gates.MODEL_TESTS.report(Snapshot.of(spark, source).staging)
 
 
-def assertion_gate(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def assertion_gate(spark: SparkSession, source: SnapshotSource) -> DataFrame:
     """The second, strict gate's report on the staging table.
 
     To stop work at a failed gate, call :meth:`Gate.enforce`, which names the failed assertions.
     """
-    return gates.ASSERTIONS.report(Snapshot(spark, snapshot_dir).staging).drop("severity")
+    return gates.ASSERTIONS.report(Snapshot.of(spark, source).staging).drop("severity")
 
 
-def check_null_values(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def check_null_values(spark: SparkSession, source: SnapshotSource) -> DataFrame:
     """Each null in a required staging column, with the row it is in."""
-    nulls = null_values(Snapshot(spark, snapshot_dir).staging, gates.REQUIRED_COLUMNS)
+    nulls = null_values(Snapshot.of(spark, source).staging, gates.REQUIRED_COLUMNS)
     return nulls.select("column_name", "severity", "booking_id", "source_file")
 
 
-def check_duplicate_ids(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def check_duplicate_ids(spark: SparkSession, source: SnapshotSource) -> DataFrame:
     """The staging ids that occur more than once. Repeated nulls fail only the strict gate."""
     n_files = F.count_distinct("source_file").alias("n_files")
-    repeated = gates.NO_DUPLICATES.offenders(Snapshot(spark, snapshot_dir).staging, n_files)
+    repeated = gates.NO_DUPLICATES.offenders(Snapshot.of(spark, source).staging, n_files)
     return repeated.withColumn("fails_model_test", F.col("booking_id").isNotNull())
 
 
-def check_rating_range(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def check_rating_range(spark: SparkSession, source: SnapshotSource) -> DataFrame:
     """The staging rows whose rating is off the scale or NaN."""
-    staging = Snapshot(spark, snapshot_dir).staging
+    staging = Snapshot.of(spark, source).staging
     return gates.RATING_RANGE.offenders(staging).select("booking_id", "rating")
 
 
-def check_negative_price(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def check_negative_price(spark: SparkSession, source: SnapshotSource) -> DataFrame:
     """The staging rows with a price below 0."""
-    staging = Snapshot(spark, snapshot_dir).staging
+    staging = Snapshot.of(spark, source).staging
     return gates.NEGATIVE_PRICE.offenders(staging).select("booking_id", "price")
 
 
 def check_accepted_types(
-    spark: SparkSession, snapshot_dir: str, approved: Sequence[str] = ACCEPTED_TYPES
+    spark: SparkSession, source: SnapshotSource, approved: Sequence[str] = ACCEPTED_TYPES
 ) -> DataFrame:
     """The staging types that are not ``approved``, with their row counts."""
-    return gates.accepted_types(approved).offenders(Snapshot(spark, snapshot_dir).staging)
+    return gates.accepted_types(approved).offenders(Snapshot.of(spark, source).staging)
 
 
-def gate_by_feed(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def gate_by_feed(spark: SparkSession, source: SnapshotSource) -> DataFrame:
     """Which senders could be published on their own, and which gate stops the others."""
-    return diagnosis.outcome_per_feed(Snapshot(spark, snapshot_dir).bookings)
+    return diagnosis.outcome_per_feed(Snapshot.of(spark, source).bookings)
 
 
-def gate_failure_sources(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def gate_failure_sources(spark: SparkSession, source: SnapshotSource) -> DataFrame:
     """The files and values that block the mart."""
-    return diagnosis.failure_sources(Snapshot(spark, snapshot_dir).bookings)
+    return diagnosis.failure_sources(Snapshot.of(spark, source).bookings)
 
 
-def parse_integer_text(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def parse_integer_text(spark: SparkSession, source: SnapshotSource) -> DataFrame:
     """What each delivered spelling of an id or price is read as."""
-    return profiling.integer_spellings(Snapshot(spark, snapshot_dir).bookings)
+    return profiling.integer_spellings(Snapshot.of(spark, source).bookings)
 
 
-def parse_rating_text(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def parse_rating_text(spark: SparkSession, source: SnapshotSource) -> DataFrame:
     """What each delivered spelling of a rating is read as."""
-    return profiling.rating_spellings(Snapshot(spark, snapshot_dir).bookings)
+    return profiling.rating_spellings(Snapshot.of(spark, source).bookings)
 
 
-def cleaning_impact(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def cleaning_impact(spark: SparkSession, source: SnapshotSource) -> DataFrame:
     """How many raw rows each cleaning rule touches."""
-    return profiling.rule_impact(Snapshot(spark, snapshot_dir).bookings)
+    return profiling.rule_impact(Snapshot.of(spark, source).bookings)
 
 
-def raw_column_profile(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def raw_column_profile(spark: SparkSession, source: SnapshotSource) -> DataFrame:
     """A profile of the seven delivered text columns."""
-    return profiling.profile_text_columns(Snapshot(spark, snapshot_dir).bookings, RECORD_COLUMNS)
+    return profiling.profile_text_columns(Snapshot.of(spark, source).bookings, RECORD_COLUMNS)
 
 
-def approx_frequent_values(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def approx_frequent_values(spark: SparkSession, source: SnapshotSource) -> DataFrame:
     """Ids, places, venues and files in one of 200 raw rows or more, such as test bookings."""
     columns = ["booking_id", "location", "name", "source_file"]
-    return profiling.frequent_values(Snapshot(spark, snapshot_dir).bookings, columns, 0.005)
+    return profiling.frequent_values(Snapshot.of(spark, source).bookings, columns, 0.005)
 
 
-def feed_quality_trend(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def feed_quality_trend(spark: SparkSession, source: SnapshotSource) -> DataFrame:
     """Each sender's daily share of faulty rows against its previous week."""
-    return profiling.daily_fault_trend(Snapshot(spark, snapshot_dir).bookings)
+    return profiling.daily_fault_trend(Snapshot.of(spark, source).bookings)

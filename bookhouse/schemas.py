@@ -18,6 +18,9 @@ TYPED_SCHEMA = (
 
 LEDGER_SCHEMA = "filename string"
 
+# What a load tells about each of its files.
+REPORT_SCHEMA = "path string, status string, n_valid bigint, n_duplicates bigint, n_invalid bigint"
+
 # The routes a delivered record can take, and the raw table at the end of each.
 VALID, DUPLICATE, INVALID = "valid", "duplicate", "invalid"
 RAW_TABLES = {VALID: "bookings", DUPLICATE: "bookings_duplicates", INVALID: "bookings_invalid"}

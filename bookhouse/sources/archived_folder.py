@@ -22,22 +22,21 @@ class ArchivedFolder(Deliveries):
         self.typed_rows = self.with_source_file(typed_rows)
 
     def listing(self) -> DataFrame:
-        return self.files.select("path", "modified_at", "size_bytes")
+        return self.files.select("path", "size_bytes")
 
     def all_json_documents(self) -> DataFrame:
-        """Every JSON file of the archive, whatever its folder."""
         return self.files.where(F.col("path").endswith(f".{JSON}"))
 
-    def top_level_json_documents(self) -> DataFrame:
-        return self.all_json_documents().where(self.is_top_level())
+    def all_parquet_rows(self) -> DataFrame:
+        return self.typed_rows
 
-    def open(self, files: DataFrame) -> OpenFiles:
-        wanted = Lookup.measured(files.select("path"), ["path"])
+    def open(self, files: Lookup, verify: bool = False) -> OpenFiles:
+        """An archive holds only rows that could be read, so there is nothing to ``verify``."""
         is_parquet = F.col("path").endswith(f".{PARQUET}")
         is_large = find_hot_keys(self.typed_rows, ["path"]).contain(["path"])
-        typed = wanted.keep(self.typed_rows.where(is_parquet))
+        typed = files.keep(self.typed_rows.where(is_parquet))
         return OpenFiles(
-            json_documents=wanted.keep(self.all_json_documents()),
+            json_documents=files.keep(self.all_json_documents()),
             parquet_records=text_records(typed, is_large.alias(IN_LARGE_FILE)),
-            sound_parquet_files=self.with_source_file(files.where(is_parquet)),
+            sound_parquet_files=self.with_source_file(files.table.where(is_parquet)),
         )

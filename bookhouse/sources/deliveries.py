@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bookhouse.functions.lineage import FILE_SCHEME
+from bookhouse.operators.lookup import Lookup
 from bookhouse.sources.json_deliveries import json_records
 
 JSON, PARQUET = "json", "parquet"
 
-# Marks the records of files so large that one id's records could overload a task.
+# Marks the records of Parquet files so large that one id's records could overload a task.
 IN_LARGE_FILE = "in_large_file"
 
 
@@ -22,6 +23,11 @@ def file_format() -> Column:
     return F.when(path.endswith(f".{JSON}"), JSON).when(path.endswith(f".{PARQUET}"), PARQUET)
 
 
+def file_list(paths: DataFrame) -> Lookup:
+    """Pin and count the wanted files, one row per ``path``, before the ledger can change."""
+    return Lookup.stored(paths.select("path"), ["path"])
+
+
 class OpenFiles(NamedTuple):
     """What some files hold. Each frame has the column ``source_file``."""
 
@@ -29,12 +35,14 @@ class OpenFiles(NamedTuple):
     parquet_records: DataFrame
     sound_parquet_files: DataFrame
 
+    def records(self) -> DataFrame:
+        """The text records of both formats together. Broken files give no rows."""
+        nested = json_records(self.json_documents).drop("position")
+        return self.parquet_records.drop(IN_LARGE_FILE).unionByName(nested)
 
-class Deliveries(ABC):
-    """Files below the folder ``path``. A file's ``source_file`` is ``scheme`` plus its path.
 
-    The ``files`` arguments are stored frames with one row per wanted ``path``.
-    """
+class Deliveries(ABC):
+    """Files below the folder ``path``. A file's ``source_file`` is ``scheme`` plus its path."""
 
     path: str
     scheme: str = FILE_SCHEME
@@ -45,32 +53,28 @@ class Deliveries(ABC):
         """One row per ``path``, without reading any content."""
 
     @abstractmethod
-    def top_level_json_documents(self) -> DataFrame:
-        """The ``content`` of every JSON file directly in the folder, hidden ones included."""
+    def all_json_documents(self) -> DataFrame:
+        """The ``content`` of every listed JSON file, whether or not it is meant for loading."""
 
     @abstractmethod
-    def open(self, files: DataFrame) -> OpenFiles:
-        """The JSON texts and the Parquet records of ``files``."""
+    def all_parquet_rows(self) -> DataFrame:
+        """The rows of every sound Parquet file, with its ``source_file``."""
 
-    def records(self, files: DataFrame, receipts: bool = False) -> DataFrame:
-        """The text records of ``files``, of both formats together. Broken files give no rows.
+    @abstractmethod
+    def open(self, files: Lookup, verify: bool = False) -> OpenFiles:
+        """The JSON texts and the Parquet records of a :func:`file_list`.
 
-        With ``receipts``, every other file gives at least one row even if it has no records, so
-        that one pass tells the two apart. ``is_record`` is false for the added rows.
+        With ``verify``, each Parquet file is read through once before it counts as sound.
         """
-        opened = self.open(files)
-        nested = json_records(opened.json_documents, receipts)
-        nested = nested.withColumn("is_record", F.col("position").isNotNull()).drop("position")
-        if receipts:
-            sound = opened.sound_parquet_files.selectExpr("source_file", "false AS is_record")
-            nested = nested.unionByName(sound, allowMissingColumns=True)
-        # One task has parsed a JSON file, so one task can also hold any group of its records.
-        nested = nested.withColumn(IN_LARGE_FILE, F.lit(False))
-        return opened.parquet_records.withColumn("is_record", F.lit(True)).unionByName(nested)
 
     def with_source_file(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("source_file", F.concat(F.lit(self.scheme), "path"))
 
+    def with_path(self, rows: DataFrame) -> DataFrame:
+        """The reverse of :meth:`with_source_file`; ``path`` is null under another scheme."""
+        plain = F.substr("source_file", F.lit(len(self.scheme) + 1))
+        return rows.withColumn("path", F.when(F.col("source_file").startswith(self.scheme), plain))
+
     def relative_path(self) -> Column:
         """``path`` from inside the folder, or null if it lies elsewhere."""
         inside = F.col("path").startswith(f"{self.path}/")

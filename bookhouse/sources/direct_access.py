@@ -19,6 +19,9 @@ from bookhouse.storage.frames import small_frame
 
 _AWKWARD_NAME = re.compile(r"^[._]|[:*?\[\]{}\\]")
 
+# The error condition with which Spark's own readers fail on a damaged file.
+UNREADABLE_FILE = "FAILED_READ_FILE"
+
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -62,7 +65,10 @@ def read_rows(spark: SparkSession, folder_uri: str, names: Sequence[str], schema
     def read(batches: Batches) -> Batches:
         for name in (name for batch in batches for name in batch["entry"].to_pylist()):
             delivery = arrow_dataset.dataset(f"{folder}/{name}", arrow_schema, "parquet", system)
-            for rows in delivery.to_batches():
-                yield rows.append_column("entry", pa.repeat(name, len(rows)))
+            try:
+                for rows in delivery.to_batches():
+                    yield rows.append_column("entry", pa.repeat(name, len(rows)))
+            except (OSError, pa.ArrowException) as problem:
+                raise OSError(f"[{UNREADABLE_FILE}] {folder}/{name}") from problem
 
     return entries(spark, names).mapInArrow(read, f"{schema}, entry string")

@@ -7,12 +7,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookhouse.functions.lineage import FILE_SCHEME
-from bookhouse.schemas import RECORD_COLUMNS
+from bookhouse.operators.lookup import Lookup
 from bookhouse.settings import session_settings, session_with
 from bookhouse.sources import direct_access
 from bookhouse.sources.deliveries import IN_LARGE_FILE, JSON, PARQUET, Deliveries, OpenFiles
 from bookhouse.sources.parquet_deliveries import DELIVERY_SCHEMA, text_records
-from bookhouse.sources.parquet_footers import Layout, group_by_layout
+from bookhouse.sources.parquet_footers import Layout, group_by_layout, inspect_files
 from bookhouse.storage.append_only import FOLLOW_ALL_FILES
 from bookhouse.storage.files import Location
 from bookhouse.storage.frames import small_frame
@@ -70,14 +70,27 @@ class DropFolder(Deliveries):
         deliveries = self._with_lineage(files.select(self._entry()))
         return deliveries.where(self.is_eligible()).select("path")
 
-    def top_level_json_documents(self) -> DataFrame:
+    def all_json_documents(self) -> DataFrame:
         return self._json_documents(self.location.names())
 
-    def open(self, files: DataFrame) -> OpenFiles:
-        inside = files.where(self.is_top_level()).select(self.relative_path())
-        names = [name for (name,) in inside.collect()]
+    def all_parquet_rows(self) -> DataFrame:
+        """The files need not agree in their column types, so the rows come as text."""
+        return self.open_names(self.location.names()).parquet_records.drop(IN_LARGE_FILE)
+
+    def check_parquet_files(self) -> DataFrame:
+        """Read every eligible Parquet file through, and tell its rows and types or its problem."""
+        names = [name for name in self.location.names() if name.endswith(f".{PARQUET}")]
+        found = self._with_lineage(inspect_files(self.spark, self.location.uri, names, verify=True))
+        return found.where(self.is_eligible()).select("path", "n_rows", "schema", "problem")
+
+    def open(self, files: Lookup, verify: bool = False) -> OpenFiles:
+        inside = files.table.where(self.is_top_level()).select(self.relative_path())
+        return self.open_names([name for (name,) in inside.collect()], verify)
+
+    def open_names(self, names: Sequence[str], verify: bool = False) -> OpenFiles:
+        """:meth:`open` for entries of the folder that are given by name."""
         parquet_names = [name for name in names if name.endswith(f".{PARQUET}")]
-        groups = group_by_layout(self.spark, self.location.uri, parquet_names)
+        groups = group_by_layout(self.spark, self.location.uri, parquet_names, verify)
         groups = groups or {Layout(DELIVERY_SCHEMA, is_large=False): []}
         records = [self._parquet_records(layout, group) for layout, group in groups.items()]
         sound = [name for group in groups.values() for name in group]
@@ -136,4 +149,4 @@ def read_delivery(spark: SparkSession, path: str) -> DataFrame:
     folder = DropFolder(spark, parent or ".")
     if not (folder.location / name).exists():
         raise FileNotFoundError(f"Cannot read {path}: there is no such file.")
-    return folder.records(folder.named([name])).select(*RECORD_COLUMNS, "source_file")
+    return folder.open_names([name]).records()

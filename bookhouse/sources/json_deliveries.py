@@ -4,6 +4,8 @@ A file is broken unless it is exactly that. Within a sound file nothing is rejec
 other non-string values keep their text as written, and what is missing or misplaced gives null.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,13 +22,15 @@ DOCUMENT_SCHEMA = """
 """
 
 
-def bookings_of(content: Column) -> Column:
-    """The ``bookings`` array of a file's text, or null if the file is broken."""
+@cache
+def parsed_bookings() -> Column:
+    """The ``bookings`` array of the column ``content``, or null if the file is broken."""
 
     def parse(text: Column) -> Column:
         declared = json_text.parse_object(text, DOCUMENT_SCHEMA)["bookings"]
         return F.coalesce(declared, _level_by_level(text))
 
+    content = F.col("content")
     text = F.when(F.is_valid_utf8(content), json_text.quote_values(content, RECORD_COLUMNS))
     return json_text.let(text, parse)
 
@@ -52,22 +56,22 @@ def _level_by_level(text: Column) -> Column:
     return F.transform(bookings, as_declared)
 
 
-def json_records(documents: DataFrame, receipts: bool = False) -> DataFrame:
+def record_fields(booking: Column) -> dict[str, Column]:
+    """The seven texts of one element of :func:`parsed_bookings`, by column name."""
+    own = {name: booking[name] for name in BOOKING_MEMBERS}
+    return own | {name: booking["metadata"][name] for name in METADATA_MEMBERS}
+
+
+def json_records(documents: DataFrame) -> DataFrame:
     """Flatten ``(source_file, content)`` rows to one text record per booking, with ``position``.
 
-    Broken files give no rows. With ``receipts``, a sound file without records gives one row
-    whose position is null, so that the same pass tells it from a broken one.
+    Broken files give no rows.
     """
+    texts = [text.alias(name) for name, text in record_fields(F.col("booking")).items()]
     return (
-        documents.select("source_file", bookings_of(F.col("content")).alias("bookings"))
-        .withColumn("keep_empty", F.col("bookings").isNotNull() & F.lit(receipts))
-        # From an inner explode Spark infers a filter on the array, and parses again for it.
-        .select("source_file", "keep_empty", F.posexplode_outer("bookings"))
-        .where(F.col("pos").isNotNull() | F.col("keep_empty"))
-        .select(
-            "source_file",
-            F.col("pos").alias("position"),
-            *[f"col.{name}" for name in BOOKING_MEMBERS],
-            *[f"col.metadata.{name}" for name in METADATA_MEMBERS],
-        )
+        # From an inner explode Spark may infer a filter on the array, and parse again for it.
+        documents.select("source_file", parsed_bookings().alias("bookings"))
+        .select("source_file", F.posexplode_outer("bookings").alias("position", "booking"))
+        .where(F.col("position").isNotNull())
+        .select("source_file", "position", *texts)
     )

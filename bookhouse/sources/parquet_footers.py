@@ -12,7 +12,9 @@ from typing import NamedTuple
 import pyarrow as pa
 import pyarrow.fs as arrow_fs
 import pyarrow.parquet as pq
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from bookhouse.settings import hot_key_rows
 from bookhouse.sources.direct_access import Batches, arrow_file_system, entries
@@ -28,6 +30,8 @@ _SPARK_TYPES = {
     "BYTE_ARRAY": "string",
 }
 
+_FINDINGS = "entry string, schema string, n_rows bigint, problem string"
+
 
 class Layout(NamedTuple):
     """``schema`` has the seven declared columns, in the types in which the files store them."""
@@ -37,16 +41,36 @@ class Layout(NamedTuple):
 
 
 def group_by_layout(
-    spark: SparkSession, folder_uri: str, names: Sequence[str]
+    spark: SparkSession, folder_uri: str, names: Sequence[str], verify: bool = False
 ) -> dict[Layout, list[str]]:
-    """The sound deliveries among ``names``, by layout. Tasks read the footers.
+    """The deliveries among ``names`` in which :func:`inspect_files` finds no problem, by layout."""
+    groups, large = defaultdict(list), hot_key_rows(spark)
+    if names:
+        sound = inspect_files(spark, folder_uri, names, verify).where("problem IS NULL")
+        for file in sound.collect():
+            groups[Layout(file.schema, file.n_rows > large)].append(file.entry)
+    return groups
+
+
+def inspect_files(
+    spark: SparkSession, folder_uri: str, names: Sequence[str], verify: bool = False
+) -> DataFrame:
+    """Each named ``entry`` with its ``schema`` and ``n_rows``, or the ``problem`` that breaks it.
 
     A delivery is broken if it is not Parquet, if a declared column holds anything but single
-    values, or if it is a folder whose parts are missing or disagree in their types.
+    values, or if it is a folder whose parts are missing or disagree in their types. Tasks read the
+    footers; with ``verify`` they also decode the declared columns, which finds damaged pages.
     """
-    if not names:
-        return {}
     system, folder = arrow_file_system(folder_uri)
+    findings_schema = to_arrow_schema(StructType.fromDDL(_FINDINGS))
+
+    def footer_of(part: str) -> pq.FileMetaData:
+        with pq.ParquetFile(part, filesystem=system, page_checksum_verification=True) as file:
+            if verify:
+                declared = [c for c in file.schema_arrow.names if c.lower() in DELIVERY_TYPES]
+                for rows in file.iter_batches(columns=declared):
+                    rows.validate()
+            return file.metadata
 
     def footers_of(path: str) -> list[pq.FileMetaData]:
         parts = [path]
@@ -54,7 +78,7 @@ def group_by_layout(
             inside = system.get_file_info(arrow_fs.FileSelector(path, recursive=True))
             below = [part.path.removeprefix(path) for part in inside if part.is_file]
             parts = [path + part for part in below if "/_" not in part and "/." not in part]
-        return [pq.read_metadata(part, filesystem=system) for part in parts]
+        return [footer_of(part) for part in parts]
 
     def schema_of(footer: pq.FileMetaData) -> str:
         fields = {name: f"{name} {data_type}" for name, data_type in DELIVERY_TYPES.items()}
@@ -70,21 +94,20 @@ def group_by_layout(
             fields[name.lower()] = f"{name} {data_type}"
         return ", ".join(fields.values())
 
+    def finding(name: str) -> dict[str, object]:
+        try:
+            footers = footers_of(f"{folder}/{name}")
+            schemas = set(map(schema_of, footers))
+            if len(schemas) != 1:
+                raise ValueError("Its parts are missing or disagree in their types.")
+        except (OSError, ValueError, pa.ArrowException) as problem:
+            return {"entry": name, "problem": str(problem)}
+        n_rows = sum(footer.num_rows for footer in footers)
+        return {"entry": name, "schema": schemas.pop(), "n_rows": n_rows}
+
     def inspect(batches: Batches) -> Batches:
         for batch in batches:
-            sound = []
-            for name in batch["entry"].to_pylist():
-                try:
-                    footers = footers_of(f"{folder}/{name}")
-                    (schema,) = set(map(schema_of, footers))
-                except (OSError, ValueError):
-                    continue
-                n_rows = sum(footer.num_rows for footer in footers)
-                sound.append({"entry": name, "schema": schema, "n_rows": n_rows})
-            yield from pa.Table.from_pylist(sound).to_batches()
-
-    found = entries(spark, names).mapInArrow(inspect, "entry string, schema string, n_rows bigint")
-    groups, large = defaultdict(list), hot_key_rows(spark)
-    for name, schema, n_rows in found.collect():
-        groups[Layout(schema, n_rows > large)].append(name)
-    return groups
+            findings = [finding(name) for name in batch["entry"].to_pylist()]
+            yield pa.RecordBatch.from_pylist(findings, findings_schema)
+
+    return entries(spark, names).mapInArrow(inspect, _FINDINGS)

@@ -1,19 +1,27 @@
-"""A snapshot: the drop folder and the warehouse between two runs, exported as Parquet tables.
+"""A snapshot: the drop folder and the warehouse between two runs, for jobs to read.
 
-Reports read a snapshot directly. Jobs that write are tried on a scratch warehouse restored from
-it, so a snapshot is never changed.
+It is either a live warehouse as it stands, or an export of one as seven Parquet tables. Reports
+read a snapshot directly. Jobs that write do so in a scratch warehouse, so a snapshot never changes.
 """
 
-from functools import cached_property
+from abc import ABC, abstractmethod
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bookhouse.schemas import DUPLICATE, INVALID, LEDGER_SCHEMA, RAW_SCHEMA, TYPED_SCHEMA, VALID
+from bookhouse.schemas import (
+    DUPLICATE,
+    INVALID,
+    LEDGER_SCHEMA,
+    LEDGER_TABLE,
+    RAW_SCHEMA,
+    RAW_TABLES,
+    TYPED_SCHEMA,
+    VALID,
+)
 from bookhouse.sources.archived_folder import ArchivedFolder
+from bookhouse.sources.deliveries import Deliveries
 from bookhouse.sources.parquet_deliveries import DELIVERY_SCHEMA
-from bookhouse.storage.append_only import FileTable
-from bookhouse.storage.catalog import Relation
-from bookhouse.storage.files import Location
 from bookhouse.storage.warehouse import Warehouse
 
 SNAPSHOT_TABLES = {
@@ -27,63 +35,105 @@ SNAPSHOT_TABLES = {
 }
 
 
-class Snapshot:
-    """The tables ``NAME.parquet`` in ``directory``, taken of the folder at ``drop_path``."""
+class Snapshot(ABC):
+    """``raw_paths`` tells where the three raw tables and the ledger lie, by table name."""
 
-    def __init__(self, spark: SparkSession, directory: str, drop_path: str = "/drop"):
+    def __init__(self, spark: SparkSession, raw_paths: Mapping[str, str]):
         self.spark = spark
-        self.directory = directory
-        self.drop_path = drop_path
+        self.raw_paths = raw_paths
 
-    def read(self, table: str) -> DataFrame:
-        return self.spark.read.schema(SNAPSHOT_TABLES[table]).parquet(self._path(table))
+    @staticmethod
+    def of(spark: SparkSession, source: "SnapshotSource") -> "Snapshot":
+        """``source`` itself, or the export in the directory that it names."""
+        return source if isinstance(source, Snapshot) else ExportedSnapshot(spark, source)
 
-    @cached_property
-    def folder(self) -> ArchivedFolder:
-        files, typed_rows = self.read("drop_files"), self.read("drop_parquet_rows")
-        return ArchivedFolder(files, typed_rows, self.drop_path)
+    @property
+    @abstractmethod
+    def folder(self) -> Deliveries:
+        """The drop folder."""
+
+    @property
+    @abstractmethod
+    def staging(self) -> DataFrame:
+        """The stored staging table."""
 
     @property
     def ledger(self) -> DataFrame:
-        return self.read("processed_files")
+        return self._read(self.raw_paths[LEDGER_TABLE], LEDGER_SCHEMA)
 
     @property
     def bookings(self) -> DataFrame:
-        return self.read("raw_bookings")
+        return self._raw_table(VALID)
 
     @property
     def duplicates(self) -> DataFrame:
-        return self.read("raw_bookings_duplicates")
+        return self._raw_table(DUPLICATE)
 
     @property
     def invalid(self) -> DataFrame:
-        return self.read("raw_bookings_invalid")
+        return self._raw_table(INVALID)
+
+    @property
+    def raw_tables(self) -> dict[str, DataFrame]:
+        """The three raw tables by route."""
+        return {route: self._raw_table(route) for route in RAW_TABLES}
+
+    def branch(self) -> Warehouse:
+        """A scratch warehouse that carries on from the raw tables and ledger, without a copy."""
+        return Warehouse.scratch(self.spark, self.raw_paths)
+
+    def _raw_table(self, route: str) -> DataFrame:
+        return self._read(self.raw_paths[RAW_TABLES[route]], RAW_SCHEMA)
+
+    def _read(self, path: str, schema: str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(path, recursiveFileLookup=True)
+
+
+SnapshotSource = Snapshot | str
+
+
+class ExportedSnapshot(Snapshot):
+    """The tables ``NAME.parquet`` in ``directory``, taken of the folder at ``drop_path``."""
+
+    def __init__(self, spark: SparkSession, directory: str, drop_path: str = "/drop"):
+        self.directory = directory
+        self.drop_path = drop_path
+        raw_paths = {name: self._path(f"raw_{name}") for name in RAW_TABLES.values()}
+        super().__init__(spark, raw_paths | {LEDGER_TABLE: self._path(LEDGER_TABLE)})
+
+    @property
+    def folder(self) -> ArchivedFolder:
+        files, typed_rows = self._table("drop_files"), self._table("drop_parquet_rows")
+        return ArchivedFolder(files, typed_rows, self.drop_path)
 
     @property
     def staging(self) -> DataFrame:
-        return self.read("staging_snapshot")
+        return self._table("staging_snapshot")
+
+    def _table(self, name: str) -> DataFrame:
+        return self._read(self._path(name), SNAPSHOT_TABLES[name])
+
+    def _path(self, name: str) -> str:
+        return f"{self.directory}/{name}.parquet"
+
+
+class LiveSnapshot(Snapshot):
+    """A warehouse as it stands, read in place. Only jobs on deliveries need the ``folder``."""
+
+    def __init__(self, warehouse: Warehouse, folder: Deliveries | None = None):
+        if warehouse.history:
+            raise ValueError("A live snapshot needs a warehouse that holds its own raw history.")
+        tables = [*warehouse.raw_tables.values(), warehouse.ledger]
+        super().__init__(warehouse.spark, {table.name: table.location.uri for table in tables})
+        self._warehouse = warehouse
+        self._folder = folder
 
     @property
-    def raw_tables(self) -> dict[str, DataFrame]:
-        """The three raw tables by route."""
-        return {VALID: self.bookings, DUPLICATE: self.duplicates, INVALID: self.invalid}
-
-    def restore(self) -> Warehouse:
-        """A scratch warehouse with copies of the raw tables and the ledger."""
-        warehouse = Warehouse.scratch(self.spark)
-        for route, rows in self.raw_tables.items():
-            warehouse.raw_tables[route].append(rows)
-        warehouse.ledger.append(self.ledger)
-        return warehouse
-
-    def stand_in(self, table: str, relation: Relation) -> FileTable:
-        """Offer ``table`` for reading under the name of ``relation``, without copying it."""
-        location = Location(self.spark, self._path(table))
-        if not location.exists():
-            raise FileNotFoundError(f"The snapshot has no table at {location.uri}.")
-        linked = FileTable(relation.layer, relation.name, SNAPSHOT_TABLES[table], location)
-        linked.create()
-        return linked
-
-    def _path(self, table: str) -> str:
-        return f"{self.directory}/{table}.parquet"
+    def folder(self) -> Deliveries:
+        if self._folder is None:
+            raise ValueError("This job reads deliveries, so it needs the drop folder too.")
+        return self._folder
+
+    @property
+    def staging(self) -> DataFrame:
+        return self._warehouse.staging.read()

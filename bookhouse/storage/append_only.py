@@ -40,6 +40,10 @@ class Load:
     def stamp(self) -> Column:
         return load_time(self.loaded_at)
 
+    def wrote_row(self) -> Column:
+        """Whether a scanned row lies in a file of this load."""
+        return F.col("_metadata.file_path").contains(f"/{self.subfolder}/")
+
     def write(self, rows: DataFrame, folder: Location, *partition_by: str) -> None:
         """Store ``rows`` below ``folder``. Without rows, no data file is written."""
         writer = rows.withColumn("load", F.lit(self.id)).write.partitionBy(*partition_by, "load")
@@ -64,6 +68,9 @@ class FileTable(Relation):
             self.location.make_folder()
         self._create_table(self.location.uri, self.schema)
 
+    def publish(self) -> None:
+        self.create()
+
     def refresh(self) -> None:
         """Let SQL users and views see files that were added since they last looked."""
         self.spark.catalog.refreshTable(self.sql_name)
@@ -77,7 +84,9 @@ class FileTable(Relation):
         reader = self.spark.readStream.schema(self.schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.options(**FOLLOW_ALL_FILES).parquet(self.location.uri)
+        # A stream takes a single file only as a pattern, and this one fits a folder as well.
+        parent, _, name = self.location.uri.rpartition("/")
+        return reader.options(**FOLLOW_ALL_FILES).parquet(f"{parent}/{{{name}}}")
 
 
 class AppendOnlyTable(FileTable):
@@ -91,6 +100,49 @@ class AppendOnlyTable(FileTable):
         self.refresh()
         return stored.get["n"]
 
+    def read_load(self, load: Load) -> DataFrame:
+        """The rows of one load, without listing the files of the others."""
+        folder = self.location / load.subfolder
+        written = [folder.uri] if folder.exists() else []
+        return self.spark.read.schema(self.schema).parquet(*written)
+
     def read_without(self, load: Load) -> DataFrame:
         """All rows but those that an earlier attempt at ``load`` has left."""
-        return self.read().where(~F.col("_metadata.file_path").contains(f"/{load.subfolder}/"))
+        return self.read().where(~load.wrote_row())
+
+
+class ContinuedTable(AppendOnlyTable):
+    """An append-only table that starts with the Parquet data at ``history``.
+
+    That data is read where it lies and never changed. SQL users see the table as a view over it
+    and the appended rows.
+    """
+
+    def __init__(self, layer: Layer, name: str, schema: str, location: Location, history: Location):
+        super().__init__(layer, name, schema, location)
+        self._history = FileTable(layer, f"{name}_history", schema, history)
+        self._appended = FileTable(layer, f"{name}_appended", schema, location)
+
+    def create(self) -> None:
+        if not self._history.location.exists():
+            raise FileNotFoundError(f"There is no table at {self._history.location.uri}.")
+        if self.kind() is None:
+            parts = [self._history, self._appended]
+            for part in parts:
+                part.create()
+            self._list_as_view(" UNION ALL ".join(f"TABLE {part.sql_name}" for part in parts))
+
+    def refresh(self) -> None:
+        self._appended.refresh()
+
+    def read(self) -> DataFrame:
+        history = self._history.read()
+        return history.unionByName(self._appended.read()) if self.location.exists() else history
+
+    def read_without(self, load: Load) -> DataFrame:
+        return self._history.read().unionByName(self._appended.read().where(~load.wrote_row()))
+
+    def read_stream(self, files_per_batch: int | None = None) -> DataFrame:
+        self.create()
+        history = self._history.read_stream(files_per_batch)
+        return history.unionByName(self._appended.read_stream(files_per_batch))

@@ -5,6 +5,7 @@ works the same with a metastore and with a session's in-memory catalog.
 """
 
 import re
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,7 +42,8 @@ class Layer:
         self.spark.sql(
             f"CREATE SCHEMA IF NOT EXISTS {self.sql_name} LOCATION {_literal(self.folder.uri)}"
         )
-        found = Location(self.spark, self.spark.catalog.getDatabase(self.sql_name).locationUri)
+        listed = self.spark.catalog.getDatabase(self.sql_name)
+        found = Location(self.spark, unquote(listed.locationUri))
         if found.uri != self.folder.uri:
             raise ValueError(
                 f"Schema {self.sql_name} belongs to {found.uri}, not to {self.folder.uri}. "
@@ -67,6 +69,9 @@ class Relation:
     def read(self) -> DataFrame:
         return self.spark.table(self.sql_name)
 
+    def publish(self) -> None:
+        """Make sure that the catalog lists this relation, where it is stored outside of it."""
+
     def kind(self) -> str | None:
         """``"table"`` or ``"view"`` as the catalog has it, or None if it is not listed."""
         if not self.spark.catalog.tableExists(self.sql_name):

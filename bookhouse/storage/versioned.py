@@ -20,9 +20,11 @@ from bookhouse.storage.catalog import Layer, Relation
 from bookhouse.storage.frames import small_frame
 
 _FULL, _CHANGES, _DONE = "-full", "-changes", ".done"
-_FILE_OF_CHANGE = "_metadata.file_path AS _file"
 
-# Change sets are folded into a full version at this count, or once they outweigh the last one.
+# Marks the rows of a change set whose key is deleted.
+DELETED = "_deleted"
+
+# Change sets are folded into a full version at this count, or once several outweigh the last one.
 MAX_CHANGE_SETS = 48
 
 
@@ -38,8 +40,18 @@ class VersionedTable(Relation):
         self.schema = schema
         self.location = layer.folder / name
 
+    def versions(self) -> list[str]:
+        """The last finished full version, followed by the finished change sets after it."""
+        versions: list[str] = []
+        for name in self._names():
+            if name.endswith(_FULL + _DONE):
+                versions.clear()
+            if name.endswith(_DONE):
+                versions.append(name.removesuffix(_DONE))
+        return versions
+
     def exists(self) -> bool:
-        return bool(self._current())
+        return bool(self.versions())
 
     def read(self) -> DataFrame:
         """The table as it stands now. Later writes do not affect the returned frame."""
@@ -47,61 +59,62 @@ class VersionedTable(Relation):
 
     def read_part(self, choose_keys: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """The rows that ``choose_keys`` keeps, chosen by key before any change set is overlaid."""
-        versions = self._current()
+        versions = self.versions()
         if not versions:
-            if self.schema is None:
-                raise FileNotFoundError(f"{self.sql_name} is not built at {self.location.uri}.")
-            return small_frame(self.spark, [], self.schema)
-        full, *change_sets = map(self._uri, versions)
-        reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
-        stored = reader.parquet(full)
+            return small_frame(self.spark, [], self._schema())
+        full, *change_sets = versions
+        stored = choose_keys(self.spark.read.schema(self._schema()).parquet(self._uri(full)))
         if not change_sets:
-            return choose_keys(stored)
-        reader = self.spark.read.schema(f"{stored.schema.toDDL()}, _deleted boolean")
-        changes = reader.parquet(*change_sets).selectExpr("*", _FILE_OF_CHANGE)
+            return stored
+        changes = choose_keys(self._read_change_sets(change_sets))
         query = self._overlay_sql("{stored}", "{changes}")
-        return self.spark.sql(query, stored=choose_keys(stored), changes=choose_keys(changes))
+        return self.spark.sql(query, stored=stored, changes=changes)
+
+    def net_changes(self, change_sets: Sequence[str]) -> DataFrame:
+        """The last change to each key within some of the :meth:`versions`, with ``_deleted``."""
+        query = self._last_per_key_sql("{changes}", "{changes}")
+        return self.spark.sql(query, changes=self._read_change_sets(change_sets)).drop("_version")
 
     def replace(self, rows: DataFrame) -> None:
         """Replace all rows. ``rows`` may be derived from this table."""
-        version = self._write(rows, _FULL)
+        version = self._write(rows, self._next_number(), _FULL)
         self.schema = rows.schema.toNullable().toDDL()
         self._list_as_table(self._uri(version), self.schema)
 
-    def apply_changes(self, changes: DataFrame, delete: Column | None = None) -> None:
+    def apply_changes(self, changes: DataFrame, delete: Column | None = None) -> DataFrame:
         """Upsert ``changes``, which has one row per key, or delete the key where ``delete`` holds.
 
-        Only the changes are written, so the cost follows their size and not the table's.
-        Applying the same changes again leaves the same rows.
+        Only the changes are written, so the cost follows their size and not the table's. They are
+        returned as stored, with any columns that the table lacks. Applying the same changes again
+        leaves the same rows.
         """
         if not self.key:
             raise ValueError(f"{self.sql_name} needs a key before changes can be applied.")
-        columns = StructType.fromDDL(self.schema).names if self.schema else self.read().columns
-        delete = F.lit(False) if delete is None else delete.eqNullSafe(True)
         if not self.exists():
-            self.replace(changes.where(~delete).select(*columns))
-            return
-        self._write(changes.select(*columns, delete.alias("_deleted")), _CHANGES)
-        full_size, *change_sizes = [(self.location / v).size_bytes() for v in self._current()]
-        if len(change_sizes) >= MAX_CHANGE_SETS or sum(change_sizes) > full_size:
+            self.replace(self.read())
+        number = self._next_number()
+        deleted = F.lit(False) if delete is None else delete.eqNullSafe(True)
+        marked = changes.withColumns({DELETED: deleted, "_version": F.lit(number)})
+        version = self._write(marked, number, _CHANGES)
+        if self._is_due_for_folding():
             self.replace(self.read())
         else:
             self.publish()
+        return self.spark.read.schema(changes.schema).parquet(self._uri(version))
 
     def publish(self) -> None:
         """Show the current version to SQL users: as a view while change sets are pending."""
-        versions = self._current()
+        versions = self.versions()
         if len(versions) > 1:
             stored = f"parquet.`{self._uri(versions[0])}`"
             change_sets = self._uri("{" + ",".join(versions[1:]) + "}")
-            changes = f"(SELECT *, {_FILE_OF_CHANGE} FROM parquet.`{change_sets}`)"
-            self._list_as_view(self._overlay_sql(stored, changes))
+            self._list_as_view(self._overlay_sql(stored, f"parquet.`{change_sets}`"))
         elif versions:
             self._list_as_table(self._uri(versions[0]), self.read().schema.toDDL())
 
     def superseded(self) -> list[str]:
         """Paths that are no longer part of the table, for a retention job to expire."""
-        versions = self._current()
+        versions = self.versions()
         return [self._uri(name) for name in self._names() if versions and name < versions[0]]
 
     def _uri(self, name: str) -> str:
@@ -111,33 +124,44 @@ class VersionedTable(Relation):
         names = self.location.names() if self.location.exists() else []
         return [name for name in names if name.partition("-")[0].isdigit()]
 
-    def _current(self) -> list[str]:
-        """The last finished full version, followed by the finished change sets after it."""
-        versions: list[str] = []
-        for name in self._names():
-            if name.endswith(_FULL + _DONE):
-                versions.clear()
-            if name.endswith(_DONE):
-                versions.append(name.removesuffix(_DONE))
-        return versions
+    def _schema(self) -> str:
+        """The declared schema, or else that of the stored files."""
+        if self.schema:
+            return self.schema
+        if not self.exists():
+            raise FileNotFoundError(f"{self.sql_name} is not built at {self.location.uri}.")
+        return self.spark.read.parquet(self._uri(self.versions()[0])).schema.toDDL()
+
+    def _read_change_sets(self, change_sets: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(f"{self._schema()}, {DELETED} boolean, _version int")
+        return reader.parquet(*map(self._uri, change_sets))
 
-    def _write(self, rows: DataFrame, kind: str) -> str:
-        last = max((int(name.partition("-")[0]) for name in self._names()), default=0)
-        version = f"{last + 1:08d}{kind}"
+    def _next_number(self) -> int:
+        return 1 + max((int(name.partition("-")[0]) for name in self._names()), default=0)
+
+    def _write(self, rows: DataFrame, number: int, kind: str) -> str:
+        version = f"{number:08d}{kind}"
         rows.write.parquet(self._uri(version))
         (self.location / (version + _DONE)).make_empty_file()
         return version
 
-    def _overlay_sql(self, stored: str, changes: str) -> str:
-        key = ", ".join(f"`{column}`" for column in self.key)
+    def _is_due_for_folding(self) -> bool:
+        full_size, *sizes = [(self.location / version).size_bytes() for version in self.versions()]
+        return len(sizes) >= MAX_CHANGE_SETS or (len(sizes) > 1 and sum(sizes) > full_size)
+
+    def _last_per_key_sql(self, rows: str, changes: str) -> str:
+        """Those of ``rows`` that no later change replaces. Of ``changes`` only the keys are read."""
         same_key = " AND ".join(f"old.`{column}` <=> new.`{column}`" for column in self.key)
         return f"""
-            SELECT * FROM {stored} old ANTI JOIN {changes} new ON {same_key}
-            UNION ALL
-            SELECT * EXCEPT (_deleted, _file, _age)
-            FROM (
-                SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY _file DESC) AS _age
-                FROM {changes}
-            )
-            WHERE _age = 1 AND NOT _deleted
+            SELECT * FROM {rows} old
+            ANTI JOIN {changes} new ON {same_key} AND new._version > old._version
         """
+
+    def _overlay_sql(self, stored: str, changes: str) -> str:
+        columns = ", ".join(f"`{name}`" for name in StructType.fromDDL(self._schema()).names)
+        every_version = f"""(
+            SELECT {columns}, 0 AS _version FROM {stored}
+            UNION ALL
+            SELECT {columns}, _version FROM {changes} WHERE NOT {DELETED}
+        )"""
+        return f"SELECT {columns} FROM ({self._last_per_key_sql(every_version, changes)})"

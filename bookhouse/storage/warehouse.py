@@ -1,7 +1,7 @@
 """The layered warehouse: raw, staging and marts as Parquet tables below one location."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,10 +15,11 @@ from bookhouse.schemas import (
     RAW_TABLES,
     RECEIPT,
     RECORD_COLUMNS,
+    REPORT_SCHEMA,
     TYPED_SCHEMA,
     VALID,
 )
-from bookhouse.storage.append_only import AppendOnlyTable, Load, utc_now
+from bookhouse.storage.append_only import AppendOnlyTable, ContinuedTable, Load, utc_now
 from bookhouse.storage.catalog import Layer, Relation
 from bookhouse.storage.files import Location
 from bookhouse.storage.frames import small_frame
@@ -34,31 +35,46 @@ STAGING_TABLE, MART_TABLE = "stg_bookings", "marts_bookings"
 
 
 class Warehouse:
-    """The tables below ``location``. ``prefix`` is put before the layers' names in the catalog."""
-
-    def __init__(self, spark: SparkSession, location: str, prefix: str = ""):
+    """The tables below ``location``. ``prefix`` is put before the layers' names in the catalog.
+
+    ``history`` names, for any of the raw tables and the ledger, Parquet data elsewhere that the
+    table starts with. It is read in place, so a warehouse can carry on from another without a copy.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        prefix: str = "",
+        history: Mapping[str, str] | None = None,
+    ):
         self.spark = spark
         self.location = Location(spark, location)
         self.prefix = prefix
+        self.history = history or {}
         self._layers: dict[str, Layer] = {}
         self._tables: dict[tuple[str, str], VersionedTable] = {}
 
         # The raw tables are sibling partitions of one folder, so a single write fills all three.
-        raw = self.layer(RAW)
-        self._records = raw.folder / "records"
+        raw_folder = self.layer(RAW).folder
+        self._records = raw_folder / "records"
         self.raw_tables = {
-            route: AppendOnlyTable(raw, name, RAW_SCHEMA, self._records / f"route={route}")
+            route: self._raw_table(name, RAW_SCHEMA, self._records / f"route={route}")
             for route, name in RAW_TABLES.items()
         }
         self.bookings = self.raw_tables[VALID]
-        self.ledger = AppendOnlyTable(raw, LEDGER_TABLE, LEDGER_SCHEMA)
+        self.ledger = self._raw_table(LEDGER_TABLE, LEDGER_SCHEMA, raw_folder / LEDGER_TABLE)
+        self.load_reports = AppendOnlyTable(
+            self.layer(MONITORING), "load_reports", f"{REPORT_SCHEMA}, loaded_at timestamp_ntz"
+        )
         self.staging = self.table(STAGING, STAGING_TABLE, ["booking_id"], TYPED_SCHEMA)
         self.mart = self.table(MARTS, MART_TABLE, ["booking_id"], TYPED_SCHEMA)
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> "Warehouse":
-        """An empty warehouse in scratch space, for trying a job without touching a real one."""
-        return cls(spark, scratch_path(spark, "warehouse"), f"scratch_{uuid.uuid4().hex[:12]}_")
+    def scratch(cls, spark: SparkSession, history: Mapping[str, str] | None = None) -> "Warehouse":
+        """A new warehouse in scratch space, for trying a job without touching a real one."""
+        prefix = f"scratch_{uuid.uuid4().hex[:12]}_"
+        return cls(spark, scratch_path(spark, "warehouse"), prefix, history)
 
     def layer(self, name: str) -> Layer:
         if name not in self._layers:
@@ -134,5 +150,16 @@ class Warehouse:
         written = [folder.uri for folder in folders if folder.exists()]
         return reader.option("basePath", self._records.uri).parquet(*written).drop("load")
 
+    def keep_report(self, report: DataFrame, load: Load) -> DataFrame:
+        """Add a load's report to the history of all loads, and return it as stored."""
+        self.load_reports.append(report.withColumn("loaded_at", load.stamp()), load)
+        return self.load_reports.read_load(load).drop("loaded_at")
+
     def mark_processed(self, files: DataFrame, load: Load) -> None:
         self.ledger.append(files, load)
+
+    def _raw_table(self, name: str, schema: str, location: Location) -> AppendOnlyTable:
+        if name not in self.history:
+            return AppendOnlyTable(self.layer(RAW), name, schema, location)
+        history = Location(self.spark, self.history[name])
+        return ContinuedTable(self.layer(RAW), name, schema, location, history)

@@ -1,14 +1,13 @@
 """Watching the drop folder and loading each file once as it arrives."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bookhouse.ingest.loader import load_files
 from bookhouse.ingest.routing import NullIds
+from bookhouse.sources.deliveries import file_list
 from bookhouse.sources.drop_folder import DropFolder
 from bookhouse.storage.append_only import Load
-from bookhouse.storage.scratch import materialize_and_measure
 from bookhouse.storage.warehouse import Warehouse
 from bookhouse.streaming.running import batch_key, start
 
@@ -23,15 +22,14 @@ def watch_folder(
 
     Each micro-batch is one load: its files are read with the declared schemas, routed, stamped and
     marked, and a repeated batch takes the place of its own earlier attempt. The stream shares the
-    ledger with the batch loader, so either can take over from the other. Broken files are logged
+    ledger with the batch loader, so either can take over from the other. Broken files are reported
     and stay out of the ledger; a batch load picks them up once they are mended.
     """
 
     def load_unmarked(files: DataFrame, load: Load) -> None:
-        unmarked = files.subtract(warehouse.ledger.read_without(load))
-        pending, size = materialize_and_measure(unmarked, n_files=F.count("*"))
-        if size["n_files"]:
-            load_files(folder, pending, warehouse, load, null_ids)
+        unmarked = file_list(files.subtract(warehouse.ledger.read_without(load)))
+        if unmarked.n_rows:
+            load_files(folder, unmarked, warehouse, load, null_ids)
 
     def load_names_the_stream_skips() -> None:
         skipped = [name for name in folder.location.names() if name.startswith("_")]

@@ -7,13 +7,19 @@ import pytest
 from bookhouse import DropFolder, read_delivery
 from bookhouse.analytics.delivered import list_attractions, summarise_types
 from bookhouse.ingest.discovery import classify_files
+from bookhouse.ingest.routing import route_records
 from bookhouse.schemas import LEDGER_SCHEMA
+from bookhouse.sources.deliveries import file_list
 from bookhouse.storage.frames import small_frame
 from tests.support import assert_same_rows, booking, deliver_json, deliver_parquet
 
 ODD_NAMES = ["plain", "with space", "a+b%41#", "Köln", "k=v", "_under", "10:30", "[1]*{a,b}?\\"]
 
 
+def open_all(folder):
+    return folder.open(file_list(folder.listing()))
+
+
 def test_only_visible_top_level_deliveries_are_eligible(spark, drop, folder):
     for name in ["a.json", "b.parquet", "c.json", "d.JSON", "e.json.tmp", ".f.json", "sub/g.json"]:
         deliver_json(drop / name)
@@ -39,7 +45,7 @@ def test_any_file_name_is_read_and_kept_as_lineage(spark, tmp_path):
         deliver_parquet(drop / f"{name}.parquet", 2)
     folder = DropFolder(spark, str(drop))
     assert_same_rows(
-        folder.records(folder.listing()).select("booking_id", "source_file"),
+        open_all(folder).records().select("booking_id", "source_file"),
         [("1", f"file://{drop}/{name}.json") for name in ODD_NAMES]
         + [("2", f"file://{drop}/{name}.parquet") for name in ODD_NAMES],
     )
@@ -48,7 +54,7 @@ def test_any_file_name_is_read_and_kept_as_lineage(spark, tmp_path):
 def test_a_folder_of_parts_is_one_parquet_delivery(drop, folder):
     deliver_parquet(drop / "a.parquet" / "part-0.parquet", 1)
     deliver_parquet(drop / "a.parquet" / "part-1.parquet", 2)
-    records = folder.records(folder.listing()).select("booking_id", "source_file")
+    records = open_all(folder).records().select("booking_id", "source_file")
     assert_same_rows(records, [(id_, "file:///drop/a.parquet") for id_ in "12"])
 
 
@@ -73,7 +79,7 @@ def test_each_parquet_file_is_read_in_its_own_types(drop, folder, prefix):
     for number, price in enumerate(prices.values()):
         columns = {"Booking_ID": [number], "price": price, "tags": [["extra"]]}
         pq.write_table(pa.table(columns), drop / f"{prefix}{number}.parquet")
-    records = folder.records(folder.listing()).selectExpr("int(booking_id)", "price")
+    records = open_all(folder).records().selectExpr("int(booking_id)", "price")
     assert_same_rows(records, enumerate(prices))
 
 
@@ -82,7 +88,8 @@ def test_parquet_without_one_flat_layout_is_broken(drop, folder):
         deliver_parquet(drop / name, 1)
     pq.write_table(pa.table({"price": ["free"]}), drop / "mixed.parquet" / "b.parquet")
     pq.write_table(pa.table({"price": [{"amount": 1}]}), drop / "nested.parquet")
-    read = folder.records(folder.listing(), receipts=True).select("source_file").distinct()
+    routed = route_records(open_all(folder), receipts=True)
+    read = routed.select("source_file").distinct()
     assert_same_rows(read, [("file:///drop/sound.parquet",)])
 
 

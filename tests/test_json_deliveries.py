@@ -3,7 +3,10 @@
 import json
 import random
 
+import pytest
+
 from bookhouse.ingest.inspection import BROKEN_FILES_TABLE, members_in_use, quarantine_broken_files
+from bookhouse.ingest.routing import route_records
 from bookhouse.sources.json_deliveries import BOOKING_MEMBERS, METADATA_MEMBERS, json_records
 from bookhouse.storage.frames import small_frame
 from bookhouse.storage.scratch import materialize
@@ -48,8 +51,19 @@ def delivery(*elements: str) -> str:
     return '{"bookings": [' + ", ".join(elements) + "]}"
 
 
-def test_broken_files_give_no_rows_and_stop_nothing(spark):
-    records = json_records(documents(spark, delivery('{"booking_id": 1}'), *BROKEN), True)
+@pytest.fixture(params=["flattened", "routed", "routed with receipts"])
+def read(request, folder):
+    """Each of the ways in which documents become rows."""
+
+    def route(files):
+        opened = folder.open_names([])._replace(json_documents=files)
+        return route_records(opened, receipts=request.param != "routed")
+
+    return json_records if request.param == "flattened" else route
+
+
+def test_broken_files_give_no_rows_and_stop_nothing(spark, read):
+    records = read(documents(spark, delivery('{"booking_id": 1}'), *BROKEN))
     assert_same_rows(records.select("source_file", "booking_id"), [("0", "1")])
 
 
@@ -124,11 +138,12 @@ def test_large_files_and_long_texts_are_read_whole(spark):
     assert_same_rows(first, [(json.dumps([name]), name)] * 2)
 
 
-def test_each_file_is_parsed_once_and_in_the_jvm(spark):
-    records = json_records(materialize(documents(spark, "{}")), receipts=True)
+def test_each_file_is_parsed_once_in_the_jvm_and_never_shuffled(spark, read):
+    records = read(materialize(documents(spark, "{}")))
     plan = physical_plan(records.where("type = 'hotel'"))
     assert plan.count("array_join") == 1
     assert "Python" not in plan
+    assert "Exchange" not in plan.partition("array_join")[0]
 
 
 def test_broken_files_are_quarantined_unchanged(spark, warehouse):

@@ -54,7 +54,7 @@ def test_every_mart_booking_gets_a_positive_price(spark, snapshot_dir):
 
 @pytest.mark.parametrize("size", ["sf0.001", "sf0.01"])
 def test_held_out_types_are_mostly_right(spark, size):
-    predictions = predict_types(stage(Snapshot(spark, sample_snapshot(size)).bookings))
+    predictions = predict_types(stage(Snapshot.of(spark, sample_snapshot(size)).bookings))
     held_out = predictions.rows.where("role = 'test'").collect()
     accuracy = statistics.fmean(row.type == row.predicted_type for row in held_out)
     assert accuracy > 0.95 and predictions.test_score == pytest.approx(accuracy)
@@ -62,7 +62,7 @@ def test_held_out_types_are_mostly_right(spark, size):
 
 @pytest.mark.parametrize("size", ["sf0.001", "sf0.01"])
 def test_held_out_prices_are_far_better_than_the_median(spark, size):
-    predictions = estimate_prices(mart_of(Snapshot(spark, sample_snapshot(size)).bookings))
+    predictions = estimate_prices(mart_of(Snapshot.of(spark, sample_snapshot(size)).bookings))
     rows = predictions.rows.collect()
     median = statistics.median(row.price for row in rows if row.role == "train")
     held_out = [row for row in rows if row.role == "test"]

@@ -115,3 +115,30 @@ def test_typed_batches_are_appended_by_name_without_nan(spark, warehouse):
     files = warehouse.bookings.read().inputFiles()
     assert append_batch(warehouse.bookings, batch.where("booking_id < 0")) == 0
     assert warehouse.bookings.read().inputFiles() == files
+
+
+@pytest.mark.parametrize("name", ["damaged.parquet", "_damaged.parquet"])
+def test_a_file_with_damaged_pages_is_set_aside_and_stops_nothing(drop, folder, warehouse, name):
+    deliver_json(drop / "a.json", booking(1))
+    deliver_parquet(drop / "b.parquet", 2)
+    # Made up for the test: the footer is sound, and the first page is overwritten.
+    sound = (drop / "b.parquet").read_bytes()
+    (drop / name).write_bytes(sound[:4] + b"\xff" * 40 + sound[44:])
+
+    loaded = [(f"/drop/{file}", "loaded", 1, 0, 0) for file in ("a.json", "b.parquet")]
+    report = load_new_files(folder, warehouse)
+    assert_same_rows(report, [*loaded, (f"/drop/{name}", "broken", 0, 0, 0)])
+    assert_same_rows(stored(warehouse, "booking_id"), "12")
+    checked = folder.check_parquet_files().selectExpr("path", "n_rows", "problem IS NULL")
+    assert_same_rows(checked, [("/drop/b.parquet", 1, True), (f"/drop/{name}", None, False)])
+
+
+def test_the_reports_of_all_loads_are_kept(spark, drop, folder, warehouse):
+    (drop / "a.json").write_text("")
+    load_new_files(folder, warehouse, loaded_at=at(1))
+    deliver_json(drop / "a.json", booking(1))
+    load_new_files(folder, warehouse, loaded_at=at(2))
+    assert_same_rows(
+        spark.table(warehouse.load_reports.sql_name),
+        [("/drop/a.json", "broken", 0, 0, 0, at(1)), ("/drop/a.json", "loaded", 1, 0, 0, at(2))],
+    )

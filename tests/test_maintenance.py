@@ -22,7 +22,7 @@ from tests.support import (
 
 
 def test_merging_in_batches_and_again_equals_a_rebuild(spark, warehouse, odd_snapshot):
-    raw = Snapshot(spark, odd_snapshot).bookings
+    raw = Snapshot.of(spark, odd_snapshot).bookings
     for batch in raw.randomSplit([1.0, 1.0, 1.0], seed=1):
         merge_into_staging(warehouse.staging, batch)
     assert merge_into_staging(warehouse.staging, raw).isEmpty()
@@ -67,7 +67,7 @@ def test_a_rollback_leaves_staging_as_if_the_loads_never_came(spark, warehouse):
 
 
 def test_compaction_does_not_change_staging(spark, odd_snapshot):
-    raw = Snapshot(spark, odd_snapshot).bookings
+    raw = Snapshot.of(spark, odd_snapshot).bookings
     assert_same_rows(stage(without_replays(raw)), stage(raw))
 
 

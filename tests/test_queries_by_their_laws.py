@@ -19,7 +19,7 @@ from tests.support import assert_same_rows, bag, groups_by_brute_force, sql_rows
 
 def test_rows_are_numbered_newest_first_and_otherwise_unchanged(spark, snapshot_dir):
     rows = number_rows_by_key(spark, snapshot_dir).collect()
-    assert_same_rows([row[:-1] for row in rows], Snapshot(spark, snapshot_dir).bookings)
+    assert_same_rows([row[:-1] for row in rows], Snapshot.of(spark, snapshot_dir).bookings)
     assert_same_rows(
         [(row.location, row.name, row.loaded_at, row.row_num) for row in rows],
         sql_rows(snapshot_dir, LOAD_TIMES_BY_VENUE),

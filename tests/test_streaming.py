@@ -7,6 +7,7 @@ from bookhouse.ingest.routing import route_records, with_routes
 from bookhouse.plans.mart import mart_of
 from bookhouse.plans.staging import stage
 from bookhouse.schemas import DUPLICATE, INVALID, RECORD_COLUMNS, VALID
+from bookhouse.sources.deliveries import file_list
 from bookhouse.streaming.ingest import watch_folder
 from bookhouse.streaming.monitors import LoadWindows, QualityAlerts
 from bookhouse.streaming.replays import DistinctRecords
@@ -39,7 +40,7 @@ def fail_and_resume(start_job):
 def assert_each_file_loaded_once(folder, warehouse):
     eligible = folder.listing().where(folder.is_eligible())
     stored = with_routes(warehouse.read_raw_tables()).dropna(subset="loaded_at")
-    expected = route_records(folder.records(eligible))
+    expected = route_records(folder.open(file_list(eligible)))
     assert_same_rows(stored.select(*expected.columns), expected)
 
 
@@ -86,7 +87,7 @@ def test_a_polling_job_loads_at_once_and_keeps_running(arrive, warehouse):
 
 
 def test_staging_and_totals_equal_a_rebuild_in_any_order(spark, warehouse, odd_snapshot):
-    raw, totals = Snapshot(spark, odd_snapshot).bookings, MartTotals(warehouse)
+    raw, totals = Snapshot.of(spark, odd_snapshot).bookings, MartTotals(warehouse)
     for arrivals in raw.randomSplit([3.0, 1.0], seed=1):
         warehouse.bookings.append(arrivals.repartition(2))
         stream = warehouse.bookings.read_stream(files_per_batch=1)

@@ -3,41 +3,51 @@
 import argparse
 import logging
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import SparkSession
 
 from bookhouse.analytics.delivered import summarise_types
 from bookhouse.ingest.loader import load_new_files
 from bookhouse.ingest.routing import NullIds
-from bookhouse.jobs import JOBS, purpose
+from bookhouse.jobs import JOBS, STREAMS, purpose
+from bookhouse.maintenance.rollback import withdraw_loads
 from bookhouse.plans.elt import run_elt
 from bookhouse.plans.models import build_models
+from bookhouse.plans.publishing import publish_if_gates_pass, refresh_mart_with_quarantine
 from bookhouse.quality.gates import GateFailed, enforce_staging_gates
 from bookhouse.sources.drop_folder import DropFolder
+from bookhouse.sources.snapshot import LiveSnapshot
 from bookhouse.storage.warehouse import Warehouse
 from bookhouse.streaming.ingest import watch_folder
 
 _OPTIONS = {
-    "folder": {"required": True, "help": "the drop folder"},
-    "warehouse": {"required": True, "help": "the warehouse location"},
+    "folder": {"help": "the drop folder"},
+    "warehouse": {"help": "the warehouse location"},
     "prefix": {"default": "", "help": "put before the layers' names in the catalog"},
     "null-ids": {
         "choices": [policy.value for policy in NullIds],
         "default": NullIds.FIRST_INVALID.value,
         "help": "which of a file's records without an id are invalid",
     },
-    "incremental": {"action": "store_true", "help": "merge into staging instead of rebuilding it"},
+    "incremental": {"action": "store_true", "help": "patch staging and the mart; do not rebuild"},
+    "quarantine": {"action": "store_true", "help": "first restage without the rows that block"},
     "layer": {"help": "build only the models of this layer"},
     "poll": {"action": "store_true", "help": "keep running and look every 30 minutes"},
-    "name": {"required": True, "choices": list(JOBS), "metavar": "JOB", "help": "see below"},
-    "snapshot": {"required": True, "help": "the folder with the snapshot's tables"},
+    "start": {"type": datetime.fromisoformat, "help": "the first load time to withdraw, in UTC"},
+    "end": {"type": datetime.fromisoformat, "help": "the first load time after it to keep"},
+    "name": {"choices": list(JOBS), "metavar": "JOB", "help": "see below"},
+    "stream": {"choices": list(STREAMS), "metavar": "STREAM", "help": "see below"},
+    "snapshot": {"help": "the folder of an exported snapshot, in place of --warehouse"},
     "output": {"help": "a new folder for the whole result as Parquet; without it, print some rows"},
     "show": {"type": int, "default": 100, "help": "how many lines to print"},
 }
 
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
-    return Warehouse(spark, args.warehouse, args.prefix)
+    warehouse = Warehouse(spark, args.warehouse, args.prefix)
+    warehouse.setup()
+    return warehouse
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -47,7 +57,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _setup(spark: SparkSession, args: argparse.Namespace) -> None:
     """Create the layers, raw tables and ledger where they are missing."""
-    _warehouse(spark, args).setup()
+    _warehouse(spark, args)
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -63,9 +73,7 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build the staging and mart models, without gates."""
-    warehouse = _warehouse(spark, args)
-    warehouse.setup()
-    build_models(warehouse, layer=args.layer)
+    build_models(_warehouse(spark, args), layer=args.layer)
 
 
 def _check(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -73,44 +81,81 @@ def _check(spark: SparkSession, args: argparse.Namespace) -> None:
     enforce_staging_gates(_warehouse(spark, args).staging.read())
 
 
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run both gates on the stored staging table, and publish the mart if they pass."""
+    warehouse = _warehouse(spark, args)
+    if args.quarantine:
+        refresh_mart_with_quarantine(warehouse, warehouse.bookings.read())
+    else:
+        publish_if_gates_pass(warehouse)
+
+
+def _rollback(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Withdraw a period of loads from staging, until the next full rebuild."""
+    warehouse = _warehouse(spark, args)
+    outcome = withdraw_loads(warehouse.staging, warehouse.bookings.read(), args.start, args.end)
+    outcome.groupBy("action").count().show()
+
+
+def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run one of the streams that follow the raw tables."""
+    STREAMS[args.stream](_warehouse(spark, args), args.poll).awaitTermination()
+
+
 def _summary(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print the booking types and the attraction count of the folder's JSON files."""
     types = summarise_types(DropFolder(spark, args.folder))
     types.orderBy("n_records", ascending=False).show(args.show, truncate=False)
 
 
+def _verify(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Read the folder's Parquet files through, and print what is wrong with the broken ones."""
+    checked = DropFolder(spark, args.folder).check_parquet_files()
+    checked.select("path", "problem").dropna().show(args.show, truncate=False)
+
+
 def _job(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run one of the named jobs on a snapshot."""
-    result = JOBS[args.name](spark, args.snapshot)
+    """Run one of the named jobs on a warehouse or an exported snapshot, without changing it."""
+    if bool(args.snapshot) == bool(args.warehouse):
+        raise SystemExit("Give either --warehouse or --snapshot.")
+    folder = DropFolder(spark, args.folder) if args.folder else None
+    source = args.snapshot or LiveSnapshot(Warehouse(spark, args.warehouse), folder)
+    result = JOBS[args.name](spark, source)
     if args.output:
         result.write.parquet(args.output)
     else:
         result.show(args.show)
 
 
+# Each command's action, its required options and its other options.
 _COMMANDS = {
-    "run": (_run, ["folder", "warehouse", "prefix", "null-ids", "incremental"]),
-    "setup": (_setup, ["warehouse", "prefix"]),
-    "load": (_load, ["folder", "warehouse", "prefix", "null-ids"]),
-    "watch": (_watch, ["folder", "warehouse", "prefix", "null-ids", "poll"]),
-    "build": (_build, ["warehouse", "prefix", "layer"]),
-    "check": (_check, ["warehouse", "prefix"]),
-    "summary": (_summary, ["folder", "show"]),
-    "job": (_job, ["name", "snapshot", "output", "show"]),
+    "run": (_run, ["folder", "warehouse"], ["prefix", "null-ids", "incremental"]),
+    "setup": (_setup, ["warehouse"], ["prefix"]),
+    "load": (_load, ["folder", "warehouse"], ["prefix", "null-ids"]),
+    "watch": (_watch, ["folder", "warehouse"], ["prefix", "null-ids", "poll"]),
+    "build": (_build, ["warehouse"], ["prefix", "layer"]),
+    "check": (_check, ["warehouse"], ["prefix"]),
+    "publish": (_publish, ["warehouse"], ["prefix", "quarantine"]),
+    "rollback": (_rollback, ["warehouse", "start", "end"], ["prefix"]),
+    "follow": (_follow, ["warehouse", "stream"], ["prefix", "poll"]),
+    "summary": (_summary, ["folder"], ["show"]),
+    "verify": (_verify, ["folder"], ["show"]),
+    "job": (_job, ["name"], ["warehouse", "folder", "snapshot", "output", "show"]),
 }
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="bookhouse")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, (action, options) in _COMMANDS.items():
+    for name, (action, required, others) in _COMMANDS.items():
         command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         command.set_defaults(action=action)
-        for option in options:
-            command.add_argument(f"--{option}", **_OPTIONS[option])
-    jobs = commands.choices["job"]
-    jobs.formatter_class = argparse.RawDescriptionHelpFormatter
-    jobs.epilog = "\n".join(f"{name:28}{purpose(job)}" for name, job in JOBS.items())
+        for option in [*required, *others]:
+            command.add_argument(f"--{option}", required=option in required, **_OPTIONS[option])
+    for name, choices in (("job", JOBS), ("follow", STREAMS)):
+        command = commands.choices[name]
+        command.formatter_class = argparse.RawDescriptionHelpFormatter
+        command.epilog = "\n".join(f"{choice:28}{purpose(job)}" for choice, job in choices.items())
     return parser
 
 

@@ -1,9 +1,8 @@
-"""The jobs that can be run by name on a snapshot."""
+"""The jobs that can be run by name. The first line of a job's docstring says what it is for."""
 
 import inspect
 from collections.abc import Callable
-
-from pyspark.sql import DataFrame, SparkSession
+from types import ModuleType
 
 from bookhouse.analytics import queries as analytics
 from bookhouse.audits import queries as audits
@@ -13,17 +12,24 @@ from bookhouse.maintenance import queries as maintenance
 from bookhouse.matching import queries as matching
 from bookhouse.plans import queries as plans
 from bookhouse.quality import queries as quality
+from bookhouse.streaming import followers
+
+
+def _public_functions(*modules: ModuleType) -> dict[str, Callable]:
+    return {
+        name: job
+        for module in modules
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
+    }
+
 
-Job = Callable[[SparkSession, str], DataFrame]
+# Each takes a session and a snapshot, and returns a DataFrame.
+JOBS = _public_functions(ingest, plans, quality, maintenance, audits, analytics, matching, learning)
 
-# Every public function of a ``queries`` module is a job, and its docstring says what it is for.
-JOBS: dict[str, Job] = {
-    name: job
-    for module in (ingest, plans, quality, maintenance, audits, analytics, matching, learning)
-    for name, job in vars(module).items()
-    if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
-}
+# Each takes a warehouse and whether to keep polling, and returns the started stream.
+STREAMS = _public_functions(followers)
 
 
-def purpose(job: Job) -> str:
+def purpose(job: Callable) -> str:
     return inspect.getdoc(job).partition("\n")[0]

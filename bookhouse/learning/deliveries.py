@@ -4,8 +4,13 @@ Each file is summed up in a few measures: its size, price and rating level, mix
 rates. A sender's normal is the median of a measure over its files. A file's distance from it is
 counted in units of how much those files scatter, widened by the chance variation of a file that
 small, so one odd record in a file of two raises no alarm.
+
+Among tiny files the median share of even a common kind of record is 0. So for shares, everything
+between the median and the mean is normal.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -67,6 +72,11 @@ def _shares() -> dict[str, Column]:
     }
 
 
+def _arcsine(share: Column) -> Column:
+    """On this scale a share of n records has the variance 1 / n, whatever its size."""
+    return 2 * F.asin(F.sqrt(share))
+
+
 def _measure(name: str, observed: Column, value: Column, chance_variance: Column) -> Column:
     """``value`` is ``observed`` on a scale on which its chance variation is known."""
     return F.struct(
@@ -86,8 +96,7 @@ def _measure_files(routed: DataFrame) -> DataFrame:
 
     def share(name: str, condition: Column) -> Column:
         observed = F.count_if(condition) / n_records
-        # On the arcsine scale a share of n records has the variance 1 / n, whatever its size.
-        return _measure(f"{name}_share", observed, 2 * F.asin(F.sqrt(observed)), 1 / n_records)
+        return _measure(f"{name}_share", observed, _arcsine(observed), 1 / n_records)
 
     measures = [
         level("size", n_records, F.log(n_records), F.lit(1)),
@@ -110,33 +119,42 @@ def _measure_files(routed: DataFrame) -> DataFrame:
 
 def _with_distances(files: DataFrame) -> DataFrame:
     """Add each file's ``distances`` from its sender's normal, for the measures that have one."""
+    values, observed = F.col("measures.value"), F.col("measures.observed")
 
-    def with_feed_medians(rows: DataFrame, **arrays: Column) -> DataFrame:
-        medians = [_median_per_measure(F.col(name)).alias(name) for name in arrays]
-        per_feed = rows.withColumns(arrays).groupBy("feed").agg(*medians)
-        return Lookup.stored(per_feed, ["feed"]).join(rows)
+    def with_feed_figures(rows: DataFrame, *aggregates: Column) -> DataFrame:
+        return Lookup.stored(rows.groupBy("feed").agg(*aggregates), ["feed"]).join(rows)
 
     def distance(measure: Column, i: Column) -> Column:
-        scatter = F.get("scatter", i) * _MAD_TO_SIGMA
-        unit = F.sqrt(scatter**2 + measure["chance_variance"])
+        value, centre = measure["value"], F.get("centre", i)
+        mean = F.when(measure["measure"].endswith("_share"), _arcsine(F.get("mean", i)))
+        below, above = F.least(centre, mean) - value, value - F.greatest(centre, mean)
+        unit = F.sqrt((F.get("scatter", i) * _MAD_TO_SIGMA) ** 2 + measure["chance_variance"])
         return F.struct(
-            (F.abs(measure["value"] - F.get("centre", i)) / unit).alias("distance"),
+            (F.greatest(below, above, F.lit(0.0)) / unit).alias("distance"),
             measure["measure"].alias("measure"),
             measure["observed"].alias("observed"),
             F.get("expected", i).alias("expected"),
         )
 
-    values = F.col("measures.value")
-    files = with_feed_medians(files, centre=values, expected=F.col("measures.observed"))
+    files = with_feed_figures(
+        files,
+        _per_measure(_median, values).alias("centre"),
+        _per_measure(_median, observed).alias("expected"),
+        _per_measure(F.avg, observed).alias("mean"),
+    )
     deviations = F.zip_with(values, "centre", lambda value, centre: F.abs(value - centre))
-    files = with_feed_medians(files, scatter=deviations)
+    files = with_feed_figures(
+        files.withColumn("deviations", deviations),
+        _per_measure(_median, F.col("deviations")).alias("scatter"),
+    )
     known = F.filter(F.transform("measures", distance), lambda one: one["distance"].isNotNull())
     return files.withColumn("distances", known)
 
 
-def _median_per_measure(values: Column) -> Column:
-    """An aggregate over arrays with one element per measure."""
-    elements = [values[i] for i in range(len(_CHANCE_VARIANCE) + len(_shares()))]
-    return F.array(
-        *[F.when(F.count(x) >= MIN_FILES, F.percentile_approx(x, 0.5, 1000)) for x in elements]
-    )
+def _median(value: Column) -> Column:
+    return F.when(F.count(value) >= MIN_FILES, F.percentile_approx(value, 0.5, 1000))
+
+
+def _per_measure(aggregate: Callable[[Column], Column], values: Column) -> Column:
+    """``aggregate`` of each element, over arrays with one element per measure."""
+    return F.array(*[aggregate(values[i]) for i in range(len(_CHANCE_VARIANCE) + len(_shares()))])

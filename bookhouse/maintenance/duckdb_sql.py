@@ -110,3 +110,23 @@ RAW_WITHOUT_REPLAYS = f"""
            source_file, count(*) AS n_copies
     FROM raw_bookings GROUP BY ALL
 """
+
+MART_IN_RIGHT_UNITS = mart(f"""
+    WITH compared AS (
+        SELECT *, median(price) FILTER (price > 0) OVER (PARTITION BY type, category) AS usual
+        FROM ({STAGED_BOOKINGS})
+    ),
+    counted AS (
+        SELECT *, count(*) FILTER (price > 0) OVER file AS n_prices,
+               count(*) FILTER (price >= 10 * usual) OVER file AS n_dear,
+               count(rating) OVER file AS n_ratings,
+               count(*) FILTER (rating > 5 AND rating <= 10) OVER file AS n_doubled,
+               n_prices >= 5 AND 5 * n_dear >= 4 * n_prices AS in_cents,
+               n_ratings >= 5 AND 5 * n_doubled >= 4 * n_ratings AS out_of_ten
+        FROM compared WINDOW file AS (PARTITION BY source_file)
+    )
+    SELECT booking_id, type, location, name, category, if(out_of_ten, rating / 2, rating) AS rating,
+           if(in_cents, (price::HUGEINT + 50) // 100, price)::BIGINT AS price, loaded_at,
+           source_file, in_cents, out_of_ten
+    FROM counted
+""")

@@ -13,8 +13,9 @@ from bookhouse.maintenance.compaction import without_replays
 from bookhouse.maintenance.merge import KEPT, merge_into_staging
 from bookhouse.maintenance.preview import preview_load
 from bookhouse.maintenance.rollback import withdraw_loads
+from bookhouse.maintenance.units import repair_units
 from bookhouse.operators.skew import join_on_keys
-from bookhouse.plans.mart import mart_of
+from bookhouse.plans.mart import apply_mart_rules, mart_of
 from bookhouse.plans.staging import stage
 from bookhouse.schemas import RECORD_COLUMNS
 from bookhouse.sources.snapshot import Snapshot, SnapshotSource
@@ -81,3 +82,10 @@ def raw_replay_compaction(spark: SparkSession, source: SnapshotSource) -> DataFr
     """A stored copy of the raw table without the repeats that reloaded files left."""
     compacted = without_replays(Snapshot.of(spark, source).bookings)
     return Warehouse.scratch(spark).store(RAW, "bookings_compacted", compacted)
+
+
+def unit_error_repair(spark: SparkSession, source: SnapshotSource) -> DataFrame:
+    """The mart with the files rescaled whose prices came in cents or ratings out of ten."""
+    staging = Warehouse.scratch(spark).staging
+    staging.replace(stage(Snapshot.of(spark, source).bookings))
+    return apply_mart_rules(repair_units(staging.read()))

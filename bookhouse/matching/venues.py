@@ -1,28 +1,32 @@
 """Resolving bookings to venues. A venue is a name at a place.
 
-Names are compared without case, accents, punctuation and pasted descriptions, and places by their
-spelling groups. A rare name one typing error away from a common one at the same place joins it.
-A booking without a place goes to the venue that has nearly all bookings of its name. All of this
-works on the distinct spellings, which are joined back to the bookings at the end.
+Names and places are compared without case, accents, punctuation and pasted descriptions. A rare
+place one typing error away from a common one joins it, and so does a rare name at the same place.
+Where the place is missing or garbled beyond that, the name's largest venue may settle it. All of
+this works on the distinct spellings, which are joined back to the bookings at the end.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bookhouse.functions.names import folded, without_description
-from bookhouse.matching.locations import preferred_spellings
 from bookhouse.operators.lookup import Lookup
 from bookhouse.operators.spelling import one_edit_links
 from bookhouse.schemas import UNKNOWN
 from bookhouse.storage.scratch import materialize
 
-# A venue is the comparable form of a name at the preferred spelling of a place.
-_VENUE_KEY = ["form", "venue_location"]
+# A venue is the comparable form of a name at the comparable form of a place.
+_VENUE_KEY = ["form", "place"]
 
-# A name counts as a typing error if it is this long and the other name is this much commoner.
-MIN_LENGTH_FOR_TYPOS = 8
+# A text counts as a typing error if it is this long and the other text is this much commoner.
+MIN_NAME_LENGTH, MIN_PLACE_LENGTH = 8, 5
 TYPO_RARITY = 10
 
+# With the venue's name to confirm it, a place may have one error in this many letters, up to three.
+LETTERS_PER_ERROR, MAX_ERRORS = 3, 3
+
 # A missing place is filled in if one venue has this share of the name's located bookings.
 MIN_SHARE_TO_INFER = 0.9
 
@@ -35,20 +39,20 @@ def resolve_venues(bookings: DataFrame) -> DataFrame:
     name is missing, or it does not settle a missing place; the venue columns are then null.
     """
     bookings = materialize(bookings.select("booking_id", "name", "location"))
-    spellings = _spellings(bookings)
-    located = materialize(_without_typos(spellings.where(F.col("venue_location").isNotNull())))
-    venues = Lookup.stored(_venues(located), _VENUE_KEY)
-
-    as_usual = F.expr("name = venue_name AND location = venue_location")
-    at_place = venues.join(located.drop("n")).withColumn(
-        "match", F.when(as_usual, "exact").otherwise("variant")
-    )
-    unlocated = spellings.where(F.col("venue_location").isNull()).drop("venue_location", "n")
-    dominant = Lookup.stored(_dominant_per_name(venues.table), ["form"])
-    by_name = dominant.join(unlocated).withColumn("match", F.lit("location_inferred"))
-
-    resolved = at_place.unionByName(by_name).select(
-        "name", "location", "venue_id", "venue_name", "venue_location", "match"
+    spellings = _corrected_spellings(bookings)
+    venues = Lookup.stored(_venues(spellings.dropna(subset="place")), _VENUE_KEY)
+    homes = Lookup.stored(_largest_per_name(venues.table), ["form"])
+
+    venue, unplaced = F.col("venue"), F.col("place").isNull()
+    dominant = F.col("home.n") / F.col("n_located") >= MIN_SHARE_TO_INFER
+    goes_home = F.when(unplaced, dominant).otherwise(_is_garbled_home())
+    as_usual = F.expr("name = venue.venue_name AND location = venue.venue_location")
+    match = F.when(unplaced, "location_inferred").when(as_usual, "exact").otherwise("variant")
+    resolved = (
+        homes.join(venues.join(spellings.drop("n", "place_n"), "left"))
+        .withColumn("venue", F.when(goes_home, F.col("home.venue")).otherwise(venue))
+        .where(venue.isNotNull())
+        .select("name", "location", "venue.*", match.alias("match"))
     )
     matched = Lookup.stored(resolved, ["name", "location"]).join(bookings, "left")
     return matched.fillna({"match": "unresolved"})
@@ -59,63 +63,85 @@ def _commonest(*columns: str) -> Column:
     return F.min(F.struct((-F.col("n")).alias("rank"), *columns, "n"))
 
 
-def _spellings(bookings: DataFrame) -> DataFrame:
-    """Each named ``(name, location)`` with its count, name ``form`` and ``venue_location``."""
-    place_form = F.nullif(folded(F.col("location")), F.lit(UNKNOWN))
-    places = preferred_spellings(bookings, place_form).select(
-        "location", F.col("preferred").alias("venue_location")
-    )
+def _corrected_spellings(bookings: DataFrame) -> DataFrame:
+    """Each named ``(name, location)`` with its count ``n``, the name's ``form`` and its place."""
     counted = materialize(
         bookings.groupBy("name", "location")
         .agg(F.count("*").alias("n"))
         .withColumn("form", folded(without_description(F.col("name"))))
     )
-    placed = Lookup.stored(places, ["location"]).join(counted.dropna(subset="form"), "left")
-    return materialize(placed)
+    placed = Lookup.stored(_places(counted), ["location"]).join(counted, "left")
+    named = placed.dropna(subset="form")
+    return materialize(_without_typos(named, "form", MIN_NAME_LENGTH, within=["place"]))
+
+
+def _places(counted: DataFrame) -> DataFrame:
+    """Each ``location`` with its ``place``, and that place's usual spelling and bookings."""
+    locations = materialize(
+        counted.groupBy("location")
+        .agg(F.sum("n").alias("n"))
+        .withColumn("place", F.nullif(folded(F.col("location")), F.lit(UNKNOWN)))
+    )
+    corrected = _without_typos(locations.dropna(subset="place"), "place", MIN_PLACE_LENGTH)
+    facts = corrected.groupBy("place").agg(
+        _commonest("location")["location"].alias("venue_location"), F.sum("n").alias("place_n")
+    )
+    return Lookup.stored(facts, ["place"]).join(corrected.drop("n"))
 
 
-def _without_typos(located: DataFrame) -> DataFrame:
-    """Replace each rare form by a much commoner one that is one edit away at the same place."""
-    forms = located.groupBy(*_VENUE_KEY).agg(F.sum("n").alias("n"))
+def _without_typos(
+    counted: DataFrame, text: str, min_length: int, within: Sequence[str] = ()
+) -> DataFrame:
+    """Replace each rare ``text`` by a much commoner one that is one edit away, in its group."""
+    key = [text, *within]
+    texts = counted.dropna(subset=key).groupBy(*key).agg(F.sum("n").alias("n"))
     # Numbers tell neighbours such as "Terminal 1" and "Terminal 2" apart.
-    numbered = forms.withColumn("digits", F.regexp_replace("form", r"\PN+", ""))
-    links = one_edit_links(numbered, "form", MIN_LENGTH_FOR_TYPOS)
-    neighbourhood = ["venue_location", "digits", "link"]
+    numbered = texts.withColumn("digits", F.regexp_replace(text, r"\PN+", ""))
+    links = one_edit_links(materialize(numbered), text, min_length)
+    neighbourhood = [*within, "digits", "link"]
     leaders = (
         links.where(F.col("n") >= TYPO_RARITY)
         .groupBy(*neighbourhood)
-        .agg(_commonest("form").alias("leader"))
+        .agg(_commonest(text).alias("leader"))
     )
     corrections = (
-        Lookup.stored(leaders, neighbourhood)
-        .join(links)
+        # Links far outnumber the texts by which Spark would size a broadcast. No link is hot: the
+        # texts that share one differ in a single letter, so the alphabet bounds their number.
+        links.join(leaders.hint("merge"), neighbourhood)
         .where(F.col("leader.n") >= F.col("n") * TYPO_RARITY)
-        .groupBy(*_VENUE_KEY)
-        .agg(F.min("leader")["form"].alias("corrected"))
+        .groupBy(*key)
+        .agg(F.min("leader")[text].alias("corrected"))
     )
-    corrected = Lookup.stored(corrections, _VENUE_KEY).join(located, "left")
-    return corrected.withColumn("form", F.coalesce("corrected", "form")).drop("corrected")
+    corrected = Lookup.stored(corrections, key).join(counted, "left")
+    return corrected.withColumn(text, F.coalesce("corrected", text)).drop("corrected")
 
 
 def _venues(located: DataFrame) -> DataFrame:
     """One row per venue, with its bookings ``n`` and named by its commonest spelling."""
-    title = without_description(F.col("name"))
-    venue_id = F.md5(F.concat_ws("|", "form", folded(F.col("venue_location"))))
+    same_venue = [*_VENUE_KEY, "venue_location", "place_n"]
+    venue = F.struct(
+        F.md5(F.concat_ws("|", *_VENUE_KEY)).alias("venue_id"),
+        _commonest("title")["title"].alias("venue_name"),
+        "venue_location",
+    )
     return (
-        located.groupBy(*_VENUE_KEY, title.alias("title"))
+        located.groupBy(*same_venue, without_description(F.col("name")).alias("title"))
         .agg(F.sum("n").alias("n"))
-        .groupBy(*_VENUE_KEY)
-        .agg(_commonest("title")["title"].alias("venue_name"), F.sum("n").alias("n"))
-        .withColumn("venue_id", venue_id)
+        .groupBy(*same_venue)
+        .agg(venue.alias("venue"), F.sum("n").alias("n"))
+        .drop("venue_location")
     )
 
 
-def _dominant_per_name(venues: DataFrame) -> DataFrame:
-    largest = _commonest("venue_location", "venue_name", "venue_id")
-    return (
-        venues.groupBy("form")
-        .agg(largest.alias("largest"), F.sum("n").alias("n_all"))
-        .where(F.col("largest.n") / F.col("n_all") >= MIN_SHARE_TO_INFER)
-        .select("form", "largest.*")
-        .drop("rank")
-    )
+def _largest_per_name(venues: DataFrame) -> DataFrame:
+    """Each name's largest venue as its ``home``, and the bookings of all its venues."""
+    home = _commonest("place", "place_n", "venue")
+    return venues.groupBy("form").agg(home.alias("home"), F.sum("n").alias("n_located"))
+
+
+def _is_garbled_home() -> Column:
+    """The row's place is far rarer than that of its name's ``home``, and nearly spelled like it."""
+    # Beyond the threshold, the distance is -1.
+    errors = F.levenshtein("place", "home.place", MAX_ERRORS)
+    near = errors.between(1, F.length("home.place") / LETTERS_PER_ERROR)
+    return (F.col("home.place_n") >= F.col("place_n") * TYPO_RARITY) & near

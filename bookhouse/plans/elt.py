@@ -15,7 +15,7 @@ from bookhouse.quality.gates import STAGING_GATES, GateFailed, Verdict, judge
 from bookhouse.sources.deliveries import Deliveries
 from bookhouse.sources.drop_folder import DropFolder
 from bookhouse.storage.warehouse import STAGING, Warehouse
-from bookhouse.streaming.staging import keep_staging_current
+from bookhouse.streaming import followers
 
 log = logging.getLogger(__name__)
 
@@ -66,7 +66,7 @@ def run_elt(
 
     def build_staging() -> int:
         if incremental:
-            keep_staging_current(target.bookings.read_stream(), target).awaitTermination()
+            followers.staging(target).awaitTermination()
             build_models(target, [SUPERSEDED_ROWS])
         else:
             build_models(target, layer=STAGING)

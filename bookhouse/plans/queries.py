@@ -23,7 +23,7 @@ from bookhouse.sources.snapshot import Snapshot, SnapshotSource
 from bookhouse.storage.catalog import Relation
 from bookhouse.storage.frames import small_frame
 from bookhouse.storage.warehouse import Warehouse
-from bookhouse.streaming.staging import keep_staging_current
+from bookhouse.streaming import followers
 
 
 def _build_from_raw(spark: SparkSession, source: SnapshotSource, *models: Model) -> DataFrame:
@@ -105,7 +105,7 @@ def elt_incremental_run(spark: SparkSession, source: SnapshotSource) -> DataFram
     """Staging, less its load times, after the next run has merged only the new load into it."""
     snapshot = Snapshot.of(spark, source)
     warehouse = snapshot.branch()
-    keep_staging_current(warehouse.bookings.read_stream(), warehouse).awaitTermination()
+    followers.staging(warehouse).awaitTermination()
     # Staging is updated whether or not a gate then stops the run, which the gate logs.
     with suppress(RunStopped):
         run_elt(spark, snapshot.folder, warehouse, incremental=True)

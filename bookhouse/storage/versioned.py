@@ -88,14 +88,15 @@ class VersionedTable(Relation):
         returned as stored, with any columns that the table lacks. Applying the same changes again
         leaves the same rows.
         """
-        if not self.key:
-            raise ValueError(f"{self.sql_name} needs a key before changes can be applied.")
-        if not self.exists():
+        if not self.key or not (self.schema or self.exists()):
+            raise ValueError(f"{self.sql_name} needs a key and a schema to take changes.")
+        # Upserts alone can serve as a table's first full version; deletions cannot.
+        if delete is not None and not self.exists():
             self.replace(self.read())
         number = self._next_number()
         deleted = F.lit(False) if delete is None else delete.eqNullSafe(True)
         marked = changes.withColumns({DELETED: deleted, "_version": F.lit(number)})
-        version = self._write(marked, number, _CHANGES)
+        version = self._write(marked, number, _CHANGES if self.exists() else _FULL)
         if self._is_due_for_folding():
             self.replace(self.read())
         else:
@@ -150,7 +151,7 @@ class VersionedTable(Relation):
         return len(sizes) >= MAX_CHANGE_SETS or (len(sizes) > 1 and sum(sizes) > full_size)
 
     def _last_per_key_sql(self, rows: str, changes: str) -> str:
-        """Those of ``rows`` that no later change replaces. Of ``changes`` only the keys are read."""
+        """Those of ``rows`` that no later change replaces. Of ``changes``, only keys are read."""
         same_key = " AND ".join(f"old.`{column}` <=> new.`{column}`" for column in self.key)
         return f"""
             SELECT * FROM {rows} old

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bookhouse.maintenance.merge import changes_for_batch
 from bookhouse.plans.mart import apply_mart_rules
-from bookhouse.schemas import TYPED_SCHEMA
+from bookhouse.schemas import BOOKING_COLUMNS, TYPED_SCHEMA
 from bookhouse.storage.scratch import cached
 from bookhouse.storage.versioned import VersionedTable
 from bookhouse.storage.warehouse import MARTS, STAGING, Warehouse
@@ -32,7 +32,7 @@ _TOTALS_SCHEMA = ", ".join(
 def upsert_batch(staging: VersionedTable, raw: DataFrame) -> None:
     """Merge one batch of raw rows. Repeating it changes nothing."""
     with changes_for_batch(staging, raw) as changes:
-        staging.apply_changes(changes)
+        staging.apply_changes(changes.select(*BOOKING_COLUMNS))
 
 
 def keep_staging_current(
@@ -73,7 +73,7 @@ class MartTotals:
             if totals.where(F.col("batch") == key).isEmpty():
                 updated = _updated_totals(totals, changes)
                 self.totals.replace(updated.withColumn("batch", F.lit(key)))
-            self.counted.apply_changes(changes)
+            self.counted.apply_changes(changes.select(*BOOKING_COLUMNS))
 
 
 def _updated_totals(totals: DataFrame, changes: DataFrame) -> DataFrame:

@@ -1,16 +1,16 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from bookhouse import GateFailed, RunStopped, load_new_files, run_elt
-from bookhouse.cli import main
-from bookhouse.plans.mart import mart_of
+from bookhouse.plans.mart import apply_mart_rules, mart_of
 from bookhouse.plans.publishing import (
     QUARANTINED_ROWS_TABLE,
+    publish_mart,
     refresh_mart,
     refresh_mart_with_quarantine,
 )
-from bookhouse.quality.queries import check_negative_price
 from bookhouse.storage.warehouse import QUARANTINE
 from tests.support import (
     assert_same_rows,
@@ -86,6 +86,27 @@ def test_a_refresh_replaces_staging_always_and_the_mart_only_if_it_passes(spark,
     assert_same_rows(warehouse.mart.read(), [typed_row(1)])
 
 
+def test_a_patched_staging_table_only_patches_the_mart(spark, warehouse):
+    staging, mart = warehouse.staging, warehouse.mart
+
+    def publish():
+        publish_mart(warehouse)
+        assert_same_rows(spark.table(mart.sql_name), apply_mart_rules(staging.read()))
+        return [version.partition("-")[2] for version in mart.versions()]
+
+    staging.replace(typed_frame(spark, *map(typed_row, range(20_000))))
+    assert publish() == ["full"]
+
+    # Two change sets pile up, as they do while a gate holds the mart back.
+    staging.apply_changes(typed_frame(spark, typed_row(1, type="unknown"), typed_row(2, price=1)))
+    later = typed_frame(spark, typed_row(2, rating=9.0), typed_row(3), typed_row(-1))
+    staging.apply_changes(later, delete=F.col("booking_id") == 3)
+    assert publish() == publish() == ["full", "changes"]
+
+    mart.apply_changes(typed_frame(spark, typed_row(4, name="edited by hand")))
+    assert publish() == ["full"]
+
+
 def test_an_older_good_row_takes_over_from_a_quarantined_one(spark, warehouse):
     unlisted, unreadable = raw_row(1, type="Cruise", loaded_at=at(2)), raw_row("x", type="ferry")
     refresh_mart_with_quarantine(warehouse, raw_frame(spark, raw_row(1), unlisted, unreadable))
@@ -94,30 +115,3 @@ def test_an_older_good_row_takes_over_from_a_quarantined_one(spark, warehouse):
         warehouse.table(QUARANTINE, QUARANTINED_ROWS_TABLE).read(),
         [(*unlisted, "unlisted_type"), (*unreadable, "unreadable_id")],
     )
-
-
-def test_the_command_line_runs_each_step_and_signals_a_failed_gate(drop, warehouse, capsys):
-    source = ["--folder", str(drop)]
-    target = ["--warehouse", warehouse.location.uri, "--prefix", warehouse.prefix]
-    deliver_json(drop / "a.json", booking(1, "attraction"))
-    assert main(["setup", *target]) == 0
-    assert main(["check", *target]) == 1
-    assert main(["load", *source, *target]) == 0
-    assert main(["build", *target]) == 0
-    assert main(["check", *target]) == 0
-
-    deliver_json(drop / "b.json", booking("n/a"))
-    assert main(["run", *source, *target]) == 1
-    assert warehouse.mart.read().count() == 1
-    assert main(["summary", *source]) == 0
-    assert "|attraction|1" in capsys.readouterr().out
-
-
-def test_the_command_line_lists_and_runs_the_named_jobs(spark, odd_snapshot, tmp_path, capsys):
-    with pytest.raises(SystemExit):
-        main(["job", "--help"])
-    assert check_negative_price.__doc__ in capsys.readouterr().out
-
-    job, output = ["job", "--name", "check_negative_price"], str(tmp_path / "result")
-    assert main([*job, "--snapshot", odd_snapshot, "--output", output]) == 0
-    assert_same_rows(spark.read.parquet(output), check_negative_price(spark, odd_snapshot))

@@ -1,9 +1,17 @@
 import pytest
 
-from bookhouse.quality.checks import WARN, AcceptedValues, RowCheck, Unique, not_null
-from bookhouse.quality.gates import ASSERTIONS, MODEL_TESTS, Gate, GateFailed
+from bookhouse.quality.checks import (
+    WARN,
+    AcceptedValues,
+    RowCheck,
+    Unique,
+    count_failures,
+    not_null,
+)
+from bookhouse.quality.gates import ASSERTIONS, MODEL_TESTS, Gate, GateFailed, judge
 from bookhouse.storage.frames import small_frame
-from tests.support import assert_same_rows, typed_frame, typed_row
+from bookhouse.storage.scratch import materialize
+from tests.support import assert_same_rows, physical_plan, typed_frame, typed_row
 
 
 def failed_checks(gate, table):
@@ -39,6 +47,15 @@ def test_what_stops_each_gate(spark, rows, model_tests, assertions):
     assert failed_checks(ASSERTIONS, staging) == assertions
 
 
+def test_gates_judged_together_share_one_shuffle_of_ids_and_keep_their_own_rules(spark):
+    staging = materialize(typed_frame(spark, *[typed_row(None)] * 2))
+    verdicts = judge(staging, [MODEL_TESTS, ASSERTIONS])
+    assert verdicts["model_tests"].failures["unique_booking_id"] == 0
+    assert verdicts["assertions"].failures["no_duplicates"] == 1
+    plan = physical_plan(count_failures(staging, [*MODEL_TESTS.checks, *ASSERTIONS.checks]))
+    assert plan.count("hashpartitioning(booking_id") == 1
+
+
 def test_warnings_are_logged(spark, caplog):
     MODEL_TESTS.enforce(typed_frame(spark, typed_row(1, rating=float("nan"))))
     assert "rating_range" in caplog.text and "not_null_rating" not in caplog.text

@@ -122,3 +122,12 @@ def test_only_files_unlike_their_senders_others_are_flagged(spark):
             ("north_unplaced", "no_location_share", True),
         ],
     )
+
+
+def test_a_kind_of_record_that_most_tiny_files_lack_is_still_normal(spark):
+    types = ["flight", "flight", "hotel"]
+    singles = [raw_row(n, type=types[n % 3], source_file=f"api_{n}") for n in range(30)]
+    larger = [raw_row(n, type=types[n % 3], source_file="api_larger") for n in range(30)]
+    scored = score_deliveries({VALID: raw_frame(spark, *singles, *larger)})
+    flagged = scored.where("unusual").select("source_file", "reasons")
+    assert_same_rows(flagged, [("api_larger", "size")])

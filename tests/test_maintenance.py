@@ -6,6 +6,7 @@ from bookhouse.maintenance.compaction import without_replays
 from bookhouse.maintenance.history import booking_versions
 from bookhouse.maintenance.merge import merge_into_staging
 from bookhouse.maintenance.rollback import withdraw_loads
+from bookhouse.maintenance.units import repair_units
 from bookhouse.plans.staging import stage
 from bookhouse.schemas import RECORD_COLUMNS
 from bookhouse.storage.files import Location
@@ -79,3 +80,21 @@ def test_only_changes_open_a_version_and_a_return_is_a_change(spark):
         versions.select("version", "price", "valid_from", "valid_to"),
         [(1, 5, at(1), at(3)), (2, 6, at(3), at(4)), (3, 5, at(4), None)],
     )
+
+
+def test_only_files_whose_values_nearly_all_agree_are_rescaled(spark, either_plan):
+    def file(name, n_rows, rating=4.5, price=100):
+        return [(name, rating, price)] * n_rows
+
+    untouched = file("usual", 40) + file("one_suite", 4) + file("one_suite", 1, 9.0, 9000)
+    untouched += file("too_few", 4, 9.0, 9000)
+    sent = file("cents", 5, price=9950) + file("cents", 1, price=0)
+    sent += file("ten", 4, 9.0) + file("ten", 1, 4.0) + file("ten", 1, None)
+    repaired = file("cents", 5) + file("cents", 1, price=0)
+    repaired += file("ten", 4) + file("ten", 1, 2.0) + file("ten", 1, None)
+    rows = [
+        typed_row(id_, source_file=name, rating=rating, price=price, category=None)
+        for id_, (name, rating, price) in enumerate(untouched + sent)
+    ]
+    result = repair_units(typed_frame(spark, *rows)).select("source_file", "rating", "price")
+    assert_same_rows(result, untouched + repaired)

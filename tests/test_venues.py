@@ -12,6 +12,8 @@ USUAL = {
     ("Terminal Rooms 1", "Southby"): 20,
     ("Terminal Rooms 2", "Southby"): 1,
     ("Brand Inn", "Southby"): 15,
+    ("Brand Inn", "Southey"): 12,
+    ("Brand Inn", "Westmere"): 1,
 }
 CAFE = ("Café Mölle", "Northport")
 OTHERS = {
@@ -20,6 +22,7 @@ OTHERS = {
     ('"Café Mölle"\n\tannex', "Northport"): (*CAFE, "variant"),
     ("Café Mölle" + DESCRIPTION, "Nortport"): (*CAFE, "variant"),
     ("Café Mölle", "Nortpor"): (*CAFE, "variant"),
+    ("Café Mölle", "Nrthprt"): (*CAFE, "variant"),
     ("Café Möle", "Northport"): (*CAFE, "variant"),
     ("Café Mölle", "unknown"): (*CAFE, "location_inferred"),
     ("café mölle", " "): (*CAFE, "location_inferred"),

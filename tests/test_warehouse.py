@@ -2,7 +2,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from bookhouse import Warehouse
+from bookhouse import LiveSnapshot, Warehouse
 from bookhouse.storage import scratch, versioned
 from bookhouse.storage.append_only import Load
 from bookhouse.storage.frames import small_frame
@@ -27,6 +27,19 @@ def test_setup_finds_the_tables_of_an_earlier_session(spark, warehouse):
     assert spark.catalog.databaseExists(f"{reopened.prefix}staging")
 
 
+def test_a_branch_carries_on_from_a_warehouse_without_copying_or_changing_it(spark, warehouse):
+    warehouse.setup()
+    warehouse.bookings.append(raw_frame(spark, raw_row(1)))
+    branch = LiveSnapshot(warehouse).branch()
+    branch.setup()
+    assert branch.bookings.read().inputFiles() == warehouse.bookings.read().inputFiles()
+    assert_holds(branch.bookings, [raw_row(1)])
+
+    branch.bookings.append(raw_frame(spark, raw_row(2)))
+    assert_holds(branch.bookings, [raw_row(1), raw_row(2)])
+    assert_holds(warehouse.bookings, [raw_row(1)])
+
+
 def test_two_warehouses_cannot_share_catalog_names(spark, warehouse, tmp_path):
     warehouse.setup()
     with pytest.raises(ValueError, match="prefix"):

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookhouse.functions.lineage import feed, run_slot, sent_at, slot_start
+from bookhouse.operators.lookup import Lookup
 from bookhouse.operators.newest import newest_per_booking
 from bookhouse.operators.skew import salted_join
 from bookhouse.plans.staging import clean
@@ -67,9 +68,16 @@ def overwrites_between_feeds(raw: DataFrame) -> DataFrame:
     Staging assumes that an id means the same booking for everyone. ``n_conflicting`` counts the
     bookings in which the other sender's newest values were lost; many suggest clashing id ranges.
     """
-    per_feed = materialize(
-        newest_per_booking(clean(raw, feed().alias("feed")).dropna(subset="booking_id"), ["feed"])
+    cleaned = clean(raw, feed().alias("feed"))
+    # Only ids and senders are shuffled to find the few bookings whose values have to be compared.
+    shared = (
+        cleaned.groupBy("booking_id")
+        .agg((F.min("feed") != F.max("feed")).alias("is_shared"))
+        .where("is_shared AND booking_id IS NOT NULL")
+        .select("booking_id")
     )
+    contested = Lookup.stored(shared, ["booking_id"]).keep(cleaned)
+    per_feed = materialize(newest_per_booking(contested, within=["feed"]))
     values = F.struct(*VALUE_COLUMNS)
     staged = newest_per_booking(per_feed).select("booking_id", "feed", values.alias("kept"))
     sent = per_feed.select("booking_id", F.col("feed").alias("overwritten"), values.alias("sent"))

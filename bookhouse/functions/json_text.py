@@ -118,11 +118,12 @@ def all_members(value: Column) -> Column:
     """The ``(key, value)`` pairs of a tagged object. Of a repeated name the last counts."""
 
     def last_of_each_name(members: Column) -> Column:
-        names = F.map_keys(members)
-        return F.filter(
-            F.map_entries(members),
+        names, pairs = F.map_keys(members), F.map_entries(members)
+        last = F.filter(
+            pairs,
             lambda pair, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), pair["key"]),
         )
+        return F.when(F.size(F.array_distinct(names)) == F.size(names), pairs).otherwise(last)
 
     return let(F.from_json(_opening_with("{", value), "map<string, string>"), last_of_each_name)
 

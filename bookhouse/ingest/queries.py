@@ -1,6 +1,6 @@
 """The loading jobs, run on the snapshot that ``source`` is or names."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from bookhouse.ingest.discovery import classify_files, waiting_files
@@ -94,8 +94,13 @@ def ingest_restart(spark: SparkSession, source: SnapshotSource) -> DataFrame:
 
     files = snapshot.folder.with_source_file(first_report.select("path"))
     waiting = Lookup.measured(files, ["source_file"])
-    before = waiting.keep(with_routes(snapshot.raw_tables)).groupBy("source_file")
-    after = waiting.keep(with_routes(warehouse.read_raw_tables())).groupBy("source_file")
+
+    def by_waiting_file(raw_tables: dict[str, DataFrame]) -> GroupedData:
+        rows = with_routes(raw_tables).select("source_file", "route", "booking_id")
+        return waiting.keep(rows).groupBy("source_file")
+
+    before = by_waiting_file(snapshot.raw_tables)
+    after = by_waiting_file(warehouse.read_raw_tables())
     valid_ids = F.count_distinct(F.when(F.col("route") == VALID, F.col("booking_id")))
     ledger = warehouse.ledger.read().groupBy(F.col("filename").alias("path"))
     return (

@@ -1,19 +1,20 @@
 """Proposing a type for bookings that the mart would drop or the gates reject.
 
-A naive Bayes model over hashed features learns in a single pass, and has the same size however
-many venues there are. The name is the best evidence; its last word ("Inn", "Bistro"), the category
-and the size of the price cover venues that were never seen with a type.
+A naive Bayes model over hashed clues has the same size however many venues there are. The name is
+the best clue; its last word ("Inn", "Bistro"), the category and the size of the price cover venues
+that were never seen with a type.
+
+The model is a table of counts from one aggregation. MLlib's would instead send a dense vector from
+every input partition to a single task per type.
 """
 
 import logging
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bookhouse.learning.holdout import TRAIN, Predictions, role, with_text_features
+from bookhouse.operators.lookup import Lookup
 from bookhouse.schemas import KNOWN_TYPES
 from bookhouse.storage.scratch import materialize
 
@@ -21,49 +22,63 @@ log = logging.getLogger(__name__)
 
 UNLABELLED = "unlabelled"
 
-# The imagined count for features never seen with a type, in total over all hash buckets.
-_PRIOR_MASS = 100.0
-
-
-def _evidence() -> Column:
-    clues = {
-        "name": F.col("name"),
-        "venue": F.concat("name", F.lit("|"), "location"),
-        "last_word": F.substring_index("name", " ", -1),
-        "category": F.col("category"),
-        "price": F.floor(F.log2("price")).cast("string"),
-    }
-    labelled = [F.concat(F.lit(f"{kind}="), clue) for kind, clue in clues.items()]
-    return F.array_compact(F.array(*labelled))
-
+_CLUES = {
+    "name": "name",
+    "venue": "name || '|' || location",
+    "last_word": "substring_index(name, ' ', -1)",
+    "category": "category",
+    "price_size": "floor(log2(price))",
+}
 
-def _fit(train: DataFrame, hash_buckets: int) -> PipelineModel:
-    types = StringIndexer(inputCol="type", outputCol="label").fit(train)
-    stages = [
-        HashingTF(inputCol="evidence", outputCol="features", numFeatures=hash_buckets),
-        NaiveBayes(smoothing=_PRIOR_MASS / hash_buckets, probabilityCol="", rawPredictionCol=""),
-        IndexToString(inputCol="prediction", outputCol="predicted_type", labels=types.labels),
-    ]
-    return Pipeline(stages=stages).fit(types.transform(train))
+# The imagined count for clues never seen with a type, in total over all hash buckets.
+_PRIOR_MASS = 100.0
 
 
 def predict_types(staging: DataFrame, hash_buckets: int = 2**18) -> Predictions:
     """Give every staged booking with an id a ``predicted_type``; the score is the accuracy."""
+
+    def bucket(kind: str) -> Column:
+        clue = F.expr(_CLUES[kind])
+        return F.when(clue.isNotNull(), F.pmod(F.hash(F.lit(kind), clue), F.lit(hash_buckets)))
+
     bookings = materialize(
         with_text_features(staging).select(
             "booking_id",
             role(F.col("type").isin(*KNOWN_TYPES), UNLABELLED).alias("role"),
             "type",
-            _evidence().alias("evidence"),
+            *[bucket(kind).alias(kind) for kind in _CLUES],
         )
     )
-    train = bookings.where(F.col("role") == TRAIN)
-    if train.isEmpty():
-        predicted = bookings.withColumn("predicted_type", F.lit(None).cast("string"))
-    else:
-        predicted = _fit(train, hash_buckets).transform(bookings)
+    counts = _count_clues(bookings.where(F.col("role") == TRAIN))
+    predicted = _with_likeliest_type(bookings, counts, _PRIOR_MASS / hash_buckets)
 
     rows = predicted.select("booking_id", "role", "type", "predicted_type")
     predictions = Predictions.scored(rows, (F.col("predicted_type") == F.col("type")).cast("int"))
     log.info("Accuracy on held-out types: %s", predictions.test_score)
     return predictions
+
+
+def _count_clues(train: DataFrame) -> Lookup:
+    """How often each ``bucket`` of clues was seen with each type, in one column per type."""
+    seen = train.select("type", F.explode(F.array(*_CLUES)).alias("bucket")).dropna()
+    per_type = [F.count_if(F.col("type") == name).alias(name) for name in KNOWN_TYPES]
+    return Lookup.stored(seen.groupBy("bucket").agg(*per_type), ["bucket"])
+
+
+def _with_likeliest_type(bookings: DataFrame, counts: Lookup, smoothing: float) -> DataFrame:
+    """Add ``predicted_type``, which is null if nothing was counted. Unseen clues play no role."""
+    sums = counts.table.agg(*map(F.sum, KNOWN_TYPES)).first()
+    totals = {name: total for name, total in zip(KNOWN_TYPES, sums, strict=True) if total}
+
+    scored = bookings.withColumns({f"{name}_odds": F.lit(float(n)) for name, n in totals.items()})
+    updated = {
+        f"{name}_odds": F.col(f"{name}_odds") * F.nvl((F.col(name) + smoothing) / n, F.lit(1.0))
+        for name, n in totals.items()
+    }
+    for kind in _CLUES:
+        with_counts = counts.join(scored.withColumnRenamed(kind, "bucket"), "left")
+        scored = with_counts.withColumns(updated).drop("bucket", *KNOWN_TYPES)
+
+    candidates = [F.struct(F.col(f"{name}_odds").alias("odds"), F.lit(name)) for name in totals]
+    likeliest = F.array_max(F.array(*candidates).cast("array<struct<odds: double, type: string>>"))
+    return scored.withColumn("predicted_type", likeliest["type"])

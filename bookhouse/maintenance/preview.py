@@ -21,6 +21,8 @@ def preview_load(routed: DataFrame, staging: DataFrame) -> DataFrame:
     ``n_staged`` counts those rows. Among them, ``n_inserted``, ``n_updated`` and ``n_deleted``
     would change the mart in that way, and ``n_blocking`` would stop the run at a gate. Raw rows
     are kept for good, so before the load is the moment to hold such a file back.
+
+    Of each id in ``staging`` only the newest row counts, so the cleaned raw rows can stand for it.
     """
     valid = routed.where(F.col("route") == VALID)
     incoming = materialize(stage(valid.withColumn("loaded_at", load_time(datetime.max))))

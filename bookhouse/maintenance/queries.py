@@ -16,7 +16,7 @@ from bookhouse.maintenance.rollback import withdraw_loads
 from bookhouse.maintenance.units import repair_units
 from bookhouse.operators.skew import join_on_keys
 from bookhouse.plans.mart import apply_mart_rules, mart_of
-from bookhouse.plans.staging import stage
+from bookhouse.plans.staging import clean, stage
 from bookhouse.schemas import RECORD_COLUMNS
 from bookhouse.sources.snapshot import Snapshot, SnapshotSource
 from bookhouse.storage.warehouse import MARTS, RAW, Warehouse
@@ -46,7 +46,7 @@ def pending_load_preview(spark: SparkSession, source: SnapshotSource) -> DataFra
     """What each waiting file would change in the mart, and whether it would stop the run."""
     snapshot = Snapshot.of(spark, source)
     waiting = waiting_files(snapshot.folder, snapshot.ledger)
-    return preview_load(route_records(snapshot.folder.open(waiting)), stage(snapshot.bookings))
+    return preview_load(route_records(snapshot.folder.open(waiting)), clean(snapshot.bookings))
 
 
 def load_rollback(

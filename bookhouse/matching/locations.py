@@ -21,11 +21,12 @@ def preferred_spellings(rows: DataFrame, form: Column | None = None) -> DataFram
     form = F.lower(F.trim("location")) if form is None else form
     counted = rows.groupBy("location").agg(F.count("*").alias("n_rows"))
     # Filtered once stored, or Spark would push the filter down and work out every row's form.
-    spellings = materialize(counted.withColumn("node", form)).where(F.col("node") != "")
-    links = one_edit_links(spellings.select("node").distinct(), "node", MIN_LENGTH_FOR_TYPOS)
+    spellings = materialize(counted.withColumn("form", form)).where(F.col("form") != "")
+    spellings = spellings.withColumn("node", F.md5("form"))
+    links = one_edit_links(spellings, "form", MIN_LENGTH_FOR_TYPOS).select("node", "link")
     commonest = F.min(F.struct(-F.col("n_rows"), "location"))["location"]
     return with_group_facts(
-        connected_groups(spellings, links),
+        connected_groups(spellings.drop("form"), links),
         commonest.alias("preferred"),
         F.count("*").alias("group_size"),
     ).select("location", "n_rows", "preferred", "group_size")

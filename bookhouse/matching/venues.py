@@ -8,7 +8,7 @@ this works on the distinct spellings, which are joined back to the bookings at t
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookhouse.functions.names import folded, without_description
@@ -94,23 +94,25 @@ def _without_typos(
 ) -> DataFrame:
     """Replace each rare ``text`` by a much commoner one that is one edit away, in its group."""
     key = [text, *within]
-    texts = counted.dropna(subset=key).groupBy(*key).agg(F.sum("n").alias("n"))
-    # Numbers tell neighbours such as "Terminal 1" and "Terminal 2" apart.
-    numbered = texts.withColumn("digits", F.regexp_replace(text, r"\PN+", ""))
-    links = one_edit_links(materialize(numbered), text, min_length)
-    neighbourhood = [*within, "digits", "link"]
-    leaders = (
-        links.where(F.col("n") >= TYPO_RARITY)
-        .groupBy(*neighbourhood)
-        .agg(_commonest(text).alias("leader"))
+    texts = materialize(
+        counted.dropna(subset=key)
+        .groupBy(*key)
+        .agg(F.sum("n").alias("n"))
+        .withColumn("id", F.md5(F.concat_ws("|", *key)))
+        # Numbers tell neighbours such as "Terminal 1" and "Terminal 2" apart.
+        .withColumn("digits", F.regexp_replace(text, r"\PN+", ""))
     )
+    # No link is hot: the texts that share one differ in one letter, so the alphabet bounds them.
+    neighbours = Window.partitionBy(*within, "digits", "link")
     corrections = (
-        # Links far outnumber the texts by which Spark would size a broadcast. No link is hot: the
-        # texts that share one differ in a single letter, so the alphabet bounds their number.
-        links.join(leaders.hint("merge"), neighbourhood)
+        one_edit_links(texts, text, min_length)
+        .select("id", "n", _commonest("id").over(neighbours).alias("leader"))
         .where(F.col("leader.n") >= F.col("n") * TYPO_RARITY)
-        .groupBy(*key)
-        .agg(F.min("leader")[text].alias("corrected"))
+        .groupBy("id")
+        .agg(F.min("leader")["id"].alias("leader"))
+        .join(texts.select("id", text).toDF("leader", "corrected"), "leader")
+        .join(texts, "id")
+        .select(*key, "corrected")
     )
     corrected = Lookup.stored(corrections, key).join(counted, "left")
     return corrected.withColumn(text, F.coalesce("corrected", text)).drop("corrected")

@@ -11,8 +11,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from bookhouse.operators.skew import find_hot_keys, join_on_keys
-from bookhouse.settings import shuffle_partitions
+from bookhouse.operators.skew import find_hot_keys, hot_key_pieces, join_on_keys
 from bookhouse.storage.scratch import materialize
 
 
@@ -36,7 +35,7 @@ class OrderedGroups:
             rows.where(hot.contain(keys))
             # The input partition lets a slice end in the middle of a long run of ties.
             .withColumn("_slice", F.spark_partition_id())
-            .repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order, "_slice")
+            .repartitionByRange(hot_key_pieces(rows.sparkSession), *keys, *order, "_slice")
             .withColumn("_slice", F.spark_partition_id())
         )
         # Range boundaries come from a sample, so the slices are pinned before they are read twice.
@@ -89,8 +88,8 @@ class OrderedGroups:
         return Window.partitionBy(*self.keys).orderBy("_slice")
 
     def _with_carry(self, rows: DataFrame, per_slice: DataFrame, carry: Column) -> DataFrame:
-        # Slices and hot keys are each bounded by the number of shuffle partitions, and in range
-        # order they form fewer combinations than their sum.
+        # The numbers of slices and hot keys follow from the session's settings, not from the data,
+        # and in range order they form fewer combinations than their sum.
         carried = per_slice.select(*self.keys, "_slice", carry.alias("_carry"))
         return join_on_keys(rows, F.broadcast(carried), [*self.keys, "_slice"])
 

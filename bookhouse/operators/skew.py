@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookhouse.settings import hot_key_rows, shuffle_partitions
@@ -12,6 +12,9 @@ from bookhouse.settings import hot_key_rows, shuffle_partitions
 # Key sizes are estimated from a sample in which the smallest hot key shows up this often.
 _SIGHTINGS_PER_HOT_KEY = 200
 
+# Pieces are dealt to tasks by their hash, which comes out uneven if there are only a few.
+_MIN_PIECES = 32
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -23,7 +26,14 @@ class HotKeys:
         return bool(self.hashes)
 
     def contain(self, keys: Sequence[str]) -> Column:
-        return F.xxhash64(*keys).isin(*self.hashes) if self else F.lit(False)
+        # As SQL text, since ``isin`` would call into the JVM for each of thousands of values.
+        key, listed = ", ".join(f"`{name}`" for name in keys), ", ".join(map(str, self.hashes))
+        return F.expr(f"xxhash64({key}) IN ({listed})") if self else F.lit(False)
+
+
+def hot_key_pieces(spark: SparkSession) -> int:
+    """Into how many pieces the rows of hot keys are cut."""
+    return max(shuffle_partitions(spark), _MIN_PIECES)
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], max_rows: float = math.inf) -> HotKeys:
@@ -68,13 +78,14 @@ def salted_join(
     """:func:`join_on_keys` for ``rows`` that may crowd on a few keys.
 
     The rows of a hot key are dealt over all tasks, and only their partners in ``other`` are
-    copied to each. The salt is a row's input partition: it parts identical rows, and it is the
-    same when a lost task is run again. Unless ``hot`` is given, the keys are sized first.
+    copied to each. The salt comes from a row's content and, to part identical rows, its input
+    partition; both are the same when a lost task is run again. Unless ``hot`` is given, the keys
+    are sized first.
     """
     hot = find_hot_keys(rows, keys) if hot is None else hot
     if not hot:
         return join_on_keys(rows, other, keys, how)
-    n_salts = F.when(hot.contain(keys), shuffle_partitions(rows.sparkSession)).otherwise(1)
-    salted = rows.withColumn("_salt", F.spark_partition_id() % n_salts)
+    n_salts = F.when(hot.contain(keys), hot_key_pieces(rows.sparkSession)).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.hash("*", F.spark_partition_id()), n_salts))
     copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return join_on_keys(salted, copied, [*keys, "_salt"], how).drop("_salt")

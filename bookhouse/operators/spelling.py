@@ -1,24 +1,39 @@
 """Linking texts that are one typing error apart, without comparing texts with each other."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Gaps are placed within blocks of this many code points. What lies outside a block is digested
+# once for all its gaps, so that a long text is not read again for every one of them.
+BLOCK_LENGTH = 256
+
 
 def one_edit_links(nodes: DataFrame, text: str, min_length: int) -> DataFrame:
-    """Give each ``node`` links that it shares with exactly the texts within one edit of its own.
+    """Give each row links that it shares with exactly the texts within one edit of its own.
 
     A link is the text with a gap, either in place of one code point or between two. Two texts
     have a link in common precisely when they are equal or differ by one insertion, deletion or
-    replacement. Links are 128-bit digests, so long texts do not swell the shuffle. Texts shorter
-    than ``min_length`` get none.
+    replacement. Texts shorter than ``min_length`` get none.
+
+    Links are 128-bit digests, two for each code point. Drop the text before shuffling them.
     """
-    whole, gap, width = F.col(text), F.col("_gap"), F.col("_width")
-    around_gap = [F.left(whole, gap), F.substr(whole, gap + width + 1)]
-    link = F.struct(*[F.xxhash64(F.lit(half), *around_gap).alias(half) for half in ("low", "high")])
+    whole, start, width, block = F.col(text), F.col("_start"), F.col("_width"), F.col("_block")
+    span = BLOCK_LENGTH + width
+
+    def link(gap: Column) -> Column:
+        return _digest(F.col("_outside"), F.left(block, gap), F.substr(block, gap + width + 1))
+
+    starts = F.sequence(F.lit(0), F.length(whole) - width, F.lit(BLOCK_LENGTH))
+    gaps = F.sequence(F.lit(0), F.least(F.length(block) - width, F.lit(BLOCK_LENGTH - 1)))
     return (
-        nodes.where(F.length(whole) >= min_length)
-        .withColumn("_gap", F.explode(F.sequence(F.lit(0), F.length(whole))))
+        nodes.where(F.length(whole) >= max(min_length, 1))
         .withColumn("_width", F.explode(F.lit([0, 1])))
-        .where(gap + width <= F.length(whole))
-        .select(*nodes.columns, link.alias("link"))
+        .withColumn("_start", F.explode(starts))
+        .withColumn("_block", F.substr(whole, start + 1, span))
+        .withColumn("_outside", _digest(F.left(whole, start), F.substr(whole, start + span + 1)))
+        .select(*nodes.columns, F.explode(F.transform(gaps, link)).alias("link"))
     )
+
+
+def _digest(*parts: Column) -> Column:
+    return F.struct(*[F.xxhash64(F.lit(half), *parts).alias(half) for half in ("low", "high")])

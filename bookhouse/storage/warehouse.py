@@ -39,6 +39,7 @@ class Warehouse:
 
     ``history`` names, for any of the raw tables and the ledger, Parquet data elsewhere that the
     table starts with. It is read in place, so a warehouse can carry on from another without a copy.
+    Give it each time the warehouse is opened.
     """
 
     def __init__(

@@ -4,9 +4,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from bookhouse import DropFolder, read_delivery
+from bookhouse import DropFolder, LiveSnapshot, read_delivery
 from bookhouse.analytics.delivered import list_attractions, summarise_types
 from bookhouse.ingest.discovery import classify_files
+from bookhouse.ingest.queries import read_json_bookings, read_parquet_bookings
 from bookhouse.ingest.routing import route_records
 from bookhouse.schemas import LEDGER_SCHEMA
 from bookhouse.sources.deliveries import file_list
@@ -108,3 +109,13 @@ def test_summary_takes_the_json_files_as_delivered(drop, folder):
     expected = [("attraction", 2, 2), ("ATTRACTION", 1, 2), (None, 1, 2)]
     assert_same_rows(summarise_types(folder), expected)
     assert_same_rows(list_attractions(folder), [("Blue Inn", "Northport"), (None, "Northport")])
+
+
+def test_the_reading_jobs_take_real_files_and_pass_over_broken_ones(spark, drop, folder, warehouse):
+    deliver_json(drop / "a.json", booking(1))
+    deliver_parquet(drop / "b.parquet", 2)
+    for name in ("blank.json", "blank.parquet"):
+        (drop / name).write_text("")
+    live = LiveSnapshot(warehouse, folder)
+    assert_same_rows(read_json_bookings(spark, live).select("price"), [("100",)])
+    assert_same_rows(read_parquet_bookings(spark, live).select("price"), [("200.0",)])

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from bookhouse.operators import skew
+from bookhouse.operators import skew, spelling
 from bookhouse.operators.components import connected_groups
 from bookhouse.operators.first_rows import flag_first
 from bookhouse.operators.lookup import Lookup
@@ -48,6 +48,13 @@ def test_identical_rows_of_one_key_are_spread_over_tasks(spark, hot_keys, operat
     assert largest_task_share(spark, lambda: operator(copies)) < 0.45
 
 
+def test_a_salted_join_spreads_a_key_that_comes_from_one_partition(spark, hot_keys):
+    first_of_two = spark.range(12_800, numPartitions=2).where("id < 6400")
+    rows = first_of_two.selectExpr("id", "id div 9999 AS key")
+    counts = rows.groupBy("key").count()
+    assert largest_task_share(spark, lambda: skew.salted_join(rows, counts, ["key"])) < 0.3
+
+
 def test_the_list_of_hot_keys_is_bounded(spark, hot_keys):
     rows = spark.range(1000).selectExpr("if(id < 300, -1, id % 50) AS key")
     hot = skew.find_hot_keys(rows, ["key"])
@@ -139,7 +146,9 @@ def test_groups_of_long_chains_hubs_and_loners(spark, either_plan):
     assert {node: found[label] for node, label in labels.items()} == expected
 
 
-def test_links_are_shared_by_exactly_the_texts_within_one_edit(spark):
+@pytest.mark.parametrize("block", [1, 2, 3, spelling.BLOCK_LENGTH])
+def test_links_are_shared_by_exactly_the_texts_within_one_edit(spark, monkeypatch, block):
+    monkeypatch.setattr(spelling, "BLOCK_LENGTH", block)
     texts = ["".join(letters) for n in (1, 2, 3, 4) for letters in product("1:🌴", repeat=n)]
     sharing = defaultdict(set)
     for text, link in one_edit_links(small_frame(spark, zip(texts), "t string"), "t", 2).collect():
@@ -149,6 +158,14 @@ def test_links_are_shared_by_exactly_the_texts_within_one_edit(spark):
     assert found == {pair for pair in combinations(long_enough, 2) if within_one_edit(*pair)}
 
 
+def test_long_texts_are_linked_by_their_whole_length(spark):
+    text = "".join(random.Random(0).choices("abcdé", k=50_000))
+    variants = [text, text[:-1], text[:30_000] + "X" + text[30_000:], text[:-2] + "YY"]
+    links = one_edit_links(small_frame(spark, enumerate(variants), "id int, t string"), "t", 5)
+    shared = links.groupBy("link").agg(F.min("id").alias("a"), F.max("id").alias("b"))
+    assert_same_rows(shared.where("a < b").select("a", "b").distinct(), [(0, 1), (0, 2)])
+
+
 def test_similar_sets_equal_brute_force(spark, either_plan):
     draw = random.Random(0)
     sets = {"tiny": {0, 1}, "tiny copy": {0, 1}}

@@ -14,7 +14,6 @@ from bookhouse.maintenance.merge import KEPT, merge_into_staging
 from bookhouse.maintenance.preview import preview_load
 from bookhouse.maintenance.rollback import withdraw_loads
 from bookhouse.maintenance.units import repair_units
-from bookhouse.operators.skew import join_on_keys
 from bookhouse.plans.mart import apply_mart_rules, mart_of
 from bookhouse.plans.staging import clean, stage
 from bookhouse.schemas import RECORD_COLUMNS
@@ -27,8 +26,8 @@ def staging_incremental_merge(spark: SparkSession, source: SnapshotSource) -> Da
     snapshot = Snapshot.of(spark, source)
     staging = Warehouse.scratch(spark).staging
     staging.replace(snapshot.staging)
-    actions = merge_into_staging(staging, snapshot.bookings).select("booking_id", "action")
-    return join_on_keys(staging.read(), actions, ["booking_id"], "left").fillna({"action": KEPT})
+    merge_into_staging(staging, snapshot.bookings)
+    return staging.read_with("action string").fillna({"action": KEPT})
 
 
 def mart_change_feed(

@@ -54,8 +54,8 @@ def run_elt(
     published mart as it was.
 
     An ``incremental`` run leaves the same rows, but reads only the raw files that no earlier such
-    run has seen, and writes only the bookings that they change in staging and in the mart. Use it
-    once the raw history is too long to rebuild every half hour.
+    run has seen, and writes to staging only the bookings that they change. Use it once the raw
+    history is too long to rebuild every half hour.
     """
     source = folder if isinstance(folder, Deliveries) else DropFolder(spark, folder)
     target = warehouse if isinstance(warehouse, Warehouse) else Warehouse(spark, warehouse)

@@ -20,7 +20,8 @@ def publish_mart(warehouse: Warehouse) -> None:
     """Bring the mart level with the stored staging table, which must have passed the gates.
 
     If staging was only patched since the mart was last published from it, just those bookings are
-    patched in the mart. In every other case the mart is replaced in full.
+    patched in the mart, as long as its readers then need no shuffle. In every other case the mart
+    is replaced in full.
     """
     staging, mart = warehouse.staging, warehouse.mart
     notes = Location(warehouse.spark, warehouse.checkpoint("mart"))
@@ -31,13 +32,15 @@ def publish_mart(warehouse: Warehouse) -> None:
 
     versions = staging.versions()
     published = [version for version in versions if mart.exists() and note(version).exists()]
-    if not published:
-        build_models(warehouse, layer=MARTS)
-    elif pending := [version for version in versions if version > published[-1]]:
+    pending = [version for version in versions if version > max(published, default="")]
+    if not pending:
+        return
+    if published and staging.has_few_changes():
         leaves_mart = F.col(DELETED) | ~in_mart(F.col("type"))
         mart.apply_changes(with_mart_values(staging.net_changes(pending)), delete=leaves_mart)
-    if versions and versions[-1] not in published:
-        note(versions[-1]).make_empty_file()
+    else:
+        build_models(warehouse, layer=MARTS)
+    note(pending[-1]).make_empty_file()
 
 
 def publish_if_gates_pass(warehouse: Warehouse) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 HOT_KEY_ROWS = "spark.bookhouse.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 
-# A table is broadcast only after it was measured at no more than this, uncompressed.
+# A table is broadcast only after it was measured at no more than this.
 MAX_BROADCAST_BYTES = "spark.bookhouse.maxBroadcastBytes"
 DEFAULT_MAX_BROADCAST_BYTES = 16 * 2**20
 

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from bookhouse.settings import max_broadcast_bytes
 from bookhouse.storage.catalog import Layer, Relation
 from bookhouse.storage.frames import small_frame
 
@@ -53,27 +54,27 @@ class VersionedTable(Relation):
     def exists(self) -> bool:
         return bool(self.versions())
 
+    def has_few_changes(self) -> bool:
+        """The pending change sets are small enough to broadcast, so reading takes no shuffle."""
+        return sum(map(self._size, self.versions()[1:])) <= max_broadcast_bytes(self.spark)
+
     def read(self) -> DataFrame:
         """The table as it stands now. Later writes do not affect the returned frame."""
-        return self.read_part(lambda rows: rows)
+        return self._read(self._schema())
 
     def read_part(self, choose_keys: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """The rows that ``choose_keys`` keeps, chosen by key before any change set is overlaid."""
-        versions = self.versions()
-        if not versions:
-            return small_frame(self.spark, [], self._schema())
-        full, *change_sets = versions
-        stored = choose_keys(self.spark.read.schema(self._schema()).parquet(self._uri(full)))
-        if not change_sets:
-            return stored
-        changes = choose_keys(self._read_change_sets(change_sets))
-        query = self._overlay_sql("{stored}", "{changes}")
-        return self.spark.sql(query, stored=stored, changes=changes)
+        return self._read(self._schema(), choose_keys)
+
+    def read_with(self, extra_schema: str) -> DataFrame:
+        """The table with further columns that pending changes came with; null for other rows."""
+        return self._read(f"{self._schema()}, {extra_schema}")
 
     def net_changes(self, change_sets: Sequence[str]) -> DataFrame:
         """The last change to each key within some of the :meth:`versions`, with ``_deleted``."""
+        changes = self._read_change_sets(change_sets, self._schema())
         query = self._last_per_key_sql("{changes}", "{changes}")
-        return self.spark.sql(query, changes=self._read_change_sets(change_sets)).drop("_version")
+        return self.spark.sql(query, changes=changes).drop("_version")
 
     def replace(self, rows: DataFrame) -> None:
         """Replace all rows. ``rows`` may be derived from this table."""
@@ -109,7 +110,8 @@ class VersionedTable(Relation):
         if len(versions) > 1:
             stored = f"parquet.`{self._uri(versions[0])}`"
             change_sets = self._uri("{" + ",".join(versions[1:]) + "}")
-            self._list_as_view(self._overlay_sql(stored, f"parquet.`{change_sets}`"))
+            changes = f"parquet.`{change_sets}`"
+            self._list_as_view(self._overlay_sql(stored, changes, self._schema(), versions[-1]))
         elif versions:
             self._list_as_table(self._uri(versions[0]), self.read().schema.toDDL())
 
@@ -133,12 +135,26 @@ class VersionedTable(Relation):
             raise FileNotFoundError(f"{self.sql_name} is not built at {self.location.uri}.")
         return self.spark.read.parquet(self._uri(self.versions()[0])).schema.toDDL()
 
-    def _read_change_sets(self, change_sets: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self._schema()}, {DELETED} boolean, _version int")
+    def _read(
+        self, schema: str, choose_keys: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        versions = self.versions()
+        if not versions:
+            return small_frame(self.spark, [], schema)
+        full, *change_sets = versions
+        stored = choose_keys(self.spark.read.schema(schema).parquet(self._uri(full)))
+        if not change_sets:
+            return stored
+        changes = choose_keys(self._read_change_sets(change_sets, schema))
+        query = self._overlay_sql("{stored}", "{changes}", schema, versions[-1])
+        return self.spark.sql(query, stored=stored, changes=changes)
+
+    def _read_change_sets(self, change_sets: Sequence[str], schema: str) -> DataFrame:
+        reader = self.spark.read.schema(f"{schema}, {DELETED} boolean, _version int")
         return reader.parquet(*map(self._uri, change_sets))
 
     def _next_number(self) -> int:
-        return 1 + max((int(name.partition("-")[0]) for name in self._names()), default=0)
+        return 1 + max(map(_number, self._names()), default=0)
 
     def _write(self, rows: DataFrame, number: int, kind: str) -> str:
         version = f"{number:08d}{kind}"
@@ -146,23 +162,37 @@ class VersionedTable(Relation):
         (self.location / (version + _DONE)).make_empty_file()
         return version
 
+    def _size(self, version: str) -> int:
+        return (self.location / version).size_bytes()
+
     def _is_due_for_folding(self) -> bool:
-        full_size, *sizes = [(self.location / version).size_bytes() for version in self.versions()]
+        full_size, *sizes = map(self._size, self.versions())
         return len(sizes) >= MAX_CHANGE_SETS or (len(sizes) > 1 and sum(sizes) > full_size)
 
     def _last_per_key_sql(self, rows: str, changes: str) -> str:
         """Those of ``rows`` that no later change replaces. Of ``changes``, only keys are read."""
         same_key = " AND ".join(f"old.`{column}` <=> new.`{column}`" for column in self.key)
+        strategy = "BROADCAST" if self.has_few_changes() else "MERGE"
         return f"""
-            SELECT * FROM {rows} old
+            SELECT /*+ {strategy}(new) */ * FROM {rows} old
             ANTI JOIN {changes} new ON {same_key} AND new._version > old._version
         """
 
-    def _overlay_sql(self, stored: str, changes: str) -> str:
-        columns = ", ".join(f"`{name}`" for name in StructType.fromDDL(self._schema()).names)
-        every_version = f"""(
+    def _overlay_sql(self, stored: str, changes: str, schema: str, newest: str) -> str:
+        """The rows that stand. Those of the ``newest`` change set do so without any join."""
+        columns = ", ".join(f"`{name}`" for name in StructType.fromDDL(schema).names)
+        upserts = f"FROM {changes} WHERE NOT {DELETED}"
+        older = f"""(
             SELECT {columns}, 0 AS _version FROM {stored}
             UNION ALL
-            SELECT {columns}, _version FROM {changes} WHERE NOT {DELETED}
+            SELECT {columns}, _version {upserts} AND _version < {_number(newest)}
         )"""
-        return f"SELECT {columns} FROM ({self._last_per_key_sql(every_version, changes)})"
+        return f"""
+            SELECT {columns} FROM ({self._last_per_key_sql(older, changes)})
+            UNION ALL
+            SELECT {columns} {upserts} AND _version = {_number(newest)}
+        """
+
+
+def _number(version: str) -> int:
+    return int(version.partition("-")[0])

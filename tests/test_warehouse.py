@@ -3,10 +3,18 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from bookhouse import LiveSnapshot, Warehouse
+from bookhouse.settings import MAX_BROADCAST_BYTES, session_settings
 from bookhouse.storage import scratch, versioned
 from bookhouse.storage.append_only import Load
 from bookhouse.storage.frames import small_frame
-from tests.support import assert_same_rows, raw_frame, raw_row, typed_frame, typed_row
+from tests.support import (
+    assert_same_rows,
+    physical_plan,
+    raw_frame,
+    raw_row,
+    typed_frame,
+    typed_row,
+)
 
 
 def assert_holds(table, rows):
@@ -90,6 +98,16 @@ def test_small_changes_are_overlaid_and_later_folded_in(spark, tmp_path, monkeyp
     assert table.kind() == "table" and not first_files & set(table.read().inputFiles())
 
 
+@pytest.mark.parametrize("limit, join", [(2**20, "BroadcastHashJoin"), (0, "SortMergeJoin")])
+def test_changes_are_broadcast_only_within_the_limit(spark, warehouse, limit, join):
+    warehouse.staging.replace(typed_frame(spark, typed_row(1), typed_row(2)))
+    with session_settings(spark, {MAX_BROADCAST_BYTES: limit}):
+        warehouse.staging.apply_changes(typed_frame(spark, typed_row(2, price=5)))
+        for rows in (warehouse.staging.read(), spark.table(warehouse.staging.sql_name)):
+            assert join in physical_plan(rows)
+            assert_same_rows(rows, [typed_row(1), typed_row(2, price=5)])
+
+
 def test_scratch_space_lies_in_the_shared_folder(spark):
     (file, *_) = scratch.materialize(spark.range(1)).inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in file

@@ -56,6 +56,7 @@ def distinct_bookings_by_day(raw: DataFrame) -> DataFrame:
         # A union estimates from the registers alone, regardless of the order that ids came in.
         return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
 
+    # The window sees one row per calendar day.
     so_far = Window.orderBy("load_date").rowsBetween(Window.unboundedPreceding, 0)
     return (
         raw.select(load_date().alias("load_date"), parse_integer("booking_id").alias("id"))

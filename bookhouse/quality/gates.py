@@ -76,6 +76,7 @@ class Verdict:
             failure = GateFailed(self.gate.name, failed)
             log.error("%s", failure)
             raise failure
+        log.info("Gate %s passed.", self.gate.name)
 
 
 def judge(table: DataFrame, gates: Sequence[Gate]) -> dict[str, Verdict]:

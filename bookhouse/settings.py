@@ -28,10 +28,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def session_with(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
     """A session like ``spark`` but for ``settings``, for work that outlasts a ``with`` block."""
-    session = spark.newSession()
-    for name, value in {**spark.conf.getAll, **settings}.items():
-        if session.conf.get(name, None) != str(value):
-            session.conf.set(name, str(value))
+    # A new session could not be given settings such as the shared folder, so this one is cloned.
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in settings.items():
+        session.conf.set(name, str(value))
     return session
 
 

@@ -8,6 +8,7 @@ import re
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from bookhouse.storage.files import Location
 
@@ -82,7 +83,7 @@ class Relation:
         """Point the name at Parquet files. The table is external: the catalog owns no data."""
         self.layer.create()
         kind = self.kind()
-        if kind == TABLE and self.spark.table(self.sql_name).schema.toDDL() == schema:
+        if kind == TABLE and self.spark.table(self.sql_name).schema == StructType.fromDDL(schema):
             self.spark.sql(f"ALTER TABLE {self.sql_name} SET LOCATION {_literal(path)}")
             return
         if kind:

@@ -12,7 +12,7 @@ write a table.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -78,9 +78,9 @@ class VersionedTable(Relation):
 
     def replace(self, rows: DataFrame) -> None:
         """Replace all rows. ``rows`` may be derived from this table."""
-        version = self._write(rows, self._next_number(), _FULL)
+        self._finish(self._write(rows, _FULL))
         self.schema = rows.schema.toNullable().toDDL()
-        self._list_as_table(self._uri(version), self.schema)
+        self.publish()
 
     def apply_changes(self, changes: DataFrame, delete: Column | None = None) -> DataFrame:
         """Upsert ``changes``, which has one row per key, or delete the key where ``delete`` holds.
@@ -91,13 +91,12 @@ class VersionedTable(Relation):
         """
         if not self.key or not (self.schema or self.exists()):
             raise ValueError(f"{self.sql_name} needs a key and a schema to take changes.")
-        # Upserts alone can serve as a table's first full version; deletions cannot.
-        if delete is not None and not self.exists():
-            self.replace(self.read())
-        number = self._next_number()
-        deleted = F.lit(False) if delete is None else delete.eqNullSafe(True)
-        marked = changes.withColumns({DELETED: deleted, "_version": F.lit(number)})
-        version = self._write(marked, number, _CHANGES if self.exists() else _FULL)
+        if self.exists() or delete is not None:
+            version = self._add_change_set(changes, F.lit(False) if delete is None else delete)
+        else:
+            # Upserts alone can serve as a table's first full version.
+            version = self._write(changes, _FULL)
+            self._finish(version)
         if self._is_due_for_folding():
             self.replace(self.read())
         else:
@@ -113,7 +112,7 @@ class VersionedTable(Relation):
             changes = f"parquet.`{change_sets}`"
             self._list_as_view(self._overlay_sql(stored, changes, self._schema(), versions[-1]))
         elif versions:
-            self._list_as_table(self._uri(versions[0]), self.read().schema.toDDL())
+            self._list_as_table(self._uri(versions[0]), self._schema())
 
     def superseded(self) -> list[str]:
         """Paths that are no longer part of the table, for a retention job to expire."""
@@ -156,10 +155,24 @@ class VersionedTable(Relation):
     def _next_number(self) -> int:
         return 1 + max(map(_number, self._names()), default=0)
 
-    def _write(self, rows: DataFrame, number: int, kind: str) -> str:
-        version = f"{number:08d}{kind}"
+    def _write(self, rows: DataFrame, kind: str) -> str:
+        version = f"{self._next_number():08d}{kind}"
         rows.write.parquet(self._uri(version))
+        return version
+
+    def _finish(self, version: str) -> None:
         (self.location / (version + _DONE)).make_empty_file()
+
+    def _add_change_set(self, changes: DataFrame, delete: Column) -> str:
+        """Write a change set. One without rows is left unfinished, so readers never pay for it."""
+        if not self.exists():
+            self.replace(self.read())
+        marks = {DELETED: delete.eqNullSafe(True), "_version": F.lit(self._next_number())}
+        written = Observation()
+        counted = changes.withColumns(marks).observe(written, F.count("*").alias("n_rows"))
+        version = self._write(counted, _CHANGES)
+        if written.get["n_rows"]:
+            self._finish(version)
         return version
 
     def _size(self, version: str) -> int:

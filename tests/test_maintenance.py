@@ -26,7 +26,9 @@ def test_merging_in_batches_and_again_equals_a_rebuild(spark, warehouse, odd_sna
     raw = Snapshot.of(spark, odd_snapshot).bookings
     for batch in raw.randomSplit([1.0, 1.0, 1.0], seed=1):
         merge_into_staging(warehouse.staging, batch)
+    versions = warehouse.staging.versions()
     assert merge_into_staging(warehouse.staging, raw).isEmpty()
+    assert warehouse.staging.versions() == versions
     assert_same_rows(warehouse.staging.read(), stage(raw))
 
 

@@ -1,9 +1,10 @@
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from bookhouse import LiveSnapshot, Warehouse
-from bookhouse.settings import MAX_BROADCAST_BYTES, session_settings
+from bookhouse.settings import MAX_BROADCAST_BYTES, session_settings, session_with
 from bookhouse.storage import scratch, versioned
 from bookhouse.storage.append_only import Load
 from bookhouse.storage.frames import small_frame
@@ -113,6 +114,14 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+def test_a_derived_session_keeps_the_shared_folder_of_its_parent(spark, tmp_path):
+    own_folder = {scratch.CHECKPOINT_DIR: str(tmp_path)}
+    parent = SparkSession(spark.sparkContext, spark._jsparkSession.newSession(), own_folder)
+    derived = session_with(parent, {MAX_BROADCAST_BYTES: 1})
+    assert scratch.scratch_path(derived, "rows").startswith(str(tmp_path))
+    assert parent.conf.get(MAX_BROADCAST_BYTES, None) is None
+
+
 def test_a_cluster_must_name_a_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(scratch, "CHECKPOINT_DIR", "spark.bookhouse.neverSet")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

@@ -1,26 +1,28 @@
 """Connected components by repeated contraction.
 
-In each pass the nodes are put in a new random order, and every node merges into the first node
-within two steps of it (Łącki, Mirrokni and Włodarczyk, "Connected Components at Scale via Local
-Contractions", 2018). The graph shrinks by a constant factor per pass, so even long chains take a
-logarithmic number of ever cheaper passes.
+In each pass the nodes are put in a new random order and dealt to the tasks with all their edges.
+A task merges whatever its own edges connect into the first node of it, and a node that several
+tasks have seen ties their choices together. Those ties are the next pass's graph. It shrinks by a
+constant factor at least (Łącki, Mirrokni and Włodarczyk, "Connected Components at Scale via Local
+Contractions", 2018), so even long chains take a logarithmic number of ever cheaper passes.
 """
 
-from typing import NamedTuple
+import math
+from collections.abc import Iterator
+from itertools import batched
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bookhouse.operators.lookup import Lookup
 from bookhouse.operators.skew import find_hot_keys, salted_join
+from bookhouse.settings import hot_key_rows, shuffle_partitions
 from bookhouse.storage.scratch import materialize, materialize_and_measure
 
-
-class _Graph(NamedTuple):
-    """Stored ``(node, neighbour)`` rows, with every edge in both directions."""
-
-    edges: DataFrame
-    n_rows: int
+# A task holds this many Arrow batches of edges at a time, by default a million edges.
+_BATCHES_IN_MEMORY = 100
 
 
 def connected_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -29,20 +31,39 @@ def connected_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
     ``nodes`` has a column ``node``. ``links`` has the non-null columns ``link`` and ``node``,
     and all nodes with the same link are connected. The label is one of the group's nodes.
     """
-    graph, passes = _star_graph(links), []
-    while graph.n_rows:
-        merged, smaller = _contract(graph, pass_no=len(passes))
-        passes.append((merged, graph.n_rows))
-        graph = smaller
+    centres = (
+        links.groupBy("link")
+        .agg(F.min("node").alias("centre"), F.max("node").alias("largest"))
+        .where("centre != largest")
+        .drop("largest")
+    )
+    # Tying the nodes of a link to its smallest one takes no pairs among them.
+    return paired_groups(nodes, Lookup.stored(centres, ["link"]).join(links)["node", "centre"])
+
+
+def paired_groups(nodes: DataFrame, pairs: DataFrame) -> DataFrame:
+    """:func:`connected_groups` for edges that are given as two non-null columns of nodes."""
+    pairs, size = materialize_and_measure(
+        pairs.toDF("one", "other").where("one != other").distinct(), n_pairs=F.count("*")
+    )
+    passes = []
+    while size["n_pairs"]:
+        merged, size = materialize_and_measure(
+            _contract(pairs, size["n_pairs"], pass_no=len(passes)),
+            n_nodes=F.count("*"),
+            n_pairs=F.sum(F.size("choices") - 1),
+        )
+        passes.append((merged["node", "group"], size["n_nodes"]))
+        ties = merged.select(F.col("group").alias("one"), F.explode("choices").alias("other"))
+        pairs = ties.where("one != other").distinct()
     if not passes:
         return nodes.withColumn("group", F.col("node"))
 
     # Resolving from the last pass backwards joins each table once, the small ones first.
     groups, _ = passes.pop()
-    for merged, max_rows in reversed(passes):
-        later = groups.select(F.col("node").alias("group"), F.col("group").alias("final"))
-        hot = find_hot_keys(merged, ["group"], max_rows)
-        groups = salted_join(merged, later, ["group"], "left", hot).select(
+    for merged, n_nodes in reversed(passes):
+        hot = find_hot_keys(merged, ["group"], n_nodes)
+        groups = salted_join(merged, groups.toDF("group", "final"), ["group"], "left", hot).select(
             "node", F.coalesce("final", "group").alias("group")
         )
     return nodes.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
@@ -54,43 +75,45 @@ def with_group_facts(members: DataFrame, *aggregates: Column) -> DataFrame:
     return Lookup.stored(members.groupBy("group").agg(*aggregates), ["group"]).join(members)
 
 
-def _star_graph(links: DataFrame) -> _Graph:
-    """Tie the nodes of each link to its smallest node, which takes no pairs."""
-    centres = (
-        links.groupBy("link")
-        .agg(F.min("node").alias("centre"), F.max("node").alias("largest"))
-        .where("centre != largest")
-        .drop("largest")
+def smallest_reachable(one: np.ndarray, other: np.ndarray, n_nodes: int) -> np.ndarray:
+    """For nodes numbered from 0, the smallest that each reaches over edges held in memory."""
+    label = np.arange(n_nodes)
+    while len(one):
+        np.minimum.at(label, np.maximum(one, other), np.minimum(one, other))
+        while not np.array_equal(label, further := label[label]):
+            label = further
+        apart = label[one] != label[other]
+        one, other = label[one[apart]], label[other[apart]]
+    return label
+
+
+def _contract(pairs: DataFrame, n_pairs: int, pass_no: int) -> DataFrame:
+    """One pass: each ``node``, the ``choices`` that tasks made for it, and the first as ``group``."""
+    spark = pairs.sparkSession
+    edges = pairs.selectExpr("stack(2, one, other, other, one) AS (node, neighbour)")
+    hot = find_hot_keys(edges, ["node"], n_pairs)
+    n_tasks = min(shuffle_partitions(spark), math.ceil(n_pairs / hot_key_rows(spark)))
+    places = [F.xxhash64(F.lit(pass_no), end).alias(f"{end}_place") for end in edges.columns]
+    node_type = edges.dtypes[0][1]
+    return (
+        edges.repartition(n_tasks, "node", F.when(hot.contain(["node"]), F.col("neighbour")))
+        .sortWithinPartitions("node")
+        .select("*", *places)
+        .mapInArrow(_merge_locally, f"node {node_type}, group {node_type}, place bigint")
+        .groupBy("node")
+        .agg(F.min_by("group", "place").alias("group"), F.collect_set("group").alias("choices"))
     )
-    return _both_ways(Lookup.stored(centres, ["link"]).join(links), "node", "centre")
 
 
-def _both_ways(pairs: DataFrame, one: str, other: str) -> _Graph:
-    directed = pairs.where(F.col(one) != F.col(other)).selectExpr(
-        f"stack(2, {one}, {other}, {other}, {one}) AS (node, neighbour)"
-    )
-    edges, size = materialize_and_measure(directed.distinct(), n_rows=F.count("*"))
-    return _Graph(edges, size["n_rows"])
-
-
-def _contract(graph: _Graph, pass_no: int) -> tuple[DataFrame, _Graph]:
-    """One pass: the ``group`` each ``node`` merges into, and the edges left between groups."""
-    edges = graph.edges
-    # Every edge is stored both ways, so the same nodes are hot at either end.
-    hot = find_hot_keys(edges, ["node"], graph.n_rows)
-
-    def attach(rows: DataFrame, groups: DataFrame, end: str) -> DataFrame:
-        return salted_join(rows, groups.toDF(end, f"{end}_group"), [end], hot=hot)
-
-    def first_among(rows: DataFrame, *candidates: str) -> DataFrame:
-        placed = [
-            F.struct(F.xxhash64(F.lit(pass_no), name).alias("place"), F.col(name).alias("group"))
-            for name in candidates
-        ]
-        return rows.groupBy("node").agg(F.min(F.least(*placed))["group"].alias("group"))
-
-    one_step = first_among(edges, "node", "neighbour")
-    beyond = attach(edges, one_step, "neighbour")
-    groups = materialize(first_among(beyond, "node", "neighbour_group"))
-    relabelled = attach(attach(edges, groups, "node"), groups, "neighbour")
-    return groups, _both_ways(relabelled, "node_group", "neighbour_group")
+def _merge_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for edges in map(pa.concat_batches, batched(batches, _BATCHES_IN_MEMORY)):
+        ends = pa.concat_arrays([edges["node"], edges["neighbour"]]).dictionary_encode()
+        numbers = ends.indices.to_numpy()
+        places = np.empty(len(ends.dictionary), np.int64)
+        places[numbers] = np.concatenate([edges["node_place"], edges["neighbour_place"]])
+        order = np.argsort(places)
+        first = smallest_reachable(*np.argsort(order)[numbers].reshape(2, -1), len(order))
+        nodes = ends.dictionary.take(order)
+        yield pa.record_batch(
+            {"node": nodes, "group": nodes.take(first), "place": places[order][first]}
+        )

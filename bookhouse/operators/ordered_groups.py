@@ -31,15 +31,22 @@ class OrderedGroups:
         hot = find_hot_keys(rows, keys)
         if not hot:
             return cls(keys, order, rows)
+        sliced = cls.in_slices(rows.where(hot.contain(keys)), keys, order)
+        return replace(sliced, ordinary=rows.where(~hot.contain(keys)))
+
+    @classmethod
+    def in_slices(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
+    ) -> "OrderedGroups":
+        """Treat every key as hot, for a bounded number of keys that share all the rows."""
         sliced = (
-            rows.where(hot.contain(keys))
             # The input partition lets a slice end in the middle of a long run of ties.
-            .withColumn("_slice", F.spark_partition_id())
+            rows.withColumn("_slice", F.spark_partition_id())
             .repartitionByRange(hot_key_pieces(rows.sparkSession), *keys, *order, "_slice")
             .withColumn("_slice", F.spark_partition_id())
         )
         # Range boundaries come from a sample, so the slices are pinned before they are read twice.
-        return cls(keys, order, rows.where(~hot.contain(keys)), materialize(sliced))
+        return cls(keys, order, rows.limit(0), materialize(sliced))
 
     def rows(self) -> DataFrame:
         if self.sliced is None:

@@ -18,11 +18,15 @@ ERROR, WARN = "error", "warn"
 
 @dataclass(frozen=True)
 class RowCheck:
-    """Fails once for each row in which the SQL ``condition`` is true."""
+    """Fails once for each row in which the SQL ``condition`` is true.
+
+    ``value`` is SQL for what to show of such a row.
+    """
 
     name: str
     condition: str
     severity: str = ERROR
+    value: str = "boolean(NULL)"
 
     def failures(self) -> Column:
         return F.count_if(F.expr(self.condition))
@@ -30,6 +34,12 @@ class RowCheck:
     def offenders(self, table: DataFrame) -> DataFrame:
         return table.where(self.condition)
 
+    def example(self) -> Column:
+        return F.min(F.when(F.expr(self.condition), F.expr(self.value)))
+
+    def offending_values(self, table: DataFrame) -> DataFrame:
+        return self.offenders(table).groupBy(F.expr(self.value).cast("string")).count()
+
 
 @dataclass(frozen=True)
 class HasRows:
@@ -41,6 +51,12 @@ class HasRows:
     def failures(self) -> Column:
         return (F.count("*") == 0).cast("bigint")
 
+    def example(self) -> Column:
+        return F.lit(None)
+
+    def offending_values(self, table: DataFrame) -> DataFrame:
+        return table.selectExpr("string(NULL)", "count(*) AS n_rows").where("n_rows = 0")
+
 
 @dataclass(frozen=True)
 class ValueCheck(ABC):
@@ -60,6 +76,12 @@ class ValueCheck(ABC):
         """The offending values with their ``n_rows`` and any further aggregates."""
         return _count_values(table, self.column, *details).where(self.offends())
 
+    def example(self) -> Column:
+        return F.min(F.when(self.offends(), F.col(self.column)))
+
+    def offending_values(self, table: DataFrame) -> DataFrame:
+        return self.offenders(table).select(F.col(self.column).cast("string"), "n_rows")
+
 
 @dataclass(frozen=True)
 class Unique(ValueCheck):
@@ -93,7 +115,7 @@ def not_null(column: str, severity: str = ERROR) -> RowCheck:
 
 
 def count_failures(table: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """One row per check with ``check_name``, ``severity`` and ``failures``.
+    """One row per check with ``check_name``, ``severity``, ``failures`` and an ``example``.
 
     All checks on rows share one scan, and all checks on the values of one column share another.
     """
@@ -103,6 +125,7 @@ def count_failures(table: DataFrame, checks: Sequence[Check]) -> DataFrame:
             F.lit(check.name).alias("check_name"),
             F.lit(check.severity).alias("severity"),
             check.failures().alias("failures"),
+            check.example().cast("string").alias("example"),
         )
 
     def tested(column: str | None, sharing: list[Check]) -> DataFrame:

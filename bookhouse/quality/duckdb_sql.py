@@ -64,6 +64,23 @@ ASSERTION_REPORT = f"""
     FROM results
 """
 
+VALUES_THAT_FAIL_A_GATE = f"""
+    SELECT 'model_tests' AS gate, 'not_null_' || column_name AS check_name, NULL::VARCHAR AS value,
+           count(*) AS n_rows
+    FROM ({NULL_VALUES}) WHERE severity = 'error' GROUP BY column_name
+    UNION ALL SELECT 'model_tests', 'unique_booking_id', booking_id::VARCHAR, n_rows
+              FROM ({REPEATED_IDS}) WHERE booking_id IS NOT NULL
+    UNION ALL SELECT 'assertions', 'no_duplicates', booking_id::VARCHAR, n_rows
+              FROM ({REPEATED_IDS})
+    UNION ALL SELECT 'assertions', 'no_null_' || column_name, NULL, count(*) FROM ({NULL_VALUES})
+              WHERE column_name IN ('booking_id', 'location') GROUP BY column_name
+    UNION ALL SELECT 'assertions', 'valid_type_values', * FROM ({UNLISTED_TYPES})
+    UNION ALL SELECT 'assertions', 'price_not_negative', price::VARCHAR, count(*)
+              FROM ({NEGATIVE_PRICES}) GROUP BY price
+    UNION ALL SELECT 'assertions', 'staging_has_data', NULL, 0
+              WHERE NOT EXISTS (FROM staging_snapshot)
+"""
+
 GATE_OUTCOME_PER_FEED = f"""
     SELECT feed, count(*) AS n_staged,
            count(DISTINCT type) FILTER (type NOT IN {ACCEPTED}) AS n_unlisted_types,

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from bookhouse.quality.checks import (
     not_null,
 )
 from bookhouse.schemas import ACCEPTED_TYPES, MAX_RATING, MIN_RATING
+from bookhouse.storage.frames import small_frame
 
 log = logging.getLogger(__name__)
 
@@ -26,13 +28,18 @@ PASS, FAIL = "pass", "fail"
 
 
 class GateFailed(Exception):
-    """``failed`` maps each failed check of ``gate`` to its number of failures."""
+    """``failed`` maps each failed check of ``gate`` to its number of failures.
 
-    def __init__(self, gate: str, failed: dict[str, int]):
-        details = ", ".join(f"{name} ({failures})" for name, failures in sorted(failed.items()))
-        super().__init__(f"Gate {gate} failed: {details}")
-        self.gate = gate
-        self.failed = failed
+    The message names one offending value per check, and :meth:`offending_values` has them all.
+    """
+
+    def __init__(self, verdict: "Verdict"):
+        self.verdict, self.gate, self.failed = verdict, verdict.gate.name, verdict.failed(ERROR)
+        details = ", ".join(f"{name} ({verdict.describe(name)})" for name in sorted(self.failed))
+        super().__init__(f"Gate {self.gate} failed: {details}")
+
+    def offending_values(self) -> DataFrame:
+        return self.verdict.gate.offending_values(self.verdict.table)
 
 
 @dataclass(frozen=True)
@@ -45,12 +52,23 @@ class Gate:
     def report(self, table: DataFrame) -> DataFrame:
         """Each check's ``failures`` and ``status``, with the common verdict ``gate_passed``."""
         status = F.when(F.col("failures") == 0, PASS).when(F.col("severity") == WARN, WARN)
-        results = count_failures(table, self.checks).withColumn("status", status.otherwise(FAIL))
+        results = count_failures(table, self.checks).drop("example")
+        results = results.withColumn("status", status.otherwise(FAIL))
         return results.agg(
             F.collect_list(F.struct("*")).alias("one_per_check"),
             F.every(F.col("status") != FAIL).alias("gate_passed"),
         ).select(F.inline("one_per_check"), "gate_passed")
 
+    def offending_values(self, table: DataFrame) -> DataFrame:
+        """Every ``value`` that breaks a check of severity ``error``, as text with ``n_rows``."""
+        found = [
+            check.offending_values(table).select(F.lit(self.name), F.lit(check.name), "*")
+            for check in self.checks
+            if check.severity == ERROR
+        ]
+        schema = "gate string, check_name string, value string, n_rows bigint"
+        return reduce(DataFrame.union, found, small_frame(table.sparkSession, [], schema))
+
     def enforce(self, table: DataFrame) -> None:
         """Log the warnings about ``table``, and raise :class:`GateFailed` if it has errors."""
         judge(table, [self])[self.name].enforce()
@@ -58,22 +76,27 @@ class Gate:
 
 @dataclass(frozen=True)
 class Verdict:
-    """The number of ``failures`` of each check of ``gate``, by name."""
+    """For each check of ``gate`` on ``table``, by name: its ``failures``, and one value or None."""
 
     gate: Gate
+    table: DataFrame
     failures: dict[str, int]
+    examples: dict[str, str | None]
+
+    def failed(self, severity: str) -> dict[str, int]:
+        names = [check.name for check in self.gate.checks if check.severity == severity]
+        return {name: self.failures[name] for name in names if self.failures[name]}
+
+    def describe(self, name: str) -> str:
+        example = self.examples[name]
+        return f"{self.failures[name]}" + ("" if example is None else f", such as {example!r}")
 
     def enforce(self) -> None:
         """Log the warnings, and raise :class:`GateFailed` if there are errors."""
-        failed = {}
-        for check in self.gate.checks:
-            failures = self.failures[check.name]
-            if failures and check.severity == WARN:
-                log.warning("Check %s warns: %d failures.", check.name, failures)
-            elif failures:
-                failed[check.name] = failures
-        if failed:
-            failure = GateFailed(self.gate.name, failed)
+        for name in self.failed(WARN):
+            log.warning("Check %s warns of failures: %s.", name, self.describe(name))
+        if self.failed(ERROR):
+            failure = GateFailed(self)
             log.error("%s", failure)
             raise failure
         log.info("Gate %s passed.", self.gate.name)
@@ -86,9 +109,13 @@ def judge(table: DataFrame, gates: Sequence[Gate]) -> dict[str, Verdict]:
         return f"{gate.name}.{check.name}"
 
     checks = [replace(check, name=label(gate, check)) for gate in gates for check in gate.checks]
-    counts = dict(count_failures(table, checks).select("check_name", "failures").collect())
+    results = {row.check_name: row for row in count_failures(table, checks).collect()}
+
+    def by_check(gate: Gate, field: str) -> dict:
+        return {check.name: results[label(gate, check)][field] for check in gate.checks}
+
     return {
-        gate.name: Verdict(gate, {check.name: counts[label(gate, check)] for check in gate.checks})
+        gate.name: Verdict(gate, table, by_check(gate, "failures"), by_check(gate, "example"))
         for gate in gates
     }
 
@@ -102,8 +129,10 @@ REQUIRED_COLUMNS = {
     "price": ERROR,
 }
 
-RATING_RANGE = RowCheck("rating_range", f"rating NOT BETWEEN {MIN_RATING} AND {MAX_RATING}", WARN)
-NEGATIVE_PRICE = RowCheck("negative_price", "price < 0", WARN)
+RATING_RANGE = RowCheck(
+    "rating_range", f"rating NOT BETWEEN {MIN_RATING} AND {MAX_RATING}", WARN, value="rating"
+)
+NEGATIVE_PRICE = RowCheck("negative_price", "price < 0", WARN, value="price")
 NO_DUPLICATES = Unique("no_duplicates", "booking_id", null_is_a_value=True)
 
 
@@ -131,7 +160,7 @@ ASSERTIONS = Gate(
         RowCheck("no_null_booking_id", "booking_id IS NULL"),
         RowCheck("no_null_location", "location IS NULL"),
         AcceptedValues("valid_type_values", "type", ACCEPTED_TYPES),
-        RowCheck("price_not_negative", NEGATIVE_PRICE.condition),
+        replace(NEGATIVE_PRICE, name="price_not_negative", severity=ERROR),
         HasRows("staging_has_data"),
     ],
 )

@@ -1,6 +1,7 @@
 """The checks, gates and profiles, run on the snapshot that ``source`` is or names."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,15 @@ def assertion_gate(spark: SparkSession, source: SnapshotSource) -> DataFrame:
     return gates.ASSERTIONS.report(Snapshot.of(spark, source).staging).drop("severity")
 
 
+def gate_offending_values(spark: SparkSession, source: SnapshotSource) -> DataFrame:
+    """Every id, type and price in the staging table that fails a gate, with its number of rows.
+
+    A failed gate's error names one value per check, and gives these through ``offending_values``.
+    """
+    staging = Snapshot.of(spark, source).staging
+    return reduce(DataFrame.union, [gate.offending_values(staging) for gate in gates.STAGING_GATES])
+
+
 def check_null_values(spark: SparkSession, source: SnapshotSource) -> DataFrame:
     """Each null in a required staging column, with the row it is in."""
     nulls = null_values(Snapshot.of(spark, source).staging, gates.REQUIRED_COLUMNS)

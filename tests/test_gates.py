@@ -56,6 +56,27 @@ def test_gates_judged_together_share_one_shuffle_of_ids_and_keep_their_own_rules
     assert plan.count("hashpartitioning(booking_id") == 1
 
 
+def test_a_failed_gate_names_one_offending_value_per_check_and_offers_all(spark):
+    rows = [typed_row(7, type="cruise", price=-20)]
+    rows += [typed_row(7, price=-5), typed_row(None, price=-5)]
+    with pytest.raises(GateFailed) as failure:
+        ASSERTIONS.enforce(typed_frame(spark, *rows))
+    assert str(failure.value) == (
+        "Gate assertions failed: no_duplicates (1, such as '7'), no_null_booking_id (1), "
+        "price_not_negative (3, such as '-20'), valid_type_values (1, such as 'cruise')"
+    )
+    assert_same_rows(
+        failure.value.offending_values().drop("gate"),
+        [
+            ("no_duplicates", "7", 2),
+            ("no_null_booking_id", None, 1),
+            ("price_not_negative", "-20", 1),
+            ("price_not_negative", "-5", 2),
+            ("valid_type_values", "cruise", 1),
+        ],
+    )
+
+
 def test_warnings_are_logged(spark, caplog):
     MODEL_TESTS.enforce(typed_frame(spark, typed_row(1, rating=float("nan"))))
     assert "rating_range" in caplog.text and "not_null_rating" not in caplog.text

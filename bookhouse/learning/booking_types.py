@@ -1,8 +1,8 @@
 """Proposing a type for bookings that the mart would drop or the gates reject.
 
-A naive Bayes model over hashed clues has the same size however many venues there are. The name is
-the best clue; its last word ("Inn", "Bistro"), the category and the size of the price cover venues
-that were never seen with a type.
+A naive Bayes model weighs several clues. The name and its title are the best; the title's last word
+("Inn", "Bistro"), the category and the size of the price cover venues that were never seen with a
+type. Every clue has its own counts, under a 64-bit hash.
 
 The model is a table of counts from one aggregation. MLlib's would instead send a dense vector from
 every input partition to a single task per type.
@@ -24,33 +24,34 @@ UNLABELLED = "unlabelled"
 
 _CLUES = {
     "name": "name",
-    "venue": "name || '|' || location",
-    "last_word": "substring_index(name, ' ', -1)",
+    "title": "title",
+    "venue": "title || '|' || location",
+    "last_word": "substring_index(title, ' ', -1)",
     "category": "category",
     "price_size": "floor(log2(price))",
 }
 
-# The imagined count for clues never seen with a type, in total over all hash buckets.
-_PRIOR_MASS = 100.0
+# The imagined count for a clue that was never seen with a type.
+_SMOOTHING = 4e-4
 
 
-def predict_types(staging: DataFrame, hash_buckets: int = 2**18) -> Predictions:
+def predict_types(staging: DataFrame) -> Predictions:
     """Give every staged booking with an id a ``predicted_type``; the score is the accuracy."""
 
-    def bucket(kind: str) -> Column:
+    def key(kind: str) -> Column:
         clue = F.expr(_CLUES[kind])
-        return F.when(clue.isNotNull(), F.pmod(F.hash(F.lit(kind), clue), F.lit(hash_buckets)))
+        return F.when(clue.isNotNull(), F.xxhash64(F.lit(kind), clue))
 
     bookings = materialize(
         with_text_features(staging).select(
             "booking_id",
             role(F.col("type").isin(*KNOWN_TYPES), UNLABELLED).alias("role"),
             "type",
-            *[bucket(kind).alias(kind) for kind in _CLUES],
+            *[key(kind).alias(kind) for kind in _CLUES],
         )
     )
     counts = _count_clues(bookings.where(F.col("role") == TRAIN))
-    predicted = _with_likeliest_type(bookings, counts, _PRIOR_MASS / hash_buckets)
+    predicted = _with_likeliest_type(bookings, counts)
 
     rows = predicted.select("booking_id", "role", "type", "predicted_type")
     predictions = Predictions.scored(rows, (F.col("predicted_type") == F.col("type")).cast("int"))
@@ -59,25 +60,25 @@ def predict_types(staging: DataFrame, hash_buckets: int = 2**18) -> Predictions:
 
 
 def _count_clues(train: DataFrame) -> Lookup:
-    """How often each ``bucket`` of clues was seen with each type, in one column per type."""
-    seen = train.select("type", F.explode(F.array(*_CLUES)).alias("bucket")).dropna()
+    """How often each ``clue`` was seen with each type, in one column per type."""
+    seen = train.select("type", F.explode(F.array(*_CLUES)).alias("clue")).dropna()
     per_type = [F.count_if(F.col("type") == name).alias(name) for name in KNOWN_TYPES]
-    return Lookup.stored(seen.groupBy("bucket").agg(*per_type), ["bucket"])
+    return Lookup.stored(seen.groupBy("clue").agg(*per_type), ["clue"])
 
 
-def _with_likeliest_type(bookings: DataFrame, counts: Lookup, smoothing: float) -> DataFrame:
+def _with_likeliest_type(bookings: DataFrame, counts: Lookup) -> DataFrame:
     """Add ``predicted_type``, which is null if nothing was counted. Unseen clues play no role."""
     sums = counts.table.agg(*map(F.sum, KNOWN_TYPES)).first()
     totals = {name: total for name, total in zip(KNOWN_TYPES, sums, strict=True) if total}
 
     scored = bookings.withColumns({f"{name}_odds": F.lit(float(n)) for name, n in totals.items()})
     updated = {
-        f"{name}_odds": F.col(f"{name}_odds") * F.nvl((F.col(name) + smoothing) / n, F.lit(1.0))
+        f"{name}_odds": F.col(f"{name}_odds") * F.nvl((F.col(name) + _SMOOTHING) / n, F.lit(1.0))
         for name, n in totals.items()
     }
     for kind in _CLUES:
-        with_counts = counts.join(scored.withColumnRenamed(kind, "bucket"), "left")
-        scored = with_counts.withColumns(updated).drop("bucket", *KNOWN_TYPES)
+        rows, base = (frame.withColumnRenamed(kind, "clue") for frame in (scored, bookings))
+        scored = counts.join(rows, "left", base).withColumns(updated).drop("clue", *KNOWN_TYPES)
 
     candidates = [F.struct(F.col(f"{name}_odds").alias("odds"), F.lit(name)) for name in totals]
     likeliest = F.array_max(F.array(*candidates).cast("array<struct<odds: double, type: string>>"))

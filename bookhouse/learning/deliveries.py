@@ -37,9 +37,9 @@ def score_deliveries(raw_tables: dict[str, DataFrame], threshold: float = 5.0) -
     """One row per loaded file, ``unusual`` if some measure is ``threshold`` units from normal.
 
     ``score`` is the greatest such distance, and ``top_measure``, ``observed`` and ``expected``
-    describe it; they are null while the sender has too few files. ``reasons`` names every measure
-    beyond the threshold. ``passes_gates`` tells that none of the file's rows could stop a run, so
-    that nothing else would draw attention to it.
+    describe it. They and ``unusual`` are null while the sender has too few files to judge by.
+    ``reasons`` names every measure beyond the threshold. ``passes_gates`` tells that none of the
+    file's rows could stop a run, so that nothing else would draw attention to it.
     """
     files = materialize(_measure_files(with_routes(raw_tables)))
     farthest = F.array_max("distances")
@@ -54,7 +54,7 @@ def score_deliveries(raw_tables: dict[str, DataFrame], threshold: float = 5.0) -
         farthest["observed"].alias("observed"),
         farthest["expected"].alias("expected"),
         F.array_join(beyond["measure"], ",").alias("reasons"),
-        (F.size(beyond) > 0).alias("unusual"),
+        (farthest["distance"] >= threshold).alias("unusual"),
     )
 
 

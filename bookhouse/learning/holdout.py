@@ -35,9 +35,13 @@ def role(is_known: Column, otherwise: str) -> Column:
 
 
 def with_text_features(bookings: DataFrame) -> DataFrame:
-    """The bookings that have an id, without case, padding or pasted descriptions in their texts."""
+    """The bookings that have an id, without case or padding in their texts.
+
+    ``name`` stays whole. ``title`` is the name less any pasted description, which more rows share.
+    """
     texts = {
-        "name": without_description(F.col("name")),
+        "name": F.trim("name"),
+        "title": without_description(F.col("name")),
         "location": F.trim("location"),
         "category": F.trim("category"),
     }

@@ -1,8 +1,9 @@
 """Estimating a price for bookings that cleaning left at zero.
 
-A log price is modelled as a common level plus one effect each for type, category, location and
-venue name. Each effect is the median of what the earlier ones leave unexplained, so amounts sent
-in cents do not drag it along. The effects are tables, and grow with the data like any other.
+A log price is modelled as a common level plus one effect each for type, category, location, the
+venue's title and its whole name. Each effect is the median of what the earlier ones leave
+unexplained, so amounts sent in cents do not drag it along. The effects are tables, and grow with
+the data like any other.
 """
 
 import logging
@@ -19,8 +20,8 @@ log = logging.getLogger(__name__)
 
 UNPRICED = "unpriced"
 
-_FEATURES = ("type", "category", "location", "name")
-_EFFECT_KEYS = (("type",), ("type", "category"), ("location",), ("name",))
+_FEATURES = ("type", "category", "location", "title", "name")
+_EFFECT_KEYS = (("type",), ("type", "category"), ("location",), ("title",), ("name",))
 
 # An effect learnt from this many bookings is believed by half.
 _HALF_TRUST_BOOKINGS = 0.5
@@ -55,7 +56,7 @@ class PriceModel:
         estimated = rows.withColumn("log_price", F.lit(self.level).cast("double"))
         for effects in self.effects:
             estimated = (
-                effects.join(estimated, "left")
+                effects.join(estimated, "left", base=rows)
                 .withColumn("log_price", F.col("log_price") + F.zeroifnull("effect"))
                 .drop("effect")
             )

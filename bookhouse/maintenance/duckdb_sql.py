@@ -112,21 +112,22 @@ RAW_WITHOUT_REPLAYS = f"""
 """
 
 MART_IN_RIGHT_UNITS = mart(f"""
-    WITH compared AS (
-        SELECT *, median(price) FILTER (price > 0) OVER (PARTITION BY type, category) AS usual
-        FROM ({STAGED_BOOKINGS})
+    WITH staged AS ({STAGED_BOOKINGS}),
+    peers AS (
+        SELECT type, category, median(price) AS usual FROM staged WHERE price > 0 GROUP BY ALL
     ),
-    counted AS (
-        SELECT *, count(*) FILTER (price > 0) OVER file AS n_prices,
-               count(*) FILTER (price >= 10 * usual) OVER file AS n_dear,
-               count(rating) OVER file AS n_ratings,
-               count(*) FILTER (rating > 5 AND rating <= 10) OVER file AS n_doubled,
+    files AS (
+        SELECT source_file, count(*) FILTER (price > 0) AS n_prices,
+               count(*) FILTER (price >= 10 * usual) AS n_dear, count(rating) AS n_ratings,
+               count(*) FILTER (rating > 5 AND rating <= 10) AS n_doubled,
                n_prices >= 5 AND 5 * n_dear >= 4 * n_prices AS in_cents,
                n_ratings >= 5 AND 5 * n_doubled >= 4 * n_ratings AS out_of_ten
-        FROM compared WINDOW file AS (PARTITION BY source_file)
+        FROM ({CLEANED_ROWS}) r
+        LEFT JOIN peers p ON p.type = r.type AND p.category IS NOT DISTINCT FROM r.category
+        GROUP BY source_file
     )
     SELECT booking_id, type, location, name, category, if(out_of_ten, rating / 2, rating) AS rating,
            if(in_cents, (price::HUGEINT + 50) // 100, price)::BIGINT AS price, loaded_at,
            source_file, in_cents, out_of_ten
-    FROM counted
+    FROM staged JOIN files USING (source_file)
 """)

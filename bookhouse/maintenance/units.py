@@ -19,8 +19,12 @@ MIN_VALUES, MIN_PERCENT = 5, 80
 CENTS_FACTOR = 10
 
 
-def files_in_wrong_units(staging: DataFrame) -> DataFrame:
-    """The source files that are ``in_cents`` or ``out_of_ten``, judged by their staged rows."""
+def files_in_wrong_units(staging: DataFrame, cleaned: DataFrame) -> DataFrame:
+    """The source files that are ``in_cents`` or ``out_of_ten``.
+
+    A file is judged by all its ``cleaned`` raw rows, superseded ones too. The usual prices come
+    from ``staging``, where a booking counts once however often it was sent.
+    """
     price, rating = F.col("price"), F.col("rating")
 
     def nearly_all(is_value: Column, is_suspect: Column) -> Column:
@@ -31,7 +35,7 @@ def files_in_wrong_units(staging: DataFrame) -> DataFrame:
     doubled = (rating > MAX_RATING) & (rating <= 2 * MAX_RATING)
     return (
         Lookup.stored(medians, PEER_KEY)
-        .join(staging, "left")
+        .join(cleaned, "left")
         .groupBy("source_file")
         .agg(
             nearly_all(price > 0, price >= F.col("median") * CENTS_FACTOR).alias("in_cents"),
@@ -41,7 +45,7 @@ def files_in_wrong_units(staging: DataFrame) -> DataFrame:
     )
 
 
-def repair_units(staging: DataFrame) -> DataFrame:
+def repair_units(staging: DataFrame, cleaned: DataFrame) -> DataFrame:
     """A stored ``staging`` table with the values of :func:`files_in_wrong_units` rescaled.
 
     ``in_cents`` and ``out_of_ten`` tell what was done to a row. Prices are rounded to whole units.
@@ -49,7 +53,7 @@ def repair_units(staging: DataFrame) -> DataFrame:
     price, rating = F.col("price"), F.col("rating")
     whole_units = F.round(price.cast("decimal(19, 0)") / 100).cast("bigint")
     return (
-        Lookup.stored(files_in_wrong_units(staging), ["source_file"])
+        Lookup.stored(files_in_wrong_units(staging, cleaned), ["source_file"])
         .join(staging, "left")
         .fillna(False)
         .withColumn("price", F.when(F.col("in_cents"), whole_units).otherwise(price))

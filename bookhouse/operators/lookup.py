@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from bookhouse.operators.skew import join_on_keys, salted_join
+from bookhouse.operators.skew import find_hot_keys, join_on_keys, salted_join
 from bookhouse.settings import max_broadcast_bytes
 from bookhouse.storage.scratch import materialize_and_measure
 
@@ -31,26 +31,30 @@ class Lookup:
     @classmethod
     def stored(cls, table: DataFrame, keys: Sequence[str]) -> "Lookup":
         """Compute ``table`` once into scratch space, measuring it on the way."""
-        stored, size = materialize_and_measure(table, **_size(table))
+        stored, size = materialize_and_measure(table, **size_in_memory(table))
         return cls(stored, keys, **size)
 
     @classmethod
     def measured(cls, table: DataFrame, keys: Sequence[str]) -> "Lookup":
         """For a ``table`` that is stored or cached already, and so is cheap to read twice."""
-        return cls(table, keys, *table.agg(*_size(table).values()).first())
+        return cls(table, keys, *table.agg(*size_in_memory(table).values()).first())
 
-    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """An inner, left, semi or anti join of ``rows`` with the table."""
+    def join(self, rows: DataFrame, how: str = "inner", base: DataFrame | None = None) -> DataFrame:
+        """An inner, left, semi or anti join of ``rows`` with the table.
+
+        In a chain of joins, hot keys are looked for in the stored ``base`` that it started from.
+        """
         if self.n_bytes <= max_broadcast_bytes(rows.sparkSession):
             return join_on_keys(rows, F.broadcast(self.table), self.keys, how)
-        return salted_join(rows, self.table, self.keys, how)
+        hot = find_hot_keys(rows if base is None else base, self.keys)
+        return salted_join(rows, self.table, self.keys, how, hot)
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Those of ``rows`` whose key is in the table."""
         return self.join(rows, "left_semi")
 
 
-def _size(table: DataFrame) -> dict[str, Column]:
+def size_in_memory(table: DataFrame) -> dict[str, Column]:
     """Aggregates for the table's rows, and for its bytes once they are unpacked in memory."""
     texts = [
         F.zeroifnull(F.octet_length(F.col(field.name).cast("string")))

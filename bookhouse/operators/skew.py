@@ -26,9 +26,12 @@ class HotKeys:
         return bool(self.hashes)
 
     def contain(self, keys: Sequence[str]) -> Column:
-        # As SQL text, since ``isin`` would call into the JVM for each of thousands of values.
+        # From SQL text, since ``isin`` would call into the JVM for each of thousands of values.
+        return F.expr(self.contain_sql(keys))
+
+    def contain_sql(self, keys: Sequence[str]) -> str:
         key, listed = ", ".join(f"`{name}`" for name in keys), ", ".join(map(str, self.hashes))
-        return F.expr(f"xxhash64({key}) IN ({listed})") if self else F.lit(False)
+        return f"xxhash64({key}) IN ({listed})" if self else "false"
 
 
 def hot_key_pieces(spark: SparkSession) -> int:

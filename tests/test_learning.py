@@ -5,6 +5,7 @@ import statistics
 import pytest
 
 from bookhouse import Snapshot
+from bookhouse.functions.duckdb_sql import FEED
 from bookhouse.ingest.duckdb_sql import ALL_RAW_ROWS
 from bookhouse.learning.booking_types import predict_types
 from bookhouse.learning.deliveries import score_deliveries
@@ -84,10 +85,21 @@ def test_without_rows_to_learn_from_there_is_no_answer(spark, model):
     assert predictions.rows.first()[-1] is None and predictions.test_score is None
 
 
-def test_every_loaded_file_is_scored_once(spark, snapshot_dir):
-    scored = unusual_deliveries(spark, snapshot_dir).dropna(subset="unusual")
-    sql = f"SELECT source_file, count(*) FROM ({ALL_RAW_ROWS}) GROUP BY ALL"
-    assert_same_rows(scored.select("source_file", "n_records"), sql_rows(snapshot_dir, sql))
+def test_both_models_learn_from_what_follows_a_line_break_in_a_name(spark):
+    kinds = [("Blue\nrooms", "hotel", 400), ("Blue\nmeals", "restaurant", 20)] * 40
+    rows = [typed_row(n, name=name, type=kind, price=p) for n, (name, kind, p) in enumerate(kinds)]
+    assert predict_types(typed_frame(spark, *rows)).test_score == 1
+    assert estimate_prices(typed_frame(spark, *rows)).test_score < 0.05
+
+
+def test_every_file_is_listed_and_judged_unless_its_sender_is_new(spark, snapshot_dir):
+    scored = unusual_deliveries(spark, snapshot_dir)
+    sql = f"""
+        SELECT source_file, count(*), count(*) OVER (PARTITION BY {FEED}) < 5
+        FROM ({ALL_RAW_ROWS}) GROUP BY source_file
+    """
+    found = scored.selectExpr("source_file", "n_records", "unusual IS NULL")
+    assert_same_rows(found, sql_rows(snapshot_dir, sql))
 
 
 def test_only_files_unlike_their_senders_others_are_flagged(spark):

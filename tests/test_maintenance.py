@@ -7,7 +7,7 @@ from bookhouse.maintenance.history import booking_versions
 from bookhouse.maintenance.merge import merge_into_staging
 from bookhouse.maintenance.rollback import withdraw_loads
 from bookhouse.maintenance.units import repair_units
-from bookhouse.plans.staging import stage
+from bookhouse.plans.staging import clean, stage
 from bookhouse.schemas import RECORD_COLUMNS
 from bookhouse.storage.files import Location
 from tests.support import (
@@ -98,5 +98,14 @@ def test_only_files_whose_values_nearly_all_agree_are_rescaled(spark, either_pla
         typed_row(id_, source_file=name, rating=rating, price=price, category=None)
         for id_, (name, rating, price) in enumerate(untouched + sent)
     ]
-    result = repair_units(typed_frame(spark, *rows)).select("source_file", "rating", "price")
+    staging = typed_frame(spark, *rows)
+    result = repair_units(staging, staging).select("source_file", "rating", "price")
     assert_same_rows(result, untouched + repaired)
+
+
+def test_a_file_in_cents_is_repaired_although_most_of_its_rows_are_superseded(spark):
+    in_cents = [raw_row(id_, price="9900", source_file="cents") for id_ in range(200)]
+    resent = [raw_row(id_, loaded_at=at(2)) for id_ in range(2, 200)]
+    raw = raw_frame(spark, *in_cents, *resent)
+    repaired = repair_units(stage(raw), clean(raw)).where("in_cents")
+    assert_same_rows(repaired.select("booking_id", "price"), [(0, 99), (1, 99)])

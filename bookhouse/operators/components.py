@@ -88,7 +88,7 @@ def smallest_reachable(one: np.ndarray, other: np.ndarray, n_nodes: int) -> np.n
 
 
 def _contract(pairs: DataFrame, n_pairs: int, pass_no: int) -> DataFrame:
-    """One pass: each ``node``, the ``choices`` that tasks made for it, and the first as ``group``."""
+    """One pass: each ``node``, the tasks' ``choices`` for it, and the first as ``group``."""
     spark = pairs.sparkSession
     edges = pairs.selectExpr("stack(2, one, other, other, one) AS (node, neighbour)")
     hot = find_hot_keys(edges, ["node"], n_pairs)

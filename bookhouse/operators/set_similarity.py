@@ -2,16 +2,21 @@
 
 Equal sets are recognised by a fingerprint and compared only once. MinHash bands propose the other
 candidates (Broder, "On the resemblance and containment of documents", 1997), so an element that
-occurs in every set brings no pairs together. Each candidate is then counted exactly.
+occurs in every set brings no pairs together. Each candidate is then counted exactly, but not
+member by member: sets that candidates connect share a core, the elements of more than half of them,
+and two sets differ just as their differences from that core do.
 """
 
 import math
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bookhouse.operators.components import paired_groups, with_group_facts
 from bookhouse.operators.lookup import Lookup
 from bookhouse.operators.skew import salted_join
+from bookhouse.settings import hot_key_rows
 from bookhouse.storage.scratch import materialize
 
 # The chance to miss a pair that only just reaches the threshold; it falls steeply above it.
@@ -36,10 +41,12 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> Dat
     members = materialize(members.select("set", "element").distinct())
     sets = materialize(_fingerprints(members).where(F.col("size") >= min_size))
     first_of_equals = sets.groupBy("fingerprint", "size").agg(F.min("set").alias("set"))
-    originals = Lookup.stored(first_of_equals, ["set"])
+    originals = first_of_equals.withColumn("node", F.monotonically_increasing_id())
+    originals = Lookup.stored(originals, ["set"])
 
     candidates = materialize(_candidates(members, originals, threshold))
-    similar = _verified(candidates, members, threshold)
+    differences = _differences_from_core(candidates, originals.table, members)
+    similar = _verified(candidates, differences, threshold)
     equal = originals.table.select(
         F.col("fingerprint").alias("fingerprint_a"),
         F.col("fingerprint").alias("fingerprint_b"),
@@ -77,30 +84,60 @@ def _candidates(members: DataFrame, originals: Lookup, threshold: float) -> Data
         .groupBy("set")
         .agg(F.array(*map(bucket, range(n_bands))).alias("bucket"))
         .join(originals.table, "set")
-        .withColumn("bucket", F.explode("bucket"))
+        .select("node", "fingerprint", "size", F.explode("bucket").alias("bucket"))
     )
     sizes_allow = F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= threshold
     return (
         salted_join(_side(buckets, "a", "bucket"), _side(buckets, "b", "bucket"), ["bucket"])
-        .where((F.col("set_a") < F.col("set_b")) & sizes_allow)
+        .where((F.col("node_a") < F.col("node_b")) & sizes_allow)
         .drop("bucket")
         .distinct()
     )
 
 
-def _verified(candidates: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
+def _differences_from_core(candidates: DataFrame, sets: DataFrame, members: DataFrame) -> DataFrame:
+    """Per ``node`` and ``chunk``, the elements in which a set departs from its group's core.
+
+    A group's elements are dealt to chunks by their hash, so that no array grows with a set.
+    """
+    pairs = candidates["node_a", "node_b"]
+    paired = sets.join(pairs.select(F.explode(F.array("*")).alias("node")), "node", "left_semi")
+    n_chunks = F.ceil(F.max("size") / hot_key_rows(sets.sparkSession)).alias("n_chunks")
+    grouped = paired_groups(paired["set", "node", "size"], pairs)
+    grouped = Lookup.stored(with_group_facts(grouped, F.count("*").alias("n"), n_chunks), ["set"])
+
+    chunked = grouped.join(members).withColumn("chunk", F.pmod(F.xxhash64("element"), "n_chunks"))
+    own = chunked.groupBy("node", "chunk").agg(F.collect_list("element").alias("own"))
+    cores = (
+        chunked.groupBy("group", "n", "chunk", "element")
+        .count()
+        .where("2 * count > n")
+        .groupBy("group", "chunk")
+        .agg(F.collect_list("element").alias("core"))
+    )
+    chunks = grouped.table.selectExpr("node", "group", "explode(sequence(0, n_chunks - 1)) chunk")
+    has, usual = (F.coalesce(name, F.array()) for name in ("own", "core"))
+    difference = F.concat(F.array_except(has, usual), F.array_except(usual, has))
+    return materialize(
+        Lookup.stored(cores, ["group", "chunk"])
+        .join(chunks, "left")
+        .join(own, ["node", "chunk"], "left")
+        .select("node", "chunk", difference.alias("difference"))
+    )
+
+
+def _verified(candidates: DataFrame, differences: DataFrame, threshold: float) -> DataFrame:
     """Count the elements that each candidate pair shares, and keep the pairs that qualify."""
-    pairs = candidates.select("set_a", "set_b")
-    of_a, of_b = [
-        Lookup.measured(pairs, [f"set_{side}"]).join(_side(members, side, "element"))
-        for side in "ab"
-    ]
+    of_a = Lookup.measured(_side(differences, "a", "chunk"), ["node_a"])
+    of_b = replace(of_a, table=_side(differences, "b", "chunk"), keys=["node_b", "chunk"])
+    a, b = F.col("difference_a"), F.col("difference_b")
+    n_apart = F.sum(F.size(a) + F.size(b) - 2 * F.size(F.array_intersect(a, b)))
     in_either = F.col("size_a") + F.col("size_b") - F.col("n_shared")
     return (
-        of_a.join(of_b, ["set_a", "set_b", "element"])
-        .groupBy("set_a", "set_b")
-        .agg(F.count("*").alias("n_shared"))
-        .join(candidates, ["set_a", "set_b"])
+        of_b.join(of_a.join(candidates))
+        .groupBy(*candidates.columns)
+        .agg(n_apart.alias("n_apart"))
+        .withColumn("n_shared", F.expr("(size_a + size_b - n_apart) DIV 2"))
         .withColumn("similarity", F.col("n_shared") / in_either)
         .where(F.col("similarity") >= threshold)
         .select("fingerprint_a", "fingerprint_b", "n_shared", "similarity")

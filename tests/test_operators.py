@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from bookhouse.operators import skew, spelling
+from bookhouse.operators import set_similarity, skew, spelling
 from bookhouse.operators.components import connected_groups
 from bookhouse.operators.first_rows import flag_first
 from bookhouse.operators.lookup import Lookup
@@ -182,3 +182,18 @@ def test_similar_sets_equal_brute_force(spark, either_plan):
     found = similar_sets(small_frame(spark, members, "set string, element int"), 0.8, 10)
     assert len(expected) > 50
     assert_same_rows(found, expected)
+
+
+def test_near_copies_are_compared_by_their_differences_alone(spark, monkeypatch):
+    compared, verified = [], set_similarity._verified
+
+    def watched(candidates, differences, threshold):
+        compared.extend(row.difference for row in differences.collect())
+        return verified(candidates, differences, threshold)
+
+    monkeypatch.setattr(set_similarity, "_verified", watched)
+    # Each of 300 sets lacks one of the same 1,000 elements.
+    members = spark.range(300_000).selectExpr("id div 1000 AS set", "id % 1000 AS element")
+    found = similar_sets(members.where("set != element"), 0.8).groupBy("n_shared").count()
+    assert_same_rows(found, [(998, 300 * 299 // 2)])
+    assert sorted(compared) == [[element] for element in range(300)]

@@ -30,6 +30,7 @@ _OPTIONS = {
         "default": NullIds.FIRST_INVALID.value,
         "help": "which of a file's records without an id are invalid",
     },
+    "all-columns": {"action": "store_true", "help": "a Parquet file that lacks a column is broken"},
     "incremental": {"action": "store_true", "help": "patch staging and the mart; do not rebuild"},
     "quarantine": {"action": "store_true", "help": "first restage without the rows that block"},
     "layer": {"help": "build only the models of this layer"},
@@ -50,24 +51,31 @@ def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     return warehouse
 
 
+def _folder(spark: SparkSession, args: argparse.Namespace) -> DropFolder:
+    return DropFolder(spark, args.folder, all_columns=args.all_columns)
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load new files, rebuild staging, run both gates and publish the mart."""
-    run_elt(spark, args.folder, _warehouse(spark, args), NullIds(args.null_ids), args.incremental)
+    folder, warehouse = _folder(spark, args), _warehouse(spark, args)
+    run_elt(spark, folder, warehouse, NullIds(args.null_ids), args.incremental)
 
 
 def _setup(spark: SparkSession, args: argparse.Namespace) -> None:
     """Create the layers, raw tables and ledger where they are missing."""
-    _warehouse(spark, args)
+    warehouse = _warehouse(spark, args)
+    if args.incremental:
+        warehouse.expect_patches()
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the folder's new files into the raw tables."""
-    load_new_files(DropFolder(spark, args.folder), _warehouse(spark, args), NullIds(args.null_ids))
+    load_new_files(_folder(spark, args), _warehouse(spark, args), NullIds(args.null_ids))
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the folder's files as a stream."""
-    folder, warehouse = DropFolder(spark, args.folder), _warehouse(spark, args)
+    folder, warehouse = _folder(spark, args), _warehouse(spark, args)
     watch_folder(folder, warehouse, args.poll, NullIds(args.null_ids)).awaitTermination()
 
 
@@ -110,7 +118,7 @@ def _summary(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _verify(spark: SparkSession, args: argparse.Namespace) -> None:
     """Read the folder's Parquet files through, and print what is wrong with the broken ones."""
-    checked = DropFolder(spark, args.folder).check_parquet_files()
+    checked = _folder(spark, args).check_parquet_files()
     checked.select("path", "problem").dropna().show(args.show, truncate=False)
 
 
@@ -129,17 +137,17 @@ def _job(spark: SparkSession, args: argparse.Namespace) -> None:
 
 # Each command's action, its required options and its other options.
 _COMMANDS = {
-    "run": (_run, ["folder", "warehouse"], ["prefix", "null-ids", "incremental"]),
-    "setup": (_setup, ["warehouse"], ["prefix"]),
-    "load": (_load, ["folder", "warehouse"], ["prefix", "null-ids"]),
-    "watch": (_watch, ["folder", "warehouse"], ["prefix", "null-ids", "poll"]),
+    "run": (_run, ["folder", "warehouse"], ["prefix", "null-ids", "all-columns", "incremental"]),
+    "setup": (_setup, ["warehouse"], ["prefix", "incremental"]),
+    "load": (_load, ["folder", "warehouse"], ["prefix", "null-ids", "all-columns"]),
+    "watch": (_watch, ["folder", "warehouse"], ["prefix", "null-ids", "all-columns", "poll"]),
     "build": (_build, ["warehouse"], ["prefix", "layer"]),
     "check": (_check, ["warehouse"], ["prefix"]),
     "publish": (_publish, ["warehouse"], ["prefix", "quarantine"]),
     "rollback": (_rollback, ["warehouse", "start", "end"], ["prefix"]),
     "follow": (_follow, ["warehouse", "stream"], ["prefix", "poll"]),
     "summary": (_summary, ["folder"], ["show"]),
-    "verify": (_verify, ["folder"], ["show"]),
+    "verify": (_verify, ["folder"], ["all-columns", "show"]),
     "job": (_job, ["name"], ["warehouse", "folder", "snapshot", "output", "show"]),
 }
 

@@ -2,9 +2,11 @@
 
 On its own ``from_json`` stops after the first value and ignores whatever follows, respells the
 values it reads into a string field (``4.50`` becomes ``4.5``), and does not tell the string
-``"1"`` from the number ``1``. These helpers close the three gaps without leaving the JVM.
+``"1"`` from the number ``1``. These helpers close the three gaps without leaving the JVM. Where
+they cannot, or a text is beyond the parser's limits on depth and length, they give null.
 """
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
@@ -15,7 +17,8 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "rejected",
 }
-_END_NAME = "end_of_framed_text"
+# Drawn anew by each application, so that no text can hold the end marker.
+_END_NAME = f"end_{uuid.uuid4().hex}"
 _END = f'{{"{_END_NAME}":true}}'
 
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
@@ -24,8 +27,7 @@ _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 # Whole numbers and everyday amounts, which the parser spells just as it found them.
 _STABLE_NUMBER = r"(?:0|-?[1-9]\d*+|-?(?:0|[1-9]\d{0,4})\.(?:\d?[1-9]|0))(?![\d.eE])"
 
-# Values nested deeper than this are still read whole, but in the parser's own layout.
-_VERBATIM_DEPTH = 32
+_FLAT_CONTAINER = rf'[{{\[](?:[^"{{}}\[\]]++|"{_STRING_BODY}")*+[}}\]]'
 
 # A control character that valid JSON never holds unescaped.
 _CUT = "\x1f"
@@ -64,22 +66,23 @@ def compact(text: Column) -> Column:
 def quote_values(text: Column, members: Sequence[str]) -> Column:
     """Turn those values of ``members`` that the parser would respell into strings of their text.
 
-    It then returns them exactly as written. Invalid JSON stays invalid or becomes null.
+    It then returns them exactly as written. Invalid JSON stays invalid or becomes null. So does a
+    text in which such a value is nested, or in which a member's name may be hidden by an escape.
     """
-    nested = "(?!)"
-    for _ in range(_VERBATIM_DEPTH):
-        nested = rf'[{{\[](?:[^"{{}}\[\]]++|"{_STRING_BODY}"|{nested})*+[}}\]]'
     # A match starts at the quote that ends a name. Few values are at risk, so they are tested
     # before the name is.
     suspect = rf'"(?=\s*+:\s*+(?!"|{_STABLE_NUMBER}))(?<="(?:{"|".join(members)})")'
-    at_risk = rf"({suspect}\s*+:\s*+)({nested}|{_NUMBER})"
+    at_risk = rf"({suspect}\s*+:\s*+)({_FLAT_CONTAINER}|[{{\[]|{_NUMBER})"
 
     def quote_if_value(piece: Column, index: Column) -> Column:
         quoted = F.btrim(F.to_json(F.array(piece)), F.lit("[]"))
-        return F.when((index % 2 == 1) & compact(piece).isNotNull(), quoted).otherwise(piece)
+        value = F.when(compact(piece).isNotNull(), quoted).otherwise(_CUT)
+        return F.when(index % 2 == 1, value).otherwise(piece)
 
     pieces = F.split(F.regexp_replace(text, at_risk, f"$1{_CUT}$2{_CUT}"), _CUT)
-    return F.when(~text.contains(_CUT), F.array_join(F.transform(pieces, quote_if_value), ""))
+    escapes_a_letter = text.contains("\\u00") & text.rlike(r"\\u00(?:5[fF]|[67])")
+    rejoined = F.array_join(F.transform(pieces, quote_if_value), "")
+    return F.when(~text.contains(_CUT) & ~escapes_a_letter, rejoined)
 
 
 def tagged_value(text: Column) -> Column:
@@ -107,13 +110,6 @@ def json_type(value: Column) -> Column:
     )
 
 
-def pick_members(value: Column, names: Sequence[str]) -> Column:
-    """A struct of the named members of a tagged object; null for any other kind of value."""
-    tagged = ", ".join(f"{STRING_TAG}{name}: string" for name in names)
-    plain = ", ".join(f"{name}: string" for name in names)
-    return F.from_json(_opening_with("{", value), f"struct<{tagged}>").cast(f"struct<{plain}>")
-
-
 def all_members(value: Column) -> Column:
     """The ``(key, value)`` pairs of a tagged object. Of a repeated name the last counts."""
 

@@ -58,18 +58,26 @@ def parse_double(column: str) -> Column:
 
 def double_text(number: Column) -> Column:
     """The shortest text that reads back as the same double, such as ``200.0`` or ``1.25E7``."""
-
-    def rounded_to(digits: int) -> Column:
-        return F.call_function("format_number", number, F.lit(f"0.0{'#' * (digits - 2)}E0"))
-
     # Before Java 19 the cast spends needless digits on some very large or small numbers:
     # 2e23 becomes 1.9999999999999998E23. Its last digit may itself have been rounded up.
     plain = number.cast("string")
     cut_to_16 = F.regexp_replace(plain, r"(\.\d{15})\d+", "$1")
-    forms = [rounded_to(15), rounded_to(16), cut_to_16, rounded_to(17)]
+    forms = [_rounded(number, 15), _rounded(number, 16), cut_to_16, _rounded(number, 17)]
     shortest = F.coalesce(*[F.when(form.try_cast("double") == number, form) for form in forms])
     return F.coalesce(F.when(plain.like("_" * 16 + "%E%"), shortest), plain)
 
 
+def float_text(number: Column) -> Column:
+    """:func:`double_text` for single precision, so ``4.3`` and not ``4.300000190734863``."""
+    plain = number.cast("string")
+    forms = [_rounded(number.cast("double"), digits) for digits in (6, 7, 8)]
+    shortest = F.coalesce(*[F.when(form.try_cast("float") == number, form) for form in forms])
+    return F.coalesce(F.when(plain.like("_" * 7 + "%E%"), shortest), plain)
+
+
+def _rounded(number: Column, digits: int) -> Column:
+    return F.call_function("format_number", number, F.lit(f"0.0{'#' * (digits - 2)}E0"))
+
+
 def nan_to_null(number: Column) -> Column:
     return F.when(~F.isnan(number), number)

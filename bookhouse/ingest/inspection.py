@@ -1,12 +1,22 @@
 """Looking at deliveries before they are loaded, so that their senders can be told."""
 
+import json
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bookhouse.functions import json_text
 from bookhouse.functions.faults import price_unusable, rating_in_range, type_not_among
+from bookhouse.functions.json_scanner import NULL, Value, scan
 from bookhouse.functions.numbers import parse_double, parse_integer
-from bookhouse.sources.json_deliveries import BOOKING_MEMBERS, METADATA_MEMBERS, parsed_bookings
+from bookhouse.sources.json_deliveries import (
+    BOOKING_MEMBERS,
+    DOCUMENT_LEVELS,
+    METADATA_MEMBERS,
+    content_to_scan,
+    with_bookings,
+)
 from bookhouse.storage.scratch import materialize
 from bookhouse.storage.warehouse import QUARANTINE, Warehouse
 
@@ -27,7 +37,7 @@ def quarantine_broken_files(documents: DataFrame, warehouse: Warehouse) -> DataF
     """
     n_records = F.col("n_records")
     status = F.when(n_records.isNull(), "broken").when(n_records == 0, "empty").otherwise("ok")
-    counted = documents.withColumn("n_records", F.array_size(parsed_bookings()))
+    counted = with_bookings(documents).withColumn("n_records", F.array_size("bookings"))
     verdicts = materialize(
         counted.select(
             "path",
@@ -89,13 +99,30 @@ def members_in_use(documents: DataFrame) -> DataFrame:
     for of_level, names in DECLARED_MEMBERS.items():
         declared |= (level == of_level) & member.isin(*names)
 
-    root = members("root", json_text.tagged_value(F.col("content")))
+    @F.arrow_udf("string")
+    def outline(texts: pa.Array) -> pa.Array:
+        roots = (scan(text or "", DOCUMENT_LEVELS) or NULL for text in texts.to_pylist())
+        return pa.array([json.dumps(_outline(root)) for root in roots], pa.string())
+
+    # A file beyond the limits of Spark's parser is represented by its outline.
+    tagged = documents.withColumn("tagged", json_text.tagged_value(F.col("content")))
+    tagged = tagged.withColumn("outline", outline(content_to_scan(unless=F.col("tagged"))))
+    root = members("root", F.coalesce("tagged", json_text.tagged_value(F.col("outline"))))
     records = F.transform(json_text.elements(value), lambda record: members("booking", record))
     return (
-        documents.select("path", F.inline(json_text.let(root, if_sound)))
+        tagged.select("path", F.inline(json_text.let(root, if_sound)))
         .select("path", and_inside("root", "bookings", F.flatten(F.array_compact(records))))
         .select("path", and_inside("booking", "metadata", members("metadata", value)))
         .groupBy(level, member, json_text.json_type(value).alias("json_type"))
         .agg(F.count("*").alias("n_values"), F.count_distinct("path").alias("n_files"))
         .withColumn("declared", declared)
     )
+
+
+def _outline(value: Value) -> object:
+    """The names and types in a scanned value, with the simplest stand-in for all else."""
+    if value.members:
+        return {name: _outline(member) for name, member in value.members.items()}
+    if value.elements:
+        return list(map(_outline, value.elements))
+    return {"{": {}, "[": [], '"': "", "t": True, "f": False, "n": None}.get(value.first, 0)

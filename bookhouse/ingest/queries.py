@@ -11,6 +11,7 @@ from bookhouse.ingest.inspection import (
 )
 from bookhouse.ingest.loader import load_new_files
 from bookhouse.ingest.routing import NullIds, route_counts, route_records, with_routes
+from bookhouse.ingest.salvage import salvage_records
 from bookhouse.ingest.typed_batches import append_batch
 from bookhouse.operators.lookup import Lookup
 from bookhouse.schemas import VALID
@@ -57,6 +58,12 @@ def json_file_validation(spark: SparkSession, source: SnapshotSource) -> DataFra
     return quarantine_broken_files(documents, Warehouse.scratch(spark))
 
 
+def salvage_broken_json(spark: SparkSession, source: SnapshotSource) -> DataFrame:
+    """The complete records in the JSON files that were cut off or sent in the wrong shape."""
+    documents = Snapshot.of(spark, source).folder.all_json_documents()
+    return salvage_records(documents, Warehouse.scratch(spark))
+
+
 def json_schema_drift(spark: SparkSession, source: SnapshotSource) -> DataFrame:
     """The members and value types that senders use, against those the schema declares."""
     return members_in_use(Snapshot.of(spark, source).folder.all_json_documents())

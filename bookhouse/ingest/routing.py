@@ -15,7 +15,7 @@ from bookhouse.functions.json_text import let
 from bookhouse.operators.first_rows import IS_FIRST, flag_first
 from bookhouse.schemas import DUPLICATE, INVALID, RECEIPT, RECORD_COLUMNS, VALID, VALUE_COLUMNS
 from bookhouse.sources.deliveries import IN_LARGE_FILE, OpenFiles
-from bookhouse.sources.json_deliveries import parsed_bookings, record_fields
+from bookhouse.sources.json_deliveries import record_fields, with_bookings
 
 # The columns in which reports count the rows of each route.
 ROUTE_COUNTS = {"n_valid": VALID, "n_duplicates": DUPLICATE, "n_invalid": INVALID}
@@ -63,11 +63,9 @@ def _flag_json(documents: DataFrame) -> DataFrame:
     A sound file without records gives one row that is null but for its ``source_file``.
     """
     return (
-        documents.select("source_file", _flagged_bookings().alias("bookings"))
-        .withColumn("is_sound", F.col("bookings").isNotNull())
-        .select("source_file", "is_sound", F.inline_outer("bookings"))
-        # Filtering on the file alone would be pushed below the parser, and run it a second time.
-        .where(F.col(IS_FIRST).isNotNull() | F.col("is_sound"))
+        with_bookings(documents)
+        .where(F.col("bookings").isNotNull())
+        .select("source_file", F.inline_outer(_flagged_bookings()))
         .select(*[f"record.{name}" for name in RECORD_COLUMNS], "source_file", IS_FIRST)
     )
 
@@ -87,7 +85,7 @@ def _flagged_bookings() -> Column:
 
         return F.transform(ordered, flag)
 
-    return let(F.sort_array(F.transform(parsed_bookings(), sortable)), flag_each)
+    return let(F.sort_array(F.transform("bookings", sortable)), flag_each)
 
 
 def with_routes(raw_tables: dict[str, DataFrame]) -> DataFrame:

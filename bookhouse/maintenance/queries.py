@@ -25,6 +25,7 @@ def staging_incremental_merge(spark: SparkSession, source: SnapshotSource) -> Da
     """The staging table after all raw rows were merged into it, with what happened to each id."""
     snapshot = Snapshot.of(spark, source)
     staging = Warehouse.scratch(spark).staging
+    staging.expect_patches()
     staging.replace(snapshot.staging)
     merge_into_staging(staging, snapshot.bookings)
     return staging.read_with("action string").fillna({"action": KEPT})
@@ -37,6 +38,7 @@ def mart_change_feed(
     raw = Snapshot.of(spark, source).bookings
     warehouse = Warehouse.scratch(spark)
     copy = warehouse.table("downstream", "bookings", key=["booking_id"])
+    copy.expect_patches()
     copy.replace(mart_of(raw.where(loaded_before(published_at))).select(*RECORD_COLUMNS))
     return sync_copy(warehouse, mart_of(raw), copy)
 
@@ -57,6 +59,7 @@ def load_rollback(
     """The bookings restored or removed when the loads from ``start`` to ``end`` are withdrawn."""
     raw = Snapshot.of(spark, source).bookings
     staging = Warehouse.scratch(spark).staging
+    staging.expect_patches()
     staging.replace(stage(raw))
     return withdraw_loads(staging, raw, start, end)
 
@@ -85,6 +88,6 @@ def raw_replay_compaction(spark: SparkSession, source: SnapshotSource) -> DataFr
 
 def unit_error_repair(spark: SparkSession, source: SnapshotSource) -> DataFrame:
     """The mart with the files rescaled whose prices came in cents or ratings out of ten."""
-    staging = Warehouse.scratch(spark).staging
-    staging.replace(stage(Snapshot.of(spark, source).bookings))
-    return apply_mart_rules(repair_units(staging.read()))
+    raw, staging = Snapshot.of(spark, source).bookings, Warehouse.scratch(spark).staging
+    staging.replace(stage(raw))
+    return apply_mart_rules(repair_units(staging.read(), clean(raw)))

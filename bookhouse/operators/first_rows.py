@@ -25,11 +25,15 @@ def flag_first(rows: DataFrame, keys: Sequence[str], order: str, crowded: Column
     return ordinary.unionByName(in_heats.drop("_heat", "_won_heat"))
 
 
-def flag_first_sql(query: str, keys: Sequence[str], order: str) -> str:
-    """:func:`flag_first` as SQL text for a stored view, which has to expect any key to be hot."""
+def flag_first_sql(query: str, keys: Sequence[str], order: str, crowded: str) -> str:
+    """:func:`flag_first` as SQL text, for a stored view."""
+    in_heats = f"SELECT * FROM ({query}) WHERE {crowded}"
     for step in _heats_and_final(keys, order):
-        query = f"SELECT *, {step} FROM ({query})"
-    return f"SELECT * EXCEPT (_heat, _won_heat) FROM ({query})"
+        in_heats = f"SELECT *, {step} FROM ({in_heats})"
+    return f"""
+        SELECT *, {_leads(keys, order)} AS {IS_FIRST} FROM ({query}) WHERE NOT ({crowded})
+        UNION ALL SELECT * EXCEPT (_heat, _won_heat) FROM ({in_heats})
+    """
 
 
 def _leads(keys: Sequence[str], order: str, *within: str) -> str:

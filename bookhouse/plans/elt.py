@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable
+from dataclasses import replace
 from functools import cache, partial
 from typing import NamedTuple
 
@@ -36,7 +37,7 @@ class RunStopped(GateFailed):
     """A gate stopped the run before the mart. ``steps`` tells how far it came."""
 
     def __init__(self, failure: GateFailed, steps: list[Step]):
-        super().__init__(failure.gate, failure.failed)
+        super().__init__(failure.verdict)
         self.steps = steps
 
 
@@ -55,7 +56,8 @@ def run_elt(
 
     An ``incremental`` run leaves the same rows, but reads only the raw files that no earlier such
     run has seen, and writes to staging only the bookings that they change. Use it once the raw
-    history is too long to rebuild every half hour.
+    history is too long to rebuild every half hour. A warehouse that has had full runs must first be
+    told to :meth:`~Warehouse.expect_patches`, or each patch is folded into a new full version.
     """
     source = folder if isinstance(folder, Deliveries) else DropFolder(spark, folder)
     target = warehouse if isinstance(warehouse, Warehouse) else Warehouse(spark, warehouse)
@@ -66,8 +68,10 @@ def run_elt(
 
     def build_staging() -> int:
         if incremental:
+            if not target.staging.exists() and not target.mart.exists():
+                target.expect_patches()
             followers.staging(target).awaitTermination()
-            build_models(target, [SUPERSEDED_ROWS])
+            _keep_view_of_superseded_rows(target)
         else:
             build_models(target, layer=STAGING)
         return target.staging.read().count()
@@ -95,6 +99,13 @@ def run_elt(
     )
 
 
+def _keep_view_of_superseded_rows(warehouse: Warehouse) -> None:
+    """Define the view if it is missing, without the scan of the history for its hot ids."""
+    if SUPERSEDED_ROWS.relation(warehouse, STAGING).kind() is None:
+        query = partial(SUPERSEDED_ROWS.query, find_hot_ids=False)
+        build_models(warehouse, [replace(SUPERSEDED_ROWS, query=query)])
+
+
 def _run_in_order(actions: dict[str, Callable[[], int | None]]) -> list[Step]:
     steps, failure = [], None
     for step_no, (name, action) in enumerate(actions.items(), start=1):

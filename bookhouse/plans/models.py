@@ -33,7 +33,7 @@ class TableModel:
 
 @dataclass(frozen=True)
 class ViewModel:
-    """A view whose SQL is ``query`` of the catalog names of the relations it ``reads``."""
+    """A view whose SQL is ``query`` of the relations it ``reads``, which print as their names."""
 
     name: str
     reads: tuple[str, ...]
@@ -46,7 +46,7 @@ class ViewModel:
     def build(self, target: View, inputs: Sequence[Relation]) -> None:
         for relation in inputs:
             relation.publish()
-        target.define(self.query(*[relation.sql_name for relation in inputs]))
+        target.define(self.query(*inputs))
 
 
 Model = TableModel | ViewModel

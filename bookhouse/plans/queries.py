@@ -105,6 +105,7 @@ def elt_incremental_run(spark: SparkSession, source: SnapshotSource) -> DataFram
     """Staging, less its load times, after the next run has merged only the new load into it."""
     snapshot = Snapshot.of(spark, source)
     warehouse = snapshot.branch()
+    warehouse.expect_patches()
     followers.staging(warehouse).awaitTermination()
     # Staging is updated whether or not a gate then stops the run, which the gate logs.
     with suppress(RunStopped):

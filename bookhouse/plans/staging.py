@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from bookhouse.functions.numbers import double_sql, integer_sql, parse_integer
 from bookhouse.operators.first_rows import IS_FIRST, flag_first_sql
 from bookhouse.operators.newest import NEWEST_FIRST_SQL, newest_per_booking
+from bookhouse.operators.skew import find_hot_keys
 from bookhouse.schemas import BOOKING_COLUMNS, UNKNOWN
+from bookhouse.storage.catalog import Relation
 
 
 def _cleaned_columns(keep_negative_price: bool = False) -> list[str]:
@@ -52,11 +54,17 @@ def stage(raw: DataFrame) -> DataFrame:
     return newest_per_booking(clean(raw))
 
 
-def superseded_rows_sql(raw_table: str) -> str:
-    """The view of all cleaned rows of ``raw_table`` that lost to a newer one.
+def superseded_rows_sql(raw: Relation, find_hot_ids: bool = True) -> str:
+    """The view of all cleaned rows of ``raw`` that lost to a newer one.
 
-    Being meant for audits, it shows a negative price as it was sent.
+    Being meant for audits, it shows a negative price as it was sent. With ``find_hot_ids`` it names
+    the ids that are hot now, so that all others take one shuffle and not two. Its rows do not
+    depend on that list.
     """
-    cleaned = f"SELECT {', '.join(_cleaned_columns(keep_negative_price=True))} FROM {raw_table}"
-    flagged = flag_first_sql(cleaned, ["booking_id"], NEWEST_FIRST_SQL)
+    key, crowded = ["booking_id"], "true"
+    if find_hot_ids:
+        ids = raw.read().select(parse_integer("booking_id").alias("booking_id"))
+        crowded = find_hot_keys(ids, key).contain_sql(key)
+    cleaned = f"SELECT {', '.join(_cleaned_columns(keep_negative_price=True))} FROM {raw}"
+    flagged = flag_first_sql(cleaned, key, NEWEST_FIRST_SQL, crowded)
     return f"SELECT {', '.join(BOOKING_COLUMNS)} FROM ({flagged}) WHERE NOT {IS_FIRST}"

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from bookhouse.operators.lookup import Lookup
 from bookhouse.operators.skew import find_hot_keys
-from bookhouse.sources.deliveries import IN_LARGE_FILE, JSON, PARQUET, Deliveries, OpenFiles
+from bookhouse.sources.deliveries import IN_LARGE_FILE, JSON, PARQUET, Care, Deliveries, OpenFiles
 from bookhouse.sources.parquet_deliveries import text_records
 
 
@@ -30,8 +30,8 @@ class ArchivedFolder(Deliveries):
     def all_parquet_rows(self) -> DataFrame:
         return self.typed_rows
 
-    def open(self, files: Lookup, verify: bool = False) -> OpenFiles:
-        """An archive holds only rows that could be read, so there is nothing to ``verify``."""
+    def open(self, files: Lookup, care: Care = Care.FOOTERS) -> OpenFiles:
+        """An archive holds only rows that could be read, so it takes no special ``care``."""
         is_parquet = F.col("path").endswith(f".{PARQUET}")
         is_large = find_hot_keys(self.typed_rows, ["path"]).contain(["path"])
         typed = files.keep(self.typed_rows.where(is_parquet))

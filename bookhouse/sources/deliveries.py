@@ -1,7 +1,10 @@
 """What the jobs need from a place that holds delivered files."""
 
+import math
 import sys
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from enum import Enum, auto
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +12,9 @@ from pyspark.sql import functions as F
 
 from bookhouse.functions.lineage import FILE_SCHEME
 from bookhouse.operators.lookup import Lookup
+from bookhouse.operators.ordered_groups import OrderedGroups
 from bookhouse.sources.json_deliveries import json_records
+from bookhouse.storage.scratch import materialize
 
 JSON, PARQUET = "json", "parquet"
 
@@ -28,6 +33,17 @@ def file_list(paths: DataFrame) -> Lookup:
     return Lookup.stored(paths.select("path"), ["path"])
 
 
+class Care(Enum):
+    """How Parquet files are opened, from the fastest way to the surest."""
+
+    # A file with a sound footer counts as sound.
+    FOOTERS = auto()
+    # Each file is first read through by Arrow.
+    PAGES = auto()
+    # After that its rows are taken from Arrow too, in case Spark fails where Arrow does not.
+    ARROW = auto()
+
+
 class OpenFiles(NamedTuple):
     """What some files hold. Each frame has the column ``source_file``."""
 
@@ -61,11 +77,19 @@ class Deliveries(ABC):
         """The rows of every sound Parquet file, with its ``source_file``."""
 
     @abstractmethod
-    def open(self, files: Lookup, verify: bool = False) -> OpenFiles:
-        """The JSON texts and the Parquet records of a :func:`file_list`.
-
-        With ``verify``, each Parquet file is read through once before it counts as sound.
-        """
+    def open(self, files: Lookup, care: Care = Care.FOOTERS) -> OpenFiles:
+        """The JSON texts and the Parquet records of a :func:`file_list`."""
+
+    def shares(self, files: Lookup) -> Iterator[Lookup]:
+        """Deal every file to exactly one list of at most ``files_per_load``."""
+        if files.n_rows <= self.files_per_load:
+            yield files
+            return
+        numbered = OrderedGroups.in_slices(files.table, [], ["path"]).with_row_number("number")
+        numbered = materialize(numbered.rows())
+        share_no = F.floor((F.col("number") - 1) / self.files_per_load)
+        for number in range(math.ceil(files.n_rows / self.files_per_load)):
+            yield file_list(numbered.where(share_no == number))
 
     def with_source_file(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("source_file", F.concat(F.lit(self.scheme), "path"))

@@ -1,20 +1,24 @@
 """Opening files in the tasks through Arrow, for what Spark's file sources cannot do.
 
 Spark silently skips names that begin with ``_`` or ``.``, reads glob characters as patterns, and
-fails on a colon. The rare deliveries with such awkward names are read here instead.
+fails on a colon. It also lacks some of Parquet's types and codecs. The rare deliveries concerned
+are read here instead.
 """
 
 import re
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
-import pyarrow.dataset as arrow_dataset
+import pyarrow.compute as pc
 import pyarrow.fs as arrow_fs
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from bookhouse.sources.parquet_deliveries import DELIVERY_TYPES
 from bookhouse.storage.frames import small_frame
 
 _AWKWARD_NAME = re.compile(r"^[._]|[:*?\[\]{}\\]")
@@ -22,13 +26,19 @@ _AWKWARD_NAME = re.compile(r"^[._]|[:*?\[\]{}\\]")
 # The error condition with which Spark's own readers fail on a damaged file.
 UNREADABLE_FILE = "FAILED_READ_FILE"
 
+# How Arrow reports a file that it cannot make sense of.
+DAMAGE = (OSError, ValueError, pa.ArrowException)
+
 Batches = Iterator[pa.RecordBatch]
 
 
-def plain_and_awkward(names: Sequence[str]) -> tuple[list[str], list[str]]:
-    """The names that Spark's file sources can take, and those they cannot."""
-    awkward = set(filter(_AWKWARD_NAME.search, names))
-    return [name for name in names if name not in awkward], sorted(awkward)
+class StorageFault(Exception):
+    """The file system failed, which says nothing about the file. Spark tries the task again."""
+
+
+def is_awkward(name: str) -> bool:
+    """Whether Spark's file sources cannot take a file of this name."""
+    return bool(_AWKWARD_NAME.search(name))
 
 
 def arrow_file_system(folder_uri: str) -> tuple[arrow_fs.FileSystem, str]:
@@ -58,17 +68,78 @@ def read_texts(spark: SparkSession, folder_uri: str, names: Sequence[str]) -> Da
 
 
 def read_rows(spark: SparkSession, folder_uri: str, names: Sequence[str], schema: str) -> DataFrame:
-    """The rows of the named Parquet deliveries, with the name as ``entry``."""
+    """The rows of the named Parquet deliveries in ``schema``, with the name as ``entry``."""
     system, folder = arrow_file_system(folder_uri)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def read(batches: Batches) -> Batches:
         for name in (name for batch in batches for name in batch["entry"].to_pylist()):
-            delivery = arrow_dataset.dataset(f"{folder}/{name}", arrow_schema, "parquet", system)
             try:
-                for rows in delivery.to_batches():
-                    yield rows.append_column("entry", pa.repeat(name, len(rows)))
-            except (OSError, pa.ArrowException) as problem:
+                for part in parts_of(system, f"{folder}/{name}"):
+                    with parquet_file(system, part) as file:
+                        for rows in declared_columns(file, arrow_schema):
+                            yield rows.append_column("entry", pa.repeat(name, len(rows)))
+            except DAMAGE as problem:
                 raise OSError(f"[{UNREADABLE_FILE}] {folder}/{name}") from problem
 
     return entries(spark, names).mapInArrow(read, f"{schema}, entry string")
+
+
+def parts_of(system: arrow_fs.FileSystem, path: str) -> list[str]:
+    """A delivery's own path or, if it is a folder, the visible files below it."""
+    with _faults_told_apart([]):
+        if system.get_file_info(path).is_file:
+            return [path]
+        inside = system.get_file_info(arrow_fs.FileSelector(path, recursive=True))
+    below = [part.path.removeprefix(path) for part in inside if part.is_file]
+    return [path + part for part in below if "/_" not in part and "/." not in part]
+
+
+@contextmanager
+def parquet_file(system: arrow_fs.FileSystem, path: str) -> Iterator[pq.ParquetFile]:
+    """Open a file such that failing to fetch its bytes is a :class:`StorageFault`, not damage."""
+    faults: list[StorageFault] = []
+    with _faults_told_apart(faults):
+        opened = system.open_input_file(path)
+    try:
+        with opened:
+            yield pq.ParquetFile(_WatchedFile(opened, faults), page_checksum_verification=True)
+    finally:
+        # Arrow's decoder may have rewrapped the fault.
+        if faults:
+            raise faults[0]
+
+
+def declared_columns(file: pq.ParquetFile, schema: pa.Schema) -> Batches:
+    """Decode the declared columns that ``file`` has, and bring them to ``schema``."""
+    present = [name for name in file.schema_arrow.names if name.lower() in DELIVERY_TYPES]
+    for rows in file.iter_batches(columns=present, use_threads=False):
+        stored = [rows[name] if name in present else pa.nulls(len(rows)) for name in schema.names]
+        yield pa.record_batch(list(map(_converted, stored, schema.types)), schema=schema)
+
+
+def _converted(values: pa.Array, data_type: pa.DataType) -> pa.Array:
+    if isinstance(values, pa.ExtensionArray):
+        values = values.storage
+    if not pa.types.is_timestamp(values.type):
+        return values.cast(data_type)
+    in_utc = values.cast(pa.timestamp(values.type.unit)).cast(data_type)
+    return pc.replace_substring_regex(in_utc, r"(\.\d*[1-9])0*$|\.0+$", r"\1")
+
+
+@contextmanager
+def _faults_told_apart(faults: list[StorageFault]) -> Iterator[None]:
+    """A file that is gone or locked stays its own problem; trying again would not help."""
+    try:
+        yield
+    except (FileNotFoundError, PermissionError):
+        raise
+    except OSError as error:
+        faults.append(StorageFault(str(error)))
+        raise faults[-1] from error
+
+
+class _WatchedFile:
+    def __init__(self, file: pa.NativeFile, faults: list[StorageFault]):
+        self.closed, self.close, self.seek, self.tell = False, file.close, file.seek, file.tell
+        self.read = _faults_told_apart(faults)(file.read)

@@ -10,12 +10,22 @@ from bookhouse.functions.lineage import FILE_SCHEME
 from bookhouse.operators.lookup import Lookup
 from bookhouse.settings import session_settings, session_with
 from bookhouse.sources import direct_access
-from bookhouse.sources.deliveries import IN_LARGE_FILE, JSON, PARQUET, Deliveries, OpenFiles
+from bookhouse.sources.deliveries import (
+    IN_LARGE_FILE,
+    JSON,
+    PARQUET,
+    Care,
+    Deliveries,
+    OpenFiles,
+    file_format,
+    file_list,
+)
 from bookhouse.sources.parquet_deliveries import DELIVERY_SCHEMA, text_records
 from bookhouse.sources.parquet_footers import Layout, group_by_layout, inspect_files
 from bookhouse.storage.append_only import FOLLOW_ALL_FILES
 from bookhouse.storage.files import Location
 from bookhouse.storage.frames import small_frame
+from bookhouse.storage.scratch import concatenated
 
 # The fixed schema of Spark's whole-file source.
 _WHOLE_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -30,8 +40,10 @@ class DropFolder(Deliveries):
     ``known_as`` is the folder's path in the ledger and in lineage. Give it where the same folder
     is mounted at different places, or has moved, so that its files are not loaded again.
 
-    A backlog is split into loads of about ``files_per_load``. This bounds the list of names that
-    is handed to Spark's file sources, and the work that a failure repeats.
+    The folder is listed, opened and loaded in shares of at most ``files_per_load``. This bounds the
+    names that pass through Python at a time, and the work that a failure repeats.
+
+    A Parquet file that lacks a declared column gives nulls there, or is broken if ``all_columns``.
     """
 
     def __init__(
@@ -40,15 +52,20 @@ class DropFolder(Deliveries):
         location: str,
         known_as: str | None = None,
         files_per_load: int = 100_000,
+        all_columns: bool = False,
     ):
         self.spark = spark
         self.location = Location(spark, location)
         self.path = (known_as or self.location.uri.removeprefix("file:")).rstrip("/")
         self.scheme = FILE_SCHEME if self.path.startswith("/") else ""
         self.files_per_load = files_per_load
+        self.all_columns = all_columns
 
-    def listing(self) -> DataFrame:
-        return self.named(self.location.names())
+    def listing(self, pattern: str = "*") -> DataFrame:
+        """The entries whose name matches a glob ``pattern``."""
+        pages = self.location.pages_of_names(self.files_per_load, pattern)
+        (listing,) = concatenated([self.named(names)] for names in pages)
+        return listing
 
     def named(self, names: Sequence[str]) -> DataFrame:
         """A listing of just these entries."""
@@ -57,9 +74,12 @@ class DropFolder(Deliveries):
     def arrivals(self) -> DataFrame:
         """A stream with the ``path`` of each eligible delivery, once for every file it consists of.
 
-        Like all of Spark's file sources, it passes over names that begin with an underscore.
+        Like all of Spark's file sources, it passes over names that begin with an underscore. So
+        that those can be looked for, every trigger has a batch, if only an empty one.
         """
-        files = session_with(self.spark, self._listing_settings()).readStream.load(
+        session = session_with(self.spark, self._listing_settings())
+        ticks = session.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+        files = session.readStream.load(
             self.location.uri,
             "binaryFile",
             _WHOLE_FILE_SCHEMA,
@@ -67,31 +87,37 @@ class DropFolder(Deliveries):
             maxFilesPerTrigger=self.files_per_load,
             **FOLLOW_ALL_FILES,
         )
-        deliveries = self._with_lineage(files.select(self._entry()))
-        return deliveries.where(self.is_eligible()).select("path")
+        entries = files.select(self._entry()).union(ticks.selectExpr("string(value)"))
+        return self._with_lineage(entries).where(self.is_eligible()).select("path")
 
     def all_json_documents(self) -> DataFrame:
-        return self._json_documents(self.location.names())
+        return self.open(file_list(self.listing(f"*.{JSON}"))).json_documents
 
     def all_parquet_rows(self) -> DataFrame:
         """The files need not agree in their column types, so the rows come as text."""
-        return self.open_names(self.location.names()).parquet_records.drop(IN_LARGE_FILE)
+        opened = self.open(file_list(self.listing(f"*.{PARQUET}")))
+        return opened.parquet_records.drop(IN_LARGE_FILE)
 
     def check_parquet_files(self) -> DataFrame:
         """Read every eligible Parquet file through, and tell its rows and types or its problem."""
-        names = [name for name in self.location.names() if name.endswith(f".{PARQUET}")]
-        found = self._with_lineage(inspect_files(self.spark, self.location.uri, names, verify=True))
-        return found.where(self.is_eligible()).select("path", "n_rows", "schema", "problem")
+        files = self.listing().where(self.is_eligible() & (file_format() == PARQUET))
+        entries = files.select(self.relative_path().alias("entry"))
+        entries = entries.repartition(self.spark.sparkContext.defaultParallelism)
+        found = inspect_files(entries, self.location.uri, True, self.all_columns)
+        return self._with_lineage(found).select("path", "n_rows", "schema", "problem")
+
+    def open(self, files: Lookup, care: Care = Care.FOOTERS) -> OpenFiles:
+        def open_share(share: Lookup) -> OpenFiles:
+            inside = share.table.where(self.is_top_level()).select(self.relative_path())
+            return self.open_names([name for (name,) in inside.collect()], care)
 
-    def open(self, files: Lookup, verify: bool = False) -> OpenFiles:
-        inside = files.table.where(self.is_top_level()).select(self.relative_path())
-        return self.open_names([name for (name,) in inside.collect()], verify)
+        return OpenFiles(*concatenated(map(open_share, self.shares(files))))
 
-    def open_names(self, names: Sequence[str], verify: bool = False) -> OpenFiles:
+    def open_names(self, names: Sequence[str], care: Care = Care.FOOTERS) -> OpenFiles:
         """:meth:`open` for entries of the folder that are given by name."""
-        parquet_names = [name for name in names if name.endswith(f".{PARQUET}")]
-        groups = group_by_layout(self.spark, self.location.uri, parquet_names, verify)
-        groups = groups or {Layout(DELIVERY_SCHEMA, is_large=False): []}
+        parquet = [name for name in names if name.endswith(f".{PARQUET}")]
+        groups = group_by_layout(self.spark, self.location.uri, parquet, care, self.all_columns)
+        groups = groups or {Layout(DELIVERY_SCHEMA): []}
         records = [self._parquet_records(layout, group) for layout, group in groups.items()]
         sound = [name for group in groups.values() for name in group]
         return OpenFiles(
@@ -102,20 +128,19 @@ class DropFolder(Deliveries):
 
     def _json_documents(self, names: Sequence[str]) -> DataFrame:
         json_names = [name for name in names if name.endswith(f".{JSON}")]
-        plain, awkward = direct_access.plain_and_awkward(json_names)
+        plain = [name for name in json_names if not direct_access.is_awkward(name)]
         files = self._scan(plain, "binaryFile", _WHOLE_FILE_SCHEMA)
         documents = files.select(F.col("content").cast("string"), self._entry())
-        if awkward:
+        if awkward := list(filter(direct_access.is_awkward, json_names)):
             extra = direct_access.read_texts(self.spark, self.location.uri, awkward)
             documents = documents.unionByName(extra)
         return self._with_lineage(documents).where(self.is_top_level())
 
     def _parquet_records(self, layout: Layout, names: Sequence[str]) -> DataFrame:
-        plain, awkward = direct_access.plain_and_awkward(names)
-        rows = self._scan(plain, "parquet", layout.schema).select("*", self._entry())
-        if awkward:
-            extra = direct_access.read_rows(self.spark, self.location.uri, awkward, layout.schema)
-            rows = rows.unionByName(extra)
+        if layout.through_arrow:
+            rows = direct_access.read_rows(self.spark, self.location.uri, names, layout.schema)
+        else:
+            rows = self._scan(names, "parquet", layout.schema).select("*", self._entry())
         return text_records(self._with_lineage(rows), F.lit(layout.is_large).alias(IN_LARGE_FILE))
 
     def _scan(self, names: Sequence[str], source: str, schema: str) -> DataFrame:

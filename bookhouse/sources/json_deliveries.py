@@ -2,14 +2,21 @@
 
 A file is broken unless it is exactly that. Within a sound file nothing is rejected: numbers and
 other non-string values keep their text as written, and what is missing or misplaced gives null.
+
+Ordinary files are read in the JVM with the declared schema. Only the texts that this reading
+refuses go on, in the same pass, to an exact scanner, which alone may call a file broken.
 """
 
 from functools import cache
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from bookhouse.functions import json_text
+from bookhouse.functions.json_scanner import NULL, Value, scan
 from bookhouse.schemas import RECORD_COLUMNS
 
 BOOKING_MEMBERS = ("booking_id", "type", "location")
@@ -21,43 +28,51 @@ DOCUMENT_SCHEMA = """
         metadata: struct<name: string, category: string, rating: string, price: string>>>
 """
 
+# The root, its bookings, a booking and its metadata.
+DOCUMENT_LEVELS = 4
 
-@cache
-def parsed_bookings() -> Column:
-    """The ``bookings`` array of the column ``content``, or null if the file is broken."""
 
-    def parse(text: Column) -> Column:
-        declared = json_text.parse_object(text, DOCUMENT_SCHEMA)["bookings"]
-        return F.coalesce(declared, _level_by_level(text))
+def with_bookings(documents: DataFrame) -> DataFrame:
+    """Add the ``bookings`` array of each ``content``, which is null if the file is broken."""
+    data_type = StructType.fromDDL(DOCUMENT_SCHEMA)["bookings"].dataType
+
+    @F.arrow_udf(data_type)
+    def scan_bookings(texts: pa.Array) -> pa.Array:
+        return pa.array(map(_scanned_bookings, texts.to_pylist()), to_arrow_type(data_type))
 
+    # Declared so, the scanner is not copied into filters, and with it the parser below.
+    scanned = scan_bookings.asNondeterministic()(content_to_scan(unless=F.col("declared")))
+    parsed = documents.withColumn("declared", declared_bookings()).withColumn("scanned", scanned)
+    return parsed.select(*documents.columns, F.coalesce("declared", "scanned").alias("bookings"))
+
+
+@cache
+def declared_bookings() -> Column:
+    """The ``bookings`` array of ``content`` if the JVM can read it exactly, or else null."""
     content = F.col("content")
     text = F.when(F.is_valid_utf8(content), json_text.quote_values(content, RECORD_COLUMNS))
-    return json_text.let(text, parse)
+    return json_text.parse_object(text, DOCUMENT_SCHEMA)["bookings"]
 
 
-def _level_by_level(text: Column) -> Column:
-    """The slower reading, for files in which a record or its metadata is not an object."""
+def content_to_scan(unless: Column) -> Column:
+    """``content`` where ``unless`` is null, and where it is text that ends as an object does."""
+    content = F.col("content")
+    closed = F.rtrim(content, F.lit(" \t\r\n")).endswith("}")
+    return F.when(unless.isNull(), F.when(F.is_valid_utf8(content) & closed, content))
 
-    def texts(members: Column, names: tuple[str, ...]) -> list[Column]:
-        return [json_text.untag(members[name]).alias(name) for name in names]
 
-    def as_declared(booking: Column) -> Column:
-        metadata = json_text.let(
-            json_text.pick_members(booking["metadata"], METADATA_MEMBERS),
-            lambda members: F.struct(*texts(members, METADATA_MEMBERS)),
-        )
-        return F.struct(*texts(booking, BOOKING_MEMBERS), metadata.alias("metadata"))
+def as_declared(element: Value) -> dict:
+    """One scanned element in the shape of the declared schema."""
 
-    root = json_text.pick_members(json_text.tagged_value(text), ["bookings"])
-    bookings = F.transform(
-        json_text.elements(root["bookings"]),
-        lambda element: json_text.pick_members(element, [*BOOKING_MEMBERS, "metadata"]),
-    )
-    return F.transform(bookings, as_declared)
+    def texts(value: Value, names: tuple[str, ...]) -> dict[str, str | None]:
+        return {name: value.members.get(name, NULL).text() for name in names}
+
+    metadata = texts(element.members.get("metadata", NULL), METADATA_MEMBERS)
+    return texts(element, BOOKING_MEMBERS) | {"metadata": metadata}
 
 
 def record_fields(booking: Column) -> dict[str, Column]:
-    """The seven texts of one element of :func:`parsed_bookings`, by column name."""
+    """The seven texts of one element of ``bookings``, by column name."""
     own = {name: booking[name] for name in BOOKING_MEMBERS}
     return own | {name: booking["metadata"][name] for name in METADATA_MEMBERS}
 
@@ -69,9 +84,13 @@ def json_records(documents: DataFrame) -> DataFrame:
     """
     texts = [text.alias(name) for name, text in record_fields(F.col("booking")).items()]
     return (
-        # From an inner explode Spark may infer a filter on the array, and parse again for it.
-        documents.select("source_file", parsed_bookings().alias("bookings"))
-        .select("source_file", F.posexplode_outer("bookings").alias("position", "booking"))
-        .where(F.col("position").isNotNull())
+        with_bookings(documents)
+        .select("source_file", F.posexplode("bookings").alias("position", "booking"))
         .select("source_file", "position", *texts)
     )
+
+
+def _scanned_bookings(text: str | None) -> list[dict] | None:
+    root = scan(text or "", DOCUMENT_LEVELS) or NULL
+    elements = root.members.get("bookings", NULL).elements
+    return elements and list(map(as_declared, elements))

@@ -1,9 +1,11 @@
 """Parquet deliveries: flat files with typed columns."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bookhouse.functions.numbers import double_text
+from bookhouse.functions.numbers import double_text, float_text
 from bookhouse.schemas import RECORD_COLUMNS
 
 # The columns that are read from a file, with their usual types. Missing ones give null.
@@ -21,10 +23,12 @@ DELIVERY_SCHEMA = ", ".join(f"{name} {data_type}" for name, data_type in DELIVER
 
 def text_records(typed: DataFrame, *extra: Column) -> DataFrame:
     """Bring typed rows to the seven texts that the raw layer stores, with their ``source_file``."""
-    doubles = {name.lower() for name, data_type in typed.dtypes if data_type == "double"}
+    types = {name.lower(): data_type for name, data_type in typed.dtypes}
+    texts = [_as_text(name, types.get(name)) for name in RECORD_COLUMNS]
+    return typed.select(*texts, "source_file", *extra)
 
-    def as_text(name: str) -> Column:
-        value = F.col(name)
-        return (double_text(value) if name in doubles else value.cast("string")).alias(name)
 
-    return typed.select(*map(as_text, RECORD_COLUMNS), "source_file", *extra)
+@cache
+def _as_text(name: str, data_type: str | None) -> Column:
+    spelling = {"double": double_text, "float": float_text}.get(data_type)
+    return (spelling(F.col(name)) if spelling else F.col(name).cast("string")).alias(name)

@@ -2,7 +2,8 @@
 
 Senders store the same column in different types: a price may be a double, a float, a whole number
 or text. One scan can take only one schema, and would fail on a file that is cut off. So files are
-grouped by their types, and those that cannot be read are left out.
+grouped by their types, and those that cannot be read are left out. Spark scans the usual types and
+codecs; a file with any other is read through Arrow.
 """
 
 from collections import defaultdict
@@ -13,101 +14,127 @@ import pyarrow as pa
 import pyarrow.fs as arrow_fs
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from bookhouse.settings import hot_key_rows
-from bookhouse.sources.direct_access import Batches, arrow_file_system, entries
+from bookhouse.sources import direct_access
+from bookhouse.sources.deliveries import Care
+from bookhouse.sources.direct_access import DAMAGE, Batches, is_awkward
 from bookhouse.sources.parquet_deliveries import DELIVERY_TYPES
 
-# The Spark type that reads each of Parquet's physical types.
-_SPARK_TYPES = {
-    "BOOLEAN": "boolean",
-    "INT32": "bigint",
-    "INT64": "bigint",
-    "FLOAT": "float",
-    "DOUBLE": "double",
-    "BYTE_ARRAY": "string",
+# What Spark reads each of Parquet's physical types as, the annotations that leave that so, and the
+# codecs that it ships with.
+_PLAIN_TYPES = {
+    "BOOLEAN": pa.bool_(),
+    "INT32": pa.int64(),
+    "INT64": pa.int64(),
+    "FLOAT": pa.float32(),
+    "DOUBLE": pa.float64(),
+    "BYTE_ARRAY": pa.binary(),
 }
+_PLAIN_ANNOTATIONS = ("NONE", "STRING", "INT")
+_SPARK_CODECS = ("UNCOMPRESSED", "SNAPPY", "GZIP", "ZSTD", "LZ4")
+_MAX_PRECISION = 38
 
-_FINDINGS = "entry string, schema string, n_rows bigint, problem string"
+_FINDINGS = "entry string, schema string, needs_arrow boolean, n_rows bigint, problem string"
 
 
 class Layout(NamedTuple):
-    """``schema`` has the seven declared columns, in the types in which the files store them."""
+    """``schema`` has the seven declared columns, in the types in which the files are read."""
 
     schema: str
-    is_large: bool
+    is_large: bool = False
+    through_arrow: bool = False
 
 
 def group_by_layout(
-    spark: SparkSession, folder_uri: str, names: Sequence[str], verify: bool = False
+    spark: SparkSession, folder_uri: str, names: Sequence[str], care: Care, all_columns: bool
 ) -> dict[Layout, list[str]]:
     """The deliveries among ``names`` in which :func:`inspect_files` finds no problem, by layout."""
     groups, large = defaultdict(list), hot_key_rows(spark)
     if names:
-        sound = inspect_files(spark, folder_uri, names, verify).where("problem IS NULL")
-        for file in sound.collect():
-            groups[Layout(file.schema, file.n_rows > large)].append(file.entry)
+        entries = direct_access.entries(spark, names)
+        findings = inspect_files(entries, folder_uri, care is not Care.FOOTERS, all_columns)
+        for file in findings.where("problem IS NULL").collect():
+            by_arrow = file.needs_arrow or care is Care.ARROW or is_awkward(file.entry)
+            groups[Layout(file.schema, file.n_rows > large, by_arrow)].append(file.entry)
     return groups
 
 
 def inspect_files(
-    spark: SparkSession, folder_uri: str, names: Sequence[str], verify: bool = False
+    entries: DataFrame, folder_uri: str, verify: bool, all_columns: bool
 ) -> DataFrame:
-    """Each named ``entry`` with its ``schema`` and ``n_rows``, or the ``problem`` that breaks it.
+    """Each ``entry`` with its ``schema`` and ``n_rows``, or the ``problem`` that breaks it.
 
-    A delivery is broken if it is not Parquet, if a declared column holds anything but single
-    values, or if it is a folder whose parts are missing or disagree in their types. Tasks read the
-    footers; with ``verify`` they also decode the declared columns, which finds damaged pages.
+    A delivery is broken if it is not Parquet, if a declared column is there twice, holds anything
+    but single values or, with ``all_columns``, is missing, or if it is a folder whose parts are
+    missing or disagree in their types. Tasks read the footers; with ``verify`` they also decode the
+    declared columns, which finds damaged pages. A fault of the file system fails the task instead.
     """
-    system, folder = arrow_file_system(folder_uri)
+    system, folder = direct_access.arrow_file_system(folder_uri)
     findings_schema = to_arrow_schema(StructType.fromDDL(_FINDINGS))
 
-    def footer_of(part: str) -> pq.FileMetaData:
-        with pq.ParquetFile(part, filesystem=system, page_checksum_verification=True) as file:
-            if verify:
-                declared = [c for c in file.schema_arrow.names if c.lower() in DELIVERY_TYPES]
-                for rows in file.iter_batches(columns=declared):
-                    rows.validate()
-            return file.metadata
-
-    def footers_of(path: str) -> list[pq.FileMetaData]:
-        parts = [path]
-        if not system.get_file_info(path).is_file:
-            inside = system.get_file_info(arrow_fs.FileSelector(path, recursive=True))
-            below = [part.path.removeprefix(path) for part in inside if part.is_file]
-            parts = [path + part for part in below if "/_" not in part and "/." not in part]
-        return [footer_of(part) for part in parts]
-
-    def schema_of(footer: pq.FileMetaData) -> str:
-        fields = {name: f"{name} {data_type}" for name, data_type in DELIVERY_TYPES.items()}
-        for column in footer.schema:
-            name = column.path.partition(".")[0]
-            if name.lower() not in fields:
-                continue
-            data_type = _SPARK_TYPES.get(column.physical_type)
-            if column.logical_type.type == "DECIMAL":
-                data_type = f"decimal({column.precision}, {column.scale})"
-            if not data_type or name != column.path or column.max_repetition_level:
-                raise ValueError(f"Column {name} does not hold single values.")
-            fields[name.lower()] = f"{name} {data_type}"
-        return ", ".join(fields.values())
-
-    def finding(name: str) -> dict[str, object]:
-        try:
-            footers = footers_of(f"{folder}/{name}")
-            schemas = set(map(schema_of, footers))
-            if len(schemas) != 1:
-                raise ValueError("Its parts are missing or disagree in their types.")
-        except (OSError, ValueError, pa.ArrowException) as problem:
-            return {"entry": name, "problem": str(problem)}
-        n_rows = sum(footer.num_rows for footer in footers)
-        return {"entry": name, "schema": schemas.pop(), "n_rows": n_rows}
-
     def inspect(batches: Batches) -> Batches:
         for batch in batches:
-            findings = [finding(name) for name in batch["entry"].to_pylist()]
+            findings = [
+                {"entry": name} | _finding(system, f"{folder}/{name}", verify, all_columns)
+                for name in batch["entry"].to_pylist()
+            ]
             yield pa.RecordBatch.from_pylist(findings, findings_schema)
 
-    return entries(spark, names).mapInArrow(inspect, _FINDINGS)
+    return entries.mapInArrow(inspect, _FINDINGS)
+
+
+def _finding(system: arrow_fs.FileSystem, path: str, verify: bool, all_columns: bool) -> dict:
+    schemas, needs_arrow, n_rows = set(), False, 0
+    try:
+        for part in direct_access.parts_of(system, path):
+            with direct_access.parquet_file(system, part) as file:
+                schema, is_plain = _schema_of(file.metadata, all_columns)
+                for rows in direct_access.declared_columns(file, schema) if verify else ():
+                    rows.validate()
+                schemas.add(schema)
+                needs_arrow |= not is_plain or not _has_spark_codecs(file.metadata)
+                n_rows += file.metadata.num_rows
+        if len(schemas) != 1:
+            raise ValueError("Its parts are missing or disagree in their types.")
+    except DAMAGE as problem:
+        return {"problem": str(problem)}
+    ddl = ", ".join(f"{f.name} {from_arrow_type(f.type).simpleString()}" for f in schemas.pop())
+    return {"schema": ddl, "needs_arrow": needs_arrow, "n_rows": n_rows}
+
+
+def _schema_of(footer: pq.FileMetaData, all_columns: bool) -> tuple[pa.Schema, bool]:
+    """The types in which to read the declared columns, and whether Spark can read them so."""
+    fields, is_plain = {}, True
+    for column in footer.schema:
+        name = column.name if column.name == column.path else column.path.partition(".")[0]
+        if name.lower() not in DELIVERY_TYPES:
+            continue
+        if name != column.path or column.max_repetition_level:
+            raise ValueError(f"Column {name} does not hold single values.")
+        if name.lower() in fields:
+            raise ValueError(f"Column {name} is there twice.")
+        data_type, by_spark = _read_as(column)
+        fields[name.lower()], is_plain = pa.field(name, data_type), is_plain and by_spark
+    if all_columns and (missing := sorted(DELIVERY_TYPES.keys() - fields.keys())):
+        raise ValueError(f"It lacks the column {missing[0]}.")
+    return pa.schema(fields.get(name, (name, pa.binary())) for name in DELIVERY_TYPES), is_plain
+
+
+def _read_as(column: pq.ColumnSchema) -> tuple[pa.DataType, bool]:
+    annotation, physical = column.logical_type.type, column.physical_type
+    if annotation == "DECIMAL" and column.precision <= _MAX_PRECISION:
+        return pa.decimal128(column.precision, column.scale), True
+    unsigned = column.converted_type.startswith("UINT")
+    if annotation in _PLAIN_ANNOTATIONS and physical in _PLAIN_TYPES and not unsigned:
+        return _PLAIN_TYPES[physical], True
+    holds_bytes = physical.endswith("BYTE_ARRAY") and annotation not in ("DECIMAL", "FLOAT16")
+    return pa.binary() if holds_bytes else pa.string(), False
+
+
+def _has_spark_codecs(footer: pq.FileMetaData) -> bool:
+    groups = map(footer.row_group, range(footer.num_row_groups))
+    chunks = (group.column(number) for group in groups for number in range(group.num_columns))
+    return all(chunk.compression in _SPARK_CODECS for chunk in chunks)

@@ -11,10 +11,13 @@ from pyspark.sql.types import StructType
 from bookhouse.functions.lineage import load_time
 from bookhouse.storage.catalog import Layer, Relation
 from bookhouse.storage.files import Location
+from bookhouse.storage.load_times import LoadTimes
 
 # Options of a file stream, which otherwise skips files a week older than the newest it has seen.
 FOLLOW_ALL_FILES = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
+_DONE = ".done"
+
 
 def utc_now() -> datetime:
     """The present time as the warehouse stores it: UTC, without a zone."""
@@ -25,8 +28,8 @@ def utc_now() -> datetime:
 class Load:
     """One append. Its rows share a load time and lie in subfolders named after its id.
 
-    A ``repeatable`` load, such as a micro-batch, keeps its id when it is tried again and then
-    takes the place of its own unfinished attempt.
+    A ``repeatable`` load, such as a micro-batch, keeps its id when it is tried again. Its
+    files appear once and never change, so a stream that follows the table sees no row twice.
     """
 
     loaded_at: datetime = field(default_factory=utc_now)
@@ -44,13 +47,25 @@ class Load:
         """Whether a scanned row lies in a file of this load."""
         return F.col("_metadata.file_path").contains(f"/{self.subfolder}/")
 
-    def write(self, rows: DataFrame, folder: Location, *partition_by: str) -> None:
-        """Store ``rows`` below ``folder``. Without rows, no data file is written."""
+    def write(self, rows: DataFrame, folder: Location, *partition_by: str) -> bool:
+        """Store ``rows`` below ``folder``; false if an earlier attempt at this load has done so.
+
+        Without rows, no data file is written.
+        """
         writer = rows.withColumn("load", F.lit(self.id)).write.partitionBy(*partition_by, "load")
-        if self.repeatable:
-            writer.option("partitionOverwriteMode", "dynamic").parquet(folder.uri, mode="overwrite")
-        else:
+        if not self.repeatable:
             writer.parquet(folder.uri, mode="append")
+            return True
+        # Attempts are written out of sight. The first to finish is marked, and only it is shown.
+        attempts = folder / f"_attempts/{self.id}"
+        earlier = attempts.names() if attempts.exists() else []
+        finished = [name.removesuffix(_DONE) for name in earlier if name.endswith(_DONE)]
+        attempt = finished[0] if finished else uuid.uuid4().hex
+        if not finished:
+            writer.parquet((attempts / attempt).uri)
+            (attempts / (attempt + _DONE)).make_empty_file()
+        (attempts / attempt).merge_into(folder)
+        return not finished
 
 
 class FileTable(Relation):
@@ -90,15 +105,25 @@ class FileTable(Relation):
 
 
 class AppendOnlyTable(FileTable):
+    """If it is given ``load_times``, each append notes its latest ``loaded_at`` there."""
+
+    load_times: LoadTimes | None = None
+
     def append(self, rows: DataFrame, load: Load | None = None) -> int:
-        """Append ``rows``, matching columns by name, and return how many were stored."""
+        """Append ``rows``, matching columns by name, and return how many they are."""
         fields = StructType.fromDDL(self.schema).fields
-        stored = Observation()
+        figures = [F.count("*").alias("n"), *([LoadTimes.of_rows()] if self.load_times else [])]
+        seen = Observation()
         conformed = rows.select(*[F.col(f.name).cast(f.dataType) for f in fields])
+        conformed = conformed.observe(seen, *figures)
         self.create()
-        (load or Load()).write(conformed.observe(stored, F.count("*").alias("n")), self.location)
+        if not (load or Load()).write(conformed, self.location):
+            # A repeated micro-batch must still be computed, or its stream's state would lack it.
+            conformed.write.format("noop").mode("append").save()
+        if self.load_times:
+            self.load_times.note(seen.get["latest"])
         self.refresh()
-        return stored.get["n"]
+        return seen.get["n"]
 
     def read_load(self, load: Load) -> DataFrame:
         """The rows of one load, without listing the files of the others."""

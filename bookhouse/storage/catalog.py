@@ -67,6 +67,9 @@ class Relation:
         self.name = name
         self.sql_name = f"{layer.sql_name}.{_identifier(name)}"
 
+    def __str__(self) -> str:
+        return self.sql_name
+
     def read(self) -> DataFrame:
         return self.spark.table(self.sql_name)
 

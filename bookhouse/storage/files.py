@@ -1,9 +1,12 @@
 """Folder operations on any file system that the Spark session can reach."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 # No file system allows this character in a name.
 _NAME_SEPARATOR = "\0"
+_LARGEST_PAGE = 2**30
 
 
 class Location:
@@ -29,16 +32,49 @@ class Location:
         """Create the file; fails if it is already there."""
         self._system.create(self._path, False).close()
 
+    def write_number(self, number: int) -> None:
+        file = self._system.create(self._path, False)
+        file.writeLong(number)
+        file.close()
+
+    def read_number(self) -> int:
+        file = self._system.open(self._path)
+        try:
+            return file.readLong()
+        finally:
+            file.close()
+
     def size_bytes(self) -> int:
         return self._system.getContentSummary(self._path).getLength()
 
     def names(self) -> list[str]:
-        """The sorted names directly in this folder, hidden and empty files included."""
-        statuses = self._system.listStatus(self._path)
+        """The sorted names directly in a folder that is known to be small."""
+        return sorted(next(self.pages_of_names(_LARGEST_PAGE)))
+
+    def pages_of_names(self, page_size: int, pattern: str = "*") -> Iterator[list[str]]:
+        """The names that match a glob ``pattern``, hidden ones included, in at least one page."""
+        matching = self._java_class("org.apache.hadoop.fs.GlobFilter")(pattern)
+        statuses = self._system.listStatus(self._path, matching)
         paths = self._java_class("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
-        # One call into the JVM for the whole listing, instead of several for each file.
-        joined = self._java_class("scala.Predef").genericWrapArray(paths).mkString(_NAME_SEPARATOR)
-        return sorted(path.rpartition("/")[2] for path in joined.split(_NAME_SEPARATOR) if path)
+        paths = self._java_class("scala.Predef").genericWrapArray(paths)
+        for start in range(0, max(paths.length(), 1), page_size):
+            # One call into the JVM for a whole page, instead of several for each file.
+            page = paths.slice(start, start + page_size).mkString(_NAME_SEPARATOR)
+            yield [path.rpartition("/")[2] for path in page.split(_NAME_SEPARATOR) if path]
+
+    def merge_into(self, target: "Location") -> None:
+        """Move the data below this folder to the same places below ``target``, replacing nothing.
+
+        If this is stopped midway, doing it again moves the rest.
+        """
+        target.make_folder()
+        for name in (name for name in self.names() if not name.startswith(("_", "."))):
+            own, other = self / name, target / name
+            if not other.exists():
+                if not self._system.rename(own._path, other._path):
+                    raise OSError(f"Could not move {own.uri} to {other.uri}.")
+            elif self._system.getFileStatus(own._path).isDirectory():
+                own.merge_into(other)
 
     def _java_class(self, name: str):
         return getattr(self._spark._jvm, name)

@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import cache
+from itertools import chain, islice
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -22,11 +24,15 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     if not root:
         if not runs_in_one_process(spark):
             raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors can reach.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="bookhouse-"))
-        root = context.getCheckpointDir()
+        root = _own_folder()
     return f"{root.rstrip('/')}/bookhouse-{context.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
+@cache
+def _own_folder() -> str:
+    return tempfile.mkdtemp(prefix="bookhouse-")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into scratch space and continue from the stored copy.
 
@@ -45,6 +51,24 @@ def materialize_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[Data
     return materialize(rows.observe(observation, *named)), observation.get
 
 
+def concatenated(shares: Iterable[Sequence[DataFrame]]) -> Sequence[DataFrame]:
+    """Join up the frames that stand at the same place in each of one or more ``shares``.
+
+    Several shares are stored one after another, so that what their plans hold, such as lists of
+    files, is never in memory all at once.
+    """
+    shares = iter(shares)
+    first, *second = islice(shares, 2)
+    if not second:
+        return first
+    spark = first[0].sparkSession
+    paths = [scratch_path(spark, "shares") for _ in first]
+    for share in chain([first], second, shares):
+        for rows, path in zip(share, paths, strict=True):
+            rows.write.parquet(path, mode="append")
+    return [spark.read.schema(rows.schema).parquet(path) for rows, path in zip(first, paths)]
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors inside a ``with`` block; lost parts are computed again."""

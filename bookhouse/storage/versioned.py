@@ -8,6 +8,10 @@ if it fails. So every write goes to a new numbered folder and counts only once i
 
 The table is its last full version, overlaid with the change sets after it. One job at a time may
 write a table.
+
+A catalog cannot turn a table into a view without dropping its name, so a name keeps its kind. One
+that expects patches is always a view, which can show pending change sets. Any other is always a
+table, and a change set is folded into it at once.
 """
 
 from collections.abc import Callable, Sequence
@@ -16,11 +20,14 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from bookhouse.operators.lookup import size_in_memory
+from bookhouse.operators.skew import HotKeys, find_hot_keys
 from bookhouse.settings import max_broadcast_bytes
 from bookhouse.storage.catalog import Layer, Relation
 from bookhouse.storage.frames import small_frame
 
 _FULL, _CHANGES, _DONE = "-full", "-changes", ".done"
+_EXPECTS_PATCHES, _KEY_BYTES = "expects-patches", "_key_bytes"
 
 # Marks the rows of a change set whose key is deleted.
 DELETED = "_deleted"
@@ -40,6 +47,7 @@ class VersionedTable(Relation):
         self.key = tuple(key)
         self.schema = schema
         self.location = layer.folder / name
+        self._hot_keys: dict[str, HotKeys] = {}
 
     def versions(self) -> list[str]:
         """The last finished full version, followed by the finished change sets after it."""
@@ -54,9 +62,24 @@ class VersionedTable(Relation):
     def exists(self) -> bool:
         return bool(self.versions())
 
+    def expect_patches(self) -> None:
+        """From now on keep change sets pending, and list the table as a view.
+
+        If it is listed as a table already, its name is missing for a moment, this one time.
+        """
+        if not self.expects_patches():
+            (self.location / _EXPECTS_PATCHES).make_empty_file()
+            self.publish()
+
+    def expects_patches(self) -> bool:
+        return (self.location / _EXPECTS_PATCHES).exists()
+
     def has_few_changes(self) -> bool:
-        """The pending change sets are small enough to broadcast, so reading takes no shuffle."""
-        return sum(map(self._size, self.versions()[1:])) <= max_broadcast_bytes(self.spark)
+        """The keys of pending changes are small enough to broadcast, so reading takes no shuffle."""
+        sizes = [self.location / f"{version}/{_KEY_BYTES}" for version in self.versions()[1:]]
+        if not all(size.exists() for size in sizes):
+            return False
+        return sum(size.read_number() for size in sizes) <= max_broadcast_bytes(self.spark)
 
     def read(self) -> DataFrame:
         """The table as it stands now. Later writes do not affect the returned frame."""
@@ -85,12 +108,14 @@ class VersionedTable(Relation):
     def apply_changes(self, changes: DataFrame, delete: Column | None = None) -> DataFrame:
         """Upsert ``changes``, which has one row per key, or delete the key where ``delete`` holds.
 
-        Only the changes are written, so the cost follows their size and not the table's. They are
-        returned as stored, with any columns that the table lacks. Applying the same changes again
-        leaves the same rows.
+        If the table expects patches, as one does whose first write this is, only the changes are
+        written. They are returned as stored, with any columns that the table lacks. Applying the
+        same changes again leaves the same rows.
         """
         if not self.key or not (self.schema or self.exists()):
             raise ValueError(f"{self.sql_name} needs a key and a schema to take changes.")
+        if not self.exists():
+            self.expect_patches()
         if self.exists() or delete is not None:
             version = self._add_change_set(changes, F.lit(False) if delete is None else delete)
         else:
@@ -104,13 +129,18 @@ class VersionedTable(Relation):
         return self.spark.read.schema(changes.schema).parquet(self._uri(version))
 
     def publish(self) -> None:
-        """Show the current version to SQL users: as a view while change sets are pending."""
+        """Switch the name that SQL users read over to the current version, in one step."""
         versions = self.versions()
-        if len(versions) > 1:
+        if len(versions) > 1 and not self.expects_patches():
+            self.replace(self.read())
+        elif len(versions) > 1:
             stored = f"parquet.`{self._uri(versions[0])}`"
             change_sets = self._uri("{" + ",".join(versions[1:]) + "}")
             changes = f"parquet.`{change_sets}`"
             self._list_as_view(self._overlay_sql(stored, changes, self._schema(), versions[-1]))
+        elif versions and self.expects_patches():
+            stored = f"parquet.`{self._uri(versions[0])}`"
+            self._list_as_view(f"SELECT {_column_list(self._schema())} FROM {stored}")
         elif versions:
             self._list_as_table(self._uri(versions[0]), self._schema())
 
@@ -169,9 +199,10 @@ class VersionedTable(Relation):
             self.replace(self.read())
         marks = {DELETED: delete.eqNullSafe(True), "_version": F.lit(self._next_number())}
         written = Observation()
-        counted = changes.withColumns(marks).observe(written, F.count("*").alias("n_rows"))
-        version = self._write(counted, _CHANGES)
+        sizes = [size.alias(name) for name, size in size_in_memory(changes[self.key]).items()]
+        version = self._write(changes.withColumns(marks).observe(written, *sizes), _CHANGES)
         if written.get["n_rows"]:
+            (self.location / f"{version}/{_KEY_BYTES}").write_number(written.get["n_bytes"])
             self._finish(version)
         return version
 
@@ -185,15 +216,31 @@ class VersionedTable(Relation):
     def _last_per_key_sql(self, rows: str, changes: str) -> str:
         """Those of ``rows`` that no later change replaces. Of ``changes``, only keys are read."""
         same_key = " AND ".join(f"old.`{column}` <=> new.`{column}`" for column in self.key)
-        strategy = "BROADCAST" if self.has_few_changes() else "MERGE"
-        return f"""
-            SELECT /*+ {strategy}(new) */ * FROM {rows} old
-            ANTI JOIN {changes} new ON {same_key} AND new._version > old._version
-        """
+
+        def standing(keys: str, strategy: str) -> str:
+            return f"""
+                SELECT /*+ {strategy}(new) */ * FROM (SELECT * FROM {rows} WHERE {keys}) old
+                ANTI JOIN (SELECT * FROM {changes} WHERE {keys}) new
+                ON {same_key} AND new._version > old._version
+            """
+
+        if self.has_few_changes():
+            return standing("true", "BROADCAST")
+        # The list of hot keys is bounded, and each has at most one row in every change set.
+        hot = self._find_hot_keys().contain_sql(self.key)
+        return f"{standing(f'NOT {hot}', 'MERGE')} UNION ALL {standing(hot, 'BROADCAST')}"
+
+    def _find_hot_keys(self) -> HotKeys:
+        """Only a full version can repeat a key, as one that was patched by hand does."""
+        full = self.versions()[0]
+        if full not in self._hot_keys:
+            stored = self.spark.read.schema(self._schema()).parquet(self._uri(full))
+            self._hot_keys = {full: find_hot_keys(stored, self.key)}
+        return self._hot_keys[full]
 
     def _overlay_sql(self, stored: str, changes: str, schema: str, newest: str) -> str:
         """The rows that stand. Those of the ``newest`` change set do so without any join."""
-        columns = ", ".join(f"`{name}`" for name in StructType.fromDDL(schema).names)
+        columns = _column_list(schema)
         upserts = f"FROM {changes} WHERE NOT {DELETED}"
         older = f"""(
             SELECT {columns}, 0 AS _version FROM {stored}
@@ -207,5 +254,9 @@ class VersionedTable(Relation):
         """
 
 
+def _column_list(schema: str) -> str:
+    return ", ".join(f"`{name}`" for name in StructType.fromDDL(schema).names)
+
+
 def _number(version: str) -> int:
     return int(version.partition("-")[0])

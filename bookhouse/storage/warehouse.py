@@ -7,7 +7,6 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bookhouse.functions.lineage import load_time
 from bookhouse.schemas import (
     LEDGER_SCHEMA,
     LEDGER_TABLE,
@@ -23,6 +22,7 @@ from bookhouse.storage.append_only import AppendOnlyTable, ContinuedTable, Load,
 from bookhouse.storage.catalog import Layer, Relation
 from bookhouse.storage.files import Location
 from bookhouse.storage.frames import small_frame
+from bookhouse.storage.load_times import LoadTimes
 from bookhouse.storage.scratch import scratch_path
 from bookhouse.storage.versioned import VersionedTable
 
@@ -64,6 +64,7 @@ class Warehouse:
             for route, name in RAW_TABLES.items()
         }
         self.bookings = self.raw_tables[VALID]
+        self.bookings.load_times = LoadTimes(raw_folder / "load_times")
         self.ledger = self._raw_table(LEDGER_TABLE, LEDGER_SCHEMA, raw_folder / LEDGER_TABLE)
         self.load_reports = AppendOnlyTable(
             self.layer(MONITORING), "load_reports", f"{REPORT_SCHEMA}, loaded_at timestamp_ntz"
@@ -109,6 +110,11 @@ class Warehouse:
         self.staging.publish()
         self.mart.publish()
 
+    def expect_patches(self) -> None:
+        """Prepare staging and the mart for incremental runs; see :class:`VersionedTable`."""
+        self.staging.expect_patches()
+        self.mart.expect_patches()
+
     def describe(self, layer: str) -> DataFrame:
         """One row per table and column of a layer, with the table's row count."""
         columns = []
@@ -125,11 +131,8 @@ class Warehouse:
 
     def next_load_time(self) -> datetime:
         """Now, or just after the latest stored load if a clock ran ahead: a new load must win."""
-        now = utc_now()
-        # The files' statistics answer this filter, so normally no rows are read.
-        ahead = self.bookings.read().where(F.col("loaded_at") >= load_time(now))
-        latest = ahead.agg(F.max("loaded_at")).first()[0]
-        return latest + timedelta(microseconds=1) if latest else now
+        latest = self.bookings.load_times.latest(self.bookings.read)
+        return max(utc_now(), latest + timedelta(microseconds=1)) if latest else utc_now()
 
     def read_raw_tables(self) -> dict[str, DataFrame]:
         """The three raw tables by route."""
@@ -139,7 +142,8 @@ class Warehouse:
         return self.ledger.read()
 
     def append_routed(self, routed: DataFrame, load: Load) -> DataFrame:
-        """Append each record to the raw table of its ``route`` and return the rows as stored."""
+        """Append each record to the raw table of its ``route``, and tell what was stored."""
+        self.bookings.load_times.note(load.loaded_at)
         stamp = load.stamp().alias("loaded_at")
         rows = routed.select(*RECORD_COLUMNS, stamp, "source_file", "route")
         load.write(rows, self._records, "route")
@@ -149,7 +153,8 @@ class Warehouse:
         folders = [self._records / f"route={r}/{load.subfolder}" for r in (*RAW_TABLES, RECEIPT)]
         reader = self.spark.read.schema(f"{RAW_SCHEMA}, route string, load string")
         written = [folder.uri for folder in folders if folder.exists()]
-        return reader.option("basePath", self._records.uri).parquet(*written).drop("load")
+        stored = reader.option("basePath", self._records.uri).parquet(*written)
+        return stored.select("source_file", "route", F.lit(1).alias("n_rows"))
 
     def keep_report(self, report: DataFrame, load: Load) -> DataFrame:
         """Add a load's report to the history of all loads, and return it as stored."""

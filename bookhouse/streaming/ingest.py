@@ -7,8 +7,8 @@ from bookhouse.ingest.loader import load_files
 from bookhouse.ingest.routing import NullIds
 from bookhouse.sources.deliveries import file_list
 from bookhouse.sources.drop_folder import DropFolder
-from bookhouse.storage.append_only import Load
-from bookhouse.storage.warehouse import Warehouse
+from bookhouse.storage.append_only import AppendOnlyTable, Load
+from bookhouse.storage.warehouse import MONITORING, Warehouse
 from bookhouse.streaming.running import batch_key, start
 
 
@@ -21,25 +21,30 @@ def watch_folder(
     """Stream the folder's JSON and Parquet files into the raw tables.
 
     Each micro-batch is one load: its files are read with the declared schemas, routed, stamped and
-    marked, and a repeated batch takes the place of its own earlier attempt. The stream shares the
-    ledger with the batch loader, so either can take over from the other. Broken files are reported
-    and stay out of the ledger; a batch load picks them up once they are mended.
+    marked. A repeated batch leaves what its earlier attempt has stored and does only the rest. The
+    stream shares the ledger with the batch loader, so either can take over from the other. Broken
+    files are reported and stay out of the ledger; a batch load picks them up once they are mended.
+
+    Spark's file source cannot see names that begin with an underscore, so each batch looks for
+    those itself. It records what it found, as the checkpoint does for the other files.
     """
+    unseen_files = AppendOnlyTable(warehouse.layer(MONITORING), "unseen_by_stream", "path string")
 
     def load_unmarked(files: DataFrame, load: Load) -> None:
         unmarked = file_list(files.subtract(warehouse.ledger.read_without(load)))
         if unmarked.n_rows:
             load_files(folder, unmarked, warehouse, load, null_ids)
 
-    def load_names_the_stream_skips() -> None:
-        skipped = [name for name in folder.location.names() if name.startswith("_")]
-        if skipped:
-            load_unmarked(folder.named(skipped).where(folder.is_eligible()), Load())
+    def load_unseen(load: Load) -> None:
+        unseen = folder.listing("_*").where(folder.is_eligible())
+        if not unseen.isEmpty():
+            unseen_files.append(unseen.subtract(warehouse.ledger.read()), load)
+            load_unmarked(unseen_files.read_load(load), load)
 
     def on_batch(arrivals: DataFrame, batch_id: int) -> None:
-        load_unmarked(arrivals, Load(id=batch_key(arrivals, batch_id), repeatable=True))
-        load_names_the_stream_skips()
+        key = batch_key(arrivals, batch_id)
+        load_unmarked(arrivals, Load(id=key, repeatable=True))
+        load_unseen(Load(id=f"{key}-unseen", repeatable=True))
 
     warehouse.setup()
-    load_names_the_stream_skips()
-    return start(folder.arrivals().writeStream.foreachBatch(on_batch), warehouse, "ingest", poll)
+    return start(folder.arrivals().writeStream.foreachBatch(on_batch), warehouse, "folder", poll)

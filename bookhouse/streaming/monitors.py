@@ -26,13 +26,13 @@ class LoadWindows:
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
-        self.table = warehouse.table(MONITORING, "load_windows", schema=self.SCHEMA)
+        self.table = warehouse.table(MONITORING, "load_windows", ["window_start"], self.SCHEMA)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
     def follow(self, raw_streams: dict[str, DataFrame], poll: bool = False) -> StreamingQuery:
-        """Publish all windows, 48 rows a day, after each batch of the raw tables' streams."""
+        """Publish the windows that each batch of the raw tables' streams has changed."""
         rejected = F.col("n_duplicates") + F.col("n_invalid")
         windows = (
             with_routes(raw_streams)
@@ -48,8 +48,8 @@ class LoadWindows:
                 (rejected / (rejected + F.col("n_valid"))).alias("rejected_share"),
             )
         )
-        writer = windows.writeStream.outputMode("complete").foreachBatch(
-            lambda batch, _: self.table.replace(batch)
+        writer = windows.writeStream.outputMode("update").foreachBatch(
+            lambda batch, _: self.table.apply_changes(batch)
         )
         return start(writer, self.warehouse, self.table.name, poll)
 

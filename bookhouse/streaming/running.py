@@ -7,6 +7,8 @@ from bookhouse.schemas import RUN_MINUTES
 from bookhouse.settings import session_settings
 from bookhouse.storage.warehouse import Warehouse
 
+POLL_INTERVAL = f"{RUN_MINUTES} minutes"
+
 # No row is ever too late for these jobs, so their state only grows and must not live on the heap.
 _STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -19,7 +21,7 @@ _STATE_STORE = {
 
 def start(writer: DataStreamWriter, warehouse: Warehouse, job: str, poll: bool) -> StreamingQuery:
     """Start or resume ``job``: every half hour with ``poll``, else until it has caught up."""
-    trigger = {"processingTime": f"{RUN_MINUTES} minutes"} if poll else {"availableNow": True}
+    trigger = {"processingTime": POLL_INTERVAL} if poll else {"availableNow": True}
     conf = warehouse.spark.conf
     unless_chosen = {name: conf.get(name, value) for name, value in _STATE_STORE.items()}
     with session_settings(warehouse.spark, unless_chosen):

@@ -34,6 +34,8 @@ _SPARK_TYPES = {
 
 
 def sample_snapshot(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError(f"Set TEST_DATA_DIR to the folder that holds the sample data {name}.")
     return str(Path(os.environ["TEST_DATA_DIR"], name))
 
 

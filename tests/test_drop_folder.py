@@ -1,3 +1,5 @@
+import io
+from datetime import date, datetime
 from decimal import Decimal
 
 import pyarrow as pa
@@ -10,6 +12,7 @@ from bookhouse.ingest.discovery import classify_files
 from bookhouse.ingest.queries import read_json_bookings, read_parquet_bookings
 from bookhouse.ingest.routing import route_records
 from bookhouse.schemas import LEDGER_SCHEMA
+from bookhouse.sources import direct_access
 from bookhouse.sources.deliveries import file_list
 from bookhouse.storage.frames import small_frame
 from tests.support import assert_same_rows, booking, deliver_json, deliver_parquet
@@ -76,6 +79,13 @@ def test_each_parquet_file_is_read_in_its_own_types(drop, folder, prefix):
         "free": pa.array(["free"]).dictionary_encode(),
         "false": pa.array([False]),
         None: pa.array([None]),
+        "3.355445E7": pa.array([33554448.0], pa.float32()),
+        "4000000000": pa.array([4_000_000_000], pa.uint32()),
+        "18446744073709551615": pa.array([2**64 - 1], pa.uint64()),
+        "Ås": pa.array(["Ås".encode()]),
+        "2025-05-04": pa.array([date(2025, 5, 4)]),
+        "2025-05-04 00:00:10": pa.array([datetime(2025, 5, 4, 0, 0, 10)], pa.timestamp("ms")),
+        "1970-01-01 00:00:00.00000012": pa.array([120], pa.timestamp("ns", "+09:00")),
     }
     for number, price in enumerate(prices.values()):
         columns = {"Booking_ID": [number], "price": price, "tags": [["extra"]]}
@@ -89,6 +99,7 @@ def test_parquet_without_one_flat_layout_is_broken(drop, folder):
         deliver_parquet(drop / name, 1)
     pq.write_table(pa.table({"price": ["free"]}), drop / "mixed.parquet" / "b.parquet")
     pq.write_table(pa.table({"price": [{"amount": 1}]}), drop / "nested.parquet")
+    pq.write_table(pa.table({"price": [1], "Price": [2]}), drop / "twice.parquet")
     routed = route_records(open_all(folder), receipts=True)
     read = routed.select("source_file").distinct()
     assert_same_rows(read, [("file:///drop/sound.parquet",)])
@@ -119,3 +130,37 @@ def test_the_reading_jobs_take_real_files_and_pass_over_broken_ones(spark, drop,
     live = LiveSnapshot(warehouse, folder)
     assert_same_rows(read_json_bookings(spark, live).select("price"), [("100",)])
     assert_same_rows(read_parquet_bookings(spark, live).select("price"), [("200.0",)])
+
+
+def test_a_large_folder_is_listed_and_opened_in_bounded_shares(spark, drop, monkeypatch):
+    for number in range(3):
+        deliver_json(drop / f"{number}.json", booking(number))
+        deliver_parquet(drop / f"{number}.parquet", number)
+    folder, handled = DropFolder(spark, str(drop), files_per_load=4), []
+    for method in (folder.named, folder.open_names):
+
+        def counted(names, *others, method=method):
+            handled.append(len(names))
+            return method(names, *others)
+
+        monkeypatch.setattr(folder, method.__name__, counted)
+    assert_same_rows(open_all(folder).records().select("booking_id"), "001122")
+    assert max(handled) == 4
+
+
+@pytest.mark.parametrize("failing", ["open", "read"])
+def test_a_fault_of_the_file_system_is_not_taken_for_a_broken_file(drop, failing):
+    deliver_parquet(drop / "a.parquet", 1)
+
+    class Flaky(io.FileIO):
+        @classmethod
+        def open_input_file(cls, path):
+            return cls(path).read() if failing == "open" else cls(path)
+
+        def read(self, *_):
+            raise OSError("connection reset")
+
+    with pytest.raises(direct_access.StorageFault, match="connection reset"):
+        with direct_access.parquet_file(Flaky, str(drop / "a.parquet")) as file:
+            file.read()
+    assert not issubclass(direct_access.StorageFault, direct_access.DAMAGE)

@@ -1,4 +1,6 @@
 from datetime import datetime
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -78,6 +80,20 @@ def test_a_new_load_beats_rows_stamped_by_a_fast_clock(spark, drop, folder, ware
     assert_same_rows(warehouse.mart.read().select("type"), [("flight",)])
 
 
+def test_a_later_incremental_run_reads_no_old_raw_row(spark, drop, folder, warehouse):
+    deliver_json(drop / "a.json", booking(1), booking(2))
+    run_elt(spark, folder, warehouse, incremental=True)
+    # Made up for the test: any scan of the old raw files would now fail.
+    for file in warehouse.bookings.read().inputFiles():
+        Path(urlparse(file).path).write_text("no longer Parquet")
+    deliver_json(drop / "b.json", booking(1, "restaurant"))
+    load_new_files(folder, warehouse, loaded_at=datetime(2199, 1, 1))
+
+    deliver_parquet(drop / "c.parquet", 1)
+    run_elt(spark, folder, warehouse, incremental=True)
+    assert_same_rows(warehouse.mart.read()["booking_id", "type"], [(1, "flight"), (2, "hotel")])
+
+
 def test_a_refresh_replaces_staging_always_and_the_mart_only_if_it_passes(spark, warehouse):
     refresh_mart(warehouse, raw_frame(spark, raw_row(1)))
     with pytest.raises(GateFailed, match="staging_has_data"):
@@ -88,6 +104,7 @@ def test_a_refresh_replaces_staging_always_and_the_mart_only_if_it_passes(spark,
 
 def test_a_patched_staging_table_only_patches_the_mart(spark, warehouse):
     staging, mart = warehouse.staging, warehouse.mart
+    warehouse.expect_patches()
 
     def publish():
         publish_mart(warehouse)

@@ -5,13 +5,23 @@ import random
 
 import pytest
 
+from bookhouse.functions.json_scanner import scan, scan_beginning
 from bookhouse.ingest.inspection import BROKEN_FILES_TABLE, members_in_use, quarantine_broken_files
 from bookhouse.ingest.routing import route_records
-from bookhouse.sources.json_deliveries import BOOKING_MEMBERS, METADATA_MEMBERS, json_records
+from bookhouse.ingest.salvage import UNRECOVERED_FILES_TABLE, salvage_records
+from bookhouse.sources.json_deliveries import (
+    BOOKING_MEMBERS,
+    METADATA_MEMBERS,
+    content_to_scan,
+    declared_bookings,
+    json_records,
+    with_bookings,
+)
+from bookhouse.sources.snapshot import Snapshot
 from bookhouse.storage.frames import small_frame
 from bookhouse.storage.scratch import materialize
 from bookhouse.storage.warehouse import QUARANTINE
-from tests.support import assert_same_rows, physical_plan
+from tests.support import assert_same_rows, physical_plan, sample_snapshot
 
 BROKEN = [
     None,
@@ -31,6 +41,7 @@ BROKEN = [
     '{"bookings": [1]},{"bookings": [2]}',
     '{"bookings": [1]}]} and more',
     '{"bookings": [1,]}',
+    '{"bookings": [{}]},{"end_of_framed_text":true}]} junk',
     "{'bookings': []}",
     '{"bookings": [{"booking_id": 01}]}',
     '{"bookings": [{"booking_id": 1.}]}',
@@ -142,10 +153,71 @@ def test_each_file_is_parsed_once_in_the_jvm_and_never_shuffled(spark, read):
     records = read(materialize(documents(spark, "{}")))
     plan = physical_plan(records.where("type = 'hotel'"))
     assert plan.count("array_join") == 1
-    assert "Python" not in plan
+    assert plan.count("EvalPython") == plan.count("ArrowEvalPython [scan_bookings") == 1
     assert "Exchange" not in plan.partition("array_join")[0]
 
 
+def test_no_sound_sample_file_leaves_the_jvm(spark):
+    files = Snapshot.of(spark, sample_snapshot("sf0.01")).folder.all_json_documents()
+    sent_on = files.where(content_to_scan(unless=declared_bookings()).isNotNull())
+    assert with_bookings(sent_on).dropna(subset="bookings").isEmpty()
+
+
+def test_no_depth_length_or_escape_changes_a_value_or_breaks_a_file(spark):
+    values = ["[ " * depth + "4.50" + " ]" * depth for depth in (2, 32, 33, 1001, 50_000)]
+    values += ["9" * 1001, "0." + "9" * 1001]
+    priced = {delivery('{"metadata": {"price": ' + value + "}}"): value for value in values}
+    priced |= {delivery('{"x": ' + value + ', "metadata": {"price": 7}}'): "7" for value in values}
+    priced[delivery('{"metadata": {"pr\\u0069ce": 4.50}}')] = "4.50"
+    priced['{"\\u0062ookings": [{"\\u006Detadata": {"price": 1e3}}]}'] = "1e3"
+    files = documents(spark, *priced)
+    expected = [(str(number), price) for number, price in enumerate(priced.values())]
+    assert_same_rows(json_records(files).select("source_file", "price"), expected)
+    prices = members_in_use(files).where("member = 'price'").select("json_type", "n_files")
+    assert_same_rows(prices, [("array", 5), ("number", 11)])
+
+
+def test_the_scanner_takes_every_beginning_of_a_document_but_only_the_whole_as_valid():
+    text = '{"a": [1, -2.5e+3, true, false, null, "x\\u00e9\\n"], "": {"b": {}}}'
+    for length in range(1, len(text)):
+        assert scan_beginning(text[:length], 2) and not scan(text[:length], 2)
+    assert scan(text, 2).members["a"].elements[-1].text() == "xé\n"
+    hopeless = ['{"a" 1', '{"a": 1 "', "{t", '{"a": 01', '{"a": [}', "[1,]", "{} x", '{"\\x']
+    assert not any(scan_beginning(beginning, 2) for beginning in hopeless)
+
+
+def test_complete_records_are_salvaged_from_broken_files(spark, warehouse):
+    one, two = '{"booking_id": 1, "metadata": {"price": 4.50}}', '{"type": "hotel"}'
+    texts = [
+        f'[{one}, 5, {{"other": 1}}, {two}]',
+        f'{{"items": [{one}], "bookings": null}}',
+        f"{one}\r\n\n[]\n{two}\n",
+        delivery(one, "null", two, one)[:-3],
+        delivery(one)[:-1],
+        f'{{"a": [{one}], "b": []}}',
+        f"{one}\n{two[:-1]}",
+        delivery(one)[:-2] + " oops",
+        None,
+        delivery(one),
+    ]
+    found = salvage_records(documents(spark, *texts), warehouse)
+    assert_same_rows(
+        found.select("source_file", "position", "damage", "type", "price"),
+        [
+            ("0", 0, "root_array", None, "4.50"),
+            ("0", 3, "root_array", "hotel", None),
+            ("1", 0, "other_member", None, "4.50"),
+            ("2", 0, "json_lines", None, "4.50"),
+            ("2", 2, "json_lines", "hotel", None),
+            ("3", 0, "cut_off", None, "4.50"),
+            ("3", 2, "cut_off", "hotel", None),
+            ("4", 0, "cut_off", None, "4.50"),
+        ],
+    )
+    unrecovered = warehouse.table(QUARANTINE, UNRECOVERED_FILES_TABLE).read()
+    assert_same_rows(unrecovered.select("source_file"), "5678")
+
+
 def test_broken_files_are_quarantined_unchanged(spark, warehouse):
     texts = [*BROKEN, delivery(), delivery("null", "null")]
     verdicts = quarantine_broken_files(documents(spark, *texts), warehouse).drop("path")

@@ -1,3 +1,5 @@
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from bookhouse import DropFolder, NullIds, load_new_files
@@ -5,6 +7,7 @@ from bookhouse.ingest.routing import with_routes
 from bookhouse.ingest.typed_batches import append_batch
 from bookhouse.plans.staging import stage
 from bookhouse.storage.frames import small_frame
+from bookhouse.streaming.ingest import watch_folder
 from tests.support import (
     Stopped,
     assert_same_rows,
@@ -142,3 +145,29 @@ def test_the_reports_of_all_loads_are_kept(spark, drop, folder, warehouse):
         spark.table(warehouse.load_reports.sql_name),
         [("/drop/a.json", "broken", 0, 0, 0, at(1)), ("/drop/a.json", "loaded", 1, 0, 0, at(2))],
     )
+
+
+@pytest.mark.parametrize("streamed", [False, True])
+def test_unusual_types_and_codecs_load_beside_their_neighbours(drop, folder, warehouse, streamed):
+    deliver_json(drop / "a.json", booking(1))
+    pq.write_table(pa.table({"booking_id": pa.array([2], pa.uint64())}), drop / "b.parquet")
+    pq.write_table(pa.table({"booking_id": [3]}), drop / "c.parquet", compression="brotli")
+    if streamed:
+        watch_folder(folder, warehouse).awaitTermination()
+    else:
+        load_new_files(folder, warehouse)
+    assert_same_rows(stored(warehouse, "booking_id"), "123")
+    assert warehouse.ledger.read().count() == 3
+
+
+def test_a_file_that_only_spark_cannot_read_is_read_through_arrow(drop, folder, warehouse):
+    deliver_parquet(drop / "a.parquet", 1)
+    # Made up for the test: a checksum file that does not match, which only Spark looks at.
+    (drop / ".a.parquet.crc").write_bytes(b"crc\0\0\0\2\0" + b"\0" * 64)
+    assert_same_rows(load_new_files(folder, warehouse), [("/drop/a.parquet", "loaded", 1, 0, 0)])
+
+
+def test_a_missing_column_breaks_a_file_if_all_are_required(spark, drop, warehouse):
+    pq.write_table(pa.table({"booking_id": [1]}), drop / "a.parquet")
+    strict = DropFolder(spark, str(drop), "/drop", all_columns=True)
+    assert_same_rows(load_new_files(strict, warehouse), [("/drop/a.parquet", "broken", 0, 0, 0)])

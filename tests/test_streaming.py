@@ -1,3 +1,5 @@
+from contextlib import nullcontext
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -7,7 +9,9 @@ from bookhouse.ingest.routing import route_records, with_routes
 from bookhouse.plans.mart import mart_of
 from bookhouse.plans.staging import stage
 from bookhouse.schemas import DUPLICATE, INVALID, RECORD_COLUMNS, VALID
+from bookhouse.sources import direct_access
 from bookhouse.sources.deliveries import file_list
+from bookhouse.streaming import followers, running
 from bookhouse.streaming.ingest import watch_folder
 from bookhouse.streaming.monitors import LoadWindows, QualityAlerts
 from bookhouse.streaming.replays import DistinctRecords
@@ -37,6 +41,12 @@ def fail_and_resume(start_job):
     start_job().awaitTermination()
 
 
+def wait_until(job, condition):
+    for _ in range(600):
+        if condition() or job.awaitTermination(0.2):
+            break
+
+
 def assert_each_file_loaded_once(folder, warehouse):
     eligible = folder.listing().where(folder.is_eligible())
     stored = with_routes(warehouse.read_raw_tables()).dropna(subset="loaded_at")
@@ -65,22 +75,62 @@ def test_stream_and_batch_loader_take_over_from_each_other(drop, folder, warehou
     assert_each_file_loaded_once(folder, warehouse)
 
 
+@pytest.mark.parametrize("name", ["a.parquet", "_a.parquet"])
 @pytest.mark.parametrize("marked", [False, True])
-def test_a_repeated_batch_stores_no_row_twice(drop, folder, warehouse, monkeypatch, marked):
-    deliver_parquet(drop / "a.parquet", 1, 1, None)
+def test_a_repeated_batch_stores_no_row_twice(drop, folder, warehouse, monkeypatch, marked, name):
+    deliver_parquet(drop / name, 1, 1, None)
     stop_once(monkeypatch, warehouse, "mark_processed", after=marked)
     fail_and_resume(lambda: watch_folder(folder, warehouse))
     assert_each_file_loaded_once(folder, warehouse)
-    assert_same_rows(warehouse.ledger.read(), [("/drop/a.parquet",)])
+    assert_same_rows(warehouse.ledger.read(), [(f"/drop/{name}",)])
+
+
+def test_monitors_count_the_rows_of_a_repeated_batch_once(drop, folder, warehouse, monkeypatch):
+    deliver_json(drop / "a.json", *[booking(number, None) for number in range(10)])
+    stop_once(monkeypatch, warehouse, "mark_processed")
+    for outcome in (pytest.raises(StreamingQueryException, match="Stopped"), nullcontext()):
+        with outcome:
+            watch_folder(folder, warehouse).awaitTermination()
+        followers.load_windows(warehouse).awaitTermination()
+        followers.quality_alerts(warehouse).awaitTermination()
+    assert warehouse.bookings.read().count() == 10
+    assert_same_rows(LoadWindows(warehouse).read().select("n_valid"), [(10,)])
+    alert = ("file:///drop/a.json", "null_type", 10, 10)
+    assert_same_rows(QualityAlerts(warehouse).read(), [alert])
+
+
+def test_a_file_behind_a_storage_fault_is_loaded_later(drop, folder, warehouse, monkeypatch):
+    class Unreachable:
+        def get_file_info(self, _):
+            raise OSError("connection reset")
+
+    deliver_parquet(drop / "a.parquet", 1)
+    with monkeypatch.context() as outage:
+        outage.setattr(direct_access, "arrow_file_system", lambda uri: (Unreachable(), uri))
+        with pytest.raises(StreamingQueryException, match="connection reset"):
+            watch_folder(folder, warehouse).awaitTermination()
+    watch_folder(folder, warehouse).awaitTermination()
+    assert_same_rows(warehouse.bookings.read().select("booking_id"), "1")
+
+
+def test_polling_finds_a_lone_file_that_the_file_source_skips(drop, folder, warehouse, monkeypatch):
+    monkeypatch.setattr(running, "POLL_INTERVAL", "1 second")
+    job = watch_folder(folder, warehouse, poll=True)
+    try:
+        wait_until(job, lambda: job.lastProgress)
+        deliver_json(drop / "_a.tmp", booking(1))
+        (drop / "_a.tmp").rename(drop / "_a.json")
+        wait_until(job, lambda: not warehouse.ledger.read().isEmpty())
+    finally:
+        job.stop()
+    assert_same_rows(warehouse.bookings.read().select("booking_id"), "1")
 
 
 def test_a_polling_job_loads_at_once_and_keeps_running(arrive, warehouse):
     arrive(raw_row(1))
     job = keep_staging_current(warehouse.bookings.read_stream(), warehouse, poll=True)
     try:
-        for _ in range(600):
-            if job.lastProgress or job.awaitTermination(0.2):
-                break
+        wait_until(job, lambda: job.lastProgress)
         assert job.isActive and warehouse.staging.read().count() == 1
     finally:
         job.stop()
@@ -122,7 +172,7 @@ def test_windows_count_late_rows_once(arrive, warehouse, monkeypatch):
 
     arrive(raw_row(1), raw_row(1), route=DUPLICATE)
     arrive(raw_row(None), route=INVALID)
-    stop_once(monkeypatch, windows.table, "replace", after=True)
+    stop_once(monkeypatch, windows.table, "apply_changes", after=True)
     fail_and_resume(lambda: windows.follow(streams))
     assert_same_rows(
         windows.read(),

@@ -4,15 +4,18 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from bookhouse import LiveSnapshot, Warehouse
-from bookhouse.settings import MAX_BROADCAST_BYTES, session_settings, session_with
+from bookhouse.settings import HOT_KEY_ROWS, MAX_BROADCAST_BYTES, session_settings, session_with
 from bookhouse.storage import scratch, versioned
 from bookhouse.storage.append_only import Load
+from bookhouse.storage.files import Location
 from bookhouse.storage.frames import small_frame
 from tests.support import (
+    Stopped,
     assert_same_rows,
     physical_plan,
     raw_frame,
     raw_row,
+    stop_once,
     typed_frame,
     typed_row,
 )
@@ -55,12 +58,19 @@ def test_two_warehouses_cannot_share_catalog_names(spark, warehouse, tmp_path):
         Warehouse(spark, str(tmp_path), warehouse.prefix).setup()
 
 
-def test_a_repeated_load_replaces_only_itself(spark, warehouse):
+def test_a_repeated_load_shows_its_first_finished_attempt_once(spark, warehouse, monkeypatch):
     table, load = warehouse.bookings, Load(id="batch-1", repeatable=True)
     table.append(raw_frame(spark, raw_row(1)))
-    table.append(raw_frame(spark, raw_row(2)), load)
-    table.append(raw_frame(spark, raw_row(2), raw_row(3)), load)
-    assert_holds(table, [raw_row(1), raw_row(2), raw_row(3)])
+    for step, row in (("make_empty_file", raw_row(2)), ("merge_into", raw_row(3))):
+        stop_once(monkeypatch, Location, step)
+        with pytest.raises(Stopped):
+            table.append(raw_frame(spark, row), load)
+        assert_holds(table, [raw_row(1)])
+    table.append(raw_frame(spark, raw_row(4)), load)
+    files = set(table.read().inputFiles())
+    table.append(raw_frame(spark, raw_row(5)), load)
+    assert_holds(table, [raw_row(1), raw_row(3)])
+    assert set(table.read().inputFiles()) == files
 
 
 def test_readers_keep_the_last_version_when_a_write_fails(spark, warehouse):
@@ -81,6 +91,7 @@ def test_readers_keep_the_last_version_when_a_write_fails(spark, warehouse):
 def test_small_changes_are_overlaid_and_later_folded_in(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(versioned, "MAX_CHANGE_SETS", 3)
     table = Warehouse(spark, f"{tmp_path}/it's here", "overlay_").table("marts", "numbers", ["id"])
+    table.expect_patches()
     table.replace(spark.range(5000).selectExpr("id", "id AS n"))
     first_files = set(table.read().inputFiles())
     rest = [(number, number) for number in range(2, 5000)]
@@ -96,11 +107,42 @@ def test_small_changes_are_overlaid_and_later_folded_in(spark, tmp_path, monkeyp
 
     apply((0, 20), (1, -1), (None, 30))
     assert_holds(table, [(0, 20), (None, 30), *rest])
-    assert table.kind() == "table" and not first_files & set(table.read().inputFiles())
+    assert table.kind() == "view" and not first_files & set(table.read().inputFiles())
+
+
+@pytest.mark.parametrize("kind", ["table", "view"])
+def test_publishing_never_drops_the_name(spark, warehouse, monkeypatch, kind):
+    if kind == "view":
+        warehouse.expect_patches()
+    run = spark.sql
+
+    def refuse_drops(statement, **frames):
+        assert not statement.startswith("DROP")
+        return run(statement, **frames)
+
+    monkeypatch.setattr(spark, "sql", refuse_drops)
+    for _ in range(2):
+        warehouse.mart.replace(typed_frame(spark, typed_row(1)))
+        warehouse.mart.apply_changes(typed_frame(spark, typed_row(2)))
+        assert warehouse.mart.kind() == kind
+        assert_holds(warehouse.mart, [typed_row(1), typed_row(2)])
+
+
+def test_changes_are_measured_unpacked_and_a_hot_key_is_not_shuffled(spark, warehouse):
+    table = warehouse.table("marts", "texts", ["key"])
+    table.expect_patches()
+    table.replace(spark.range(6000, numPartitions=6).selectExpr("if(id < 9, string(id), NULL) key"))
+    with session_settings(spark, {MAX_BROADCAST_BYTES: 500_000, HOT_KEY_ROWS: 100}):
+        table.apply_changes(spark.range(1, numPartitions=1).selectExpr("repeat('x', 999999) key"))
+        assert table.location.size_bytes() < 500_000 and not table.has_few_changes()
+        tasks = table.read().select(F.spark_partition_id().alias("task")).groupBy("task").count()
+        sizes = [row["count"] for row in tasks.collect()]
+    assert sum(sizes) == 6001 and max(sizes) <= 3000
 
 
 @pytest.mark.parametrize("limit, join", [(2**20, "BroadcastHashJoin"), (0, "SortMergeJoin")])
 def test_changes_are_broadcast_only_within_the_limit(spark, warehouse, limit, join):
+    warehouse.expect_patches()
     warehouse.staging.replace(typed_frame(spark, typed_row(1), typed_row(2)))
     with session_settings(spark, {MAX_BROADCAST_BYTES: limit}):
         warehouse.staging.apply_changes(typed_frame(spark, typed_row(2, price=5)))

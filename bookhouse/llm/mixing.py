@@ -12,6 +12,8 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,15 +23,16 @@ from bookhouse.operators.ordered_groups import OrderedGroups
 from bookhouse.storage.frames import small_frame
 from bookhouse.storage.scratch import materialize
 
-MAX_SOURCES = 1000
+MAX_SOURCES = 10_000
 
-# Weights are rounded to parts of this, which keeps percentages and fractions up to tenths exact.
+# Weights are rounded to parts of a cycle of this length, which keeps percentages and fractions up
+# to tenths exact. It is multiplied until the average source has a hundred parts.
 _CYCLE = 25_200
 
 
 @dataclass(frozen=True)
 class Mixture:
-    """A mix of ``n_characters`` in all, with relative ``weights`` by source. Null is a source too."""
+    """A mix of ``n_characters`` with relative ``weights`` by source. Null is a source too."""
 
     weights: Mapping[str | None, float]
     n_characters: int
@@ -60,23 +63,26 @@ class Mixture:
         """The blocks of each weighted source in one cycle, in the order that settles ties."""
         total = sum(self.weights.values())
         sources = sorted(filter(self.weights.get, self.weights), key=lambda s: (s is None, s))
-        parts = [max(1, round(_CYCLE * self.weights[source] / total)) for source in sources]
-        return {source: part // math.gcd(*parts) for source, part in zip(sources, parts)}
+        length = _CYCLE * math.ceil(100 * len(sources) / _CYCLE)
+        parts = [max(1, round(length * self.weights[source] / total)) for source in sources]
+        common = math.gcd(*parts)
+        return {source: part // common for source, part in zip(sources, parts)}
 
 
 def schedule(docs: DataFrame, mixture: Mixture, block_size: int = 4096, seed: int = 0) -> DataFrame:
-    """For every row: ``doc_id``, ``source``, ``size``, ``start``, ``block``, ``slot``, ``in_mix``.
+    """Give every row's ``doc_id`` and ``source`` its place in the mix.
 
     ``size`` is the text's characters, and 1 for a null or empty text. ``start`` counts those before
     it in its source, whose documents are shuffled by ``seed``. A document goes whole with the
-    ``block`` in which it starts. It is ``in_mix`` if that block's ``slot`` lies within the mixture's
-    size. A source without weight gets no slots, and one that runs out leaves its slots empty. Rows
-    with a null id are scheduled like any other. Repeated rows share one place, and all take room
-    there. Other columns are ignored.
+    ``block`` in which it starts, and uses up any further blocks that it reaches into. It is
+    ``in_mix`` if that block's ``slot`` lies within the mixture's size. ``weight`` is the source's
+    share of the slots. A source without one gets no slots, and one that runs out leaves its slots
+    empty. Rows with a null id are scheduled like any other. Repeated rows share one place, and all
+    take room there. Other columns are ignored, and an empty table gives no rows.
     """
     places = _places(docs, mixture, block_size, seed)
     copies = places.withColumn("copy", F.explode(F.sequence(F.lit(1), "n_rows")))
-    return copies["doc_id", "source", "size", "start", "block", "slot", "in_mix"]
+    return copies["doc_id", "source", "size", "start", "block", "slot", "in_mix", "weight"]
 
 
 def mix(docs: DataFrame, mixture: Mixture, block_size: int = 4096, seed: int = 0) -> DataFrame:
@@ -120,14 +126,16 @@ def _places(docs: DataFrame, mixture: Mixture, block_size: int, seed: int) -> Da
     turns = shares.join(blocks, "left").withColumn("turn", F.col("block") % F.col("share"))
     slot = F.expr("block DIV share") * cycle.n_rows + F.col("slot_in_cycle")
     in_mix = F.coalesce(slot * block_size < mixture.n_characters, F.lit(False))
-    return cycle.join(turns, "left").withColumns({"slot": slot, "in_mix": in_mix})
+    weight = F.try_divide("share", F.lit(cycle.n_rows))
+    return cycle.join(turns, "left").withColumns({"slot": slot, "in_mix": in_mix, "weight": weight})
 
 
 def _cycle_tables(spark: SparkSession, shares: dict[str | None, int]) -> tuple[Lookup, Lookup]:
-    sources, cycle = list(shares), pfair_cycle(list(shares.values()))
-    slots = [(sources[source], turn, slot) for slot, (source, turn) in enumerate(cycle)]
+    sources, turns = np.array(pfair_cycle(list(shares.values())), np.int64).reshape(-1, 2).T
+    names = pa.array(list(shares), pa.string()).take(sources)
+    slots = pa.table({"source": names, "turn": turns, "slot_in_cycle": np.arange(len(turns))})
     by_source = small_frame(spark, shares.items(), "source string, share bigint")
-    by_turn = small_frame(spark, slots, "source string, turn bigint, slot_in_cycle bigint")
+    by_turn = spark.createDataFrame(slots)
     return Lookup.measured(by_source, ["source"]), Lookup.stored(by_turn, ["source", "turn"])
 
 

@@ -1,4 +1,4 @@
-"""Near-duplicate embeddings, found through a product quantiser and confirmed by the exact cosine."""
+"""Near-duplicate embeddings, found by product quantisation and confirmed by the exact cosine."""
 
 import math
 from dataclasses import dataclass
@@ -103,7 +103,7 @@ class _Search:
         return math.sqrt(2 - 2 * self.min_cosine)
 
     def links(self, distinct: DataFrame) -> DataFrame:
-        """Per tile, each linked ``node`` with its ``n_links`` and the ``root`` of its tree there."""
+        """Per tile, each linked ``node`` with its ``n_links`` and the ``root`` of its tree."""
         schema = StructType([*distinct.schema, *StructType.fromDDL(_ENCODING)])
         encoded = materialize(distinct.mapInArrow(self._encode, schema))
         members = encoded.withColumns({"list": F.col("home"), "probing": F.lit(False)})

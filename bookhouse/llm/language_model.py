@@ -93,7 +93,7 @@ class LanguageModel:
         found = (
             salted_join(rare_words, self.counts, ["word"])
             .groupBy("row_no")
-            .agg(F.count("*").alias("n_found"), F.sum(F.log10(F.col("count") + 1)).alias("log_found"))
+            .agg(F.count("*").alias("n_found"), F.expr("sum(log10(count + 1)) AS log_found"))
         )
         n_tokens, log_counts = F.col("n_tokens"), F.col("log_counts") + F.zeroifnull("log_found")
         log_total = math.log10(self.n_tokens + self.n_words + 1)

@@ -78,7 +78,7 @@ class _Index:
     dimension: int
 
     def window_for(self, target_recall: float, k: int, sample_size: int) -> int:
-        """Measure how far from a query its true neighbours lie on the curve that suits them best."""
+        """Measure how far from a query its true neighbours lie, each on its best curve."""
         sample = bounded_sample(self.points.where("probing"), "vec_id", sample_size).toArrow()
         ends = self._brute_force(sample, k).selectExpr(
             "query_id", "rank", "stack(2, true, query_id, false, vec_id) AS (probing, vec_id)"
@@ -103,10 +103,11 @@ class _Index:
         """Cut each curve into ranges, and send each query to those that its window touches."""
         position, dimension = F.col("position"), self.dimension
         reach = F.when(F.col("probing"), window).otherwise(0)
-        ends = F.greatest(position - reach, F.lit(0)), F.least(position + reach, F.lit(self.n_vectors))
+        first = F.greatest(position - reach, F.lit(0))
+        last = F.least(position + reach, F.lit(self.n_vectors))
         # Ranges widen with the window, so that a query is sent to few of them.
         range_rows = int(np.clip(window // 8, block_rows, 64 * block_rows))
-        ranges = F.sequence(*(F.floor(end / range_rows) for end in ends))
+        ranges = F.sequence(F.floor(first / range_rows), F.floor(last / range_rows))
         entries = self.positions.join(self.points, ["probing", "vec_id"])
         entries = entries.withColumn("range", F.explode(ranges))
 
@@ -158,10 +159,11 @@ def _nearest(
     k: int,
     window: int | None = None,
 ) -> Batches:
-    """Each query's ``k`` nearest ``members``, of those within ``window`` positions if it is given."""
+    """Each query's ``k`` nearest ``members``, within ``window`` positions if that is given."""
     if not len(queries) or not len(members):
         return
-    member_ids, member_rows = members["vec_id"].to_numpy(), unit_rows(members["embedding"], dimension)
+    member_ids = members["vec_id"].to_numpy()
+    member_rows = unit_rows(members["embedding"], dimension)
     step = max(1, _VALUES_AT_ONCE // member_rows.size)
     for some in (queries[start : start + step] for start in range(0, len(queries), step)):
         ids, rows = some["vec_id"].to_numpy(), unit_rows(some["embedding"], dimension)

@@ -104,7 +104,7 @@ class PigeonholeIndex:
                     yield _entries(part, probed, senders, probing=True)
 
     def _costs(self, bits: np.ndarray, partition: tuple[int, ...]) -> np.ndarray:
-        """Probes and estimated candidates for each threshold from -1, taking pieces as independent."""
+        """Probes and estimated candidates per threshold from -1, taking pieces as independent."""
         distances = range(self.max_distance + 1)
         shares = np.zeros((len(distances), len(bits)))
         shares[0] = 1

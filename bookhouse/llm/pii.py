@@ -38,7 +38,8 @@ class Bootstrap:
     def discover(self, docs: DataFrame, found: DataFrame) -> Lookup:
         """The ``confidence`` of each candidate ``value`` that trusted patterns vouch for."""
         edges = materialize(self._edges(docs, found))
-        values = Lookup(edges.limit(0).select("value", F.lit(0.0).alias("confidence")), ["value"], 0, 0)
+        none_yet = edges.limit(0).select("value", F.lit(0.0).alias("confidence"))
+        values = Lookup(none_yet, ["value"], n_rows=0, n_bytes=0)
         for _ in range(self.max_iterations):
             patterns = Lookup.stored(self._trusted_patterns(values.join(edges, "left")), _PATTERN)
             if not patterns.n_rows:
@@ -105,11 +106,12 @@ def redact(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
     """
     in_order = Window.partitionBy(*DOCUMENT_KEY).orderBy("start", "kind")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    cut = F.struct("start", "kind", "end", "covered")
     cuts = (
         _spans(docs, bootstrap)
         .withColumn("covered", F.zeroifnull(F.max("end").over(earlier)))
         .groupBy(*DOCUMENT_KEY)
-        .agg(F.sort_array(F.collect_list(F.struct("start", "kind", "end", "covered"))).alias("cuts"))
+        .agg(F.sort_array(F.collect_list(cut)).alias("cuts"))
     )
     text, spans = F.col("row.text"), F.col("cuts")
     masked = F.when(spans.isNull(), text).otherwise(_masked(text, spans))

@@ -1,4 +1,4 @@
-"""Locating what may be personal data, with the words around it. Only Spark SQL functions are used."""
+"""Locating what may be personal data, with the words around it, by Spark SQL functions alone."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -56,7 +56,7 @@ def mentions(docs: DataFrame) -> DataFrame:
 def _matches(docs: DataFrame) -> DataFrame:
     """Each match with the gap before it, and after each kind's last match the closing gap."""
     text, kind = F.col("text"), F.col("kind")
-    # Regular expressions are slow, and most texts are ruled out by a plain search for characters.
+    # Every mention holds one of these characters, and one cheap search rules out many texts.
     texts = docs.where(text.rlike("[0-9@]")).select(*document_key(), whole_text().alias("text"))
     found = [
         F.struct(

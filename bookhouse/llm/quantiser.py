@@ -51,7 +51,7 @@ class ProductQuantiser:
         return own, excess <= between * radius * min(1.0, sigmas * self.spread)
 
     def encode(self, rows: np.ndarray, lists: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The codes of the rows' residuals, and how far each row is from what its code stands for."""
+        """The codes of the rows' residuals, and each row's distance from its decoded form."""
         parts = np.hsplit(rows - self.centres[lists], len(self.codewords))
         codes = list(map(_nearest, parts, self.codewords))
         errors = [part - words[code] for part, words, code in zip(parts, self.codewords, codes)]

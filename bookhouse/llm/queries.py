@@ -81,7 +81,7 @@ def personal_data_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Pack all documents into training sequences, and list each piece with a checksum of its ids."""
+    """Pack all documents into training sequences, and list each piece with its ids' checksum."""
     docs = read_table(spark, sf_dir, "documents")
     pieces = pack_documents(docs, tokenizer_file(), END_ID, SEQUENCE_LENGTH)
     checksum = F.crc32("ids").alias("ids_crc32")

@@ -10,7 +10,7 @@ from bookhouse.llm.samples import bounded_sample
 
 
 def is_usable() -> Column:
-    """Whether a row has a ``vec_id`` and an ``embedding`` that is finite throughout and not zero."""
+    """A row has a ``vec_id``, and an ``embedding`` that is finite throughout and not zero."""
     finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
     usable = F.isnotnull("vec_id") & finite & F.exists("embedding", lambda value: value != 0)
     return F.coalesce(usable, F.lit(False))

@@ -28,10 +28,10 @@ ODD_TEXTS = [None, "", " \t\n", "?!", "One", "Two WORDS", "É x\x0by\x1cz 😀
 
 
 def prose(n_words: int, seed: object, lang: str = "aa") -> str:
-    draw = random.Random(str(seed))
+    draw, syllables = random.Random(str(seed)), SYLLABLES[lang]
 
     def sentence(length: int) -> str:
-        words = ("".join(draw.choices(SYLLABLES[lang], k=draw.randint(1, 4))) for _ in range(length))
+        words = ("".join(draw.choices(syllables, k=draw.randint(1, 4))) for _ in range(length))
         return " ".join(words).capitalize() + draw.choice([". ", ". ", ".\n"])
 
     return "".join(sentence(min(12, n_words - done)) for done in range(0, n_words, 12)).strip()

@@ -26,7 +26,7 @@ def test_an_item_over_the_limit_gets_a_span_of_its_own():
 
 
 def test_each_probe_meets_each_member_of_a_crowded_bucket_once(spark):
-    rows = spark.range(400).selectExpr("id", "if(id < 300, -1, id % 7) AS b", "id % 3 = 0 AS probing")
+    rows = spark.range(400).selectExpr("id", "if(id < 300, -1, id % 7) b", "id % 3 = 0 probing")
     tiled = in_tiles(rows, ["b"], "id", block_rows=20).toPandas()
     met = tiled[tiled.probing].merge(tiled[~tiled.probing], on=["b", "tile"])
     plain = rows.toPandas()

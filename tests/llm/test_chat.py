@@ -29,7 +29,8 @@ def test_no_role_or_text_can_forge_a_turn(messages):
 
 def test_turns_are_located_in_a_template_with_a_preamble_and_numbers():
     def numbered(messages):
-        return "Chat\n" + "".join(f"{n}. {role}: {text};" for n, (role, text) in enumerate(messages))
+        turns = (f"{n}. {role}: {text};" for n, (role, text) in enumerate(messages))
+        return "Chat\n" + "".join(turns)
 
     text, turns, rewrites_history = render(numbered, CHAT)
     assert [text[turn.start : turn.end] for turn in turns] == [

@@ -35,7 +35,7 @@ def usable_rows() -> list[tuple]:
     partners = loose[:300] + random.normal(size=(300, DIMENSION)) * 0.08
     heap = loose[499] + random.normal(size=(340, DIMENSION)) * 0.045
     vectors = np.vstack([loose, 3 * partners, heap, [loose[499]] * 60])
-    return [(n, vector.tolist(), n % 2 if n < 499 else n % 2 * (n < 800)) for n, vector in enumerate(vectors)]
+    return [(n, vector.tolist(), n % 2 if n < 800 else 1) for n, vector in enumerate(vectors)]
 
 
 def true_neighbours(rows, query_ids, k) -> list[tuple]:
@@ -66,12 +66,22 @@ def test_a_window_for_full_recall_equals_brute_force_with_ties_and_odd_rows(spar
 
 def test_recall_holds_for_queries_outside_the_measured_sample(spark):
     vectors = queries.read_table(spark, sample_snapshot("sf0.1"), "embeddings")
-    rows = vectors.collect()
-    found = nearest_neighbours(vectors.where("vec_id % 4 = 0"), vectors, 5, sample_size=64).collect()
+    rows, asked = vectors.collect(), vectors.where("vec_id % 4 = 0")
+    found = nearest_neighbours(asked, vectors, 5, sample_size=64).collect()
     due = true_neighbours(rows, [row[0] for row in rows if row[0] % 4 == 0], 5)
     assert len({(r[0], r[2]) for r in found} & {(r[0], r[2]) for r in due}) >= 0.9 * len(due)
 
 
+def test_clustered_vectors_need_only_narrow_windows(spark):
+    random = np.random.default_rng(2)
+    centres = np.repeat(random.normal(size=(600, DIMENSION)), 10, axis=0)
+    rows = list(enumerate((centres + random.normal(size=centres.shape) * 0.1).tolist()))
+    vectors = frame(spark, rows, "vec_id bigint, embedding array<double>")
+    found = nearest_neighbours(vectors.where("vec_id % 100 = 0"), vectors, 5, window=12).collect()
+    due = true_neighbours(rows, range(0, len(rows), 100), 5)
+    assert len({(r[0], r[2]) for r in found} & {(r[0], r[2]) for r in due}) >= 0.95 * len(due)
+
+
 def test_with_few_vectors_all_are_neighbours_and_short_ones_are_padded(spark):
     vectors = frame(spark, [(1, [1e200, 0.0], None), (2, [-3.0], None)], EMBEDDINGS)
     assert_same_rows(nearest_neighbours(vectors, vectors, 5), [(1, 1, 2, -1.0), (2, 1, 1, -1.0)])
@@ -107,4 +117,5 @@ def test_links_and_components_equal_brute_force(spark):
 
 def test_repeated_rows_are_copies_of_each_other(spark):
     vectors = frame(spark, [(4, [1.0, 2.0], None)] * 2 + [(7, [1.0, 2.0], 3)], EMBEDDINGS)
-    assert_same_rows(near_duplicate_vectors(vectors, 1.0), [(4, 2, 4, True)] * 2 + [(7, 2, 4, False)])
+    due = [(4, 2, 4, True)] * 2 + [(7, 2, 4, False)]
+    assert_same_rows(near_duplicate_vectors(vectors, 1.0), due)

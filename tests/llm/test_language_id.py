@@ -12,7 +12,8 @@ SIZE = 60
 
 
 def profile(texts) -> dict[str, int]:
-    words = [f" {word} " for text in texts for word in re.findall(r"[^\W\d_]+", (text or "").lower())]
+    joined = " ".join(filter(None, texts)).lower()
+    words = [f" {word} " for word in re.findall(r"[^\W\d_]+", joined)]
     grams = Counter(w[i : i + n] for w in words for n in (1, 2, 3) for i in range(len(w) - n + 1))
     del grams[" "]
     ranked = sorted(grams, key=lambda gram: (-grams[gram], len(gram), gram))

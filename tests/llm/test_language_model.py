@@ -33,7 +33,8 @@ def test_the_probabilities_after_any_context_sum_to_one():
 
 
 def test_observed_less_expected_counts_are_the_gradient():
-    model, texts = random_model(), (np.random.default_rng(1).integers(0, 40, 60), np.array([25, 35]))
+    model = random_model()
+    texts = np.random.default_rng(1).integers(0, 40, 60), np.array([25, 35])
     counts = np.zeros((2, *model.weights.shape))
     model.add_counts(*texts, counts)
     gradient = (counts[0] - counts[1]).ravel()
@@ -86,6 +87,7 @@ def test_an_untrained_model_knows_no_word(spark):
 
 
 def test_held_out_sample_documents_are_likelier_than_by_counts_alone(spark):
-    rows = queries.document_likelihoods(spark, sample_snapshot("sf0.01")).where("held_out").toPandas()
+    scores = queries.document_likelihoods(spark, sample_snapshot("sf0.01"))
+    rows = scores.where("held_out").toPandas()
     assert (rows.score > rows.base_score).mean() > 0.95
     assert (rows.score - rows.base_score).sum() / rows.n_tokens.sum() > 0.1

@@ -41,9 +41,11 @@ def seeds(text: str | None) -> tuple[tuple, ...]:
 
 def test_seed_spans_equal_brute_force_on_tangled_odd_and_very_long_texts(spark):
     draw = random.Random(5)
-    bits = [*"@.+- _(9😀é\n", "a@b.c", "ab", "10.0.0.1", "0256", "4111 1111 1111 1111", "+1 555 0100 22"]
+    bits = [*"@.+- _(9😀é\n", "a@b.c", "ab", "10.0.0.1", "0256"]
+    bits += ["4111 1111 1111 1111", "+1 555 0100 22"]
     texts = ["".join(draw.choices(bits, k=draw.randint(1, 30))) for _ in range(300)]
-    texts += ["1" * 50_000, "1-" * 50_000, "a@" + "b." * 30_000, f"{prose(40_000, 1)} x@example.org"]
+    texts += ["1" * 50_000, "1-" * 50_000, "a@" + "b." * 30_000]
+    texts += [f"{prose(40_000, 1)} x@example.org"]
     rows = [document(n, text) for n, text in enumerate(texts)]
     rows += [*rows[:5], document(None, "a@b.c"), document(0, " a@b.c"), *odd_documents(900)]
     result = personal_data(frame(spark, rows))

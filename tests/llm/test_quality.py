@@ -75,5 +75,6 @@ def test_without_labels_every_text_with_a_word_ties_and_is_accepted(spark):
 def test_held_out_sample_labels_are_predicted(spark):
     folder = sample_snapshot("sf0.01")
     labels = queries.read_table(spark, folder, "labels")
-    rows = queries.document_quality(spark, folder).where("held_out").join(labels, "doc_id").toPandas()
+    held_out = queries.document_quality(spark, folder).where("held_out")
+    rows = held_out.join(labels, "doc_id").toPandas()
     assert (rows.predicted == rows.quality).groupby(rows.quality).mean().min() > 0.95

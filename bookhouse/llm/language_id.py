@@ -64,8 +64,8 @@ class LanguageProfiles:
 
         The score is 1 less the out-of-place distance as a share of its maximum. Ties go to the
         first language by name. A text that is null or has no letter gets ``und`` and 0, and so do
-        all texts if no language was learned. Long texts are counted whole. Other columns are
-        ignored.
+        all texts if no language was learned. Long texts are counted whole. Repeated rows are each
+        answered, other columns are ignored, and an empty table gives no rows.
         """
         verdicts = docs.select("doc_id", self._verdict(whole_text()).alias("verdict"))
         return verdicts.select("doc_id", "verdict.*")

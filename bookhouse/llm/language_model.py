@@ -84,7 +84,7 @@ class LanguageModel:
         Tokens are the words between ASCII white space, with A-Z in lower case, and one end; a null
         or empty text is the end alone. Both scores are log10 probabilities of the whole text:
         ``base_score`` by add-one counts alone, and ``score`` by the model. Every row is scored,
-        whatever its id, and other columns are ignored.
+        also with a null or repeated id. Other columns are ignored, and no rows give no rows.
         """
         texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
         partial = _score_common_words(texts, self.common, self.masses, self.maxent)

@@ -89,7 +89,7 @@ def personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFr
     Spans count code points, end exclusive, and are ordered by kind and start. Seeds always stay,
     with confidence 1; discovered ones have the kind ``identifier``. Texts are searched whole, and a
     null or empty one has no spans. Rows with a null or repeated id get the spans of their own text.
-    Other columns are ignored.
+    Other columns are ignored, and an empty table gives no rows.
     """
     kind_no = F.array_position(F.lit(list(EXPRESSIONS)), F.col("kind")).alias("kind_no")
     span = F.struct("kind", "start", "end", "confidence").alias("span")

@@ -88,7 +88,8 @@ class QualityModel:
         """``doc_id``, ``score`` and ``predicted`` for every row, whatever its id.
 
         The score is the probability that the whole text is good, and 0.5 counts as good. A text
-        that is null or has no word scores 0. Other columns are ignored.
+        that is null or has no word scores 0. Repeated rows are each scored, other columns are
+        ignored, and an empty table gives no rows.
         """
         scored = docs.select("doc_id", self._score().alias("score"))
         return scored.withColumn("predicted", (F.col("score") >= ACCEPTED_FROM).cast("int"))

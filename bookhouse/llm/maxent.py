@@ -68,7 +68,8 @@ class MaxEnt:
         for _, cells, chosen, probabilities in self._factors(symbols, lengths):
             for cell in cells:
                 np.add.at(observed.ravel(), chosen * observed.shape[1] + cell, counts.dtype.type(1))
-            for sums, branch in zip(expected, probabilities.astype(counts.dtype, copy=False)):
+            # ``add.at`` is ten times slower on a type that came through pickle, so it is replaced.
+            for sums, branch in zip(expected, probabilities.astype(counts.dtype)):
                 for cell in cells:
                     np.add.at(sums, cell, branch)
 

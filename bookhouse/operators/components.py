@@ -1,10 +1,11 @@
 """Connected components by repeated contraction.
 
-In each pass the nodes are put in a new random order and dealt to the tasks with all their edges.
-A task merges whatever its own edges connect into the first node of it, and a node that several
-tasks have seen ties their choices together. Those ties are the next pass's graph. It shrinks by a
-constant factor at least (Łącki, Mirrokni and Włodarczyk, "Connected Components at Scale via Local
-Contractions", 2018), so even long chains take a logarithmic number of ever cheaper passes.
+In each pass the edges are sorted by their hub, the end that is likely to have many, and cut into
+even ranges. A task merges whatever its own edges connect into one of their hubs, the first in a new
+random order, and a node that several tasks have seen ties their choices together. Those ties are
+the next pass's graph (compare Łącki, Mirrokni and Włodarczyk, "Connected Components at Scale via
+Local Contractions", 2018). A star of any size takes one pass, and a long chain shrinks by a
+constant factor in each.
 """
 
 import math
@@ -42,9 +43,9 @@ def connected_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def paired_groups(nodes: DataFrame, pairs: DataFrame) -> DataFrame:
-    """:func:`connected_groups` for edges that are given as two non-null columns of nodes."""
+    """:func:`connected_groups` for edges in two non-null columns, the hub in the second."""
     pairs, size = materialize_and_measure(
-        pairs.toDF("one", "other").where("one != other").distinct(), n_pairs=F.count("*")
+        pairs.toDF("node", "hub").where("node != hub").distinct(), n_pairs=F.count("*")
     )
     passes = []
     while size["n_pairs"]:
@@ -54,8 +55,8 @@ def paired_groups(nodes: DataFrame, pairs: DataFrame) -> DataFrame:
             n_pairs=F.sum(F.size("choices") - 1),
         )
         passes.append((merged["node", "group"], size["n_nodes"]))
-        ties = merged.select(F.col("group").alias("one"), F.explode("choices").alias("other"))
-        pairs = ties.where("one != other").distinct()
+        ties = merged.select(F.explode("choices").alias("node"), F.col("group").alias("hub"))
+        pairs = ties.where("node != hub").distinct()
     if not passes:
         return nodes.withColumn("group", F.col("node"))
 
@@ -90,14 +91,12 @@ def smallest_reachable(one: np.ndarray, other: np.ndarray, n_nodes: int) -> np.n
 def _contract(pairs: DataFrame, n_pairs: int, pass_no: int) -> DataFrame:
     """One pass: each ``node``, the tasks' ``choices`` for it, and the first as ``group``."""
     spark = pairs.sparkSession
-    edges = pairs.selectExpr("stack(2, one, other, other, one) AS (node, neighbour)")
-    hot = find_hot_keys(edges, ["node"], n_pairs)
     n_tasks = min(shuffle_partitions(spark), math.ceil(n_pairs / hot_key_rows(spark)))
-    places = [F.xxhash64(F.lit(pass_no), end).alias(f"{end}_place") for end in edges.columns]
-    node_type = edges.dtypes[0][1]
+    places = [F.xxhash64(F.lit(pass_no), end).alias(f"{end}_place") for end in pairs.columns]
+    node_type = pairs.dtypes[0][1]
     return (
-        edges.repartition(n_tasks, "node", F.when(hot.contain(["node"]), F.col("neighbour")))
-        .sortWithinPartitions("node")
+        pairs.repartitionByRange(n_tasks, "hub", "node")
+        .sortWithinPartitions("hub")
         .select("*", *places)
         .mapInArrow(_merge_locally, f"node {node_type}, group {node_type}, place bigint")
         .groupBy("node")
@@ -107,11 +106,12 @@ def _contract(pairs: DataFrame, n_pairs: int, pass_no: int) -> DataFrame:
 
 def _merge_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for edges in map(pa.concat_batches, batched(batches, _BATCHES_IN_MEMORY)):
-        ends = pa.concat_arrays([edges["node"], edges["neighbour"]]).dictionary_encode()
+        ends = pa.concat_arrays([edges["node"], edges["hub"]]).dictionary_encode()
         numbers = ends.indices.to_numpy()
         places = np.empty(len(ends.dictionary), np.int64)
-        places[numbers] = np.concatenate([edges["node_place"], edges["neighbour_place"]])
-        order = np.argsort(places)
+        places[numbers] = np.concatenate([edges["node_place"], edges["hub_place"]])
+        is_leaf = np.bincount(numbers[len(edges) :], minlength=len(places)) == 0
+        order = np.lexsort((places, is_leaf))
         first = smallest_reachable(*np.argsort(order)[numbers].reshape(2, -1), len(order))
         nodes = ends.dictionary.take(order)
         yield pa.record_batch(

@@ -2,20 +2,26 @@
 
 import math
 from collections import defaultdict
+from collections.abc import Sequence
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from bookhouse.llm.batches import Batches, single_groups
+from bookhouse.llm.batches import Batches
 from bookhouse.llm.bin_completion import pack_sizes
-from bookhouse.llm.tokenizing import token_pieces
+from bookhouse.llm.texts import whole_text
+from bookhouse.llm.tokenizing import PIECES, token_pieces
 
 # What a document weighs in a group besides its text, so that tiny ones make bounded groups too.
 _BYTES_PER_DOCUMENT = 256
 
+# A batch has about a megabyte of text. A group that repeated rows have swollen is packed in parts.
+_BATCHES_AT_ONCE = 64
+
 _LEAST_STEPS = 100_000
 
 
@@ -24,37 +30,60 @@ def pack_documents(
     tokenizer_file: str,
     end_id: int,
     max_length: int,
+    order: Sequence[Column] = (),
     group_bytes: int = 2**24,
     steps_per_piece: int = 100,
 ) -> DataFrame:
     """The :func:`token_pieces` of ``docs``, each with its ``sequence_id`` and ``offset`` there.
 
-    No piece is cut to fit, and the pieces of a sequence lie gapless from 0. They are dealt by hash
-    into groups of about ``group_bytes`` of text, so every group has the corpus's mix of lengths
-    and sources. Each group is packed by bin completion within ``steps_per_piece``, and grouping
-    costs about half a sequence per group. Pieces of equal length are placed in the order of their
-    ids, so the result does not depend on partitioning. Null and empty texts take one token, null
-    and repeated ids are packed like any other, and an empty table gives no rows.
+    No piece is cut to fit, and the pieces of a sequence lie gapless from 0. Documents are dealt to
+    groups of about ``group_bytes`` of text, which costs about half a sequence per group. Each group
+    is tokenized and then packed by bin completion, within ``steps_per_piece``.
+
+    Given an ``order``, groups are consecutive stretches of it, and sequences are numbered as their
+    earliest pieces stand in it, so a mix of sources carries over. Otherwise groups are drawn by
+    hash and ties go by id, so the result does not depend on partitioning.
+
+    Null and empty texts take one token, null and repeated ids are packed like any other, other
+    columns are ignored, and an empty table gives no rows.
     """
     weight = F.zeroifnull(F.octet_length("text")) + _BYTES_PER_DOCUMENT
     n_groups = math.ceil((docs.agg(F.sum(weight)).first()[0] or 1) / group_bytes)
-    pieces = token_pieces(docs, tokenizer_file, end_id, max_length)
-
-    def pack(batches: Batches) -> Batches:
-        for group in single_groups(batches, ["group"]):
-            steps = max(_LEAST_STEPS, steps_per_piece * len(group))
-            sequences, offsets = _place(group["length"].to_pylist(), max_length, steps)
-            ids = pa.array(sequences * n_groups + group["group"][0].as_py())
-            placed = group.drop_columns("group").append_column("sequence_id", ids)
+
+    def pack(texts: Batches) -> Batches:
+        batches = token_pieces(texts, tokenizer_file, end_id, max_length)
+        n_sequences = 0
+        for pieces in map(pa.concat_batches, batched(batches, _BATCHES_AT_ONCE)):
+            steps = max(_LEAST_STEPS, steps_per_piece * len(pieces))
+            sequences, offsets = _place(pieces["length"].to_pylist(), max_length, steps)
+            placed = pieces.append_column("sequence_id", pa.array(n_sequences + sequences))
             yield placed.append_column("offset", pa.array(offsets))
+            n_sequences += sequences.max() + 1
+
+    schema = f"{PIECES}, sequence_id bigint, offset bigint"
+    first_of_group = F.shiftleft(F.spark_partition_id().cast("bigint"), 32)
+    packed = _in_groups(docs, n_groups, order).mapInArrow(pack, schema)
+    return packed.withColumn("sequence_id", first_of_group + F.col("sequence_id"))
+
+
+def stored_order(docs: DataFrame) -> list[Column]:
+    """The order in which rows stand in their Parquet files, or none if they come from elsewhere."""
+    try:
+        file = docs.metadataColumn("_metadata")
+    except AnalysisException:
+        return []
+    return [file["file_name"], file["row_index"]]
+
 
-    schema = StructType(list(pieces.schema)).add("sequence_id", "long").add("offset", "long")
-    return (
-        pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "piece", "ids"), F.lit(n_groups)))
-        .repartitionById(n_groups, F.col("group").cast("int"))
-        .sortWithinPartitions("group", "doc_id", "piece", "ids")
-        .mapInArrow(pack, schema)
-    )
+def _in_groups(docs: DataFrame, n_groups: int, order: Sequence[Column]) -> DataFrame:
+    """One sorted partition per group."""
+    texts = F.col("doc_id").cast("bigint"), whole_text().cast("binary").alias("text")
+    if order:
+        placed = docs.select(*texts, F.struct(*order).alias("place"))
+        stretches = placed.repartitionByRange(n_groups, "place")
+        return stretches.sortWithinPartitions("place").drop("place")
+    drawn = docs.select(*texts).repartition(n_groups, "doc_id", "text")
+    return drawn.sortWithinPartitions("doc_id", "text")
 
 
 def _place(lengths: list[int], capacity: int, max_steps: int) -> tuple[np.ndarray, np.ndarray]:
@@ -62,11 +91,12 @@ def _place(lengths: list[int], capacity: int, max_steps: int) -> tuple[np.ndarra
     waiting = defaultdict(list)
     for row in reversed(range(len(lengths))):
         waiting[lengths[row]].append(row)
+    bins = pack_sizes(lengths, capacity, max_steps)
+    contents = sorted(sorted(waiting[length].pop() for length in one) for one in bins)
     sequences, offsets = np.empty((2, len(lengths)), np.int64)
-    for sequence, contents in enumerate(pack_sizes(lengths, capacity, max_steps)):
+    for sequence, rows in enumerate(contents):
         offset = 0
-        for length in contents:
-            row = waiting[length].pop()
+        for row in rows:
             sequences[row], offsets[row] = sequence, offset
-            offset += length
+            offset += lengths[row]
     return sequences, offsets

@@ -6,13 +6,12 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from bookhouse.llm.batches import Batches, places_within
-from bookhouse.llm.texts import text_slices, whole_text
+from bookhouse.llm.texts import text_slices
 
+PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 TOKEN_TYPE = np.dtype("<u4")
 
 _CACHED_WORDS = 600_000
@@ -24,24 +23,17 @@ _PUNCTUATION = string.punctuation.encode()
 _PROBE = "It's  42,\n\tOR\r\nmore (Déjà vu) .\x0b\x0c e.g. unheardofness?! The end. ".encode()
 
 
-def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, max_length: int) -> DataFrame:
-    """Tokenize each whole ``text``, append ``end_id``, and cut what is longer than ``max_length``.
+def token_pieces(texts: Batches, tokenizer_file: str, end_id: int, max_length: int) -> Batches:
+    """Tokenize each whole binary ``text``, append ``end_id``, and cut it every ``max_length`` ids.
 
     Gives ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length`` and
-    ``ids`` (little-endian unsigned 32-bit). A null or empty text is the end id alone. Every row
-    gives its own pieces, whatever its id, and other columns are ignored. ``tokenizer_file`` is a
-    ``tokenizers`` file at a path that every executor can open.
+    ``ids`` (little-endian unsigned 32-bit). ``tokenizer_file`` is a ``tokenizers`` file at a path
+    that every executor can open.
     """
-
-    def cut(batches: Batches) -> Batches:
-        encoder, end = _encoder(tokenizer_file), _packed([end_id])
-        for rows in (batch[part] for batch in batches for part in text_slices(batch["text"])):
-            ids = [encoder.encode(text) + end for text in rows["text"].to_pylist()]
-            yield _cut(rows["doc_id"], ids, max_length)
-
-    texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().cast("binary").alias("text"))
-    schema = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-    return texts.mapInArrow(cut, schema)
+    encoder, end = _encoder(tokenizer_file), _packed([end_id])
+    for rows in (batch[part] for batch in texts for part in text_slices(batch["text"])):
+        ids = [encoder.encode(text) + end for text in rows["text"].to_pylist()]
+        yield _cut(rows["doc_id"], ids, max_length)
 
 
 def _cut(doc_ids: pa.Array, documents: list[bytes], max_length: int) -> pa.RecordBatch:

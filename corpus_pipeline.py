@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from bookhouse.llm import queries
 from bookhouse.llm.mixing import Mixture, mix
-from bookhouse.llm.packing import pack_documents
+from bookhouse.llm.packing import pack_documents, stored_order
 from bookhouse.llm.pii import redact
 from bookhouse.llm.quality import QualityModel
 from bookhouse.llm.simhash import drop_near_duplicates
@@ -27,7 +27,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks, and recount ``n_chars``. All rows stay, null texts as null."""
+    """Replace personal data by marks, and recount ``n_chars``. All rows and null texts stay."""
     return redact(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
@@ -37,8 +37,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row's token ids, in pieces, their places in the training sequences."""
-    return pack_documents(docs, queries.tokenizer_file(), queries.END_ID, queries.SEQUENCE_LENGTH)
+    """Pack every row's token ids into sequences, which follow the order of the stored mix."""
+    tokens = queries.tokenizer_file(), queries.END_ID, queries.SEQUENCE_LENGTH
+    return pack_documents(docs, *tokens, order=stored_order(docs))
 
 
 STAGES = [

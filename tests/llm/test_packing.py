@@ -12,7 +12,8 @@ from tokenizers import Tokenizer
 
 from bookhouse.llm import queries
 from bookhouse.llm.bin_completion import best_fit, pack_sizes
-from bookhouse.llm.packing import pack_documents
+from bookhouse.llm.packing import pack_documents, stored_order
+from bookhouse.storage.scratch import materialize
 from tests.llm.corpora import document, frame, odd_documents, prose
 from tests.support import assert_same_rows, sample_snapshot
 
@@ -82,6 +83,14 @@ def test_ties_are_placed_alike_under_any_partitioning(spark):
     assert_same_rows(one, other)
 
 
+def test_sequences_follow_the_stored_order_across_files_and_groups(spark):
+    docs = frame(spark, [document(n, "the " * (n % 5)) for n in range(200)])
+    docs = materialize(docs.repartitionByRange(3, -docs.doc_id).sortWithinPartitions(-docs.doc_id))
+    pieces = pack_documents(docs, queries.tokenizer_file(), 1, 8, stored_order(docs), 15_000)
+    earliest = pieces.toPandas().groupby("sequence_id").doc_id.max()
+    assert earliest.is_monotonic_decreasing and len(earliest) < 80
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert pack_documents(frame(spark, []), queries.tokenizer_file(), 1, 64).isEmpty()
 

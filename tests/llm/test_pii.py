@@ -28,12 +28,15 @@ RULES = {
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda value: 9 <= len(digits(value)) <= 15),
 }
 
+# On a long run of digits without these, the plain expressions would take quadratic time to fail.
+NEEDED = {"email": "@", "ip": "."}
+
 
 def seeds(text: str | None) -> tuple[tuple, ...]:
     return tuple(
         (kind, *match.span())
         for kind, (expression, passes) in RULES.items()
-        if kind != "email" or "@" in (text or "")
+        if NEEDED.get(kind, "") in (text or "")
         for match in re.finditer(expression, text or "")
         if passes(match[0])
     )

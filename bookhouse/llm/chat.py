@@ -43,7 +43,7 @@ def format_conversations(
     lost and no task gathers a huge one.
 
     A null role or text is empty. A null turn comes last, ties go by role and then text, and
-    repeated rows all stay. Rows without an id form one conversation. Texts of any length stay whole,
+    repeated rows all stay. Rows without an id form one conversation. Long texts stay whole,
     other columns are ignored, and an empty table gives no rows.
     """
     role = F.coalesce("role", F.lit("")).alias("role")

@@ -75,7 +75,7 @@ class VersionedTable(Relation):
         return (self.location / _EXPECTS_PATCHES).exists()
 
     def has_few_changes(self) -> bool:
-        """The keys of pending changes are small enough to broadcast, so reading takes no shuffle."""
+        """The pending changes' keys are few enough to broadcast, so reading takes no shuffle."""
         sizes = [self.location / f"{version}/{_KEY_BYTES}" for version in self.versions()[1:]]
         if not all(size.exists() for size in sizes):
             return False

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bookhouse.llm.batches import Batches, single_groups
+from bookhouse.llm.classes import with_component_id
 from bookhouse.llm.quantiser import ProductQuantiser
 from bookhouse.llm.tiles import in_tiles
 from bookhouse.llm.vectors import is_usable, sample_rows, unit_rows
-from bookhouse.operators.components import paired_groups, smallest_reachable, with_group_facts
-from bookhouse.operators.lookup import Lookup
+from bookhouse.operators.components import paired_groups, smallest_reachable
+from bookhouse.operators.skew import salted_join
 from bookhouse.storage.frames import small_frame
 from bookhouse.storage.scratch import materialize, materialize_and_measure
 
@@ -69,20 +70,14 @@ def near_duplicate_vectors(
 
     nodes = distinct.select(F.col("vec_id").alias("node"), "copies", _digest().alias("digest"))
     nodes = nodes.join(links.groupBy("node").agg(F.sum("n_links").alias("found")), "node", "left")
-    classes = with_group_facts(
-        paired_groups(nodes, links["node", "root"]), F.min("node").alias("smallest")
-    ).selectExpr("digest", "smallest", "copies - 1 + zeroifnull(found) AS n_links")
-    members = rows.select("vec_id", F.when(takes_part, _digest()).alias("digest"))
-    component = F.coalesce("smallest", "vec_id")
-    return (
-        Lookup.stored(classes, ["digest"])
-        .join(members, "left")
-        .select(
-            "vec_id",
-            F.zeroifnull("n_links").alias("n_links"),
-            component.alias("component_id"),
-            component.eqNullSafe(F.col("vec_id")).alias("kept"),
-        )
+    classes = with_component_id(paired_groups(nodes, links["node", "root"]), "node")
+    members = materialize(rows.select("vec_id", F.when(takes_part, _digest()).alias("digest")))
+    component = F.coalesce("component_id", "vec_id")
+    return salted_join(members, classes, ["digest"], "left").select(
+        "vec_id",
+        (F.zeroifnull(F.col("copies") - 1) + F.zeroifnull("found")).alias("n_links"),
+        component.alias("component_id"),
+        component.eqNullSafe(F.col("vec_id")).alias("kept"),
     )
 
 

@@ -17,9 +17,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bookhouse.llm.texts import DOCUMENT_KEY, document_key, with_findings
+from bookhouse.llm.texts import DOCUMENT_KEY, boxed, document_key
 from bookhouse.operators.lookup import Lookup
 from bookhouse.operators.ordered_groups import OrderedGroups
+from bookhouse.operators.skew import join_on_keys
 from bookhouse.storage.frames import small_frame
 from bookhouse.storage.scratch import materialize
 
@@ -76,21 +77,24 @@ def schedule(docs: DataFrame, mixture: Mixture, block_size: int = 4096, seed: in
     it in its source, whose documents are shuffled by ``seed``. A document goes whole with the
     ``block`` in which it starts, and uses up any further blocks that it reaches into. It is
     ``in_mix`` if that block's ``slot`` lies within the mixture's size. ``weight`` is the source's
-    share of the slots. A source without one gets no slots, and one that runs out leaves its slots
-    empty. Rows with a null id are scheduled like any other. Repeated rows share one place, and all
-    take room there. Other columns are ignored, and an empty table gives no rows.
+    share of the slots, which puts the slot from ``release`` up to before ``deadline``. A source
+    without a weight gets no slots, and one that runs out leaves its slots empty.
+
+    Rows with a null id are scheduled like any other. Repeated rows share one place, and all take
+    room there. Other columns are ignored, and an empty table gives no rows.
     """
     places = _places(docs, mixture, block_size, seed)
     copies = places.withColumn("copy", F.explode(F.sequence(F.lit(1), "n_rows")))
-    return copies["doc_id", "source", "size", "start", "block", "slot", "in_mix", "weight"]
+    timing = "slot", "in_mix", "weight", "release", "deadline"
+    return copies.select("doc_id", "source", "size", "start", "block", *timing)
 
 
 def mix(docs: DataFrame, mixture: Mixture, block_size: int = 4096, seed: int = 0) -> DataFrame:
     """The rows that :func:`schedule` puts in the mix, with all their columns, in training order."""
     places = _places(docs, mixture, block_size, seed).where("in_mix")
-    rows = with_findings(docs, places[*DOCUMENT_KEY, "source", "slot", "start"], "inner")
-    own = rows.where(F.col("source").eqNullSafe(F.col("row.source").cast("string")))
-    return own.orderBy("slot", "start").select("row.*")
+    rows = boxed(docs).withColumn("source", F.col("row.source").cast("string"))
+    chosen = join_on_keys(rows, places, [*DOCUMENT_KEY, "source"])
+    return chosen.orderBy("slot", "start").select("row.*")
 
 
 def pfair_cycle(shares: Sequence[int]) -> list[tuple[int, int]]:
@@ -125,9 +129,15 @@ def _places(docs: DataFrame, mixture: Mixture, block_size: int, seed: int) -> Da
     shares, cycle = _cycle_tables(docs.sparkSession, mixture.shares())
     turns = shares.join(blocks, "left").withColumn("turn", F.col("block") % F.col("share"))
     slot = F.expr("block DIV share") * cycle.n_rows + F.col("slot_in_cycle")
-    in_mix = F.coalesce(slot * block_size < mixture.n_characters, F.lit(False))
-    weight = F.try_divide("share", F.lit(cycle.n_rows))
-    return cycle.join(turns, "left").withColumns({"slot": slot, "in_mix": in_mix, "weight": weight})
+    return cycle.join(turns, "left").withColumns(
+        {
+            "slot": slot,
+            "in_mix": F.coalesce(slot * block_size < mixture.n_characters, F.lit(False)),
+            "weight": F.try_divide("share", F.lit(cycle.n_rows)),
+            "release": F.expr(f"block * {cycle.n_rows} DIV share"),
+            "deadline": F.expr(f"((block + 1) * {cycle.n_rows} + share - 1) DIV share"),
+        }
+    )
 
 
 def _cycle_tables(spark: SparkSession, shares: dict[str | None, int]) -> tuple[Lookup, Lookup]:

@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from bookhouse.llm.classes import with_component_id
 from bookhouse.llm.pigeonhole import N_BITS, bits_of, near_links
 from bookhouse.llm.texts import DOCUMENT_KEY, document_key, whole_text, with_findings
-from bookhouse.operators.components import paired_groups, with_group_facts
-from bookhouse.operators.lookup import Lookup
+from bookhouse.operators.components import paired_groups
+from bookhouse.operators.skew import join_on_keys, salted_join
 from bookhouse.storage.scratch import materialize, materialize_and_measure
 
 _SEED = 42
@@ -30,9 +31,8 @@ def near_duplicate_groups(
     """
     prints = materialize(docs.select("doc_id", fingerprint(whole_text(), shingle_words)))
     groups = _grouped(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("id")), max_distance)
-    named = with_group_facts(groups, F.min("id").alias("component_id"))
-    components = Lookup.stored(named["fingerprint", "component_id"], ["fingerprint"])
-    return components.join(prints)["doc_id", "fingerprint", "component_id"]
+    components = with_component_id(groups, "id")["fingerprint", "component_id"]
+    return salted_join(prints, components, ["fingerprint"])
 
 
 def drop_near_duplicates(
@@ -43,16 +43,21 @@ def drop_near_duplicates(
     It is the one with the smallest id, where null comes last. Of repeated rows one stays.
     """
     prints = docs.select(*document_key(), fingerprint(whole_text(), shingle_words))
-    prints = prints.groupBy("fingerprint", *DOCUMENT_KEY).agg(F.count("*").alias("n_rows"))
-    candidate = F.struct(F.isnull("doc_id").alias("unnamed"), *DOCUMENT_KEY, "n_rows")
+    prints = materialize(prints.groupBy("fingerprint", *DOCUMENT_KEY).count())
+    candidate = F.struct(F.isnull("doc_id").alias("unnamed"), *DOCUMENT_KEY)
     firsts = prints.groupBy("fingerprint").agg(F.min(candidate).alias("first"))
     kept = _grouped(firsts, max_distance).groupBy("group").agg(F.min("first").alias("first"))
-    kept, most = materialize_and_measure(kept.select("first.*"), n_rows=F.max("n_rows"))
 
-    rows = with_findings(docs, kept.drop("unnamed"), "inner")
-    if (most["n_rows"] or 0) > 1:
-        repeated = rows.where("n_rows > 1").dropDuplicates(DOCUMENT_KEY)
-        rows = rows.where("n_rows = 1").unionByName(repeated)
+    # Only the documents that lose some or all of their rows have to meet the texts.
+    judged = join_on_keys(prints, kept.selectExpr("first.*", "true AS stays"), DOCUMENT_KEY, "left")
+    losers, found = materialize_and_measure(
+        judged.where("stays IS NULL OR count > 1")[*DOCUMENT_KEY, "count", "stays"],
+        n_repeated=F.count("stays"),
+    )
+    marked = with_findings(docs, losers)
+    rows = marked.where("count IS NULL")
+    if found["n_repeated"]:
+        rows = rows.unionByName(marked.where("stays").dropDuplicates(DOCUMENT_KEY))
     return rows.select("row.*")
 
 

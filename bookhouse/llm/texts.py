@@ -37,14 +37,17 @@ def document_key() -> list[Column]:
     return [F.col("doc_id"), F.xxhash64("text").alias("text_hash")]
 
 
-def with_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
-    """Join ``findings``, one per document key, to ``docs``, whose columns go in a struct ``row``.
+def boxed(docs: DataFrame) -> DataFrame:
+    """The document key, and all columns in a struct ``row``, where no other name can clash."""
+    return docs.select(F.struct("*").alias("row"), *document_key())
 
-    There they cannot clash with any other name. Texts are shuffled only if the findings are
-    measured as too large to broadcast.
+
+def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
+    """Join ``findings`` on some documents, one row per key, to all the :func:`boxed` ``docs``.
+
+    Texts are shuffled only if the findings are measured as too large to broadcast.
     """
-    boxed = docs.select(F.struct("*").alias("row"), *document_key())
-    return Lookup.stored(findings, DOCUMENT_KEY).join(boxed, how)
+    return Lookup.stored(findings, DOCUMENT_KEY).join(boxed(docs), "left")
 
 
 def text_slices(texts: pa.Array, max_bytes: int = 2**20) -> Iterator[slice]:

@@ -24,7 +24,7 @@ from bookhouse.llm.chat_templates import (
 from bookhouse.llm.texts import whole_text
 from bookhouse.operators.ordered_groups import OrderedGroups
 
-_FORMATTED = """conv_id bigint, part bigint, text string,
+_FORMATTED = """conv_id bigint, part bigint, is_full boolean, text string,
     turns array<struct<role string, start bigint, end bigint, text_start bigint, text_end bigint>>,
     rewrites_history boolean, loss_spans array<struct<start bigint, end bigint>>"""
 _DIGESTS = """conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint,
@@ -38,9 +38,9 @@ def format_conversations(
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text`` through a black-box ``template``.
 
     Gives ``conv_id``, ``part``, ``text``, the located ``turns``, ``rewrites_history``, and
-    ``loss_spans``, which cover each assistant text and none of the markup. A conversation of over
-    ``max_turns`` turns goes on in further parts, each rendered as a chat of its own, so no turn is
-    lost and no task gathers a huge one.
+    ``loss_spans``, which cover each assistant text and none of the markup. Once a part ``is_full``
+    with ``max_turns`` turns, the conversation goes on in the next, which is rendered as a chat of
+    its own. So no turn is lost, and no task gathers a huge conversation.
 
     A null role or text is empty. A null turn comes last, ties go by role and then text, and
     repeated rows all stay. Rows without an id form one conversation. Long texts stay whole,
@@ -54,6 +54,7 @@ def format_conversations(
         .rows()
         .groupBy("conv_id", F.floor((F.col("place") - 1) / max_turns).alias("part"))
         .agg(F.sort_array(F.collect_list(F.struct("place", "role", "text"))).alias("messages"))
+        .withColumn("is_full", F.size("messages") == max_turns)
     )
     schema = to_arrow_schema(StructType.fromDDL(_FORMATTED))
 
@@ -68,16 +69,27 @@ def digest_conversations(formatted: DataFrame) -> DataFrame:
 
     ``turns_sha256`` covers role, line feed, text and line feed of each turn, and ``loss_sha256``
     all unescaped text under the loss spans. Both can be checked against the source rows. SHA-256
-    is sequential, so the parts of a conversation stream through one task, a few at a time.
+    is sequential, so a conversation of several parts streams through one task, a few parts at a
+    time. All others are digested where they are.
     """
-    schema = to_arrow_schema(StructType.fromDDL(_DIGESTS))
-
-    def digest(batches: Batches) -> Batches:
-        conversations = groupby(_as_rows(batches), itemgetter("conv_id"))
-        return _as_batches((_digest(*conversation) for conversation in conversations), schema)
-
-    parts = formatted.drop("turns").repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return parts.mapInArrow(digest, _DIGESTS)
+    parts = formatted.drop("turns")
+    halfway = StructType(list(parts.schema)).add("digest", StructType.fromDDL(_DIGESTS))
+    halfway_schema, schema = map(to_arrow_schema, (halfway, StructType.fromDDL(_DIGESTS)))
+
+    def digest_lone_parts(batches: Batches) -> Batches:
+        return _as_batches(map(_digest_if_alone, _as_rows(batches)), halfway_schema)
+
+    def digest_the_rest(batches: Batches) -> Batches:
+        conversations = groupby(_as_rows(batches), itemgetter("conv_id", "digest"))
+        digests = (ready or _digest(conv_id, rest) for (conv_id, ready), rest in conversations)
+        return _as_batches(digests, schema)
+
+    return (
+        parts.mapInArrow(digest_lone_parts, halfway)
+        .repartition("conv_id")
+        .sortWithinPartitions("conv_id", "part")
+        .mapInArrow(digest_the_rest, _DIGESTS)
+    )
 
 
 def _render_part(template: Template, part: dict) -> dict:
@@ -86,6 +98,12 @@ def _render_part(template: Template, part: dict) -> dict:
     return part | rendering._asdict() | {"loss_spans": loss}
 
 
+def _digest_if_alone(part: dict) -> dict:
+    if part["part"] or part["is_full"]:
+        return part
+    return {"conv_id": part["conv_id"], "digest": _digest(part["conv_id"], [part])}
+
+
 def _digest(conv_id: int | None, parts: Iterable[dict]) -> dict:
     said, learned = sha256(), sha256()
     totals = {"n_turns": 0, "loss_chars": 0, "formatted_chars": 0, "rewrites_history": False}

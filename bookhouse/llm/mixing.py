@@ -22,63 +22,85 @@ from bookhouse.operators.lookup import Lookup
 from bookhouse.operators.ordered_groups import OrderedGroups
 from bookhouse.operators.skew import join_on_keys
 from bookhouse.storage.frames import small_frame
-from bookhouse.storage.scratch import materialize
+from bookhouse.storage.scratch import materialize, materialize_and_measure
 
-MAX_SOURCES = 10_000
-
-# Weights are rounded to parts of a cycle of this length, which keeps percentages and fractions up
-# to tenths exact. It is multiplied until the average source has a hundred parts.
+# For the order, weights are rounded to parts of a cycle of this length, which keeps percentages and
+# fractions up to tenths exact. It is multiplied until the average lane has a hundred parts.
 _CYCLE = 25_200
 
 
 @dataclass(frozen=True)
 class Mixture:
-    """A mix of ``n_characters`` with relative ``weights`` by source. Null is a source too."""
+    """A mix of ``n_characters`` with relative ``weights`` by source. Null is a source too.
+
+    Each named source is a lane of the schedule. All the rest, however many, share one more lane,
+    whose weight is ``others``.
+    """
 
     weights: Mapping[str | None, float]
     n_characters: int
+    others: float = 0
 
     def __post_init__(self) -> None:
-        if len(self.weights) > MAX_SOURCES:
-            raise ValueError(f"A mixture has at most {MAX_SOURCES} sources; group them first.")
-        if not all(0 <= weight < math.inf for weight in self.weights.values()):
+        if not all(0 <= weight < math.inf for weight in (*self.weights.values(), self.others)):
             raise ValueError("Weights must be finite and not negative.")
 
     @classmethod
-    def most_even(cls, docs: DataFrame, share: float) -> "Mixture":
+    def most_even(cls, docs: DataFrame, share: float, max_named: int = 10_000) -> "Mixture":
         """The most even mix that takes ``share`` of the characters of ``docs`` and repeats none.
 
         Small sources are taken whole, and the others down to one common size (Chung et al.,
-        "UniMax", 2023).
+        "UniMax", 2023). Only the ``max_named`` largest are collected. The rest are pooled, and
+        weigh what they would if all of them had their mean size.
         """
-        sizes = docs.groupBy(_source()).agg(F.sum(_size()).alias("size"))
-        smallest_first = sizes.orderBy("size", "source").take(MAX_SOURCES + 1)
-        left = budget = math.ceil(share * sum(size for _, size in smallest_first))
-        weights = {}
-        for source, size in smallest_first:
-            weights[source] = min(size, left / (len(smallest_first) - len(weights)))
+        sizes, whole = materialize_and_measure(
+            docs.groupBy(_source()).agg(F.sum(_size()).alias("size")),
+            n_sources=F.count("*"),
+            size=F.zeroifnull(F.sum("size")),
+        )
+        named = sizes.orderBy(F.desc("size"), "source").take(max_named)
+        budget = math.ceil(share * whole["size"])
+        even_part = budget / max(whole["n_sources"], 1)
+        pooled_size = whole["size"] - sum(size for _, size in named)
+        others = min(pooled_size, even_part * (whole["n_sources"] - len(named)))
+        weights, left = {}, budget - others
+        for source, size in reversed(named):
+            weights[source] = min(size, left / (len(named) - len(weights)))
             left -= weights[source]
-        return cls(weights, budget)
+        return cls(weights, budget, others)
+
+    def sources(self) -> list[str | None]:
+        """The named sources in the order of their lanes, which settles ties."""
+        return sorted(self.weights, key=lambda source: (source is None, source))
+
+    def quotas(self) -> list[int]:
+        """The characters that each lane gives to the mix."""
+        return [round(self.n_characters * fraction) for fraction in self._fractions()]
 
-    def shares(self) -> dict[str | None, int]:
-        """The blocks of each weighted source in one cycle, in the order that settles ties."""
-        total = sum(self.weights.values())
-        sources = sorted(filter(self.weights.get, self.weights), key=lambda s: (s is None, s))
-        length = _CYCLE * math.ceil(100 * len(sources) / _CYCLE)
-        parts = [max(1, round(length * self.weights[source] / total)) for source in sources]
-        common = math.gcd(*parts)
-        return {source: part // common for source, part in zip(sources, parts)}
+    def shares(self) -> list[int]:
+        """The blocks of each lane in one cycle: at least one, unless it has no weight."""
+        fractions = self._fractions()
+        length = _CYCLE * math.ceil(100 * len(fractions) / _CYCLE)
+        parts = [max(1, round(length * fraction)) if fraction else 0 for fraction in fractions]
+        common = math.gcd(*parts) or 1
+        return [part // common for part in parts]
+
+    def _fractions(self) -> list[float]:
+        weights = [*map(self.weights.get, self.sources()), self.others]
+        total = math.fsum(weights) or 1
+        return [weight / total for weight in weights]
 
 
 def schedule(docs: DataFrame, mixture: Mixture, block_size: int = 4096, seed: int = 0) -> DataFrame:
     """Give every row's ``doc_id`` and ``source`` its place in the mix.
 
     ``size`` is the text's characters, and 1 for a null or empty text. ``start`` counts those before
-    it in its source, whose documents are shuffled by ``seed``. A document goes whole with the
+    it in its lane, whose documents are shuffled by ``seed``. A document goes whole with the
     ``block`` in which it starts, and uses up any further blocks that it reaches into. It is
-    ``in_mix`` if that block's ``slot`` lies within the mixture's size. ``weight`` is the source's
-    share of the slots, which puts the slot from ``release`` up to before ``deadline``. A source
-    without a weight gets no slots, and one that runs out leaves its slots empty.
+    ``in_mix`` if it starts within its lane's quota, so a lane is off by less than one document.
+    ``weight`` is the lane's share of the slots, which puts the block's ``slot`` from ``release`` up
+    to before ``deadline``. A lane without a weight gets no slots, and one that runs out leaves its
+    slots empty.
 
     Rows with a null id are scheduled like any other. Repeated rows share one place, and all take
     room there. Other columns are ignored, and an empty table gives no rows.
@@ -98,41 +120,44 @@ def mix(docs: DataFrame, mixture: Mixture, block_size: int = 4096, seed: int = 0
 
 
 def pfair_cycle(shares: Sequence[int]) -> list[tuple[int, int]]:
-    """The source and its block for each slot of one cycle, earliest deadline first."""
+    """The lane and its block for each slot of one cycle, earliest deadline first."""
     length, cycle, released = sum(shares), [], []
-    waiting = [(0, source, 0) for source in range(len(shares))]
+    waiting = [(0, lane, 0) for lane, share in enumerate(shares) if share]
     for slot in range(length):
         while waiting and waiting[0][0] <= slot:
-            _, source, block = heapq.heappop(waiting)
-            deadline = -(-(block + 1) * length // shares[source])
-            heapq.heappush(released, (deadline, source, block))
-        _, source, block = heapq.heappop(released)
-        cycle.append((source, block))
-        heapq.heappush(waiting, ((block + 1) * length // shares[source], source, block + 1))
+            _, lane, block = heapq.heappop(waiting)
+            deadline = -(-(block + 1) * length // shares[lane])
+            heapq.heappush(released, (deadline, lane, block))
+        _, lane, block = heapq.heappop(released)
+        cycle.append((lane, block))
+        heapq.heappush(waiting, ((block + 1) * length // shares[lane], lane, block + 1))
     return cycle
 
 
 def _places(docs: DataFrame, mixture: Mixture, block_size: int, seed: int) -> DataFrame:
+    lanes, terms, cycle = _tables(docs.sparkSession, mixture)
     sized = docs.groupBy(*document_key(), _source(), _size().alias("size"))
     sized = materialize(sized.agg(F.count("*").alias("n_rows")))
-    sized = sized.withColumns(
-        {"draw": F.xxhash64(F.lit(seed), *DOCUMENT_KEY), "room": F.col("size") * F.col("n_rows")}
+    sized = lanes.join(sized, "left").withColumns(
+        {
+            "lane": F.coalesce("lane", F.lit(len(mixture.weights))),
+            "draw": F.xxhash64(F.lit(seed), *DOCUMENT_KEY),
+            "room": F.col("size") * F.col("n_rows"),
+        }
     )
-    # Every source is cut into ranges, so that none passes through one task.
-    shuffled = OrderedGroups.in_slices(sized, ["source"], ["draw", *DOCUMENT_KEY])
+    # Every lane is cut into ranges, so that none passes through one task.
+    shuffled = OrderedGroups.in_slices(sized, ["lane"], ["draw", *DOCUMENT_KEY, "source"])
     blocks = (
         shuffled.with_running_sum("end", "room")
         .rows()
         .withColumn("start", F.col("end") - F.col("room"))
         .withColumn("block", F.expr(f"start DIV {block_size}"))
     )
-    shares, cycle = _cycle_tables(docs.sparkSession, mixture.shares())
-    turns = shares.join(blocks, "left").withColumn("turn", F.col("block") % F.col("share"))
-    slot = F.expr("block DIV share") * cycle.n_rows + F.col("slot_in_cycle")
+    turns = terms.join(blocks).withColumn("turn", F.col("block") % F.col("share"))
     return cycle.join(turns, "left").withColumns(
         {
-            "slot": slot,
-            "in_mix": F.coalesce(slot * block_size < mixture.n_characters, F.lit(False)),
+            "slot": F.expr("block DIV share") * cycle.n_rows + F.col("slot_in_cycle"),
+            "in_mix": F.col("start") < F.col("quota"),
             "weight": F.try_divide("share", F.lit(cycle.n_rows)),
             "release": F.expr(f"block * {cycle.n_rows} DIV share"),
             "deadline": F.expr(f"((block + 1) * {cycle.n_rows} + share - 1) DIV share"),
@@ -140,13 +165,19 @@ def _places(docs: DataFrame, mixture: Mixture, block_size: int, seed: int) -> Da
     )
 
 
-def _cycle_tables(spark: SparkSession, shares: dict[str | None, int]) -> tuple[Lookup, Lookup]:
-    sources, turns = np.array(pfair_cycle(list(shares.values())), np.int64).reshape(-1, 2).T
-    names = pa.array(list(shares), pa.string()).take(sources)
-    slots = pa.table({"source": names, "turn": turns, "slot_in_cycle": np.arange(len(turns))})
-    by_source = small_frame(spark, shares.items(), "source string, share bigint")
-    by_turn = spark.createDataFrame(slots)
-    return Lookup.measured(by_source, ["source"]), Lookup.stored(by_turn, ["source", "turn"])
+def _tables(spark: SparkSession, mixture: Mixture) -> tuple[Lookup, Lookup, Lookup]:
+    """The lane of each named source, the share and quota of each lane, and one cycle's slots."""
+    shares = mixture.shares()
+    lanes = small_frame(spark, enumerate(mixture.sources()), "lane bigint, source string")
+    rows = [(lane, shares[lane] or None, quota) for lane, quota in enumerate(mixture.quotas())]
+    terms = small_frame(spark, rows, "lane bigint, share bigint, quota bigint")
+    owners, turns = np.array(pfair_cycle(shares), np.int64).reshape(-1, 2).T
+    slots = pa.table({"lane": owners, "turn": turns, "slot_in_cycle": np.arange(len(turns))})
+    return (
+        Lookup.measured(lanes, ["source"]),
+        Lookup.measured(terms, ["lane"]),
+        Lookup.stored(spark.createDataFrame(slots), ["lane", "turn"]),
+    )
 
 
 def _source() -> Column:

@@ -18,6 +18,9 @@ N_OWN_SYMBOLS = N_SYMBOLS - N_ENDINGS
 
 _ENDING_BYTES = 3
 
+# Bounds the head in bytes. Longer words, such as texts without spaces, are joined like rare ones.
+_LONGEST_COMMON_WORD = 64
+
 
 def count_words(texts: DataFrame) -> DataFrame:
     """Each ``word`` of the column ``text`` with its ``count``. The empty word ends every text."""
@@ -42,13 +45,14 @@ class CommonWords:
     @classmethod
     def of(cls, counts: DataFrame, max_words: int) -> "CommonWords":
         """Take as many bands of similar counts as fit ``max_words``, so that nothing is sorted."""
+        short = counts.where(F.octet_length("word") <= _LONGEST_COMMON_WORD)
         band = F.floor(8 * F.log2("count"))
         lowest, n_words = float("inf"), 0
-        for number, size in sorted(counts.groupBy(band).count().collect(), reverse=True):
+        for number, size in sorted(short.groupBy(band).count().collect(), reverse=True):
             n_words += size
             if n_words <= max_words:
                 lowest = number
-        head = counts.where(band >= lowest).toArrow()
+        head = short.where(band >= lowest).toArrow()
         head = head.sort_by([("count", "descending"), ("word", "ascending")])
         return cls(head["word"].combine_chunks(), head["count"].to_numpy())
 

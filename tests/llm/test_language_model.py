@@ -10,7 +10,7 @@ from bookhouse.llm import queries
 from bookhouse.llm.language_model import LanguageModel
 from bookhouse.llm.maxent import FEATURES, N_SYMBOLS, MaxEnt
 from tests.llm.corpora import document, frame, odd_documents, prose
-from tests.support import sample_snapshot
+from tests.support import assert_same_rows, sample_snapshot
 
 
 def tokens(text: str | None) -> list[str | None]:
@@ -91,3 +91,14 @@ def test_held_out_sample_documents_are_likelier_than_by_counts_alone(spark):
     rows = scores.where("held_out").toPandas()
     assert (rows.score > rows.base_score).mean() > 0.95
     assert (rows.score - rows.base_score).sum() / rows.n_tokens.sum() > 0.1
+
+
+@pytest.mark.usefixtures("either_plan")
+def test_texts_without_spaces_are_counted_but_never_collected(spark):
+    unbroken = [prose(2000, n).replace(" ", "").replace("\n", "") for n in range(5)]
+    docs = frame(spark, [document(n, f"{unbroken[n % 5]} ok") for n in range(20)])
+    model = LanguageModel.train(docs, n_updates=1)
+    assert set(model.common.words.to_pylist()) == {"", "ok"}
+    base_score = math.log10((4 + 1) * (20 + 1) ** 2 / (60 + 7 + 1) ** 3)
+    due = [(n, 3, 3, 60, base_score) for n in range(20)]
+    assert_same_rows(model.score(docs).drop("score"), due)

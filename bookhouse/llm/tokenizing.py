@@ -19,6 +19,10 @@ _LONGEST_CACHED_WORD = 64
 
 _PUNCTUATION = string.punctuation.encode()
 
+# The first byte of U+0300 to U+033F. Some of these marks compose with a small letter but not with
+# its capital, so the case of such a text is left to the tokenizer.
+_COMBINING_MARK = b"\xcc"
+
 # Shows whether a tokenizer ignores case and white space, and parts words from their punctuation.
 _PROBE = "It's  42,\n\tOR\r\nmore (Déjà vu) .\x0b\x0c e.g. unheardofness?! The end. ".encode()
 
@@ -64,13 +68,13 @@ class _Encoder(dict):
     def encode(self, text: bytes) -> bytes:
         lowered = text.lower()
         if self._context_free and not any(map(lowered.__contains__, self._control_strings)):
-            return self._word_by_word(lowered)
+            return self._word_by_word(text if _COMBINING_MARK in text else lowered)
         return self._in_one(text)
 
     def __missing__(self, word: bytes) -> bytes:
         stem = word.rstrip(_PUNCTUATION)
         if word.isalpha():
-            ids = _packed([token.id for token in self._model.tokenize(word.decode())])
+            ids = _packed([token.id for token in self._model.tokenize(word.lower().decode())])
         elif stem != word and stem[-1:].isalpha():
             ids = self[stem] + self[word[len(stem) :]]
         else:

@@ -74,6 +74,12 @@ def test_pieces_hold_the_tokenizers_ids_for_odd_and_very_long_texts(spark, name)
     assert count_gapless_sequences(pieces, 64) < sum(piece.length for piece in pieces) / 64 + 5
 
 
+def test_capitals_keep_marks_that_compose_only_with_their_small_letters(spark):
+    rows = [document(1, "Our J\u030cam, H\u0331a and T\u0308a. W\u030a Y\u030a j\u030cam")]
+    pieces = pack_documents(frame(spark, rows), queries.tokenizer_file(), 1, 64).collect()
+    assert [piece[:5] for piece in pieces] == expected_pieces(rows, queries.tokenizer_file(), 64)
+
+
 def test_ties_are_placed_alike_under_any_partitioning(spark):
     docs = frame(spark, [document(n, "the " * (n % 5)) for n in range(100)])
     one, other = (

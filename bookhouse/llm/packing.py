@@ -72,7 +72,9 @@ def stored_order(docs: DataFrame) -> list[Column]:
         file = docs.metadataColumn("_metadata")
     except AnalysisException:
         return []
-    return [file["file_name"], file["row_index"]]
+    # Spark pads part numbers to five digits only, so names alone sort wrongly in a large table.
+    part = F.regexp_extract(file["file_name"], r"^part-(\d+)", 1).try_cast("bigint")
+    return [part, file["file_name"], file["row_index"]]
 
 
 def _in_groups(docs: DataFrame, n_groups: int, order: Sequence[Column]) -> DataFrame:

@@ -5,6 +5,8 @@ from collections import defaultdict
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -97,6 +99,14 @@ def test_sequences_follow_the_stored_order_across_files_and_groups(spark):
     assert earliest.is_monotonic_decreasing and len(earliest) < 80
 
 
+def test_the_stored_order_holds_beyond_five_digits_of_part_numbers(spark, tmp_path):
+    numbers = [7, 20_000, 99_999, 100_000, 250_000]
+    for number in numbers:
+        pq.write_table(pa.table({"doc_id": [number]}), tmp_path / f"part-{number:05}-a.parquet")
+    docs = spark.read.parquet(str(tmp_path))
+    assert [row.doc_id for row in docs.orderBy(*stored_order(docs)).collect()] == numbers
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert pack_documents(frame(spark, []), queries.tokenizer_file(), 1, 64).isEmpty()
 

@@ -8,6 +8,10 @@ from bookhouse.llm.texts import DOCUMENT_KEY, document_key, whole_text
 IDENTIFIER = "identifier"
 WORD = r"\p{L}+"
 
+# Digits that no letter clings to. A run of these ends before its first other token, and is not
+# given up and tried again from each of its groups.
+_NUMBER = r"[0-9](?:[.-]{0,2}+[0-9])*+(?!-?[\p{L}_@])"
+
 # The kinds of mention, in reporting order. Look-behinds and possessive quantifiers change no
 # match; they keep long runs of letters or digits from taking quadratic time or a deep stack.
 EXPRESSIONS = {
@@ -17,7 +21,8 @@ EXPRESSIONS = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
     # Groups of digits, or one token that holds a digit or an at sign. Only its context can tell.
     IDENTIFIER: (
-        r"(?<![\p{L}0-9._@+-])(?:\(?[0-9](?:[ ()./-]{0,2}+[0-9])++(?![\p{L}_@])"
+        r"(?<![\p{L}0-9._@+-])"
+        rf"(?:\(?{_NUMBER}(?:[ ()./-]{{1,2}}+{_NUMBER})*+"
         r"|(?=[\p{L}._+-]*+[0-9@])[\p{L}0-9]++(?:[._@+-][\p{L}0-9]++)*+)"
     ),
 }

@@ -8,6 +8,7 @@ import pytest
 
 from bookhouse.llm import queries
 from bookhouse.llm.pii import personal_data, redact
+from bookhouse.llm.pii_mentions import mentions
 from tests.llm.corpora import document, frame, odd_documents, prose
 from tests.support import assert_same_rows, physical_plan, sample_snapshot
 
@@ -90,3 +91,10 @@ def test_the_report_on_sample_documents_equals_brute_force(spark):
         counts = [sum(span[0] == kind for span in spans) for kind in RULES]
         due.append((doc.doc_id, *counts, sha256(listed.encode()).hexdigest(), listed, 0))
     assert_same_rows(queries.personal_data_report(spark, folder), due)
+
+
+def test_candidates_are_whole_and_long_tables_of_numbers_take_linear_time(spark):
+    uuid, table = "12345678-ab12-4c3d-9e8f-0123456789ab", " ".join("1" * 200_000)
+    texts = [f"id {uuid} or", "call (555) 010-0123 2nd floor", f"{table} 5kg"]
+    found = mentions(frame(spark, [document(n, text) for n, text in enumerate(texts)]))
+    assert_same_rows(found["doc_id", "value"], [(0, uuid), (1, "(555) 010-0123"), (2, table)])

@@ -29,6 +29,19 @@ def places_within(lengths: np.ndarray) -> np.ndarray:
     return np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
 
 
+def gathered(batches: Batches, n_rows: int, n_bytes: int) -> Batches:
+    """Join consecutive batches until they reach ``n_rows`` or ``n_bytes``."""
+    pending, rows_held, bytes_held = [], 0, 0
+    for batch in filter(len, batches):
+        pending.append(batch)
+        rows_held, bytes_held = rows_held + len(batch), bytes_held + batch.nbytes
+        if rows_held >= n_rows or bytes_held >= n_bytes:
+            yield pa.concat_batches(pending)
+            pending, rows_held, bytes_held = [], 0, 0
+    if pending:
+        yield pa.concat_batches(pending)
+
+
 def group_bounds(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
     """Where each run of equal non-null ``keys`` starts, and after those the batch's length."""
     changes = [np.asarray(pc.not_equal(batch[key][1:], batch[key][:-1])) for key in keys]

@@ -3,7 +3,6 @@
 import math
 from collections import defaultdict
 from collections.abc import Sequence
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +10,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bookhouse.llm.batches import Batches
+from bookhouse.llm.batches import Batches, gathered
 from bookhouse.llm.bin_completion import pack_sizes
 from bookhouse.llm.texts import whole_text
 from bookhouse.llm.tokenizing import PIECES, token_pieces
@@ -19,8 +18,12 @@ from bookhouse.llm.tokenizing import PIECES, token_pieces
 # What a document weighs in a group besides its text, so that tiny ones make bounded groups too.
 _BYTES_PER_DOCUMENT = 256
 
-# A batch has about a megabyte of text. A group that repeated rows have swollen is packed in parts.
-_BATCHES_AT_ONCE = 64
+# A task holds at most this much for one search, and packs a larger group in parts.
+_PIECES_AT_ONCE, _BYTES_AT_ONCE = 2**17, 2**26
+
+# Groups grow once there are enough for a cluster, so that 100 TB make no millions of partitions.
+_ENOUGH_GROUPS = 4096
+_SMALLEST_GROUP, _LARGEST_GROUP = 2**24, 2**30
 
 _LEAST_STEPS = 100_000
 
@@ -31,14 +34,15 @@ def pack_documents(
     end_id: int,
     max_length: int,
     order: Sequence[Column] = (),
-    group_bytes: int = 2**24,
+    group_bytes: int | None = None,
     steps_per_piece: int = 100,
 ) -> DataFrame:
     """The :func:`token_pieces` of ``docs``, each with its ``sequence_id`` and ``offset`` there.
 
     No piece is cut to fit, and the pieces of a sequence lie gapless from 0. Documents are dealt to
-    groups of about ``group_bytes`` of text, which costs about half a sequence per group. Each group
-    is tokenized and then packed by bin completion, within ``steps_per_piece``.
+    groups of about ``group_bytes`` of text, by default from 16 MB to 1 GB as the corpus grows. Each
+    group is tokenized and then packed by bin completion, in bounded parts and within
+    ``steps_per_piece``. That costs about half a sequence per part.
 
     Given an ``order``, groups are consecutive stretches of it, and sequences are numbered as their
     earliest pieces stand in it, so a mix of sources carries over. Otherwise groups are drawn by
@@ -48,12 +52,14 @@ def pack_documents(
     columns are ignored, and an empty table gives no rows.
     """
     weight = F.zeroifnull(F.octet_length("text")) + _BYTES_PER_DOCUMENT
-    n_groups = math.ceil((docs.agg(F.sum(weight)).first()[0] or 1) / group_bytes)
+    n_bytes = docs.agg(F.sum(weight)).first()[0] or 1
+    group_bytes = group_bytes or np.clip(n_bytes / _ENOUGH_GROUPS, _SMALLEST_GROUP, _LARGEST_GROUP)
+    n_groups = math.ceil(n_bytes / group_bytes)
 
     def pack(texts: Batches) -> Batches:
         batches = token_pieces(texts, tokenizer_file, end_id, max_length)
         n_sequences = 0
-        for pieces in map(pa.concat_batches, batched(batches, _BATCHES_AT_ONCE)):
+        for pieces in gathered(batches, _PIECES_AT_ONCE, _BYTES_AT_ONCE):
             steps = max(_LEAST_STEPS, steps_per_piece * len(pieces))
             sequences, offsets = _place(pieces["length"].to_pylist(), max_length, steps)
             placed = pieces.append_column("sequence_id", pa.array(n_sequences + sequences))

@@ -91,6 +91,13 @@ def test_ties_are_placed_alike_under_any_partitioning(spark):
     assert_same_rows(one, other)
 
 
+def test_a_group_too_large_for_one_search_is_packed_whole_in_parts(spark):
+    docs = spark.range(300_000).selectExpr("id AS doc_id", "repeat('a ', id % 3) AS text")
+    pieces = pack_documents(docs, queries.tokenizer_file(), 1, 4096, group_bytes=2**30).toPandas()
+    assert sorted(pieces.doc_id) == list(range(300_000))
+    assert count_gapless_sequences(pieces.itertuples(), 4096) < pieces.length.sum() / 4096 + 3
+
+
 def test_sequences_follow_the_stored_order_across_files_and_groups(spark):
     docs = frame(spark, [document(n, "the " * (n % 5)) for n in range(200)])
     docs = materialize(docs.repartitionByRange(3, -docs.doc_id).sortWithinPartitions(-docs.doc_id))

@@ -1,12 +1,14 @@
 """Finding personal data by bootstrapping from seeds. Only Spark SQL functions are used.
 
-Well-formed emails, IP addresses, cards and phone numbers are the seeds. A pattern is a word at a
-place beside a mention, such as "call" just before it. Patterns and the values they occur with form
-a graph, on which trust flows back and forth: a pattern is trusted as far as its values are, and a
-value as far as its patterns are (Agichtein and Gravano, "Snowball", 2000). Trusted patterns thus
-find identifiers that no rule describes, and those in turn vouch for further patterns.
+The seeds are well-formed emails, IP addresses, cards and phone numbers, and values that a word such
+as "passport" labels. A pattern is a word at a place beside a mention, such as "call" just before
+it. Patterns and the values they occur with form a graph, on which trust flows back and forth: a
+pattern is trusted as far as its values are, and a value as far as its patterns are (Agichtein and
+Gravano, "Snowball", 2000). Trusted patterns thus find identifiers that no rule describes, and those
+in turn vouch for further patterns.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,8 +20,12 @@ from bookhouse.operators.lookup import Lookup
 from bookhouse.storage.scratch import materialize
 
 _PATTERN = ["side", "cue"]
+_VOTE = ["value", "trust", "n_mentions"]
 _CHUNK = 1024
 
+# Words that announce an official number or a credential.
+LABELS = ("ssn", "passport", "iban", "password", "passwd", "secret", "token", "apikey")
+
 
 @dataclass(frozen=True)
 class Bootstrap:
@@ -28,26 +34,34 @@ class Bootstrap:
     It needs ``min_support`` distinct trusted values, so copies of one text prove nothing, and a
     mean trust of ``min_confidence`` over all its values. At least ``min_specificity`` of its word's
     occurrences in the whole corpus must be beside a mention, which rules out words such as "the".
+    Likewise one pattern must vouch for that share of a value's mentions, so that a single "call
+    100000" does not mask that number everywhere. A value just after one of ``labels`` is trusted
+    from the start.
     """
 
     min_support: int = 3
     min_confidence: float = 0.5
     min_specificity: float = 0.05
     max_iterations: int = 4
+    labels: Sequence[str] = LABELS
 
     def discover(self, docs: DataFrame, found: DataFrame) -> Lookup:
         """The ``confidence`` of each candidate ``value`` that trusted patterns vouch for."""
         edges = materialize(self._edges(docs, found))
-        none_yet = edges.limit(0).select("value", F.lit(0.0).alias("confidence"))
-        values = Lookup(none_yet, ["value"], n_rows=0, n_bytes=0)
+        is_labelled = F.col("cues")[1].isin(*self.labels)
+        candidates = materialize(
+            found.where(F.col("kind") == IDENTIFIER)
+            .groupBy("value")
+            .agg(F.count("*").alias("n_in_all"), F.count_if(is_labelled).alias("n_mentions"))
+        )
+        labelled = candidates.where("n_mentions > 0").withColumn("trust", F.lit(1.0))[_VOTE]
+        values = self._trusted_values(labelled, candidates)
         for _ in range(self.max_iterations):
             patterns = Lookup.stored(self._trusted_patterns(values.join(edges, "left")), _PATTERN)
             if not patterns.n_rows:
                 break
-            vouched = patterns.join(edges.where("NOT is_seed")).groupBy("value")
-            all_wrong = F.product(1 - F.col("trust"))
-            n_known = values.n_rows
-            values = Lookup.stored(vouched.agg((1 - all_wrong).alias("confidence")), ["value"])
+            votes = patterns.join(edges.where("NOT is_seed"))[_VOTE].union(labelled)
+            n_known, values = values.n_rows, self._trusted_values(votes, candidates)
             if values.n_rows == n_known:
                 break
         return values
@@ -82,14 +96,24 @@ class Bootstrap:
             .where(F.col("support") >= self.min_support)
         )
 
+    def _trusted_values(self, votes: DataFrame, candidates: DataFrame) -> Lookup:
+        confidence = (1 - F.product(1 - F.col("trust"))).alias("confidence")
+        specific = (
+            votes.groupBy("value")
+            .agg(confidence, F.max("n_mentions").alias("n_vouched"))
+            .join(candidates["value", "n_in_all"], "value")
+            .where(F.col("n_vouched") >= self.min_specificity * F.col("n_in_all"))
+        )
+        return Lookup.stored(specific["value", "confidence"], ["value"])
+
 
 def personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
     """``doc_id`` and ``spans`` for every row: ``kind``, ``start``, ``end`` and ``confidence``.
 
-    Spans count code points, end exclusive, and are ordered by kind and start. Seeds always stay,
-    with confidence 1; discovered ones have the kind ``identifier``. Texts are searched whole, and a
-    null or empty one has no spans. Rows with a null or repeated id get the spans of their own text.
-    Other columns are ignored, and an empty table gives no rows.
+    Spans count code points, end exclusive, and are ordered by kind and start. Well-formed ones
+    always stay, with confidence 1; all others have the kind ``identifier``. Texts are searched
+    whole, and a null or empty one has no spans. Rows with a null or repeated id get the spans of
+    their own text. Other columns are ignored, and an empty table gives no rows.
     """
     kind_no = F.array_position(F.lit(list(EXPRESSIONS)), F.col("kind")).alias("kind_no")
     span = F.struct("kind", "start", "end", "confidence").alias("span")

@@ -7,7 +7,7 @@ from bookhouse.llm.queries import read_table
 from bookhouse.storage.scratch import materialize
 from tests.llm.corpora import document, frame, odd_documents, prose
 from tests.llm.test_packing import count_gapless_sequences
-from tests.llm.test_pii import seeds
+from tests.llm.test_pii import credentials, seeds
 from tests.llm.test_simhash import expected_rows
 from tests.support import bag, sample_snapshot
 
@@ -23,12 +23,15 @@ def test_each_stage_acts_on_all_that_the_one_before_it_kept(spark):
     def ids(rows) -> set[int]:
         return {row.doc_id for row in rows}
 
+    def is_private(row) -> bool:
+        return bool(seeds(row.text) + credentials(row.text))
+
     labels = read_table(spark, folder, "labels").collect()
     assert all((label.doc_id in ids(good)) == label.quality for label in labels)
     assert sorted(row.doc_id for row in distinct) == sorted({row[2] for row in expected_rows(good)})
     assert ids(masked) == ids(distinct) < ids(good)
-    assert ids(set(distinct) - set(masked)) == ids(row for row in distinct if seeds(row.text))
-    assert all(row.n_chars == len(row.text) and not seeds(row.text) for row in masked)
+    assert ids(set(distinct) - set(masked)) == ids(filter(is_private, distinct))
+    assert all(row.n_chars == len(row.text) and not is_private(row) for row in masked)
     assert set(mixed) < set(masked) and ids(pieces) == ids(mixed)
     assert any(re.search(r"\[(EMAIL|PHONE|IP)]", row.text) for row in mixed)
     assert count_gapless_sequences(pieces, 4096) < len(pieces)

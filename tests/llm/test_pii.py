@@ -43,6 +43,11 @@ def seeds(text: str | None) -> tuple[tuple, ...]:
     )
 
 
+def credentials(text: str) -> tuple[tuple, ...]:
+    """The sample documents quote theirs as 40 hex digits."""
+    return tuple(("identifier", *match.span(1)) for match in re.finditer('"([0-9a-f]{40})"', text))
+
+
 def test_seed_spans_equal_brute_force_on_tangled_odd_and_very_long_texts(spark):
     draw = random.Random(5)
     bits = [*"@.+- _(9😀é\n", "a@b.c", "ab", "10.0.0.1", "0256"]
@@ -79,6 +84,15 @@ def test_trusted_contexts_reveal_unseen_identifiers_and_then_further_contexts(sp
     assert_same_rows(redact(docs), due)
 
 
+def test_labelled_values_teach_new_contexts_but_common_values_are_left_alone(spark):
+    masked = {f"Passport: X000111{n}": "Passport: [IDENTIFIER]" for n in range(4)}
+    masked |= {f"Reisepass X000111{n}": "Reisepass [IDENTIFIER]" for n in range(6)}
+    masked["Seen: X0001115"] = "Seen: [IDENTIFIER]"
+    masked |= {text: text for text in ["Reisepass 100000", "about 100000 people. " * 30]}
+    docs = frame(spark, [document(n, text) for n, text in enumerate(masked)])
+    assert_same_rows(redact(docs)["doc_id", "text"], list(enumerate(masked.values())))
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert personal_data(frame(spark, [])).isEmpty()
 
@@ -86,10 +100,12 @@ def test_an_empty_table_gives_no_rows(spark):
 def test_the_report_on_sample_documents_equals_brute_force(spark):
     folder, due = sample_snapshot("sf0.01"), []
     for doc in queries.read_table(spark, folder, "documents").collect():
-        spans = seeds(doc.text)
-        listed = ",".join(":".join(map(str, span)) for span in spans)
+        spans, added = seeds(doc.text), credentials(doc.text)
+        items = [":".join(map(str, span)) for span in spans + added]
+        digest = sha256(",".join(items[: len(spans)]).encode()).hexdigest()
         counts = [sum(span[0] == kind for span in spans) for kind in RULES]
-        due.append((doc.doc_id, *counts, sha256(listed.encode()).hexdigest(), listed, 0))
+        due.append((doc.doc_id, *counts, digest, ",".join(items), len(added)))
+    assert any(row[-1] for row in due)
     assert_same_rows(queries.personal_data_report(spark, folder), due)
 
 

@@ -8,7 +8,9 @@ and the rare words of each text are joined with the stored table, in which no ke
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from itertools import batched, groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -18,13 +20,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bookhouse.llm.batches import Batches, summed
-from bookhouse.llm.maxent import FEATURES, N_SYMBOLS, MaxEnt
+from bookhouse.llm.maxent import FANOUT, FEATURES, MaxEnt, hash_bits_for
 from bookhouse.llm.texts import text_slices, whole_text, words_and_end
-from bookhouse.llm.vocabulary import N_OWN_SYMBOLS, CommonWords, count_words
+from bookhouse.llm.vocabulary import N_ENDINGS, CommonWords, count_words
 from bookhouse.operators.skew import salted_join
 from bookhouse.storage.scratch import materialize, materialize_and_measure
 
 _BYTES_AT_ONCE = 2**22
+_CELLS_AT_ONCE = 2**19
+_PIECES_AT_ONCE = 64
+_NGRAMS = "first_cell bigint, feature bigint, piece bigint, ngrams binary"
+_RANGE_COUNTS = "first_cell bigint, counts binary"
 _PARTIAL_SCORES = """doc_id bigint, n_tokens bigint, log_counts double, log_rest double,
     rare_words array<string>"""
 
@@ -45,17 +51,22 @@ class LanguageModel:
         cls,
         docs: DataFrame,
         features: Sequence[Sequence[int]] = FEATURES,
-        hash_bits: int = 16,
+        hash_bits: int | None = None,
         n_updates: int = 6,
         learning_rate: float = 0.7,
         penalty: float = 10.0,
         max_common_words: int = 2**18,
+        min_own_count: int = 300,
     ) -> "LanguageModel":
         """Count all words of ``docs``, and then pass over all texts once in ``n_updates`` shares.
 
         For each share, the tasks sum the gradient under the same weights. Each weight then moves
         by ``learning_rate`` times its gradient, over its curvature so far plus ``penalty``. Shares
         are drawn by hash, so partitioning affects only rounding. With no rows, all is unknown.
+
+        The model grows with the corpus. Every word seen ``min_own_count`` times has its own symbol,
+        and unless ``hash_bits`` is given, the table is sized from the number of tokens. Each worker
+        holds the whole table, at 64 bytes a cell.
         """
         texts = docs.select("doc_id", whole_text().alias("text"))
         counts, sizes = materialize_and_measure(
@@ -63,19 +74,20 @@ class LanguageModel:
             n_tokens=F.zeroifnull(F.sum("count")),
             n_words=F.count("*"),
         )
-        common = CommonWords.of(counts, max_common_words)
+        common = CommonWords.of(counts, max_common_words, min_own_count)
         named = common.with_own_symbols()
         masses = _symbol_masses(counts, named)
 
-        maxent, curvature = MaxEnt.untrained(masses, features, hash_bits), penalty
-        # Each task hands on a whole gradient, so it is given a whole partition's worth of text.
-        n_tasks = max(1, math.ceil(texts.rdd.getNumPartitions() / n_updates))
+        if hash_bits is None:
+            hash_bits = hash_bits_for(sizes["n_tokens"])
+        maxent = MaxEnt.untrained(masses, features, hash_bits)
+        curvature = np.full_like(maxent.weights, penalty)
         for update in range(n_updates):
             share = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(n_updates)) == update)
-            observed, expected = _feature_counts(share.coalesce(n_tasks), named, maxent)
-            curvature = curvature + (observed + expected) / 2
-            step = learning_rate * (observed - expected) / curvature
-            maxent = replace(maxent, weights=maxent.weights + step.astype(np.float32))
+            sums = _feature_counts(share, named, maxent)
+            for cells, (observed, expected) in _in_pages(sums, maxent):
+                curvature[cells] += (observed + expected) / 2
+                maxent.weights[cells] += learning_rate * (observed - expected) / curvature[cells]
         return cls(counts, sizes["n_tokens"], sizes["n_words"], common, masses, maxent)
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -131,42 +143,77 @@ def _tokens(batches: Batches, common: CommonWords) -> Iterator[_Tokens]:
 
 
 def _symbol_masses(counts: DataFrame, named: CommonWords) -> np.ndarray:
+    n_symbols = named.n_own + N_ENDINGS
+
     def add_up(batches: Batches) -> np.ndarray:
-        masses = np.zeros(N_SYMBOLS)
+        masses = np.zeros(n_symbols)
         for batch in batches:
             symbols = named.symbols(batch["word"], named.ranks(batch["word"]))
-            masses += np.bincount(symbols, batch["count"].to_numpy() + 1, N_SYMBOLS)
+            masses += np.bincount(symbols, batch["count"].to_numpy() + 1, n_symbols)
         return masses
 
-    return summed(counts, add_up, [N_SYMBOLS]) + (np.arange(N_SYMBOLS) >= N_OWN_SYMBOLS)
+    return summed(counts, add_up, [n_symbols]) + (np.arange(n_symbols) >= named.n_own)
 
 
-def _feature_counts(texts: DataFrame, named: CommonWords, maxent: MaxEnt) -> np.ndarray:
-    shape = (2, *maxent.weights.shape)
+def _feature_counts(texts: DataFrame, named: CommonWords, maxent: MaxEnt) -> DataFrame:
+    """Stored sums of how often the weights of each range are observed and expected in ``texts``.
 
-    def add_up(batches: Batches) -> np.ndarray:
-        total = np.zeros(shape, np.float32)
+    An n-gram is far smaller than its gradient, so the n-grams go to the tasks that sum the ranges.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(maxent)
+    shape = 2, maxent.cells_per_range, FANOUT
+
+    def deal_out(batches: Batches) -> Batches:
         for tokens in _tokens(batches, named):
-            # Single precision would lose small terms in the sums of a whole partition.
-            counts = np.zeros_like(total)
-            maxent.add_counts(tokens.symbols, tokens.lengths, counts)
-            total += counts
-        return total
+            if pieces := list(shared.value.ngrams_by_range(tokens.symbols, tokens.lengths)):
+                yield pa.RecordBatch.from_pylist(pieces)
+
+    def add_up(batches: Batches) -> Batches:
+        pieces = (piece for batch in batches for piece in batch.to_pylist())
+        for first_cell, of_range in groupby(pieces, itemgetter("first_cell")):
+            counts = np.zeros(shape)
+            for feature, of_feature in groupby(of_range, itemgetter("feature")):
+                for some in batched(map(itemgetter("ngrams"), of_feature), _PIECES_AT_ONCE):
+                    shared.value.add_counts(feature, b"".join(some), counts)
+            packed = counts.astype(np.float32).tobytes()
+            yield pa.record_batch({"first_cell": [first_cell], "counts": [packed]})
+
+    try:
+        return materialize(
+            texts.select("text")
+            .mapInArrow(deal_out, _NGRAMS)
+            .repartition("first_cell", "piece")
+            .sortWithinPartitions("first_cell", "feature")
+            .mapInArrow(add_up, _RANGE_COUNTS)
+        )
+    finally:
+        shared.destroy()
+
 
-    return summed(texts.select("text"), add_up, shape)
+def _in_pages(sums: DataFrame, maxent: MaxEnt) -> Iterator[tuple[slice, np.ndarray]]:
+    """Collect :func:`_feature_counts` for a bounded run of cells at a time."""
+    n_cells, per_range = min(len(maxent.weights), _CELLS_AT_ONCE), maxent.cells_per_range
+    for start in range(0, len(maxent.weights), n_cells):
+        counts = np.zeros((2, n_cells, FANOUT), np.float32)
+        page = sums.where(F.col("first_cell").between(start, start + n_cells - 1)).toArrow()
+        for first, packed in zip(page["first_cell"].to_numpy() - start, page["counts"]):
+            of_range = np.frombuffer(packed.as_buffer(), np.float32)
+            counts[:, first : first + per_range] += of_range.reshape(2, per_range, FANOUT)
+        yield slice(start, start + n_cells), counts
 
 
 def _score_common_words(
     texts: DataFrame, common: CommonWords, masses: np.ndarray, maxent: MaxEnt
 ) -> DataFrame:
     """Per text, all of its score but the counts of its ``rare_words``."""
+    shared = texts.sparkSession.sparkContext.broadcast(maxent)
 
     def score(batches: Batches) -> Batches:
         log_counts = np.append(np.log10(common.counts + 1), 0)
         log_masses = np.log10(np.maximum(masses, 1))
         for rows, lengths, words, ranks, symbols in _tokens(batches, common):
             starts, rare = np.cumsum(lengths) - lengths, ranks < 0
-            log_rest = maxent.log10_probabilities(symbols, lengths) - log_masses[symbols]
+            log_rest = shared.value.log10_probabilities(symbols, lengths) - log_masses[symbols]
             rare_ends = np.cumsum(np.add.reduceat(rare, starts, dtype=np.int64))
             yield pa.record_batch(
                 {

@@ -1,12 +1,16 @@
 """A hashed maximum-entropy model of the next symbol, with a class-factored softmax.
 
-A symbol's probability is that of its class, times that of its subclass in the class, times its own
-in the subclass, so 48 outputs stand for 4,096 (Goodman, "Classes for Fast Maximum Entropy
-Training", 2001). Each factor is log-linear in n-gram and skip features, whose weights share one
-table by hashing (Mikolov et al., "Strategies for Training Large Scale Neural Network Language
-Models", 2011). With all weights at zero, it is the unigram model.
+A symbol's probability is that of its class, times that of its subclass in the class, and so on down
+to its own, so 48 outputs stand for 4,096 symbols and 64 for 65,536 (Goodman, "Classes for Fast
+Maximum Entropy Training", 2001). Each factor is log-linear in n-gram and skip features, whose
+weights share one table by hashing (Mikolov et al., "Strategies for Training Large Scale Neural
+Network Language Models", 2011). With all weights at zero, it is the unigram model.
+
+All cells of one context lie in one range of the table, so the gradient of a range can be summed
+from just the n-grams that have a context there.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -15,19 +19,26 @@ import numpy as np
 
 from bookhouse.llm.batches import places_within
 
-FANOUT, LEVELS = 16, 3
-N_SYMBOLS = FANOUT**LEVELS
+FANOUT = 16
 
 # How far back the symbols of each feature lie: a bigram, a trigram and a skip bigram.
 FEATURES = ((1,), (1, 2), (2,))
 
-_BEFORE_START = N_SYMBOLS
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
-_TOKENS_AT_ONCE = 2**15
+_TOKENS_AT_ONCE = 2**12
+_CELLS_PER_RANGE = 2**14
+
+
+def hash_bits_for(n_tokens: int) -> int:
+    """A table size that keeps the features per cell at about six, however large the corpus.
+
+    Prose has about ``60 * n_tokens ** 0.75`` distinct features.
+    """
+    return max(16, round(math.log2(10 * max(n_tokens, 1) ** 0.75)))
 
 
 class _Factor(NamedTuple):
-    """One level's softmax for some tokens. ``probabilities`` has a column for each."""
+    """One level's softmax for some tokens. ``probabilities`` has a row for each."""
 
     tokens: slice
     cells: list[np.ndarray]
@@ -37,12 +48,13 @@ class _Factor(NamedTuple):
 
 @dataclass(frozen=True)
 class MaxEnt:
-    """``priors[level][branch, node]`` and ``weights[branch, cell]`` add up to the logits.
+    """``priors[level][node, branch]`` and ``weights[cell, branch]`` add up to the logits.
 
     The methods take the ``symbols`` of several texts in a row, and the texts' ``lengths``.
     """
 
     features: Sequence[Sequence[int]]
+    n_symbols: int
     priors: list[np.ndarray]
     weights: np.ndarray
 
@@ -50,59 +62,102 @@ class MaxEnt:
     def untrained(
         cls, masses: np.ndarray, features: Sequence[Sequence[int]], hash_bits: int
     ) -> "MaxEnt":
+        """A model with as many levels as it takes to tell apart the symbols of ``masses``."""
+        n_levels = math.ceil(math.log2(len(masses)) / math.log2(FANOUT))
+        leaves = np.maximum(np.pad(masses, (0, FANOUT**n_levels - len(masses))), 1e-9)
         priors = []
-        for level in range(LEVELS):
-            below = np.maximum(masses, 1e-9).reshape(FANOUT**level, FANOUT, -1).sum(axis=2).T
-            priors.append(np.log(below / below.sum(axis=0)).astype(np.float32, order="C"))
-        return cls(features, priors, np.zeros((FANOUT, 2**hash_bits), np.float32))
+        for level in range(n_levels):
+            below = leaves.reshape(FANOUT**level, FANOUT, -1).sum(axis=2)
+            priors.append(np.log(below / below.sum(axis=1, keepdims=True)).astype(np.float32))
+        return cls(features, len(masses), priors, np.zeros((2**hash_bits, FANOUT), np.float32))
+
+    @property
+    def cells_per_range(self) -> int:
+        return min(len(self.weights), _CELLS_PER_RANGE)
 
     def log10_probabilities(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         total = np.zeros(len(symbols))
-        for tokens, _, chosen, probabilities in self._factors(symbols, lengths):
-            total[tokens] += np.log10(probabilities[chosen, np.arange(len(chosen))])
+        for tokens, _, chosen, probabilities in self._factors(self._ngrams(symbols, lengths)):
+            total[tokens] += np.log10(probabilities[np.arange(len(chosen)), chosen])
         return total
 
-    def add_counts(self, symbols: np.ndarray, lengths: np.ndarray, counts: np.ndarray) -> None:
-        """Add how often each weight is observed and expected; the difference is the gradient."""
+    def ngrams_by_range(self, symbols: np.ndarray, lengths: np.ndarray) -> Iterator[dict]:
+        """The packed ``ngrams`` whose context of a ``feature`` is in the range at ``first_cell``.
+
+        A range with far more than its share comes in several numbered ``piece`` rows, so that a
+        common word's n-grams can go to several tasks.
+        """
+        ngrams, n_ranges = self._ngrams(symbols, lengths), len(self.weights) // self.cells_per_range
+        piece_size = max(_TOKENS_AT_ONCE, 2 * len(ngrams) // n_ranges)
+        for feature, context in enumerate(self._contexts(ngrams)):
+            ranges = (context // self.cells_per_range).astype(np.min_scalar_type(n_ranges))
+            in_order = ngrams.take(np.argsort(ranges, kind="stable"), axis=0)
+            for number, some in enumerate(np.split(in_order, np.cumsum(np.bincount(ranges)))):
+                for piece, start in enumerate(range(0, len(some), piece_size)):
+                    yield {
+                        "first_cell": number * self.cells_per_range,
+                        "feature": feature,
+                        "piece": piece,
+                        "ngrams": some[start : start + piece_size].tobytes(),
+                    }
+
+    def add_counts(self, feature: int, packed: bytes, counts: np.ndarray) -> None:
+        """Add how often a range's weights are observed and expected; the gradient is their gap."""
         observed, expected = counts
-        for _, cells, chosen, probabilities in self._factors(symbols, lengths):
-            for cell in cells:
-                np.add.at(observed.ravel(), chosen * observed.shape[1] + cell, counts.dtype.type(1))
+        ngrams = np.frombuffer(packed, self._symbol_type).reshape(-1, self._order)
+        for _, cells, chosen, probabilities in self._factors(ngrams):
+            first = (cells[feature] & (self.cells_per_range - 1)) * FANOUT
+            np.add.at(observed.ravel(), first + chosen, counts.dtype.type(1))
             # ``add.at`` is ten times slower on a type that came through pickle, so it is replaced.
-            for sums, branch in zip(expected, probabilities.astype(counts.dtype)):
-                for cell in cells:
-                    np.add.at(sums, cell, branch)
-
-    def _factors(self, symbols: np.ndarray, lengths: np.ndarray) -> Iterator[_Factor]:
-        contexts = self._contexts(symbols, lengths)
-        cell_mask = self.weights.shape[1] - 1
-        for start in range(0, len(symbols), _TOKENS_AT_ONCE):
+            branches = np.add.outer(first, np.arange(FANOUT)).ravel()
+            np.add.at(expected.ravel(), branches, probabilities.astype(counts.dtype).ravel())
+
+    @property
+    def _order(self) -> int:
+        return 1 + max((back for distances in self.features for back in distances), default=0)
+
+    @property
+    def _symbol_type(self) -> np.dtype:
+        return np.min_scalar_type(self.n_symbols)
+
+    def _ngrams(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Each token's symbol and those before it, with ``n_symbols`` before a text's start."""
+        places = places_within(lengths)
+        ngrams = np.empty((len(symbols), self._order), self._symbol_type)
+        for back in range(self._order):
+            ngrams[:, back] = np.where(places >= back, np.roll(symbols, back), self.n_symbols)
+        return ngrams
+
+    def _factors(self, ngrams: np.ndarray) -> Iterator[_Factor]:
+        n_levels = len(self.priors)
+        for start in range(0, len(ngrams), _TOKENS_AT_ONCE):
             tokens = slice(start, start + _TOKENS_AT_ONCE)
+            symbols, contexts = ngrams[tokens, 0].astype(np.int64), self._contexts(ngrams[tokens])
             for level, priors in enumerate(self.priors):
-                node, chosen = np.divmod(symbols[tokens] // FANOUT ** (LEVELS - 1 - level), FANOUT)
-                salt = _scrambled(node.astype(np.uint64) * np.uint64(LEVELS) + np.uint64(level))
-                cells = [(context[tokens] ^ salt) & cell_mask for context in contexts]
-                logits = priors.take(node, axis=1, mode="wrap")
-                # Branch by branch, the weights in use stay in the processor's cache.
-                for logit, weights in zip(logits, self.weights):
-                    for cell in cells:
-                        logit += weights.take(cell, mode="wrap")
+                child = symbols // FANOUT ** (n_levels - 1 - level)
+                node = child // FANOUT
+                salt = _scrambled((node * n_levels + level).view(np.uint64))
+                salt &= self.cells_per_range - 1
+                cells = [context ^ salt for context in contexts]
+                logits = priors.take(node, axis=0, mode="wrap")
+                for cell in cells:
+                    logits += self.weights.take(cell, axis=0, mode="wrap")
                 odds = np.exp(logits, out=logits)
-                odds /= odds.sum(axis=0)
-                yield _Factor(tokens, cells, chosen, odds)
+                odds /= np.einsum("ij->i", odds)[:, None]
+                yield _Factor(tokens, cells, child - node * FANOUT, odds)
 
-    def _contexts(self, symbols: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
-        """For each feature, a hash of the symbols that it sees before each token."""
-        places, contexts = places_within(lengths), []
+    def _contexts(self, ngrams: np.ndarray) -> list[np.ndarray]:
+        """For each feature, the cell to which the symbols that it sees before each token hash."""
+        contexts = []
         for number, distances in enumerate(self.features, start=1):
-            context = np.full(len(symbols), number, np.uint64)
+            context = np.full(len(ngrams), number, np.uint64)
             for distance in distances:
-                earlier = np.where(places >= distance, np.roll(symbols, distance), _BEFORE_START)
-                context = context * _MIXER + earlier.astype(np.uint64)
-            contexts.append(_scrambled(context))
+                context = context * _MIXER + ngrams[:, distance]
+            contexts.append(_scrambled(context) & (len(self.weights) - 1))
         return contexts
 
 
 def _scrambled(numbers: np.ndarray) -> np.ndarray:
     mixed = numbers * _MIXER
-    return ((mixed ^ mixed >> np.uint64(29)) * _MIXER >> np.uint64(32)).view(np.int64)
+    mixed = (mixed ^ mixed >> np.uint64(29)) * _MIXER
+    return (mixed ^ mixed >> np.uint64(32)).view(np.int64)

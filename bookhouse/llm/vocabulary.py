@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bookhouse.llm.batches import Batches
-from bookhouse.llm.maxent import N_SYMBOLS
+from bookhouse.llm.maxent import FANOUT
 from bookhouse.llm.texts import text_slices, words_and_end
 
 # The commonest words have a symbol each. All others share the remaining ones, by their ending.
 N_ENDINGS = 1021
-N_OWN_SYMBOLS = N_SYMBOLS - N_ENDINGS
+MIN_SYMBOLS = FANOUT**3
 
 _ENDING_BYTES = 3
 
@@ -37,14 +37,21 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class CommonWords:
-    """The head of a vocabulary, commonest first, small enough to send to every task."""
+    """The head of a vocabulary, commonest first, to be sent to every task.
+
+    The first ``n_own`` symbols stand for one word each, and the rest for endings.
+    """
 
     words: pa.Array
     counts: np.ndarray
+    n_own: int
 
     @classmethod
-    def of(cls, counts: DataFrame, max_words: int) -> "CommonWords":
-        """Take as many bands of similar counts as fit ``max_words``, so that nothing is sorted."""
+    def of(cls, counts: DataFrame, max_words: int, min_own_count: int) -> "CommonWords":
+        """Take as many bands of similar counts as fit ``max_words``, so that nothing is sorted.
+
+        Words seen ``min_own_count`` times are taken however many they are, and get a symbol each.
+        """
         short = counts.where(F.octet_length("word") <= _LONGEST_COMMON_WORD)
         band = F.floor(8 * F.log2("count"))
         lowest, n_words = float("inf"), 0
@@ -52,24 +59,25 @@ class CommonWords:
             n_words += size
             if n_words <= max_words:
                 lowest = number
-        head = short.where(band >= lowest).toArrow()
+        head = short.where((band >= lowest) | (F.col("count") >= min_own_count)).toArrow()
         head = head.sort_by([("count", "descending"), ("word", "ascending")])
-        return cls(head["word"].combine_chunks(), head["count"].to_numpy())
+        seen = head["count"].to_numpy()
+        n_own = max(MIN_SYMBOLS - N_ENDINGS, int((seen >= min_own_count).sum()))
+        return cls(head["word"].combine_chunks(), seen, n_own)
 
     def with_own_symbols(self) -> "CommonWords":
         """Just enough of the head to give the same :meth:`symbols`."""
-        first = np.arange(min(len(self.words), N_OWN_SYMBOLS))
-        return CommonWords(self.words.take(first), self.counts[first])
+        first = np.arange(min(len(self.words), self.n_own))
+        return CommonWords(self.words.take(first), self.counts[first], self.n_own)
 
     def ranks(self, words: pa.Array) -> np.ndarray:
         """The place of each of ``words`` in the head, or -1."""
         return pc.index_in(words, self.words).fill_null(-1).to_numpy()
 
-    @staticmethod
-    def symbols(words: pa.Array, ranks: np.ndarray) -> np.ndarray:
+    def symbols(self, words: pa.Array, ranks: np.ndarray) -> np.ndarray:
         symbols = ranks.astype(np.int64)
-        shared = (ranks < 0) | (ranks >= N_OWN_SYMBOLS)
-        symbols[shared] = N_OWN_SYMBOLS + _endings(words.filter(shared)) % N_ENDINGS
+        shared = (ranks < 0) | (ranks >= self.n_own)
+        symbols[shared] = self.n_own + _endings(words.filter(shared)) % N_ENDINGS
         return symbols
 
 

@@ -4,11 +4,13 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from bookhouse.llm import queries
 from bookhouse.llm.language_model import LanguageModel
-from bookhouse.llm.maxent import FEATURES, N_SYMBOLS, MaxEnt
+from bookhouse.llm.maxent import FEATURES, MaxEnt, hash_bits_for
+from bookhouse.llm.vocabulary import MIN_SYMBOLS
 from tests.llm.corpora import document, frame, odd_documents, prose
 from tests.support import assert_same_rows, sample_snapshot
 
@@ -18,25 +20,34 @@ def tokens(text: str | None) -> list[str | None]:
     return [*re.findall(r"[^\x20\x09-\x0D]+", lowered), None]
 
 
-def random_model() -> MaxEnt:
+def random_model(n_symbols: int = MIN_SYMBOLS, hash_bits: int = 6) -> MaxEnt:
     random = np.random.default_rng(0)
-    model = MaxEnt.untrained(random.integers(1, 50, N_SYMBOLS), FEATURES, hash_bits=6)
+    model = MaxEnt.untrained(random.integers(1, 50, n_symbols), FEATURES, hash_bits)
     model.weights[:] = random.normal(size=model.weights.shape)
     return model
 
 
-def test_the_probabilities_after_any_context_sum_to_one():
-    texts = np.column_stack([np.full(N_SYMBOLS, 7), np.full(N_SYMBOLS, 900), np.arange(N_SYMBOLS)])
-    scores = random_model().log10_probabilities(texts.ravel(), np.full(N_SYMBOLS, 3))
+def feature_counts(model: MaxEnt, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    counts = np.zeros((2, *model.weights.shape))
+    for piece in model.ngrams_by_range(symbols, lengths):
+        cells = slice(piece["first_cell"], piece["first_cell"] + model.cells_per_range)
+        model.add_counts(piece["feature"], piece["ngrams"], counts[:, cells])
+    return counts
+
+
+@pytest.mark.parametrize("n_symbols", [MIN_SYMBOLS, MIN_SYMBOLS + 1, 2**16, 70_000])
+def test_the_probabilities_after_any_context_sum_to_one(n_symbols):
+    texts = np.column_stack([np.full(n_symbols, 7), np.full(n_symbols, 900), np.arange(n_symbols)])
+    scores = random_model(n_symbols).log10_probabilities(texts.ravel(), np.full(n_symbols, 3))
     assert (10 ** scores[2::3]).sum() == pytest.approx(1, abs=1e-5)
     assert len(set(scores[0::3])) == 1
 
 
-def test_observed_less_expected_counts_are_the_gradient():
-    model = random_model()
+@pytest.mark.parametrize("hash_bits", [6, 17])
+def test_observed_less_expected_counts_are_the_gradient(hash_bits):
+    model = random_model(hash_bits=hash_bits)
     texts = np.random.default_rng(1).integers(0, 40, 60), np.array([25, 35])
-    counts = np.zeros((2, *model.weights.shape))
-    model.add_counts(*texts, counts)
+    counts = feature_counts(model, *texts)
     gradient = (counts[0] - counts[1]).ravel()
     for weight in np.argsort(gradient)[[0, -1]]:
         before = model.log10_probabilities(*texts).sum()
@@ -102,3 +113,31 @@ def test_texts_without_spaces_are_counted_but_never_collected(spark):
     base_score = math.log10((4 + 1) * (20 + 1) ** 2 / (60 + 7 + 1) ** 3)
     due = [(n, 3, 3, 60, base_score) for n in range(20)]
     assert_same_rows(model.score(docs).drop("score"), due)
+
+
+def test_the_table_has_no_largest_size():
+    assert [hash_bits_for(16**power) for power in range(5, 11)] == [18, 21, 24, 27, 30, 33]
+
+
+def test_the_table_and_the_symbols_grow_with_the_corpus(spark):
+    text = " ".join(f"word{n}" for n in range(5000))
+    docs = frame(spark, [document(n, text) for n in range(300)])
+    model = LanguageModel.train(docs, n_updates=1, max_common_words=50)
+    assert model.maxent.weights.size == 16 * 2**19
+    words = model.common.words
+    assert len(set(model.common.symbols(words, model.common.ranks(words)))) == 5001
+    row = model.score(frame(spark, [document(1, text)])).first()
+    assert row.score > row.base_score + 5001
+
+
+def test_an_update_summed_by_ranges_equals_one_summed_in_one_place(spark):
+    rows = [document(n, prose(2000, n) + " again" * 10_000) for n in range(6)]
+    model = LanguageModel.train(frame(spark, rows), hash_bits=20, n_updates=1)
+    texts = [[word or "" for word in tokens(row[1])] for row in rows]
+    words = pa.array([word for text in texts for word in text])
+    symbols = model.common.symbols(words, model.common.ranks(words))
+    untrained = MaxEnt.untrained(model.masses, FEATURES, hash_bits=20)
+    observed, expected = feature_counts(untrained, symbols, np.array(list(map(len, texts))))
+    assert observed.sum() == len(words) * len(FEATURES) * len(untrained.priors)
+    due = 0.7 * (observed - expected) / (10 + (observed + expected) / 2)
+    assert np.allclose(model.maxent.weights, due, atol=1e-5)

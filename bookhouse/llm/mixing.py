@@ -47,19 +47,21 @@ class Mixture:
 
     @classmethod
     def most_even(cls, docs: DataFrame, share: float, max_named: int = 10_000) -> "Mixture":
-        """The most even mix that takes ``share`` of the characters of ``docs`` and repeats none.
+        """The largest most even mix with at least ``share`` of the characters, none repeated.
 
         Small sources are taken whole, and the others down to one common size (Chung et al.,
-        "UniMax", 2023). Only the ``max_named`` largest are collected. The rest are pooled, and
-        weigh what they would if all of them had their mean size.
+        "UniMax", 2023). That size is never below the smallest source, so a balanced corpus stays
+        whole. Only the ``max_named`` largest are collected. The rest are pooled, and weigh what
+        they would if all of them had their mean size.
         """
         sizes, whole = materialize_and_measure(
             docs.groupBy(_source()).agg(F.sum(_size()).alias("size")),
             n_sources=F.count("*"),
             size=F.zeroifnull(F.sum("size")),
+            smallest=F.zeroifnull(F.min("size")),
         )
         named = sizes.orderBy(F.desc("size"), "source").take(max_named)
-        budget = math.ceil(share * whole["size"])
+        budget = max(math.ceil(share * whole["size"]), whole["n_sources"] * whole["smallest"])
         even_part = budget / max(whole["n_sources"], 1)
         pooled_size = whole["size"] - sum(size for _, size in named)
         others = min(pooled_size, even_part * (whole["n_sources"] - len(named)))

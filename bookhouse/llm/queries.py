@@ -103,7 +103,7 @@ def document_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def source_schedule(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Give every document its slot in the most even mix of sources that uses 80% of the text."""
+    """Give every document its slot in the most even mix that uses at least 80% of the text."""
     docs = read_table(spark, sf_dir, "documents")
     return schedule(docs, Mixture.most_even(docs, MIXED_SHARE))
 

@@ -1,4 +1,5 @@
 import re
+from collections import Counter
 
 import pytest
 
@@ -55,3 +56,11 @@ def test_empty_tables_give_no_sequences(spark, tmp_path):
     frame(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     frame(spark, [], "doc_id bigint, quality int").write.parquet(str(tmp_path / "labels.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+@pytest.mark.parametrize("sizes", [[50], [50, 50, 50], [50, 55, 60]])
+def test_mixing_drops_no_more_than_an_even_mix_requires(spark, sizes):
+    sources = [f"site {n}" for n, size in enumerate(sizes) for _ in range(size)]
+    docs = frame(spark, [document(n, f"{n:10}", source=name) for n, name in enumerate(sources)])
+    mixed = corpus_pipeline.mix_sources(spark, docs, sample_snapshot("sf0.001")).collect()
+    assert Counter(row.source for row in mixed) == dict.fromkeys(sources, 50)

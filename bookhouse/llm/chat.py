@@ -33,14 +33,21 @@ _ROWS_AT_ONCE = 256
 
 
 def format_conversations(
-    turns: DataFrame, template: Template = marked_turns, max_turns: int = 64
+    turns: DataFrame,
+    template: Template = marked_turns,
+    max_turns: int = 64,
+    concatenates: bool = False,
 ) -> DataFrame:
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text`` through a black-box ``template``.
 
     Gives ``conv_id``, ``part``, ``text``, the located ``turns``, ``rewrites_history``, and
-    ``loss_spans``, which cover each assistant text and none of the markup. Once a part ``is_full``
-    with ``max_turns`` turns, the conversation goes on in the next, which is rendered as a chat of
-    its own. So no turn is lost, and no task gathers a huge conversation.
+    ``loss_spans``, which cover each assistant text and none of the markup.
+
+    A conversation is rendered whole, as part 0, since a template may look at any of its turns. The
+    exception is a template that only ``concatenates`` what it gives for each turn alone, as
+    :func:`marked_turns` is known to. Then a part ``is_full`` with ``max_turns`` turns and the
+    conversation goes on in the next, so that no task gathers a huge one. The parts' texts add up
+    to the whole rendering, and spans count from the start of their part.
 
     A null role or text is empty. A null turn comes last, ties go by role and then text, and
     repeated rows all stay. Rows without an id form one conversation. Long texts stay whole,
@@ -49,12 +56,14 @@ def format_conversations(
     role = F.coalesce("role", F.lit("")).alias("role")
     rows = turns.select(F.col("conv_id").cast("bigint"), "turn", role, whole_text().alias("text"))
     in_order = OrderedGroups.of(rows, ["conv_id"], [F.asc_nulls_last("turn"), "role", "text"])
+    in_parts = F.lit(concatenates or template is marked_turns)
+    part = F.when(in_parts, F.floor((F.col("place") - 1) / max_turns)).otherwise(0)
     parts = (
         in_order.with_row_number("place")
         .rows()
-        .groupBy("conv_id", F.floor((F.col("place") - 1) / max_turns).alias("part"))
+        .groupBy("conv_id", part.alias("part"))
         .agg(F.sort_array(F.collect_list(F.struct("place", "role", "text"))).alias("messages"))
-        .withColumn("is_full", F.size("messages") == max_turns)
+        .withColumn("is_full", in_parts & (F.size("messages") == max_turns))
     )
     schema = to_arrow_schema(StructType.fromDDL(_FORMATTED))
 

@@ -15,12 +15,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookhouse.llm.pii_mentions import EXPRESSIONS, IDENTIFIER, WORD, mentions
-from bookhouse.llm.texts import DOCUMENT_KEY, with_findings
+from bookhouse.llm.texts import DOCUMENT_KEY, document_key, with_findings
 from bookhouse.operators.lookup import Lookup
 from bookhouse.storage.scratch import materialize
 
 _PATTERN = ["side", "cue"]
 _VOTE = ["value", "trust", "n_mentions"]
+_SPAN = [*DOCUMENT_KEY, "kind", "start", "end"]
 _CHUNK = 1024
 
 # Words that announce an official number or a credential.
@@ -34,9 +35,10 @@ class Bootstrap:
     It needs ``min_support`` distinct trusted values, so copies of one text prove nothing, and a
     mean trust of ``min_confidence`` over all its values. At least ``min_specificity`` of its word's
     occurrences in the whole corpus must be beside a mention, which rules out words such as "the".
-    Likewise one pattern must vouch for that share of a value's mentions, so that a single "call
-    100000" does not mask that number everywhere. A value just after one of ``labels`` is trusted
-    from the start.
+    A mention just after one of ``labels`` or beside a trusted pattern always counts. Its value is
+    trusted in other places too if labels or one pattern vouch for that same share of its mentions,
+    so that a single "call 100000" does not mask that number everywhere. Both shares are taken over
+    distinct texts.
     """
 
     min_support: int = 3
@@ -45,26 +47,41 @@ class Bootstrap:
     max_iterations: int = 4
     labels: Sequence[str] = LABELS
 
-    def discover(self, docs: DataFrame, found: DataFrame) -> Lookup:
-        """The ``confidence`` of each candidate ``value`` that trusted patterns vouch for."""
-        edges = materialize(self._edges(docs, found))
-        is_labelled = F.col("cues")[1].isin(*self.labels)
+    def discover(self, docs: DataFrame, found: DataFrame) -> DataFrame:
+        """The span and ``confidence`` of each candidate that its context or value vouches for."""
+        distinct = materialize(found.drop("doc_id").distinct())
+        values, patterns = self._learn(docs, distinct)
+        candidates = found.where(F.col("kind") == IDENTIFIER)
+        labelled = candidates.where(self._is_labelled()).withColumn("confidence", F.lit(1.0))
+        vouched = labelled.unionByName(values.join(candidates))[*_SPAN, "confidence"]
+        if patterns is not None:
+            contexts = candidates.select(*_SPAN, F.posexplode("cues").alias(*_PATTERN))
+            vouched = vouched.union(patterns.join(contexts).groupBy(*_SPAN).agg(_confidence()))
+        return vouched.groupBy(*_SPAN).agg(F.max("confidence").alias("confidence"))
+
+    def _is_labelled(self) -> Column:
+        return F.col("cues")[1].isin(*self.labels)
+
+    def _learn(self, docs: DataFrame, found: DataFrame) -> tuple[Lookup, Lookup | None]:
+        """The values that are trusted wherever they stand, and the trusted patterns, if any."""
+        edges, is_labelled = materialize(self._edges(docs, found)), self._is_labelled()
         candidates = materialize(
             found.where(F.col("kind") == IDENTIFIER)
             .groupBy("value")
             .agg(F.count("*").alias("n_in_all"), F.count_if(is_labelled).alias("n_mentions"))
         )
         labelled = candidates.where("n_mentions > 0").withColumn("trust", F.lit(1.0))[_VOTE]
-        values = self._trusted_values(labelled, candidates)
+        values, trusted = self._trusted_values(labelled, candidates), None
         for _ in range(self.max_iterations):
             patterns = Lookup.stored(self._trusted_patterns(values.join(edges, "left")), _PATTERN)
             if not patterns.n_rows:
                 break
+            trusted = patterns
             votes = patterns.join(edges.where("NOT is_seed"))[_VOTE].union(labelled)
             n_known, values = values.n_rows, self._trusted_values(votes, candidates)
             if values.n_rows == n_known:
                 break
-        return values
+        return values, trusted
 
     def _edges(self, docs: DataFrame, found: DataFrame) -> DataFrame:
         """One row per value and pattern, for the patterns that are frequent and specific enough."""
@@ -80,9 +97,7 @@ class Bootstrap:
             .agg(F.count("*").alias("n_values"), F.sum("n_mentions").alias("n_mentions"))
             .where(F.col("n_values") >= self.min_support)
         )
-        words = docs.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0)))
-        cues = Lookup.measured(frequent.select("cue"), ["cue"]).keep(words.toDF("cue"))
-        specific = frequent.join(cues.groupBy("cue").count(), "cue").where(
+        specific = frequent.join(_cue_counts(docs, frequent.select("cue")), "cue").where(
             F.col("n_mentions") >= self.min_specificity * F.col("count")
         )
         return Lookup.stored(specific[_PATTERN], _PATTERN).keep(edges)
@@ -97,10 +112,9 @@ class Bootstrap:
         )
 
     def _trusted_values(self, votes: DataFrame, candidates: DataFrame) -> Lookup:
-        confidence = (1 - F.product(1 - F.col("trust"))).alias("confidence")
         specific = (
             votes.groupBy("value")
-            .agg(confidence, F.max("n_mentions").alias("n_vouched"))
+            .agg(_confidence(), F.max("n_mentions").alias("n_vouched"))
             .join(candidates["value", "n_in_all"], "value")
             .where(F.col("n_vouched") >= self.min_specificity * F.col("n_in_all"))
         )
@@ -146,8 +160,27 @@ def redact(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
 def _spans(docs: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     found = materialize(mentions(docs))
     seeds = found.where(F.col("kind") != IDENTIFIER).withColumn("confidence", F.lit(1.0))
-    discovered = bootstrap.discover(docs, found).join(found.where(F.col("kind") == IDENTIFIER))
-    return seeds.unionByName(discovered)[*DOCUMENT_KEY, "kind", "start", "end", "confidence"]
+    return seeds[*_SPAN, "confidence"].unionByName(bootstrap.discover(docs, found))
+
+
+def _confidence() -> Column:
+    return (1 - F.product(1 - F.col("trust"))).alias("confidence")
+
+
+def _cue_counts(docs: DataFrame, cues: DataFrame) -> DataFrame:
+    """The ``count`` of each ``cue`` in distinct texts. Dividing by copies spares their shuffle."""
+    texts = docs.select(*document_key(), "text")
+    copies = texts.groupBy("text_hash").agg(F.count("*").alias("n_copies")).where("n_copies > 1")
+    word = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0)).alias("cue")
+    words = Lookup.stored(copies, ["text_hash"]).join(texts, "left").select("n_copies", word)
+    return (
+        Lookup.measured(cues, ["cue"])
+        .keep(words)
+        .groupBy("cue", "n_copies")
+        .count()
+        .groupBy("cue")
+        .agg(F.expr("sum(count DIV coalesce(n_copies, 1)) AS count"))
+    )
 
 
 def _masked(text: Column, spans: Column) -> Column:

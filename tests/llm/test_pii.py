@@ -1,4 +1,4 @@
-"""All addresses and numbers here are made up for the tests."""
+"""All addresses, numbers and credentials here are made up for the tests."""
 
 import random
 import re
@@ -88,11 +88,32 @@ def test_labelled_values_teach_new_contexts_but_common_values_are_left_alone(spa
     masked = {f"Passport: X000111{n}": "Passport: [IDENTIFIER]" for n in range(4)}
     masked |= {f"Reisepass X000111{n}": "Reisepass [IDENTIFIER]" for n in range(6)}
     masked["Seen: X0001115"] = "Seen: [IDENTIFIER]"
-    masked |= {text: text for text in ["Reisepass 100000", "about 100000 people. " * 30]}
+    masked["Reisepass 100000"] = "Reisepass [IDENTIFIER]"
+    masked |= {text: text for text in ["about 100000 people. " * 30]}
     docs = frame(spark, [document(n, text) for n, text in enumerate(masked)])
     assert_same_rows(redact(docs)["doc_id", "text"], list(enumerate(masked.values())))
 
 
+def test_a_labelled_mention_is_masked_however_common_its_value(spark):
+    # The password is made up for the test.
+    masked = {"password 123456 or 123456": "password [IDENTIFIER] or 123456"}
+    masked |= {text: text for text in ["about 123456 people. " * 30]}
+    docs = frame(spark, [document(n, text) for n, text in enumerate(masked)])
+    assert_same_rows(redact(docs)["doc_id", "text"], list(enumerate(masked.values())))
+
+
+@pytest.mark.usefixtures("either_plan")
+def test_copies_of_one_text_switch_off_no_value_and_no_pattern(spark):
+    # The numbers and the password are made up for the test.
+    masked = [(f"Please ring +44 20 7946 00{n}0", "Please ring [PHONE]") for n in range(4)]
+    masked += [("Just ring 555-0100", "Just ring [IDENTIFIER]")]
+    masked += [("password 123456", "password [IDENTIFIER]")]
+    masked += [("A ring was seen at 123456", "A ring was seen at [IDENTIFIER]")] * 200
+    docs = frame(spark, [document(n, text) for n, (text, _) in enumerate(masked)])
+    due = [(n, text) for n, (_, text) in enumerate(masked)]
+    assert_same_rows(redact(docs)["doc_id", "text"], due)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert personal_data(frame(spark, [])).isEmpty()
 

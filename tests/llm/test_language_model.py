@@ -1,7 +1,10 @@
 import math
+import pickle
 import random
 import re
+import tracemalloc
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -141,3 +144,37 @@ def test_an_update_summed_by_ranges_equals_one_summed_in_one_place(spark):
     assert observed.sum() == len(words) * len(FEATURES) * len(untrained.priors)
     due = 0.7 * (observed - expected) / (10 + (observed + expected) / 2)
     assert np.allclose(model.maxent.weights, due, atol=1e-5)
+
+
+def test_the_weights_are_never_collected_and_only_their_last_version_is_kept(spark):
+    docs = frame(spark, [document(n, prose(300, n)) for n in range(12)])
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier = set(scratch.glob("*/table-*/*"))
+    tracemalloc.start()
+    try:
+        model = LanguageModel.train(docs, hash_bits=21, n_updates=2)
+        scores = model.score(docs).collect()
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak_bytes < 64 * 2**21 / 4
+    assert len(pickle.dumps(model.maxent)) < 2**20
+    assert all(row.score > row.base_score for row in scores)
+    files = set(scratch.glob("*/table-*/*")) - earlier
+    assert sum(file.stat().st_size for file in files) == 64 * 2**21
+
+
+def test_several_updates_of_stored_weights_equal_those_of_weights_in_memory(spark):
+    docs = frame(spark, [document(n, prose(500, n) + " again" * 9000) for n in range(9)])
+    model = LanguageModel.train(docs, hash_bits=18, n_updates=3)
+    due = MaxEnt.untrained(model.masses, FEATURES, hash_bits=18)
+    curvature = np.full(due.weights.shape, 10.0)
+    for update in range(3):
+        share = docs.where(f"pmod(xxhash64(doc_id), 3) = {update}").collect()
+        texts = [[word or "" for word in tokens(row.text)] for row in share]
+        words = pa.array([word for text in texts for word in text])
+        symbols = model.common.symbols(words, model.common.ranks(words))
+        observed, expected = feature_counts(due, symbols, np.array(list(map(len, texts))))
+        curvature += (observed + expected) / 2
+        due.weights[:] += 0.7 * (observed - expected) / curvature
+    assert np.allclose(model.maxent.weights, due.weights, atol=1e-5)

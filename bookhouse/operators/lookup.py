@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from bookhouse.operators.key_filter import KeyFilter
 from bookhouse.operators.skew import find_hot_keys, join_on_keys, salted_join
 from bookhouse.settings import max_broadcast_bytes
 from bookhouse.storage.scratch import materialize_and_measure
@@ -50,9 +52,15 @@ class Lookup:
         return salted_join(rows, self.table, self.keys, how, hot)
 
     def keep(self, rows: DataFrame) -> DataFrame:
-        """Those of ``rows`` whose key is in the table."""
+        """Those of ``rows`` whose key is in the table. Only likely ones are ever shuffled."""
+        if self.n_bytes > max_broadcast_bytes(rows.sparkSession):
+            rows, _ = self._key_filter.split(rows)
         return self.join(rows, "left_semi")
 
+    @cached_property
+    def _key_filter(self) -> KeyFilter:
+        return KeyFilter.of(self.table.select(*self.keys), self.n_rows)
+
 
 def size_in_memory(table: DataFrame) -> dict[str, Column]:
     """Aggregates for the table's rows, and for its bytes once they are unpacked in memory."""

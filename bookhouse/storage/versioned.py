@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from bookhouse.operators.key_filter import KeyFilter
 from bookhouse.operators.lookup import size_in_memory
 from bookhouse.operators.skew import HotKeys, find_hot_keys
 from bookhouse.settings import max_broadcast_bytes
@@ -48,6 +49,7 @@ class VersionedTable(Relation):
         self.schema = schema
         self.location = layer.folder / name
         self._hot_keys: dict[str, HotKeys] = {}
+        self._key_filters: dict[str, KeyFilter] = {}
 
     def versions(self) -> list[str]:
         """The last finished full version, followed by the finished change sets after it."""
@@ -176,7 +178,18 @@ class VersionedTable(Relation):
             return stored
         changes = choose_keys(self._read_change_sets(change_sets, schema))
         query = self._overlay_sql("{stored}", "{changes}", schema, versions[-1])
-        return self.spark.sql(query, stored=stored, changes=changes)
+        if self.has_few_changes():
+            return self.spark.sql(query, stored=stored, changes=changes)
+        likely_changed, unchanged = self._changed_keys(change_sets).split(stored)
+        return unchanged.unionByName(self.spark.sql(query, stored=likely_changed, changes=changes))
+
+    def _changed_keys(self, change_sets: Sequence[str]) -> KeyFilter:
+        """Keeps most stored rows out of the shuffle against the pending ``change_sets``."""
+        newest = change_sets[-1]
+        if newest not in self._key_filters:
+            keys = self._read_change_sets(change_sets, self._schema()).select(*self.key)
+            self._key_filters = {newest: KeyFilter.of(keys, keys.count())}
+        return self._key_filters[newest]
 
     def _read_change_sets(self, change_sets: Sequence[str], schema: str) -> DataFrame:
         reader = self.spark.read.schema(f"{schema}, {DELETED} boolean, _version int")

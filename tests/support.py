@@ -160,6 +160,22 @@ def physical_plan(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def shuffled_rows(rows: DataFrame) -> int:
+    """Compute ``rows``, and count the records that all shuffles of their plan wrote."""
+
+    def below(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(below(children.apply(n)) for n in range(children.size()))
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
 class Stopped(Exception):
     """Stands for a job being killed."""
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from bookhouse.operators import set_similarity, skew, spelling
 from bookhouse.operators.components import connected_groups
 from bookhouse.operators.first_rows import flag_first
+from bookhouse.operators.key_filter import KeyFilter
 from bookhouse.operators.lookup import Lookup
 from bookhouse.operators.medians import exact_medians
 from bookhouse.operators.ordered_groups import OrderedGroups, number_rows
@@ -18,7 +19,13 @@ from bookhouse.operators.set_similarity import similar_sets
 from bookhouse.operators.spelling import one_edit_links
 from bookhouse.settings import MAX_BROADCAST_BYTES, session_settings
 from bookhouse.storage.frames import small_frame
-from tests.support import assert_same_rows, groups_by_brute_force, physical_plan, within_one_edit
+from tests.support import (
+    assert_same_rows,
+    groups_by_brute_force,
+    physical_plan,
+    shuffled_rows,
+    within_one_edit,
+)
 
 
 @pytest.fixture
@@ -197,3 +204,24 @@ def test_near_copies_are_compared_by_their_differences_alone(spark, monkeypatch)
     found = similar_sets(members.where("set != element"), 0.8).groupBy("n_shared").count()
     assert_same_rows(found, [(998, 300 * 299 // 2)])
     assert sorted(compared) == [[element] for element in range(300)]
+
+
+@pytest.mark.parametrize("n_keys", [1000, 100_000])
+@pytest.mark.parametrize("key_type", ["bigint", "int"])
+def test_a_key_filter_never_rules_out_one_of_its_keys(spark, n_keys, key_type):
+    keys = spark.range(n_keys).selectExpr("nullif(id, 0) AS key")
+    rows = spark.range(-3000, 1000).selectExpr(f"CAST(nullif(id, 0) AS {key_type}) AS key")
+    with session_settings(spark, {MAX_BROADCAST_BYTES: 10_000}):
+        likely, others = KeyFilter.of(keys, n_keys).split(rows)
+    assert others.where("key IS NULL OR key > 0").isEmpty()
+    assert_same_rows(likely.union(others), rows)
+
+
+def test_keeping_more_keys_than_can_be_broadcast_shuffles_few_other_rows(spark):
+    rows = spark.range(50_000).selectExpr("nullif(id, 0) AS key", "id AS value")
+    wanted = rows.where("value % 50 = 0")
+    limits = {MAX_BROADCAST_BYTES: 10_000, "spark.sql.autoBroadcastJoinThreshold": -1}
+    with session_settings(spark, limits):
+        kept = Lookup.measured(wanted.select("key"), ["key"]).keep(rows)
+        assert 1000 <= shuffled_rows(kept) < 3000
+        assert_same_rows(kept, wanted)

@@ -15,6 +15,7 @@ from tests.support import (
     physical_plan,
     raw_frame,
     raw_row,
+    shuffled_rows,
     stop_once,
     typed_frame,
     typed_row,
@@ -170,3 +171,17 @@ def test_a_cluster_must_name_a_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "local-cluster[2,1,1024]")
     with pytest.raises(RuntimeError, match="all executors"):
         scratch.scratch_path(spark, "rows")
+
+
+def test_changes_too_many_to_broadcast_leave_most_stored_rows_unshuffled(spark, warehouse):
+    staging = warehouse.staging
+    staging.expect_patches()
+    staging.replace(typed_frame(spark, *map(typed_row, [None, 1, *range(20_000)])))
+    changed = [typed_row(n, price=5) for n in [None, *range(-500, 500)]]
+    limits = {MAX_BROADCAST_BYTES: 10_000, "spark.sql.autoBroadcastJoinThreshold": -1}
+    with session_settings(spark, limits):
+        staging.apply_changes(typed_frame(spark, *changed))
+        assert 1000 <= shuffled_rows(staging.read()) < 3000
+        assert_holds(staging, [*changed, *map(typed_row, range(500, 20_000))])
+        staging.apply_changes(typed_frame(spark, typed_row(None), typed_row(500)), F.lit(True))
+        assert_holds(staging, [*changed[1:], *map(typed_row, range(501, 20_000))])

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bookhouse.operators.skew import aggregate_in_parts
 from bookhouse.schemas import BOOKING_COLUMNS, RECORD_COLUMNS
 
 
@@ -12,8 +13,13 @@ def without_replays(raw: DataFrame) -> DataFrame:
     It keeps the load time that would win in staging: null if a copy has none, else the latest.
     """
     loaded_at = F.when(F.count("loaded_at") == F.count("*"), F.max("loaded_at"))
-    return (
-        raw.groupBy("source_file", *RECORD_COLUMNS)
-        .agg(loaded_at.alias("loaded_at"), F.count("*").alias("n_copies"))
-        .select(*BOOKING_COLUMNS, "n_copies")
-    )
+    record = ["source_file", *RECORD_COLUMNS]
+
+    def count_copies(rows: DataFrame) -> DataFrame:
+        return (
+            rows.groupBy(*record)
+            .agg(loaded_at.alias("loaded_at"), F.count("*").alias("n_copies"))
+            .select(*BOOKING_COLUMNS, "n_copies")
+        )
+
+    return aggregate_in_parts(raw.select(*BOOKING_COLUMNS), record, count_copies)

@@ -1,13 +1,13 @@
-"""Finding the keys that are too heavy for one task, and joining on them."""
+"""Finding the keys that are too heavy for one task, and joining or grouping on them."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bookhouse.settings import hot_key_rows, shuffle_partitions
+from bookhouse.settings import hot_key_rows, rows_per_task, shuffle_partitions
 
 # Key sizes are estimated from a sample in which the smallest hot key shows up this often.
 _SIGHTINGS_PER_HOT_KEY = 200
@@ -62,6 +62,28 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], max_rows: float = math.i
     return HotKeys(tuple(row.key for row in heaviest.collect()))
 
 
+def aggregate_in_parts(
+    rows: DataFrame, keys: Sequence[str], aggregate: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """``aggregate(rows)`` in tasks of bounded size. It must group by ``keys``, or by more columns.
+
+    Spark first aggregates each input partition, and where most keys are rare, holds nearly all of
+    it to save little. So rows are dealt out by key before that, to as many tasks as their number
+    asks for. Those of hot keys are spread as in :func:`salted_join`, and only their partial
+    results meet.
+    """
+    spark, n_rows = rows.sparkSession, rows.count()
+    if n_rows <= rows_per_task(spark):
+        return aggregate(rows)
+    n_tasks = max(math.ceil(n_rows / rows_per_task(spark)), spark.sparkContext.defaultParallelism)
+    hot = find_hot_keys(rows, keys, n_rows)
+    ordinary = aggregate(rows.where(~hot.contain(keys)).repartition(n_tasks, *keys))
+    if not hot:
+        return ordinary
+    salted = rows.where(hot.contain(keys)).withColumn("_salt", F.hash("*", F.spark_partition_id()))
+    return ordinary.unionByName(aggregate(salted.repartition(n_tasks, "_salt").drop("_salt")))
+
+
 def join_on_keys(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

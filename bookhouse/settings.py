@@ -13,6 +13,10 @@ DEFAULT_HOT_KEY_ROWS = 50_000
 MAX_BROADCAST_BYTES = "spark.bookhouse.maxBroadcastBytes"
 DEFAULT_MAX_BROADCAST_BYTES = 16 * 2**20
 
+# Aggregations that hold whole rows get as many tasks as leave each about this many.
+ROWS_PER_TASK = "spark.bookhouse.rowsPerTask"
+DEFAULT_ROWS_PER_TASK = 250_000
+
 
 def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
@@ -22,6 +26,10 @@ def max_broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_BROADCAST_BYTES, str(DEFAULT_MAX_BROADCAST_BYTES)))
 
 
+def rows_per_task(spark: SparkSession) -> int:
+    return int(spark.conf.get(ROWS_PER_TASK, str(DEFAULT_ROWS_PER_TASK)))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

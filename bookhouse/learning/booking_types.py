@@ -4,11 +4,14 @@ A naive Bayes model weighs several clues. The name and its title are the best; t
 ("Inn", "Bistro"), the category and the size of the price cover venues that were never seen with a
 type. Every clue has its own counts, under a 64-bit hash.
 
-The model is a table of counts from one aggregation. MLlib's would instead send a dense vector from
-every input partition to a single task per type.
+The model is a table of counts for each clue. MLlib's would instead send a dense vector from every
+input partition to a single task per type. The clues that have many values all describe the venue,
+so they are weighed once per venue, and the bookings need a single join for them all.
 """
 
 import logging
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +33,8 @@ _CLUES = {
     "category": "category",
     "price_size": "floor(log2(price))",
 }
+_VENUE_CLUES = ("name", "title", "venue", "last_word")
+_BOOKING_CLUES = tuple(kind for kind in _CLUES if kind not in _VENUE_CLUES)
 
 # The imagined count for a clue that was never seen with a type.
 _SMOOTHING = 4e-4
@@ -50,8 +55,7 @@ def predict_types(staging: DataFrame) -> Predictions:
             *[key(kind).alias(kind) for kind in _CLUES],
         )
     )
-    counts = _count_clues(bookings.where(F.col("role") == TRAIN))
-    predicted = _with_likeliest_type(bookings, counts)
+    predicted = _with_likeliest_type(bookings.withColumn("venue_key", F.xxhash64(*_VENUE_CLUES)))
 
     rows = predicted.select("booking_id", "role", "type", "predicted_type")
     predictions = Predictions.scored(rows, (F.col("predicted_type") == F.col("type")).cast("int"))
@@ -59,26 +63,43 @@ def predict_types(staging: DataFrame) -> Predictions:
     return predictions
 
 
-def _count_clues(train: DataFrame) -> Lookup:
-    """How often each ``clue`` was seen with each type, in one column per type."""
-    seen = train.select("type", F.explode(F.array(*_CLUES)).alias("clue")).dropna()
-    per_type = [F.count_if(F.col("type") == name).alias(name) for name in KNOWN_TYPES]
-    return Lookup.stored(seen.groupBy("clue").agg(*per_type), ["clue"])
+def _count_clue(seen: DataFrame, kind: str) -> Lookup:
+    """How often each value of a clue was ``seen`` with each type, in one column per type."""
+    per_type = [F.sum(name).alias(name) for name in KNOWN_TYPES]
+    learned = seen.where(F.col(kind).isNotNull() & (F.greatest(*KNOWN_TYPES) > 0))
+    return Lookup.stored(learned.groupBy(kind).agg(*per_type), [kind])
 
 
-def _with_likeliest_type(bookings: DataFrame, counts: Lookup) -> DataFrame:
+def _with_likeliest_type(bookings: DataFrame) -> DataFrame:
     """Add ``predicted_type``, which is null if nothing was counted. Unseen clues play no role."""
-    sums = counts.table.agg(*map(F.sum, KNOWN_TYPES)).first()
+    label = F.when(F.col("role") == TRAIN, F.col("type"))
+    seen = bookings.withColumns({name: label.eqNullSafe(name).cast("int") for name in KNOWN_TYPES})
+    venues = materialize(
+        seen.groupBy("venue_key").agg(
+            *[F.min(kind).alias(kind) for kind in _VENUE_CLUES],
+            *[F.sum(name).alias(name) for name in KNOWN_TYPES],
+        )
+    )
+    counts = {kind: _count_clue(venues if kind in _VENUE_CLUES else seen, kind) for kind in _CLUES}
+    all_counts = reduce(DataFrame.union, [lookup.table for lookup in counts.values()])
+    sums = all_counts.agg(*map(F.sum, KNOWN_TYPES)).first()
     totals = {name: total for name, total in zip(KNOWN_TYPES, sums, strict=True) if total}
 
-    scored = bookings.withColumns({f"{name}_odds": F.lit(float(n)) for name, n in totals.items()})
+    priors = {f"{name}_odds": F.lit(float(n)) for name, n in totals.items()}
     updated = {
         f"{name}_odds": F.col(f"{name}_odds") * F.nvl((F.col(name) + _SMOOTHING) / n, F.lit(1.0))
         for name, n in totals.items()
     }
-    for kind in _CLUES:
-        rows, base = (frame.withColumnRenamed(kind, "clue") for frame in (scored, bookings))
-        scored = counts.join(rows, "left", base).withColumns(updated).drop("clue", *KNOWN_TYPES)
+
+    def weigh(rows: DataFrame, kinds: Sequence[str], base: DataFrame) -> DataFrame:
+        for kind in kinds:
+            rows = counts[kind].join(rows, "left", base)
+            rows = rows.withColumns(updated).drop(kind, *KNOWN_TYPES)
+        return rows
+
+    venue_odds = weigh(venues.drop(*KNOWN_TYPES).withColumns(priors), _VENUE_CLUES, venues)
+    scored = Lookup.stored(venue_odds, ["venue_key"]).join(bookings.drop(*_VENUE_CLUES))
+    scored = weigh(scored, _BOOKING_CLUES, bookings)
 
     candidates = [F.struct(F.col(f"{name}_odds").alias("odds"), F.lit(name)) for name in totals]
     likeliest = F.array_max(F.array(*candidates).cast("array<struct<odds: double, type: string>>"))

@@ -15,10 +15,12 @@ from bookhouse.learning.queries import (
     predict_missing_type,
     unusual_deliveries,
 )
+from bookhouse.operators.lookup import Lookup
 from bookhouse.plans.duckdb_sql import MART_BOOKINGS, STAGED_BOOKINGS
 from bookhouse.plans.mart import mart_of
 from bookhouse.plans.staging import stage
 from bookhouse.schemas import KNOWN_TYPES, VALID
+from bookhouse.settings import MAX_BROADCAST_BYTES, session_settings
 from tests.support import (
     assert_same_rows,
     raw_frame,
@@ -143,3 +145,22 @@ def test_a_kind_of_record_that_most_tiny_files_lack_is_still_normal(spark):
     scored = score_deliveries({VALID: raw_frame(spark, *singles, *larger)})
     flagged = scored.where("unusual").select("source_file", "reasons")
     assert_same_rows(flagged, [("api_larger", "size")])
+
+
+def test_bookings_take_one_shuffled_join_when_the_venues_are_too_many(spark, monkeypatch):
+    rows = [typed_row(n, name=f"House {n % 204}", type=KNOWN_TYPES[n % 4]) for n in range(2040)]
+    rows += [typed_row(-1, type=None, name=None, location=None, category=None, price=0)]
+    staging, limit, shuffled, join = typed_frame(spark, *rows), 2000, [], Lookup.join
+    expected = predict_types(staging).rows
+
+    def counting_join(lookup, joined, *args):
+        if lookup.n_bytes > limit:
+            shuffled.append(joined.count())
+        return join(lookup, joined, *args)
+
+    monkeypatch.setattr(Lookup, "join", counting_join)
+    with session_settings(spark, {MAX_BROADCAST_BYTES: limit}):
+        predictions = predict_types(staging)
+    assert shuffled.count(len(rows)) == 1
+    assert predictions.test_score == 1 and predictions.rows.count() == len(rows)
+    assert_same_rows(predictions.rows, expected)

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from bookhouse.operators.lookup import Lookup
 from bookhouse.operators.newest import booking_of, ranked_row
+from bookhouse.operators.skew import aggregate_in_parts
 from bookhouse.plans.staging import clean, stage
+from bookhouse.schemas import BOOKING_COLUMNS
 from bookhouse.storage.scratch import cached
 from bookhouse.storage.versioned import VersionedTable
 
@@ -21,17 +23,19 @@ INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
 
 def best_of_each_side(stored: DataFrame, cleaned: DataFrame) -> DataFrame:
     """Per booking, its best ``stored`` and ``incoming`` :func:`ranked_row`, and ``n_stored``."""
-    incoming = cleaned.select("booking_id", ranked_row().alias("incoming"))
-    return (
-        stored.select("booking_id", ranked_row().alias("stored"))
-        .unionByName(incoming, allowMissingColumns=True)
-        .groupBy("booking_id")
-        .agg(
-            F.min("stored").alias("stored"),
-            F.min("incoming").alias("incoming"),
-            F.count("stored").alias("n_stored"),
+    is_stored = F.col("is_stored")
+
+    def side(rows: DataFrame, flag: bool) -> DataFrame:
+        return rows.select(*BOOKING_COLUMNS, F.lit(flag).alias("is_stored"))
+
+    def best(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("booking_id").agg(
+            F.min(F.when(is_stored, ranked_row())).alias("stored"),
+            F.min(F.when(~is_stored, ranked_row())).alias("incoming"),
+            F.count_if(is_stored).alias("n_stored"),
         )
-    )
+
+    return aggregate_in_parts(side(stored, True).union(side(cleaned, False)), ["booking_id"], best)
 
 
 def staging_changes(stored: DataFrame, cleaned: DataFrame) -> DataFrame:
@@ -70,4 +74,5 @@ def changes_for_batch(staging: VersionedTable, raw: DataFrame) -> Iterator[DataF
         return
     with cached(stage(raw)) as incoming:
         ids = Lookup.measured(incoming.select("booking_id"), ["booking_id"])
-        yield staging_changes(staging.read_part(ids.keep), incoming)
+        with cached(staging.read_part(ids.keep)) as stored:
+            yield staging_changes(stored, incoming)

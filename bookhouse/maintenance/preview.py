@@ -31,7 +31,7 @@ def preview_load(routed: DataFrame, staging: DataFrame) -> DataFrame:
     was_listed, is_listed = in_mart(F.col("stored.type")), in_mart(F.col("type"))
     differs = ~_mart_values("stored.").eqNullSafe(_mart_values())
     return (
-        staging_changes(ids.keep(staging), incoming)
+        staging_changes(materialize(ids.keep(staging)), incoming)
         .where(F.col("action") != KEPT)
         .groupBy("source_file")
         .agg(

@@ -4,9 +4,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from bookhouse.maintenance.compaction import without_replays
+from bookhouse.maintenance.merge import staging_changes
+from bookhouse.plans.staging import clean
 from bookhouse.settings import HOT_KEY_ROWS, ROWS_PER_TASK, session_settings
 from bookhouse.storage.scratch import materialize
-from tests.support import assert_same_rows, at, physical_plan, raw_frame, raw_row
+from tests.support import (
+    assert_same_rows,
+    at,
+    physical_plan,
+    raw_frame,
+    raw_row,
+    typed_frame,
+    typed_row,
+)
 
 
 @pytest.fixture(scope="module")
@@ -18,6 +28,13 @@ def raw(spark):
     return materialize(raw_frame(spark, *rows).coalesce(1))
 
 
+@pytest.fixture(scope="module")
+def stored(spark):
+    ids = [None, None, 7, 8, 8, *range(1000, 2000), *range(1400, 1600)]
+    rows = [typed_row(id_, loaded_at=at(1 + n % 11)) for n, id_ in enumerate(ids)]
+    return materialize(typed_frame(spark, *rows).coalesce(1))
+
+
 def assert_same_in_small_tasks(spark, job):
     expected = job().collect()
     with session_settings(spark, {ROWS_PER_TASK: 100, HOT_KEY_ROWS: 50}):
@@ -32,3 +49,7 @@ def assert_same_in_small_tasks(spark, job):
 
 def test_replays_are_compacted_in_small_tasks(spark, raw):
     assert_same_in_small_tasks(spark, lambda: without_replays(raw))
+
+
+def test_changes_to_staging_are_found_in_small_tasks(spark, stored, raw):
+    assert_same_in_small_tasks(spark, lambda: staging_changes(stored, clean(raw)))

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from bookhouse.audits.reconciliation import compare_with_rebuild
 from bookhouse.maintenance.compaction import without_replays
 from bookhouse.maintenance.merge import staging_changes
 from bookhouse.plans.staging import clean
@@ -53,3 +54,7 @@ def test_replays_are_compacted_in_small_tasks(spark, raw):
 
 def test_changes_to_staging_are_found_in_small_tasks(spark, stored, raw):
     assert_same_in_small_tasks(spark, lambda: staging_changes(stored, clean(raw)))
+
+
+def test_staging_is_compared_with_a_rebuild_in_small_tasks(spark, stored, raw):
+    assert_same_in_small_tasks(spark, lambda: compare_with_rebuild(stored, raw))

@@ -7,6 +7,7 @@ from bookhouse.functions.faults import rating_in_range
 from bookhouse.functions.lineage import load_date
 from bookhouse.operators.newest import newest_per_booking, ranked_row, tie_order
 from bookhouse.operators.ordered_groups import OrderedGroups
+from bookhouse.operators.skew import aggregate_in_parts
 from bookhouse.plans.mart import in_mart
 from bookhouse.plans.staging import clean
 from bookhouse.schemas import UNKNOWN, VALUE_COLUMNS
@@ -93,27 +94,28 @@ def best_known_values(raw: DataFrame) -> DataFrame:
     }
     pattern = F.struct(*[test.alias(name) for name, test in usable.items()])
 
+    def gather_offers(rows: DataFrame) -> DataFrame:
+        # Among rows with the same usable fields only the newest matters: 64 per booking at most.
+        return (
+            rows.groupBy("booking_id", pattern.alias("usable"))
+            .agg(F.min(ranked_row()).alias("row"), F.count("*").alias("n_rows"))
+            .groupBy("booking_id")
+            .agg(
+                F.sort_array(F.collect_list(F.struct("row", "usable"))).alias("offers"),
+                F.sum("n_rows").alias("n_rows"),
+            )
+        )
+
     def best(name: str) -> Column:
         offers = F.filter("offers", lambda offer: offer["usable"][name])
         return F.get(offers, 0)["row"][name]
 
     newest = F.get("offers", 0)
     recovered = [(best(name).isNotNull() & ~newest["usable"][name]).cast("int") for name in usable]
-    return (
-        clean(raw)
-        .where(F.col("booking_id").isNotNull())
-        # Among rows with the same usable fields only the newest matters: 64 per booking at most.
-        .groupBy("booking_id", pattern.alias("usable"))
-        .agg(F.min(ranked_row()).alias("row"), F.count("*").alias("n_rows"))
-        .groupBy("booking_id")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("row", "usable"))).alias("offers"),
-            F.sum("n_rows").alias("n_rows"),
-        )
-        .select(
-            "booking_id",
-            *[best(name).alias(name) for name in usable],
-            "n_rows",
-            sum(recovered).alias("n_recovered"),
-        )
+    cleaned = clean(raw).where(F.col("booking_id").isNotNull())
+    return aggregate_in_parts(cleaned, ["booking_id"], gather_offers).select(
+        "booking_id",
+        *[best(name).alias(name) for name in usable],
+        "n_rows",
+        sum(recovered).alias("n_recovered"),
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from bookhouse.audits.reconciliation import compare_with_rebuild
 from bookhouse.maintenance.compaction import without_replays
+from bookhouse.maintenance.history import best_known_values
 from bookhouse.maintenance.merge import staging_changes
 from bookhouse.plans.staging import clean
 from bookhouse.settings import HOT_KEY_ROWS, ROWS_PER_TASK, session_settings
@@ -58,3 +59,7 @@ def test_changes_to_staging_are_found_in_small_tasks(spark, stored, raw):
 
 def test_staging_is_compared_with_a_rebuild_in_small_tasks(spark, stored, raw):
     assert_same_in_small_tasks(spark, lambda: compare_with_rebuild(stored, raw))
+
+
+def test_best_known_values_are_found_in_small_tasks(spark, raw):
+    assert_same_in_small_tasks(spark, lambda: best_known_values(raw))

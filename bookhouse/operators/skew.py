@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bookhouse.settings import hot_key_rows, rows_per_task, shuffle_partitions
+from bookhouse.settings import hot_key_rows, rows_per_task, shuffle_partitions, streamed_partitions
 
 # Key sizes are estimated from a sample in which the smallest hot key shows up this often.
 _SIGHTINGS_PER_HOT_KEY = 200
@@ -72,10 +72,12 @@ def aggregate_in_parts(
     asks for. Those of hot keys are spread as in :func:`salted_join`, and only their partial
     results meet.
     """
-    spark, n_rows = rows.sparkSession, rows.count()
+    spark = rows.sparkSession
+    sizes = rows.select(F.spark_partition_id().alias("partition")).groupBy("partition").count()
+    n_rows, largest_partition = sizes.agg(F.zeroifnull(F.sum("count")), F.max("count")).first()
     if n_rows <= rows_per_task(spark):
         return aggregate(rows)
-    n_tasks = max(math.ceil(n_rows / rows_per_task(spark)), spark.sparkContext.defaultParallelism)
+    n_tasks = _tasks_for(spark, n_rows, largest_partition)
     hot = find_hot_keys(rows, keys, n_rows)
     ordinary = aggregate(rows.where(~hot.contain(keys)).repartition(n_tasks, *keys))
     if not hot:
@@ -84,6 +86,17 @@ def aggregate_in_parts(
     return ordinary.unionByName(aggregate(salted.repartition(n_tasks, "_salt").drop("_salt")))
 
 
+def _tasks_for(spark: SparkSession, n_rows: int, largest_partition: int) -> int:
+    """To how many tasks rows are dealt, so that neither senders nor receivers hold many.
+
+    Up to :func:`streamed_partitions` receivers, a sender holds no rows. With more, it buffers its
+    whole partition, which pays only once that is less than a receiver would otherwise get.
+    """
+    wanted = max(math.ceil(n_rows / rows_per_task(spark)), spark.sparkContext.defaultParallelism)
+    streamed = streamed_partitions(spark)
+    return min(wanted, streamed) if n_rows < streamed * largest_partition else wanted
+
+
 def join_on_keys(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -34,6 +34,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def streamed_partitions(spark: SparkSession) -> int:
+    """The most partitions to which a shuffle writes rows as they come, without sorting them."""
+    return int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+
+
 def session_with(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
     """A session like ``spark`` but for ``settings``, for work that outlasts a ``with`` block."""
     # A new session could not be given settings such as the shared folder, so this one is cloned.

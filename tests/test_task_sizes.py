@@ -1,5 +1,7 @@
 """Aggregations of whole rows must not hold an input partition, or a hot key, in one task."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from bookhouse.audits.reconciliation import compare_with_rebuild
 from bookhouse.maintenance.compaction import without_replays
 from bookhouse.maintenance.history import best_known_values
 from bookhouse.maintenance.merge import staging_changes
+from bookhouse.operators.skew import aggregate_in_parts
 from bookhouse.plans.staging import clean
 from bookhouse.settings import HOT_KEY_ROWS, ROWS_PER_TASK, session_settings
 from bookhouse.storage.scratch import materialize
@@ -63,3 +66,21 @@ def test_staging_is_compared_with_a_rebuild_in_small_tasks(spark, stored, raw):
 
 def test_best_known_values_are_found_in_small_tasks(spark, raw):
     assert_same_in_small_tasks(spark, lambda: best_known_values(raw))
+
+
+def widest_shuffle(rows) -> int:
+    return max(map(int, re.findall(r"hashpartitioning\([^)]*, (\d+)\)", physical_plan(rows))))
+
+
+def test_large_partitions_are_not_buffered_for_a_wide_shuffle(spark, stored, raw):
+    expected = compare_with_rebuild(stored, raw).collect()
+    with session_settings(spark, {ROWS_PER_TASK: 10, HOT_KEY_ROWS: 50}):
+        assert widest_shuffle(compare_with_rebuild(stored, raw)) == 200
+        assert_same_rows(compare_with_rebuild(stored, raw), expected)
+
+
+def test_many_small_partitions_are_dealt_to_as_many_tasks_as_their_rows_need(spark):
+    rows = spark.range(0, 3000, numPartitions=250).selectExpr("id % 1000 AS key")
+    with session_settings(spark, {ROWS_PER_TASK: 10}):
+        counts = aggregate_in_parts(rows, ["key"], lambda part: part.groupBy("key").count())
+        assert widest_shuffle(counts) == 300

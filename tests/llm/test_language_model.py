@@ -4,6 +4,7 @@ import random
 import re
 import tracemalloc
 from collections import Counter
+from contextlib import suppress
 from pathlib import Path
 
 import numpy as np
@@ -13,6 +14,7 @@ import pytest
 from bookhouse.llm import queries
 from bookhouse.llm.language_model import LanguageModel
 from bookhouse.llm.maxent import FEATURES, MaxEnt, hash_bits_for
+from bookhouse.llm.stored_tables import TableVersions
 from bookhouse.llm.vocabulary import MIN_SYMBOLS
 from tests.llm.corpora import document, frame, odd_documents, prose
 from tests.support import assert_same_rows, sample_snapshot
@@ -178,3 +180,42 @@ def test_several_updates_of_stored_weights_equal_those_of_weights_in_memory(spar
         curvature += (observed + expected) / 2
         due.weights[:] += 0.7 * (observed - expected) / curvature
     assert np.allclose(model.maxent.weights, due.weights, atol=1e-5)
+
+
+def test_training_keeps_one_copy_of_each_table_and_no_spent_shuffles(spark, monkeypatch):
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    local = [Path(folder) for folder in blocks.localDirsString()]
+
+    def shuffle_files() -> set[Path]:
+        return {file for folder in local for file in folder.glob("*/shuffle_*.data")}
+
+    earlier = {*scratch.glob("*/table-*/*"), *shuffle_files()}
+    sizes, reset = [], TableVersions.reset
+
+    def measure_and_reset(versions: TableVersions) -> None:
+        files = set(scratch.glob("*/table-*/*")) - earlier
+        sizes.append(sum(file.stat().st_size for file in files))
+        reset(versions)
+
+    monkeypatch.setattr(TableVersions, "reset", measure_and_reset)
+    docs = frame(spark, [document(n, prose(5000, n)) for n in range(12)])
+    model = LanguageModel.train(docs, hash_bits=17, n_updates=3)
+    assert max(sizes) == 2 * 64 * 2**17
+    left = 0
+    for file in shuffle_files() - earlier:
+        with suppress(FileNotFoundError):
+            left += file.stat().st_size
+    assert left < model.n_tokens
+
+
+def test_a_repeated_task_adds_to_a_range_once_and_never_reads_a_mixed_version(spark):
+    versions, change = TableVersions(spark, (8, 16), 4, fill=10), np.ones((4, 16), np.float32)
+    for due in (11, 12, 13):
+        outdated = versions.current
+        with versions.next() as following:
+            for first_cell in (0, 0, 4, 0, 4):
+                assert (following.add(first_cell, change) == due).all()
+        assert (np.array(versions.current) == due).all()
+    with pytest.raises(FileNotFoundError):
+        outdated.read_range(0)

@@ -16,6 +16,7 @@ from bookhouse.llm.language_model import LanguageModel
 from bookhouse.llm.maxent import FEATURES, MaxEnt, hash_bits_for
 from bookhouse.llm.stored_tables import TableVersions
 from bookhouse.llm.vocabulary import MIN_SYMBOLS
+from bookhouse.storage.scratch import replicated
 from tests.llm.corpora import document, frame, odd_documents, prose
 from tests.support import assert_same_rows, sample_snapshot
 
@@ -209,6 +210,32 @@ def test_training_keeps_one_copy_of_each_table_and_no_spent_shuffles(spark, monk
     assert left < model.n_tokens
 
 
+def test_tasks_get_long_texts_a_few_megabytes_at_a_time(spark, monkeypatch):
+    text, setting = " ".join(["long" * 15] * 400), "spark.sql.execution.arrow.maxBytesPerBatch"
+    docs = spark.range(0, 1000, 1, 1).selectExpr("id AS doc_id", f"'{text}' AS text")
+    map_in_arrow, limit = type(docs).mapInArrow, spark.conf.get(setting)
+
+    def map_small_batches(rows, function, schema):
+        def small(batch):
+            if batch.nbytes > 2**22:
+                raise ValueError(f"A batch has {batch.nbytes} bytes.")
+            return batch
+
+        return map_in_arrow(rows, lambda batches: function(map(small, batches)), schema)
+
+    monkeypatch.setattr(type(docs), "mapInArrow", map_small_batches)
+    scores = LanguageModel.train(docs, n_updates=1).score(docs)
+    base_score = 400 * math.log10(400_001 / 401_003) + math.log10(1001 / 401_003)
+    due = [(n, 401, 401, 401_000, base_score) for n in range(1000)]
+    assert_same_rows(scores.drop("score"), due)
+    assert spark.conf.get(setting) == limit
+
+
+def test_waiting_rows_are_kept_unserialized_and_may_spill(spark):
+    with replicated(spark.range(10)) as rows:
+        assert rows.storageLevel.deserialized and rows.storageLevel.useDisk
+
+
 def test_a_repeated_task_adds_to_a_range_once_and_never_reads_a_mixed_version(spark):
     versions, change = TableVersions(spark, (8, 16), 4, fill=10), np.ones((4, 16), np.float32)
     for due in (11, 12, 13):

@@ -5,6 +5,7 @@ import re
 import tracemalloc
 from collections import Counter
 from contextlib import suppress
+from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
@@ -14,7 +15,7 @@ import pytest
 from bookhouse.llm import queries
 from bookhouse.llm.language_model import LanguageModel
 from bookhouse.llm.maxent import FEATURES, MaxEnt, hash_bits_for
-from bookhouse.llm.stored_tables import TableVersions
+from bookhouse.llm.stored_tables import StoredTable, TableVersions
 from bookhouse.llm.vocabulary import MIN_SYMBOLS
 from bookhouse.storage.scratch import replicated
 from tests.llm.corpora import document, frame, odd_documents, prose
@@ -246,3 +247,63 @@ def test_a_repeated_task_adds_to_a_range_once_and_never_reads_a_mixed_version(sp
         assert (np.array(versions.current) == due).all()
     with pytest.raises(FileNotFoundError):
         outdated.read_range(0)
+
+
+def test_scoring_by_trained_weights_computes_no_exponentials_for_each_token(spark, monkeypatch):
+    docs = frame(spark, [document(n, prose(3000, n)) for n in range(4)])
+    stored = LanguageModel.train(docs, hash_bits=17, n_updates=1).maxent
+    texts = np.random.default_rng(0).integers(0, MIN_SYMBOLS, 50_000), np.array([1, 2, 49_997])
+    due = replace(stored, weights=np.array(stored.weights)).log10_probabilities(*texts)
+    sizes, exp = [], np.exp
+
+    def counted_exp(values, **options):
+        sizes.append(np.size(values))
+        return exp(values, **options)
+
+    monkeypatch.setattr(np, "exp", counted_exp)
+    assert np.allclose(stored.log10_probabilities(*texts), due, rtol=0, atol=1e-5)
+    assert sum(sizes) < 2 * MIN_SYMBOLS
+
+
+def test_training_reads_each_text_twice_however_many_updates_it_makes(spark):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def read(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    docs = frame(spark, [document(n, prose(50, n)) for n in range(20)])
+    LanguageModel.train(docs.mapInArrow(read, docs.schema), n_updates=3)
+    assert n_read.value == 2 * 20
+
+
+@pytest.mark.usefixtures("hot_keys")
+def test_rare_words_are_joined_by_hash_only_while_the_vocabulary_fits_the_tasks(spark, capsys):
+    docs = frame(spark, [document(n, prose(200, n)) for n in range(6)])
+    small = LanguageModel.train(docs, n_updates=1, max_common_words=5)
+    scores = [model.score(docs) for model in (small, replace(small, word_bytes=2**40))]
+    for rows, hashed in zip(scores, (True, False)):
+        rows.explain()
+        assert ("ShuffledHashJoin" in capsys.readouterr().out) == hashed
+    assert_same_rows(scores[0], [tuple(row) for row in scores[1].collect()])
+
+
+@pytest.mark.parametrize("gaps", [(0, 0, 0, 0), (16, 3, 0, 7)])
+def test_cells_are_found_wherever_their_ranges_lie_in_memory(monkeypatch, gaps):
+    numbers = np.arange(32 * 16, dtype=np.float32).reshape(32, 16)
+
+    def read_range(_, first_cell: int) -> np.ndarray:
+        gap = gaps[first_cell // 8]
+        values = np.frombuffer(pa.allocate_buffer(4 * (gap + 128)), np.float32)[gap:]
+        values[:] = numbers[first_cell : first_cell + 8].ravel()
+        return values.reshape(8, 16)
+
+    monkeypatch.setattr(StoredTable, "read_range", read_range)
+    table = StoredTable(numbers.shape, 8, "unused")
+    cells, rows = np.random.default_rng(0).integers(0, 32, 2500), np.full((2500, 16), 2.0)
+    table.multiply(rows, cells)
+    assert (rows == 2 * numbers[cells]).all()
+    for outside in (-1, 32):
+        with pytest.raises(IndexError):
+            table.multiply(rows[:2], np.array([0, outside]))

@@ -74,5 +74,5 @@ def changes_for_batch(staging: VersionedTable, raw: DataFrame) -> Iterator[DataF
         return
     with cached(stage(raw)) as incoming:
         ids = Lookup.measured(incoming.select("booking_id"), ["booking_id"])
-        with cached(staging.read_part(ids.keep)) as stored:
+        with staging.read_part(ids.keep) as stored:
             yield staging_changes(stored, incoming)

@@ -14,7 +14,8 @@ that expects patches is always a view, which can show pending change sets. Any o
 table, and a change set is folded into it at once.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from bookhouse.operators.skew import HotKeys, find_hot_keys
 from bookhouse.settings import max_broadcast_bytes
 from bookhouse.storage.catalog import Layer, Relation
 from bookhouse.storage.frames import small_frame
+from bookhouse.storage.scratch import cached
 
 _FULL, _CHANGES, _DONE = "-full", "-changes", ".done"
 _EXPECTS_PATCHES, _KEY_BYTES = "expects-patches", "_key_bytes"
@@ -87,9 +89,24 @@ class VersionedTable(Relation):
         """The table as it stands now. Later writes do not affect the returned frame."""
         return self._read(self._schema())
 
-    def read_part(self, choose_keys: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """The rows that ``choose_keys`` keeps, chosen by key before any change set is overlaid."""
-        return self._read(self._schema(), choose_keys)
+    @contextmanager
+    def read_part(self, choose_keys: Callable[[DataFrame], DataFrame]) -> Iterator[DataFrame]:
+        """The rows that ``choose_keys`` keeps by their key, cached inside a ``with`` block.
+
+        All versions are searched in one scan, and only the rows found there are overlaid.
+        """
+        versions, schema = self.versions(), self._schema()
+        if len(versions) <= 1:
+            with cached(choose_keys(self._read(schema))) as part:
+                yield part
+            return
+        query = self._standing_sql("{rows}", "{changes}", schema)
+        with cached(choose_keys(self._read_versions(versions, schema))) as found:
+            # Both sides of the overlay would otherwise start to fill the cache at the same time.
+            found.count()
+            rows, changes = found.where(~F.col(DELETED)), found.where("_version > 0")
+            with cached(self.spark.sql(query, rows=rows, changes=changes)) as part:
+                yield part
 
     def read_with(self, extra_schema: str) -> DataFrame:
         """The table with further columns that pending changes came with; null for other rows."""
@@ -136,10 +153,7 @@ class VersionedTable(Relation):
         if len(versions) > 1 and not self.expects_patches():
             self.replace(self.read())
         elif len(versions) > 1:
-            stored = f"parquet.`{self._uri(versions[0])}`"
-            change_sets = self._uri("{" + ",".join(versions[1:]) + "}")
-            changes = f"parquet.`{change_sets}`"
-            self._list_as_view(self._overlay_sql(stored, changes, self._schema(), versions[-1]))
+            self._list_as_view(self._view_sql(versions, self._schema()))
         elif versions and self.expects_patches():
             stored = f"parquet.`{self._uri(versions[0])}`"
             self._list_as_view(f"SELECT {_column_list(self._schema())} FROM {stored}")
@@ -166,22 +180,24 @@ class VersionedTable(Relation):
             raise FileNotFoundError(f"{self.sql_name} is not built at {self.location.uri}.")
         return self.spark.read.parquet(self._uri(self.versions()[0])).schema.toDDL()
 
-    def _read(
-        self, schema: str, choose_keys: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    ) -> DataFrame:
+    def _read(self, schema: str) -> DataFrame:
         versions = self.versions()
         if not versions:
             return small_frame(self.spark, [], schema)
         full, *change_sets = versions
-        stored = choose_keys(self.spark.read.schema(schema).parquet(self._uri(full)))
+        stored = self.spark.read.schema(schema).parquet(self._uri(full))
         if not change_sets:
             return stored
-        changes = choose_keys(self._read_change_sets(change_sets, schema))
-        query = self._overlay_sql("{stored}", "{changes}", schema, versions[-1])
+        older = self._read_versions(versions[:-1], schema).where(~F.col(DELETED))
+        changes = self._read_change_sets(change_sets, schema)
+        query = self._overlay_sql("{older}", "{changes}", schema, versions[-1])
         if self.has_few_changes():
-            return self.spark.sql(query, stored=stored, changes=changes)
-        likely_changed, unchanged = self._changed_keys(change_sets).split(stored)
-        return unchanged.unionByName(self.spark.sql(query, stored=likely_changed, changes=changes))
+            return self.spark.sql(query, older=older, changes=changes)
+        changed_keys = self._changed_keys(change_sets)
+        likely_changed, _ = changed_keys.split(older)
+        # The filter has all keys of the change sets, so it rules out rows of the full version only.
+        _, unchanged = changed_keys.split(stored)
+        return unchanged.unionByName(self.spark.sql(query, older=likely_changed, changes=changes))
 
     def _changed_keys(self, change_sets: Sequence[str]) -> KeyFilter:
         """Keeps most stored rows out of the shuffle against the pending ``change_sets``."""
@@ -195,6 +211,15 @@ class VersionedTable(Relation):
         reader = self.spark.read.schema(f"{schema}, {DELETED} boolean, _version int")
         return reader.parquet(*map(self._uri, change_sets))
 
+    def _read_versions(self, versions: Sequence[str], schema: str) -> DataFrame:
+        """One scan of ``versions``, in which the full one counts as the upserts of version 0.
+
+        Over a union of scans, Spark would repeat a semi or anti join for each of them.
+        """
+        is_change = F.col("_version").isNotNull()
+        marks = {DELETED: is_change & F.col(DELETED), "_version": F.zeroifnull("_version")}
+        return self._read_change_sets(versions, schema).withColumns(marks)
+
     def _next_number(self) -> int:
         return 1 + max(map(_number, self._names()), default=0)
 
@@ -251,19 +276,32 @@ class VersionedTable(Relation):
             self._hot_keys = {full: find_hot_keys(stored, self.key)}
         return self._hot_keys[full]
 
-    def _overlay_sql(self, stored: str, changes: str, schema: str, newest: str) -> str:
-        """The rows that stand. Those of the ``newest`` change set do so without any join."""
-        columns = _column_list(schema)
-        upserts = f"FROM {changes} WHERE NOT {DELETED}"
-        older = f"""(
-            SELECT {columns}, 0 AS _version FROM {stored}
-            UNION ALL
-            SELECT {columns}, _version {upserts} AND _version < {_number(newest)}
-        )"""
+    def _standing_sql(self, rows: str, changes: str, schema: str) -> str:
+        """The table's columns of those ``rows`` that outlast all later ``changes``."""
+        return f"SELECT {_column_list(schema)} FROM ({self._last_per_key_sql(rows, changes)})"
+
+    def _overlay_sql(self, older: str, changes: str, schema: str, newest: str) -> str:
+        """The ``older`` rows that stand, and without any join those of the ``newest`` changes."""
         return f"""
-            SELECT {columns} FROM ({self._last_per_key_sql(older, changes)})
+            {self._standing_sql(older, changes, schema)}
             UNION ALL
-            SELECT {columns} {upserts} AND _version = {_number(newest)}
+            SELECT {_column_list(schema)} FROM {changes}
+            WHERE NOT {DELETED} AND _version = {_number(newest)}
+        """
+
+    def _view_sql(self, versions: Sequence[str], schema: str) -> str:
+        """The overlay for SQL users. Each mention of a path costs a listing and a Spark job."""
+        full, *change_sets = versions
+        columns, pattern = _column_list(schema), "{" + ",".join(change_sets) + "}"
+        return f"""
+            WITH changes AS (SELECT * FROM parquet.`{self._uri(pattern)}`),
+            older AS (
+                SELECT {columns}, 0 AS _version FROM parquet.`{self._uri(full)}`
+                UNION ALL
+                SELECT {columns}, _version FROM changes
+                WHERE NOT {DELETED} AND _version < {_number(versions[-1])}
+            )
+            {self._overlay_sql("older", "changes", schema, versions[-1])}
         """
 
 

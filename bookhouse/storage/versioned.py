stream_staging_upsert: keep new bookings out of the overlay join

Symptom: Reading or folding the streamed staging table scanned its change sets several times and shuffled them, even when the batches held mostly new bookings.
Evidence: Every changed key was searched for in the older rows, though the merge had just found which were new. That put the keys over the broadcast limit, which adds a sample, a count, a Bloom filter and a sort-merge join. On 3 million raw rows the job read 25,496,436 rows in 58 stages and shuffled 298 MB.
Fix: The streams mark inserted bookings in their change sets, and readers join only with the keys that can replace a row, under the same broadcast limit. Change sets without marks are read as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1303 -> 1332 s, shuffle 4.82 -> 3.24 GB, spill 0.00 -> 0.00 GB, read 13.89 -> 10.72 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 6167 -> 4633 s, shuffle 29.14 -> 20.75 GB, spill 1.84 -> 1.68 GB, read 80.50 -> 61.37 GB, longest task 34 -> 28 s, peak JVM execution memory of a task 1107 -> 1107 MB; with hot keys, at 1 GB of input CPU 1506 -> 934 s, shuffle 4.64 -> 3.23 GB, spill 0.00 -> 0.00 GB, read 13.55 -> 10.49 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 508 -> 503 MB.

@@ -26,15 +26,23 @@ from bookhouse.operators.lookup import size_in_memory
 from bookhouse.operators.skew import HotKeys, find_hot_keys
 from bookhouse.settings import max_broadcast_bytes
 from bookhouse.storage.catalog import Layer, Relation
+from bookhouse.storage.files import Location
 from bookhouse.storage.frames import small_frame
 from bookhouse.storage.scratch import cached
 
 _FULL, _CHANGES, _DONE = "-full", "-changes", ".done"
-_EXPECTS_PATCHES, _KEY_BYTES = "expects-patches", "_key_bytes"
+_EXPECTS_PATCHES = "expects-patches"
+_KEY_BYTES, _REPLACING_KEY_BYTES = "_key_bytes", "_replacing_key_bytes"
 
 # Marks the rows of a change set whose key is deleted.
 DELETED = "_deleted"
 
+# Marks the rows of a change set whose key the table did not have. They replace no row.
+_NEW_KEY = "_new_key"
+
+# The least that a key takes in memory: a slot for its row and one for a field.
+_MIN_KEY_BYTES = 16
+
 # Change sets are folded into a full version at this count, or once several outweigh the last one.
 MAX_CHANGE_SETS = 48
 
@@ -78,9 +86,9 @@ class VersionedTable(Relation):
     def expects_patches(self) -> bool:
         return (self.location / _EXPECTS_PATCHES).exists()
 
-    def has_few_changes(self) -> bool:
+    def has_few_changes(self, without_new_keys: bool = False) -> bool:
         """The pending changes' keys are few enough to broadcast, so reading takes no shuffle."""
-        sizes = [self.location / f"{version}/{_KEY_BYTES}" for version in self.versions()[1:]]
+        sizes = self._pending_files(_REPLACING_KEY_BYTES if without_new_keys else _KEY_BYTES)
         if not all(size.exists() for size in sizes):
             return False
         return sum(size.read_number() for size in sizes) <= max_broadcast_bytes(self.spark)
@@ -115,8 +123,8 @@ class VersionedTable(Relation):
     def net_changes(self, change_sets: Sequence[str]) -> DataFrame:
         """The last change to each key within some of the :meth:`versions`, with ``_deleted``."""
         changes = self._read_change_sets(change_sets, self._schema())
-        query = self._last_per_key_sql("{changes}", "{changes}")
-        return self.spark.sql(query, changes=changes).drop("_version")
+        query = self._last_per_key_sql("{changes}", "{changes}", self.has_few_changes())
+        return self.spark.sql(query, changes=changes).drop("_version", _NEW_KEY)
 
     def replace(self, rows: DataFrame) -> None:
         """Replace all rows. ``rows`` may be derived from this table."""
@@ -124,19 +132,28 @@ class VersionedTable(Relation):
         self.schema = rows.schema.toNullable().toDDL()
         self.publish()
 
-    def apply_changes(self, changes: DataFrame, delete: Column | None = None) -> DataFrame:
+    def apply_changes(
+        self, changes: DataFrame, delete: Column | None = None, is_new: str | None = None
+    ) -> DataFrame:
         """Upsert ``changes``, which has one row per key, or delete the key where ``delete`` holds.
 
         If the table expects patches, as one does whose first write this is, only the changes are
         written. They are returned as stored, with any columns that the table lacks. Applying the
         same changes again leaves the same rows.
+
+        ``is_new`` may name a column that is true only for keys that the table lacks now. Readers
+        then look for no row that they replace, so it must be worked out anew for a repeat.
         """
         if not self.key or not (self.schema or self.exists()):
             raise ValueError(f"{self.sql_name} needs a key and a schema to take changes.")
         if not self.exists():
             self.expect_patches()
+        if is_new:
+            changes, marked = changes.drop(is_new), changes.withColumnRenamed(is_new, _NEW_KEY)
+        else:
+            marked = changes.withColumn(_NEW_KEY, F.lit(False))
         if self.exists() or delete is not None:
-            version = self._add_change_set(changes, F.lit(False) if delete is None else delete)
+            version = self._add_change_set(marked, F.lit(False) if delete is None else delete)
         else:
             # Upserts alone can serve as a table's first full version.
             version = self._write(changes, _FULL)
@@ -185,31 +202,36 @@ class VersionedTable(Relation):
         if not versions:
             return small_frame(self.spark, [], schema)
         full, *change_sets = versions
-        stored = self.spark.read.schema(schema).parquet(self._uri(full))
         if not change_sets:
-            return stored
+            return self.spark.read.schema(schema).parquet(self._uri(full))
         older = self._read_versions(versions[:-1], schema).where(~F.col(DELETED))
         changes = self._read_change_sets(change_sets, schema)
         query = self._overlay_sql("{older}", "{changes}", schema, versions[-1])
-        if self.has_few_changes():
+        if self.has_few_changes(without_new_keys=self._new_keys_are_marked()):
             return self.spark.sql(query, older=older, changes=changes)
-        changed_keys = self._changed_keys(change_sets)
-        likely_changed, _ = changed_keys.split(older)
-        # The filter has all keys of the change sets, so it rules out rows of the full version only.
-        _, unchanged = changed_keys.split(stored)
-        return unchanged.unionByName(self.spark.sql(query, older=likely_changed, changes=changes))
+        likely_changed, unchanged = self._changed_keys(change_sets).split(older)
+        overlaid = self.spark.sql(query, older=likely_changed, changes=changes)
+        return unchanged.drop(DELETED, _NEW_KEY, "_version").unionByName(overlaid)
 
     def _changed_keys(self, change_sets: Sequence[str]) -> KeyFilter:
         """Keeps most stored rows out of the shuffle against the pending ``change_sets``."""
         newest = change_sets[-1]
         if newest not in self._key_filters:
-            keys = self._read_change_sets(change_sets, self._schema()).select(*self.key)
+            changes = self._read_change_sets(change_sets, self._schema())
+            keys = changes.where(f"{_NEW_KEY} IS NOT TRUE").select(*self.key)
             self._key_filters = {newest: KeyFilter.of(keys, keys.count())}
         return self._key_filters[newest]
 
+    def _pending_files(self, name: str) -> list[Location]:
+        return [self.location / f"{version}/{name}" for version in self.versions()[1:]]
+
+    def _new_keys_are_marked(self) -> bool:
+        """Change sets that an earlier release of the library wrote lack the mark's column."""
+        return all(size.exists() for size in self._pending_files(_REPLACING_KEY_BYTES))
+
     def _read_change_sets(self, change_sets: Sequence[str], schema: str) -> DataFrame:
-        reader = self.spark.read.schema(f"{schema}, {DELETED} boolean, _version int")
-        return reader.parquet(*map(self._uri, change_sets))
+        marks = f"{DELETED} boolean, {_NEW_KEY} boolean, _version int"
+        return self.spark.read.schema(f"{schema}, {marks}").parquet(*map(self._uri, change_sets))
 
     def _read_versions(self, versions: Sequence[str], schema: str) -> DataFrame:
         """One scan of ``versions``, in which the full one counts as the upserts of version 0.
@@ -235,12 +257,20 @@ class VersionedTable(Relation):
         """Write a change set. One without rows is left unfinished, so readers never pay for it."""
         if not self.exists():
             self.replace(self.read())
-        marks = {DELETED: delete.eqNullSafe(True), "_version": F.lit(self._next_number())}
+        marks = {
+            DELETED: delete.eqNullSafe(True),
+            _NEW_KEY: F.col(_NEW_KEY).eqNullSafe(True),
+            "_version": F.lit(self._next_number()),
+        }
         written = Observation()
         sizes = [size.alias(name) for name, size in size_in_memory(changes[self.key]).items()]
-        version = self._write(changes.withColumns(marks).observe(written, *sizes), _CHANGES)
+        n_new = F.count_if(_NEW_KEY).alias("n_new")
+        version = self._write(changes.withColumns(marks).observe(written, *sizes, n_new), _CHANGES)
         if written.get["n_rows"]:
-            (self.location / f"{version}/{_KEY_BYTES}").write_number(written.get["n_bytes"])
+            n_bytes = written.get["n_bytes"]
+            replacing_bytes = n_bytes - written.get["n_new"] * _MIN_KEY_BYTES
+            (self.location / f"{version}/{_KEY_BYTES}").write_number(n_bytes)
+            (self.location / f"{version}/{_REPLACING_KEY_BYTES}").write_number(replacing_bytes)
             self._finish(version)
         return version
 
@@ -251,7 +281,7 @@ class VersionedTable(Relation):
         full_size, *sizes = map(self._size, self.versions())
         return len(sizes) >= MAX_CHANGE_SETS or (len(sizes) > 1 and sum(sizes) > full_size)
 
-    def _last_per_key_sql(self, rows: str, changes: str) -> str:
+    def _last_per_key_sql(self, rows: str, changes: str, few_changes: bool) -> str:
         """Those of ``rows`` that no later change replaces. Of ``changes``, only keys are read."""
         same_key = " AND ".join(f"old.`{column}` <=> new.`{column}`" for column in self.key)
 
@@ -262,7 +292,7 @@ class VersionedTable(Relation):
                 ON {same_key} AND new._version > old._version
             """
 
-        if self.has_few_changes():
+        if few_changes:
             return standing("true", "BROADCAST")
         # The list of hot keys is bounded, and each has at most one row in every change set.
         hot = self._find_hot_keys().contain_sql(self.key)
@@ -278,7 +308,11 @@ class VersionedTable(Relation):
 
     def _standing_sql(self, rows: str, changes: str, schema: str) -> str:
         """The table's columns of those ``rows`` that outlast all later ``changes``."""
-        return f"SELECT {_column_list(schema)} FROM ({self._last_per_key_sql(rows, changes)})"
+        marked = self._new_keys_are_marked()
+        replacing = f"(SELECT * FROM {changes} WHERE NOT {_NEW_KEY})" if marked else changes
+        few_changes = self.has_few_changes(without_new_keys=marked)
+        standing = self._last_per_key_sql(rows, replacing, few_changes)
+        return f"SELECT {_column_list(schema)} FROM ({standing})"
 
     def _overlay_sql(self, older: str, changes: str, schema: str, newest: str) -> str:
         """The ``older`` rows that stand, and without any join those of the ``newest`` changes."""

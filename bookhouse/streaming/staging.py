@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from bookhouse.maintenance.merge import changes_for_batch
+from bookhouse.maintenance.merge import INSERTED, changes_for_batch
 from bookhouse.plans.mart import apply_mart_rules
 from bookhouse.schemas import BOOKING_COLUMNS, TYPED_SCHEMA
 from bookhouse.storage.scratch import cached
@@ -32,7 +32,7 @@ _TOTALS_SCHEMA = ", ".join(
 def upsert_batch(staging: VersionedTable, raw: DataFrame) -> None:
     """Merge one batch of raw rows. Repeating it changes nothing."""
     with changes_for_batch(staging, raw) as changes:
-        staging.apply_changes(changes.select(*BOOKING_COLUMNS))
+        _store_changes(staging, changes)
 
 
 def keep_staging_current(
@@ -73,7 +73,13 @@ class MartTotals:
             if totals.where(F.col("batch") == key).isEmpty():
                 updated = _updated_totals(totals, changes)
                 self.totals.replace(updated.withColumn("batch", F.lit(key)))
-            self.counted.apply_changes(changes.select(*BOOKING_COLUMNS))
+            _store_changes(self.counted, changes)
+
+
+def _store_changes(table: VersionedTable, changes: DataFrame) -> None:
+    """The merge has found out which bookings are new, so readers need not search for them again."""
+    inserted = (F.col("action") == INSERTED).alias("inserted")
+    table.apply_changes(changes.select(*BOOKING_COLUMNS, inserted), is_new="inserted")
 
 
 def _updated_totals(totals: DataFrame, changes: DataFrame) -> DataFrame:

@@ -10,11 +10,14 @@ from bookhouse.settings import HOT_KEY_ROWS, MAX_BROADCAST_BYTES, session_settin
 from bookhouse.storage.versioned import DELETED
 from bookhouse.streaming.staging import MartTotals, upsert_batch
 from tests.support import (
+    Stopped,
     assert_same_rows,
     at,
     physical_plan,
     raw_frame,
     raw_row,
+    shuffled_rows,
+    stop_once,
     typed_frame,
     typed_row,
 )
@@ -97,3 +100,46 @@ def test_totals_follow_null_repeated_late_and_empty_batches(spark, warehouse, ei
     assert_holds(totals.counted, stage(raw).collect())
     expected = mart_of(raw).groupBy("type").agg(F.count("*"), F.sum("price"), F.avg("rating"))
     assert_same_rows(totals.read(), expected)
+
+
+@pytest.mark.parametrize("n_updated, most_shuffled", [(10, 0), (700, 1500)])
+def test_new_bookings_stay_out_of_the_search_for_replaced_rows(
+    spark, warehouse, n_updated, most_shuffled
+):
+    staging = warehouse.staging
+    staging.expect_patches()
+    staging.replace(typed_frame(spark, *map(typed_row, range(20_000))))
+    limits = {MAX_BROADCAST_BYTES: 10_000, "spark.sql.autoBroadcastJoinThreshold": -1}
+    with session_settings(spark, limits):
+        for ids in (range(-2000, -1000), range(-1000, n_updated)):
+            upsert_batch(staging, raw_frame(spark, *[raw_row(id_, loaded_at=at(2)) for id_ in ids]))
+        assert len(staging.versions()) == 3
+        assert shuffled_rows(staging.read()) <= most_shuffled
+        changed = [typed_row(id_, loaded_at=at(2)) for id_ in range(-2000, n_updated)]
+        assert_holds(staging, [*changed, *map(typed_row, range(n_updated, 20_000))])
+
+
+def test_a_deleted_booking_comes_back_once_though_its_batch_is_repeated(
+    spark, patched, monkeypatch
+):
+    batch = raw_frame(spark, raw_row(1, price="7"))
+    stop_once(monkeypatch, patched, "publish")
+    with pytest.raises(Stopped):
+        upsert_batch(patched, batch)
+    upsert_batch(patched, batch)
+    assert_holds(patched, [typed_row(1, price=7), *patched_rows(below=1000)])
+    changes = patched.net_changes(patched.versions()[1:]).where("booking_id = 1")
+    assert_same_rows(changes, [(*typed_row(1, price=7), False)])
+
+
+def test_change_sets_that_do_not_mark_new_keys_still_replace_rows(spark, warehouse, either_plan):
+    staging = warehouse.staging
+    staging.apply_changes(typed_frame(spark, *map(typed_row, [None, *range(1000)])))
+    unmarked = typed_frame(spark, typed_row(None, price=5)).coalesce(1)
+    folder = staging.location / "00000002-changes"
+    unmarked.selectExpr("*", f"false AS {DELETED}", "2 AS _version").write.parquet(folder.uri)
+    (folder / "_key_bytes").write_number(16)
+    (staging.location / "00000002-changes.done").make_empty_file()
+    upsert_batch(staging, raw_frame(spark, raw_row(1000)))
+    assert len(staging.versions()) == 3
+    assert_holds(staging, [typed_row(None, price=5), *map(typed_row, range(1001))])

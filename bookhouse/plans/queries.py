build_all_models: look for hot ids once for both builds

Symptom: Building and then rebuilding the models scanned the raw bookings six times.
Evidence: Two of the scans were the same search for hot ids, made each time the duplicates view's SQL was written. On 3 million raw rows the job read 25,672,414 rows in 20 stages.
Fix: Write the view's SQL once per run and use it in both builds. Each build still replaces both tables and defines the view, whose rows do not depend on the list of hot ids.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1792 -> 1670 s, shuffle 5.82 -> 5.82 GB, spill 0.00 -> 0.00 GB, read 3.50 -> 3.41 GB, longest task 31 -> 25 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 9267 -> 6927 s, shuffle 34.91 -> 34.90 GB, spill 13.82 -> 14.07 GB, read 22.78 -> 22.23 GB, longest task 52 -> 43 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 1549 -> 1398 s, shuffle 5.75 -> 5.75 GB, spill 0.00 -> 0.00 GB, read 3.43 -> 3.33 GB, longest task 23 -> 21 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -1,7 +1,8 @@
 """The staging and mart jobs, run on the snapshot that ``source`` is or names."""
 
 from contextlib import suppress
-from functools import reduce
+from dataclasses import replace
+from functools import cache, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from bookhouse.plans.elt import STEP_SCHEMA, RunStopped, run_elt
 from bookhouse.plans.mart import apply_mart_rules
 from bookhouse.plans.models import (
     BOOKINGS_MART,
+    MODELS,
     STAGED_BOOKINGS,
     SUPERSEDED_ROWS,
     Model,
@@ -66,8 +68,11 @@ def mart_from_staging_table(spark: SparkSession, source: SnapshotSource) -> Data
 def build_all_models(spark: SparkSession, source: SnapshotSource) -> DataFrame:
     """What stands in the warehouse after all models have been built and then rebuilt."""
     warehouse = Snapshot.of(spark, source).branch()
-    build_models(warehouse)
-    built = build_models(warehouse)
+    # Writing the view's SQL scans the raw rows for hot ids, and both builds have the same rows.
+    view = replace(SUPERSEDED_ROWS, query=cache(SUPERSEDED_ROWS.query))
+    models = [view if model is SUPERSEDED_ROWS else model for model in MODELS]
+    build_models(warehouse, models)
+    built = build_models(warehouse, models)
     return reduce(DataFrame.unionByName, map(_describe_model, built.values()))
 
 

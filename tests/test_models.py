@@ -1,13 +1,18 @@
 import re
+from unittest.mock import Mock
 
 import pytest
 
 from bookhouse import build_models
+from bookhouse.plans import staging as staging_plans
+from bookhouse.plans.duckdb_sql import BUILT_MODELS
 from bookhouse.plans.mart import apply_mart_rules, mart_of
 from bookhouse.plans.models import MODELS, TableModel, ViewModel
+from bookhouse.plans.queries import build_all_models
 from bookhouse.plans.staging import stage
 from bookhouse.storage.scratch import materialize
 from tests.support import (
+    assert_matches_sql,
     assert_same_rows,
     at,
     physical_plan,
@@ -107,6 +112,22 @@ def test_own_models_are_built_in_order_and_in_their_layers(spark, warehouse):
     assert_same_rows(built["largest"].read(), [(2,)])
 
 
+def test_a_rebuild_replaces_every_model_without_a_second_scan_for_hot_ids(
+    spark, snapshot_dir, monkeypatch
+):
+    search, built = Mock(wraps=staging_plans.find_hot_keys), []
+    monkeypatch.setattr(staging_plans, "find_hot_keys", search)
+
+    def noting(build):
+        return lambda model, *args: built.append(model.name) or build(model, *args)
+
+    for kind in (TableModel, ViewModel):
+        monkeypatch.setattr(kind, "build", noting(kind.build))
+    assert_matches_sql(build_all_models(spark, snapshot_dir), snapshot_dir, BUILT_MODELS)
+    assert sorted(built) == sorted(2 * [model.name for model in MODELS])
+    assert search.call_count == 1
+
+
 def test_mistakes_in_declarations_are_named(warehouse):
     with pytest.raises(ValueError, match="nowhere"):
         build_models(warehouse, [TableModel("copy", ("nowhere",), lambda rows: rows)])
